@@ -1,0 +1,25 @@
+"""Evaluate a costly expression once per row.
+
+Spark repeats an expression wherever it is mentioned inside a lambda or a pushed-down filter.
+Passing it through a one-element array turns it into a variable instead.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def computed_once(value: Column) -> Column:
+    """A generator that yields ``value``, making it a real column that later steps cannot inline."""
+    return F.explode(F.array(value))
+
+
+def keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """A generator that yields ``value`` where it meets ``condition`` and drops the row elsewhere."""
+    return F.explode(F.filter(F.array(value), lambda bound: condition(bound)))

@@ -1,0 +1,139 @@
+"""Models that fill gaps in the metadata: missing tags, missed topics and unknown page counts.
+
+Words are hashed into a fixed number of features, so a model's size does not grow with the corpus and
+predicting needs no shuffle. Papers from ``TEST_FROM_YEAR`` on are held out: a model is judged on work
+newer than any it has seen, as it will be in use.
+"""
+
+import math
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from citeloom.functions.lists import join_list
+from citeloom.operators.skew import top_per_group
+from citeloom.workspace import materialize, materialize_measured
+
+TEST_FROM_YEAR = 2025
+
+WORD_FEATURES = 2**17
+MAX_CLASSES = 128
+_SMOOTHING = 0.03
+
+TOPIC_FEATURES = 2**15
+_PAPERS_PER_TOPIC_TASK = 20_000
+
+
+def split_label(label: Column) -> Column:
+    """Whether a paper is ``unlabelled``, held out as ``test``, or used to ``train``."""
+    return F.when(label.isNull(), "unlabelled").when(F.col("pub_year") >= TEST_FROM_YEAR, "test").otherwise("train")
+
+
+def score_texts(papers: DataFrame) -> DataFrame:
+    """Add ``score``, from 0 to 1, which rises with the chance that the boolean ``label`` is true.
+
+    Naive Bayes learns it from the ``words`` of the train ``split`` in one pass. It takes words for
+    independent and so grows too sure of long texts; the log odds are scaled down accordingly.
+    """
+    classes = _train_classes(papers)
+    if len(classes) < 2:
+        return papers.withColumn("score", F.lit(float(classes[0]) if classes else 0.5))
+    evidence = vector_to_array("rawPrediction")
+    log_odds = (evidence[1] - evidence[0]) / F.sqrt(F.size(F.array_distinct("words")) + 1)
+    scored = _naive_bayes(papers, [False, True], "multinomial")
+    return scored.select(*papers.columns, F.round(1 / (1 + F.exp(-log_odds)), 12).alias("score"))
+
+
+def classify_texts(papers: DataFrame) -> DataFrame:
+    """Add ``predicted``, the likeliest ``label`` given the ``words``; null if nothing is labelled."""
+    classes = _train_classes(papers)
+    if len(classes) < 2:
+        only_class = F.lit(classes[0] if classes else None).cast(papers.schema["label"].dataType)
+        return papers.withColumn("predicted", only_class)
+    predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
+    return _naive_bayes(papers, classes, "multinomial").select(*papers.columns, predicted.alias("predicted"))
+
+
+def flag_suggestions(scored: DataFrame, count: int = 100) -> DataFrame:
+    """Add ``suggested``, true for the ``count`` best-scored papers with a false label."""
+    best = scored.where(~F.col("label")).orderBy(F.desc("score"), "paper_id").limit(count)
+    suggestions = best.select("paper_id", F.lit(True).alias("suggested"))
+    return scored.join(suggestions, "paper_id", "left").fillna(False, ["suggested"])
+
+
+def _train_classes(papers: DataFrame) -> list:
+    """The labels that a model tells apart: the ``MAX_CLASSES`` most frequent ones of the train split."""
+    counts = papers.where(F.col("split") == "train").groupBy("label").count()
+    return [row["label"] for row in counts.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+
+
+def _naive_bayes(papers: DataFrame, classes: list, kind: str) -> DataFrame:
+    featured = _word_presence(papers, WORD_FEATURES, "features")
+    class_no = F.array_position(F.lit(classes), F.col("label")) - 1
+    train = featured.withColumn("class_no", class_no).where((F.col("split") == "train") & (class_no >= 0))
+    return NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING, modelType=kind).fit(train).transform(featured)
+
+
+def _word_presence(papers: DataFrame, features: int, name: str) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol=name, numFeatures=features, binary=True).transform(papers)
+
+
+def predict_pages(papers: DataFrame) -> DataFrame:
+    """Add ``predicted_pages``, learnt from the train ``split`` of described paper records.
+
+    Length grows roughly as a power of the bibliography's, so the fit is linear in logarithms. Each
+    count comes with a flag for its absence, and a missing value drops no row.
+    """
+    counts = F.col("reference_count"), F.col("citation_count"), F.array_size("authors"), F.length("abstract")
+    features = [F.log1p(F.greatest(count, F.lit(0))) for count in counts]
+    features += [F.when(count > 0, 0.0).otherwise(1.0) for count in counts]
+    is_train = F.col("split") == "train"
+    examples, train = materialize_measured(
+        papers.select("paper_id", "pages_total", "split", F.array(*features).alias("features")),
+        fewest=F.min(F.when(is_train, F.col("pages_total"))),
+        most=F.max(F.when(is_train, F.col("pages_total"))),
+    )
+    if train["fewest"] == train["most"]:
+        return examples.drop("features").withColumn("predicted_pages", F.lit(float(train["most"] or 1)))
+    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.log("pages_total")})
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples.where(is_train))
+    pages = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(train["most"])))
+    return model.transform(examples).select("paper_id", "pages_total", "split", pages.alias("predicted_pages"))
+
+
+def find_topics(papers: DataFrame, topics: int = 12, words_per_topic: int = 5) -> DataFrame:
+    """Group papers by their ``words`` with k-means on TF-IDF, adding ``topic`` and ``topic_words``.
+
+    Papers without words get no topic.
+    """
+    has_words = F.size("words") > 0
+    papers, measured = materialize_measured(papers, with_words=F.count_if(has_words))
+    if not measured["with_words"]:
+        return papers.withColumns({"topic": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")})
+    present = _word_presence(papers, TOPIC_FEATURES, "present")
+    weighted = IDF(inputCol="present", outputCol="weights", minDocFreq=2).fit(present).transform(present)
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    # The first centres depend on how rows are laid out, so the layout depends on the data alone.
+    tasks = math.ceil(measured["with_words"] / _PAPERS_PER_TOPIC_TASK)
+    laid_out = vectors.where(has_words).repartition(tasks, "paper_id").sortWithinPartitions("paper_id")
+    model = KMeans(k=topics, seed=0, maxIter=20).fit(laid_out.select("features"))
+    grouped = materialize(
+        model.transform(vectors).select(*papers.columns, F.when(has_words, F.col("prediction")).alias("topic"))
+    )
+    # One row per topic.
+    return grouped.join(F.broadcast(_describe_topics(grouped, words_per_topic)), "topic", "left")
+
+
+def _describe_topics(grouped: DataFrame, words_per_topic: int) -> DataFrame:
+    """Each topic's words that are frequent in it and, above all, rare outside it."""
+    counts = grouped.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    rated = counts.withColumn("merit", F.col("count") * share * share)
+    best = top_per_group(rated, ["topic"], [F.desc("merit"), "word"], words_per_topic, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(join_list(in_order).alias("topic_words"))

@@ -1,0 +1,117 @@
+"""A Parquet table that takes appends and upserts exactly once."""
+
+import re
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from citeloom.sources import filesystem
+
+_INCREMENT, _SNAPSHOT = "increment", "snapshot"
+
+
+class _Commit(NamedTuple):
+    number: str
+    kind: str
+    label: str
+    folder: str
+
+
+class StoredTable:
+    """A table that grows by labelled commits, with one writer at a time.
+
+    A commit writes its rows to a new folder and then creates an empty marker file. Readers follow the
+    markers, so a job that stops half-way leaves nothing visible, and a label that is already committed
+    is not written again. Nothing is ever deleted.
+
+    An upsert costs the size of the increment, not of the table: increments are reduced to one row per
+    key when the table is read, and folded into a snapshot once ``max_increments`` have piled up.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        schema: Its columns. Without it they are those of the rows written, and the table cannot be
+            read before its first commit.
+        merge: Reduces rows to one per key, and must give the same result however its input was cut
+            and reduced before. Without it, the table only appends.
+        max_increments: How many increments a reader may have to merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        max_increments: int = 16,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge = merge
+        self._max_increments = max_increments
+        markers = filesystem.child_names(spark, f"{path}/commits")
+        self._commits = [_Commit(*marker.split(".")) for marker in markers]
+
+    def has(self, label: str) -> bool:
+        """Whether a commit with this label has finished."""
+        return any(commit.label == label for commit in self._commits)
+
+    def read(self) -> DataFrame:
+        """The table's rows as of now; later commits do not change the result."""
+        live = self._live_commits()
+        if not live:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        rows = self._scan(live)
+        return self._merge(rows) if self._merge and len(live) > 1 else rows
+
+    def read_commit(self, label: str) -> DataFrame:
+        """The rows that one finished commit wrote."""
+        return self._scan([commit for commit in self._commits if commit.label == label])
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows as they are. In a merged table, they must already be one per key."""
+        self._commit(rows, _INCREMENT, label)
+        if self._merge and len(self._live_commits()) > self._max_increments:
+            self.compact()
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Merge rows into the table, inserting new keys."""
+        self.append(self._merge(rows), label)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(rows, _SNAPSHOT, label)
+
+    def compact(self) -> None:
+        """Fold the increments into one snapshot, so that reading needs no merge."""
+        if len(self._live_commits()) > 1:
+            self.replace(self.read())
+
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        folder = uuid.uuid4().hex
+        commit = _Commit(f"{len(self._commits):010d}", kind, label or folder, folder)
+        if not re.fullmatch(r"[\w-]+", commit.label):
+            raise ValueError(f"A commit label may hold only letters, digits, _ and -: {label!r}")
+        if self.has(commit.label):
+            return
+        self.schema = self.schema or rows.schema
+        rows.select(*self.schema.names).write.parquet(self._data_path(commit))
+        filesystem.create_marker(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
+        self._commits.append(commit)
+
+    def _live_commits(self) -> list[_Commit]:
+        snapshots = [index for index, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
+        return self._commits[max(snapshots, default=0) :]
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*map(self._data_path, commits))
+
+    def _data_path(self, commit: _Commit) -> str:
+        return f"{self.path}/data/{commit.folder}"
