@@ -5,13 +5,15 @@ words in order. ``~N`` allows N other tokens between neighbouring words, and ``*
 word a prefix. Quotes and brackets only separate tokens.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeloom.functions.text import extract, tokens
+from citeloom.functions.text import TOKEN_CHARACTERS, extract, tokens
 
-# A term that is a lone prefix is looked up by at most this many of its characters.
-PREFIX_KEY_LENGTH = 4
+# Terms and texts meet on the first few characters of a token, which serves words and prefixes alike.
+KEY_LENGTH = 5
 
 _ANY_GAP = 2**31 - 1
 _YEAR_RANGE = r"\A(?:[0-9]{4}|[0-9]{4}-(?:[0-9]{4})?|-[0-9]{4})\z"
@@ -27,10 +29,11 @@ def query_groups(query_text: Column) -> Column:
 
 
 def _term(text: Column) -> Column:
-    words, is_prefix = tokens(F.substring_index(text, "~", 1)), text.contains("*")
+    wording = F.substring_index(text, "~", 1)
+    words, is_prefix = tokens(wording), text.contains("*")
     digits = extract(text, r"\A[^~]*~([0-9]+)")
     gap = F.when(digits.isNull(), 0).otherwise(F.coalesce(digits.try_cast("int"), F.lit(_ANY_GAP)))
-    phrase = F.when(is_prefix, F.rtrim(spaced(words))).otherwise(spaced(words))
+    phrase = F.when(is_prefix, F.rtrim(spaced(wording))).otherwise(spaced(wording))
     return F.struct(
         F.btrim(text, F.lit(" ()")).alias("label"),
         words.alias("words"),
@@ -40,9 +43,9 @@ def _term(text: Column) -> Column:
     )
 
 
-def spaced(words: Column) -> Column:
-    """Tokens as one text with a space on both sides of each, in which a phrase is a substring."""
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+def spaced(*texts: Column | str) -> Column:
+    """The tokens of the texts with one space on both sides of each, so that a phrase is a substring."""
+    return F.regexp_replace(F.lower(F.concat_ws(" ", F.lit(""), *texts, F.lit(""))), f"[^{TOKEN_CHARACTERS}]+", " ")
 
 
 def is_lone_prefix(term: Column) -> Column:
@@ -51,9 +54,14 @@ def is_lone_prefix(term: Column) -> Column:
 
 
 def lookup_key(term: Column) -> Column:
-    """A token, or the start of one, that every text matching the term has; null without words."""
-    word = F.get(term["words"], 0)
-    return F.when(is_lone_prefix(term), F.substring(word, 1, PREFIX_KEY_LENGTH)).otherwise(word)
+    """The start of a token that every text matching the term has; null for a term without words."""
+    return F.substring(F.get(term["words"], 0), 1, KEY_LENGTH)
+
+
+def text_keys(text: Column, prefix_lengths: Iterable[int]) -> Column:
+    """The distinct keys of :func:`spaced` tokens, with shorter ones for prefixes of the given lengths."""
+    lengths = sorted({KEY_LENGTH, *prefix_lengths})
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(f" ([^ ]{{1,{n}}})")) for n in lengths)))
 
 
 def term_matches(groups: Column, text: Column) -> Column:

@@ -12,6 +12,8 @@ WHITE_SPACE = (
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
+TOKEN_CHARACTERS = r"\p{L}\p{N}"
+
 # Citation markers: "[3]" or "[1, 4-6]", and "(Lee et al., 2020a)".
 NUMERIC_MARKER = rf"\[{SPACE}*+\p{{Nd}}++(?:{SPACE}*+[,\-–]{SPACE}*+\p{{Nd}}++)*+{SPACE}*+\]"
 AUTHOR_YEAR_MARKER = rf"\({SPACE}*+[A-Z][A-Za-z.\-{SPACE}]{{1,60}}+,{SPACE}*+\p{{Nd}}{{4}}[a-z]?{SPACE}*+\)"
@@ -24,7 +26,8 @@ def trim(text: Column) -> Column:
 
 def normalize_whitespace(text: Column) -> Column:
     """Collapse each run of white space to one space and trim."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
+    # A lone plain space is not matched, which leaves most texts without any replacement.
+    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -47,7 +50,7 @@ def tokens(*texts: Column | str) -> Column:
 
     A null text has no tokens. There is no stemming and no Unicode normalisation.
     """
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(f"[{TOKEN_CHARACTERS}]+"), 0)
 
 
 def fold_case(text: Column) -> Column:

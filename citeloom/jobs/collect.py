@@ -15,6 +15,8 @@ from citeloom.operators.pages import (
 from citeloom.sources import sinks
 from citeloom.workspace import materialize
 
+_PER_FILE = ["file", "run_id"]
+
 
 def run_collection(files: DataFrame, searches: DataFrame, raw_dir: str, csv_dir: str, log_dir: str) -> DataFrame:
     """Write both modes' hits and ledgers for every run, then its harvest ledger, and return those."""
@@ -22,7 +24,7 @@ def run_collection(files: DataFrame, searches: DataFrame, raw_dir: str, csv_dir:
     write_hits(files, chain, raw_dir, csv_dir)
     ledgers = materialize(unified_ledgers(write_mode_ledgers(chain, searches, log_dir)))
     named = ledgers.withColumn("file", F.lit("harvest_ledger.json"))
-    sinks.write_json(named, log_dir, ledgers.drop("run_id").columns, per=["run_id", "file"])
+    sinks.write_json(named, log_dir, ledgers.drop("run_id").columns, per=_PER_FILE)
     return ledgers
 
 
@@ -38,7 +40,7 @@ def write_hits(files: DataFrame, chain: DataFrame, raw_dir: str, csv_dir: str) -
     harvests = materialize(chain.groupBy(*HARVEST).agg(F.sum("hits").alias("hits")))
     merged = merge_raw_hits(hits, harvests)
     named = merged.withColumn("file", sinks.mode_file_name(F.col("search_mode"), MERGED_FILE_TEMPLATE))
-    sinks.write_json(named, raw_dir, ["data"], per=["run_id", "file"], order=["part_no"])
+    sinks.write_json(named, raw_dir, ["data"], per=_PER_FILE, order=["part_no"])
     without_hits = harvests.where("hits = 0").withColumnRenamed("search_mode", "mode")
     sinks.write_hits_csv(hits, csv_dir, per=["run_id"], order=["hit_no"], without_hits=without_hits)
     return hits
@@ -48,5 +50,5 @@ def write_mode_ledgers(chain: DataFrame, searches: DataFrame, log_dir: str) -> D
     """Replace the ledger of every harvest."""
     ledgers = materialize(mode_ledgers(chain, searches))
     named = ledgers.withColumn("file", sinks.mode_file_name(F.col("search_mode"), "ledger_%s.json"))
-    sinks.write_json(named, log_dir, MODE_LEDGER_FIELDS, per=["run_id", "file"])
+    sinks.write_json(named, log_dir, MODE_LEDGER_FIELDS, per=_PER_FILE)
     return ledgers

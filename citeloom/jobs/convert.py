@@ -1,6 +1,6 @@
 """The convert stage: from stored PDFs to TEI files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.documents import size_bytes
@@ -9,7 +9,11 @@ from citeloom.sources import sinks
 from citeloom.sources.store import StoredTable
 from citeloom.workspace import materialize
 
-TEI_STORE_SCHEMA = "file_name STRING, file_path STRING, modified_at TIMESTAMP, tei_bytes BIGINT, payload BINARY"
+
+def tei_store(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The converted documents in ``output_dir``, which the parse stage takes as its archive."""
+    schema = "file_name STRING, file_path STRING, modified_at TIMESTAMP, tei_bytes BIGINT, payload BINARY"
+    return StoredTable(spark, f"{output_dir}/converted", schema)
 
 
 def run_conversion(
@@ -19,12 +23,12 @@ def run_conversion(
     batch_size: int = BATCH_SIZE,
     connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """Convert the PDFs that the table ``tei`` in ``output_dir`` lacks, and replace ``failures.csv``.
+    """Convert the PDFs that :func:`tei_store` lacks, and replace ``failures.csv``.
 
     Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones are tried again
     by the next run.
     """
-    store = StoredTable(pdfs.sparkSession, f"{output_dir}/tei", TEI_STORE_SCHEMA)
+    store = tei_store(pdfs.sparkSession, output_dir)
     finished = store.read().select("file_name", "file_path", "tei_bytes")
     converted = convert_documents(pdfs.join(finished, "file_name", "left_anti"), converter, batch_size, connections)
     results = materialize(converted.withColumn("tei_bytes", size_bytes(F.col("payload"))))

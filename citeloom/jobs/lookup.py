@@ -1,14 +1,82 @@
-"""Resolving batches of ids and keeping an audit copy of the answers."""
+"""Fetching the metadata that hits need, and keeping an audit copy of the answers."""
+
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from citeloom.operators.authors import distinct_author_ids
+from citeloom.operators.hits import batch_ids, identified
 from citeloom.operators.lookups import Lookup
-from citeloom.sources import sinks
+from citeloom.operators.records import identify_authors, identify_papers
+from citeloom.operators.skew import number_rows
+from citeloom.params import DEFAULT_PARAMS, SelectionParams
+from citeloom.sources import filesystem, sinks
+from citeloom.sources.store import empty_table
+from citeloom.sources.tables import TABLES, load_table
 from citeloom.workspace import materialize
 
 
+class MetadataService(NamedTuple):
+    """A lookup for each endpoint: paper records, author records and lists of cited works."""
+
+    paper: Lookup
+    author: Lookup
+    references: Lookup
+
+
 def run_lookups(batches: DataFrame, lookup: Lookup, audit_log: str) -> DataFrame:
     """Ask ``lookup`` once for every batch, append the answers to a JSON Lines log and return them."""
     answers = materialize(lookup(batches))
     sinks.append_json_lines(answers, audit_log)
     return answers
+
+
+def fetch_metadata(
+    hits: DataFrame, service: MetadataService, data_dir: str, params: SelectionParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Add to the tables in ``data_dir`` the papers, authors and cited works that ``hits`` need and they lack.
+
+    An id is asked for once, however many runs hold it. Ids of failed batches stay missing, so running
+    again asks for just those. Returns the ids requested, found and failed at each endpoint.
+    """
+    spark = hits.sparkSession
+
+    def stored(name: str) -> DataFrame:
+        is_there = filesystem.exists(spark, f"{data_dir}/{name}.parquet")
+        return load_table(spark, data_dir, name) if is_there else empty_table(spark, TABLES[name].schema)
+
+    def ask(endpoint: str, wanted: DataFrame, known: DataFrame) -> DataFrame:
+        [id_column] = wanted.columns
+        missing = materialize(wanted.join(known.select(id_column).distinct(), id_column, "left_anti"))
+        batches = batch_ids(missing, id_column, [], [id_column], params.batch_size)
+        answers = run_lookups(batches, getattr(service, endpoint), f"{data_dir}/answers/{endpoint}.jsonl")
+        return answers.withColumn("endpoint", F.lit(endpoint))
+
+    def extend_log(name: str, answers: DataFrame) -> None:
+        log = stored(name)
+        last_seq = log.agg(F.max("record_seq")).first()[0] or 0
+        numbered = number_rows(answers.where(F.col("record").isNotNull()), [], ["batch_no", "slot"], "place")
+        records = numbered.select("place", "record.*").withColumns(
+            {"record_seq": F.col("place") + last_seq, "fetched_at": F.current_timestamp()}
+        )
+        records.to(log.schema).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+
+    paper_ids = identified(hits).select("paper_id").distinct()
+    papers = ask("paper", paper_ids, identify_papers(stored("paper_records")))
+    extend_log("paper_records", papers)
+    authors = ask("author", distinct_author_ids(stored("paper_records")), identify_authors(stored("author_records")))
+    extend_log("author_records", authors)
+    lists = ask("references", paper_ids, stored("reference_lists"))
+    found_lists = lists.where(F.col("record").isNotNull()).select(
+        F.col("requested_id").alias("paper_id"), "record.data_items", "record.reference_items"
+    )
+    found_lists.write.mode("append").parquet(f"{data_dir}/reference_lists.parquet")
+    return reduce(DataFrame.union, map(_tally, (papers, authors, lists)))
+
+
+def _tally(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("endpoint").agg(
+        F.count("*").alias("requested"), F.count("record").alias("found"), F.count_if(~F.col("ok")).alias("failed")
+    )

@@ -13,7 +13,7 @@ from citeloom.operators.pages import HARVEST, HIT_FIELDS, chain_hits
 from citeloom.operators.records import current_papers
 from citeloom.operators.responses import url_outcomes
 from citeloom.sources.store import StoredTable
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, load_texts
 
 
 def run_review(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -38,5 +38,5 @@ def run_review(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
         lambda: funnel.judge_downloads(papers, table("stored_pdfs"), url_outcomes(table("fetch_responses"))),
     )
     text_columns = "file_path", "file_name", "status", "error_text", "text", (F.col("text") != "").alias("has_text")
-    texts = stage("texts", lambda: default_texts(table("tei_files")).select(*text_columns))
+    texts = stage("texts", lambda: default_texts(load_texts(spark, data_dir, "tei_files")).select(*text_columns))
     return stage("funnel", lambda: funnel.count_funnel(chain, downloads, texts))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import enrichment, scoring
-from citeloom.operators.hits import ROW_NUMBER, clean_hits, first_hits, number_hits, with_sheet_names
+from citeloom.operators.hits import clean_hits, first_hits, number_hits, with_sheet_names
 from citeloom.operators.quality import run_stats
 from citeloom.operators.records import current_papers
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import sinks
+from citeloom.sources.datasets import Datasets
 from citeloom.sources.tables import load_table
 from citeloom.workspace import materialize
 
@@ -35,8 +36,7 @@ def run_selection(
     """
     started_at, provenance = clock(), f"{output_dir}/provenance"
     sinks.append_log_line(spark, provenance, f"Run start: {started_at.isoformat()}")
-    dataset = materialize(paper_set(spark, data_dir))
-    sinks.write_parquet(dataset, f"{output_dir}/dataset", enrichment.DATASET_COLUMNS, ["run_id"], [ROW_NUMBER])
+    dataset = Datasets(spark, f"{output_dir}/dataset").replace_runs(paper_set(spark, data_dir))
     write_run_stats(read_hits(spark, data_dir), dataset, output_dir, params, started_at)
     sinks.append_log_line(spark, provenance, f"Run end: {clock().isoformat()}")
     return dataset

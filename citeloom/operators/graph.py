@@ -14,6 +14,7 @@ from citeloom.functions.numbers import sum_or_zero
 from citeloom.functions.text import tokens
 from citeloom.operators.citations import cited_ids
 from citeloom.operators.skew import attach
+from citeloom.session import shuffle_partitions
 from citeloom.workspace import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
@@ -70,33 +71,56 @@ def pagerank(lists: DataFrame, damping: float = DAMPING, iterations: int = ITERA
 
     A score is a share that all papers get alike plus what flows in along links. Scores add up to 1,
     so the common share follows from the total inflow, which is measured while the inflow is written.
-    Links stay in one array per paper: the join is one to one, and what flows to a much-cited paper is
-    added up before the shuffle.
+
+    Links are cached as one array of numbers per paper and stay where they are. An iteration moves
+    only scores, and what flows to a much-cited paper is added up before it is shuffled.
     """
     links = materialize(outgoing_links(lists))
-    mentions = links.select(F.posexplode(F.concat(F.array("paper_id"), "cited")), F.size("cited").alias("cites"))
-    papers, paper_count = materialize_counted(
-        mentions.groupBy(F.col("col").alias("paper_id")).agg(
-            F.count_if(F.col("pos") > 0).alias("cited_by"),
-            sum_or_zero(F.when(F.col("pos") == 0, F.col("cites"))).alias("cites"),
-        )
-    )
-    citing = links.where(F.size("cited") > 0)
-    inflow, total_inflow = papers.select("paper_id", F.lit(0.0).alias("inflow")).limit(0), 0.0
+    papers, paper_count = materialize_counted(_numbered_papers(links))
+    targets = _numbered_links(links, papers).persist()
+    inflow, total_inflow = papers.select("number", F.lit(0.0).alias("inflow")).limit(0), 0.0
 
     def score() -> Column:
         return (1 - total_inflow) / max(paper_count, 1) + F.coalesce("inflow", F.lit(0.0))
 
     for _ in range(iterations):
-        shares = citing.join(inflow, "paper_id", "left").select(
-            "cited", (damping * score() / F.size("cited")).alias("share")
-        )
-        received = shares.select(F.explode("cited").alias("paper_id"), "share")
-        inflow, measured = materialize_measured(
-            received.groupBy("paper_id").agg(F.sum("share").alias("inflow")), total=sum_or_zero("inflow")
+        received = (
+            targets.join(inflow, "number", "left")
+            .select("cited", (damping * score() / F.size("cited")).alias("share"))
+            .select(F.explode("cited").alias("number"), "share")
+            .groupBy("number")
+            .agg(F.sum("share").alias("inflow"))
         )
+        inflow, measured = materialize_measured(received, total=sum_or_zero("inflow"))
         total_inflow = measured["total"]
-    return papers.join(inflow, "paper_id", "left").select("paper_id", score().alias("score"), "cited_by", "cites")
+    targets.unpersist()
+    return papers.join(inflow, "number", "left").select("paper_id", score().alias("score"), "cited_by", "cites")
+
+
+def _numbered_papers(links: DataFrame) -> DataFrame:
+    """Every paper with its link counts and a ``number`` that is unique once the table is stored."""
+    itself_then_cited = F.posexplode(F.concat(F.array("paper_id"), "cited")).alias("index", "paper_id")
+    is_itself = F.col("index") == 0
+    return (
+        links.withColumn("cites", F.size("cited"))
+        .select("cites", itself_then_cited)
+        .groupBy("paper_id")
+        .agg(F.count_if(~is_itself).alias("cited_by"), sum_or_zero(F.when(is_itself, F.col("cites"))).alias("cites"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+
+
+def _numbered_links(links: DataFrame, papers: DataFrame) -> DataFrame:
+    """The links with numbers for ids, partitioned and sorted as the join of each iteration needs them."""
+    edges = links.join(papers, "paper_id").select("number", F.explode("cited").alias("paper_id"))
+    return (
+        attach(edges, papers.select("paper_id", F.col("number").alias("target")), ["paper_id"], "inner")
+        .select("number", "target")
+        .repartition(shuffle_partitions(links.sparkSession), "number")
+        .groupBy("number")
+        .agg(F.collect_list("target").alias("cited"))
+        .sortWithinPartitions("number")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ MAX_CLASSES = 128
 _SMOOTHING = 0.03
 
 TOPIC_FEATURES = 2**15
-_PAPERS_PER_TOPIC_TASK = 20_000
+_PAPERS_PER_TOPIC_TASK = 100_000
+_MIN_TOPIC_TASKS = 8
 
 
 def split_label(label: Column) -> Column:
@@ -45,7 +46,7 @@ def score_texts(papers: DataFrame) -> DataFrame:
         return papers.withColumn("score", F.lit(float(classes[0]) if classes else 0.5))
     evidence = vector_to_array("rawPrediction")
     log_odds = (evidence[1] - evidence[0]) / F.sqrt(F.size(F.array_distinct("words")) + 1)
-    scored = _naive_bayes(papers, [False, True], "multinomial")
+    scored = _naive_bayes(papers, [False, True])
     return scored.select(*papers.columns, F.round(1 / (1 + F.exp(-log_odds)), 12).alias("score"))
 
 
@@ -56,7 +57,7 @@ def classify_texts(papers: DataFrame) -> DataFrame:
         only_class = F.lit(classes[0] if classes else None).cast(papers.schema["label"].dataType)
         return papers.withColumn("predicted", only_class)
     predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
-    return _naive_bayes(papers, classes, "multinomial").select(*papers.columns, predicted.alias("predicted"))
+    return _naive_bayes(papers, classes).select(*papers.columns, predicted.alias("predicted"))
 
 
 def flag_suggestions(scored: DataFrame, count: int = 100) -> DataFrame:
@@ -72,11 +73,11 @@ def _train_classes(papers: DataFrame) -> list:
     return [row["label"] for row in counts.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
 
 
-def _naive_bayes(papers: DataFrame, classes: list, kind: str) -> DataFrame:
+def _naive_bayes(papers: DataFrame, classes: list) -> DataFrame:
     featured = _word_presence(papers, WORD_FEATURES, "features")
     class_no = F.array_position(F.lit(classes), F.col("label")) - 1
     train = featured.withColumn("class_no", class_no).where((F.col("split") == "train") & (class_no >= 0))
-    return NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING, modelType=kind).fit(train).transform(featured)
+    return NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING).fit(train).transform(featured)
 
 
 def _word_presence(papers: DataFrame, features: int, name: str) -> DataFrame:
@@ -115,16 +116,16 @@ def find_topics(papers: DataFrame, topics: int = 12, words_per_topic: int = 5) -
     papers, measured = materialize_measured(papers, with_words=F.count_if(has_words))
     if not measured["with_words"]:
         return papers.withColumns({"topic": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")})
-    present = _word_presence(papers, TOPIC_FEATURES, "present")
+    # The first centres depend on how rows are laid out, so the layout depends on the data alone.
+    tasks = max(_MIN_TOPIC_TASKS, math.ceil(measured["with_words"] / _PAPERS_PER_TOPIC_TASK))
+    laid_out = papers.repartition(tasks, "paper_id").sortWithinPartitions("paper_id")
+    present = _word_presence(laid_out, TOPIC_FEATURES, "present").persist()
     weighted = IDF(inputCol="present", outputCol="weights", minDocFreq=2).fit(present).transform(present)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    # The first centres depend on how rows are laid out, so the layout depends on the data alone.
-    tasks = math.ceil(measured["with_words"] / _PAPERS_PER_TOPIC_TASK)
-    laid_out = vectors.where(has_words).repartition(tasks, "paper_id").sortWithinPartitions("paper_id")
-    model = KMeans(k=topics, seed=0, maxIter=20).fit(laid_out.select("features"))
-    grouped = materialize(
-        model.transform(vectors).select(*papers.columns, F.when(has_words, F.col("prediction")).alias("topic"))
-    )
+    model = KMeans(k=topics, seed=0, maxIter=20).fit(vectors.where(has_words).select("features"))
+    topic = F.when(has_words, F.col("prediction")).alias("topic")
+    grouped = materialize(model.transform(vectors).select(*papers.columns, topic))
+    present.unpersist()
     # One row per topic.
     return grouped.join(F.broadcast(_describe_topics(grouped, words_per_topic)), "topic", "left")
 

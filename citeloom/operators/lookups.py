@@ -52,27 +52,33 @@ def remote_lookup(call: BatchCall, answer_schema: str, record_schema: str, conne
     return lookup
 
 
-def recorded_lookup(records: DataFrame, id_column: str, calls: DataFrame, endpoint: str) -> Lookup:
-    """A lookup that answers from current ``records`` and fails the batches that failed in ``calls``."""
+def table_lookup(records: DataFrame, id_column: str) -> Lookup:
+    """A lookup that answers from a table with one record per id, and never fails."""
     known = records.select(F.col(id_column).alias("requested_id"), F.struct(*records.columns).alias("record"))
-    failures = failed_requests(calls.where(F.col("endpoint") == endpoint)).select(
-        "run_id", F.col("request_no").alias("batch_no"), F.lit("no call succeeded").alias("error_text")
-    )
 
     def lookup(batches: DataFrame) -> DataFrame:
-        slots = (
-            batches.join(failures, ["run_id", "batch_no"], "left")
-            .select("*", F.posexplode("ids").alias("slot", "requested_id"))
-            .drop("ids")
-        )
-        ok = F.col("error_text").isNull()
+        slots = batches.select("*", F.posexplode("ids").alias("slot", "requested_id")).drop("ids")
         return attach(slots, known, ["requested_id"]).withColumns(
-            {"slot": F.col("slot") + 1, "ok": ok, "record": F.when(ok, F.col("record"))}
+            {"slot": F.col("slot") + 1, "ok": F.lit(True), "error_text": F.lit(None).cast("string")}
         )
 
     return lookup
 
 
+def with_recorded_failures(lookup: Lookup, calls: DataFrame, endpoint: str) -> Lookup:
+    """``lookup`` for the batches of runs, except that those which failed in the log ``calls`` fail again."""
+    failures = failed_requests(calls.where(F.col("endpoint") == endpoint)).select(
+        "run_id", F.col("request_no").alias("batch_no"), F.lit("no call succeeded").alias("failure")
+    )
+    ok = F.col("ok") & F.col("failure").isNull()
+    outcome = {"ok": ok, "error_text": F.coalesce("failure", "error_text"), "record": F.when(ok, F.col("record"))}
+
+    def failing_lookup(batches: DataFrame) -> DataFrame:
+        return lookup(batches.join(failures, ["run_id", "batch_no"], "left")).withColumns(outcome).drop("failure")
+
+    return failing_lookup
+
+
 def failed_requests(calls: DataFrame) -> DataFrame:
     """The requests none of whose calls succeeded."""
     succeeded = F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("succeeded")

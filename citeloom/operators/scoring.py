@@ -84,20 +84,19 @@ def weight_sensitivity(scaled: DataFrame, params: SelectionParams = DEFAULT_PARA
     listed_ahead = F.size(F.filter("ladder", lambda rung: rung["standing"] < F.col("standing")))
     gaps = (
         attach(standings, ladders, variant, "inner")
+        .where(F.col("standing") <= F.element_at("ladder", -1)["standing"])
         .withColumn("gap_no", listed_ahead)
         .groupBy(*variant, "gap_no", F.get("ladder.paper_rank", "gap_no").alias("old_rank"))
         .agg(F.count("*").alias("papers"), F.min("standing").alias("best"))
     )
-    # A gap ends with a shortlisted paper, except the one below them all.
+    # Each gap ends with the shortlisted paper whose old rank it carries.
     new_rank = F.sum("papers").over(Window.partitionBy(*variant).orderBy("gap_no"))
     return (
         gaps.withColumn("new_rank", new_rank)
         .groupBy(*variant)
         .agg(
-            F.count("old_rank").cast("int").alias("shortlisted"),
-            F.count(F.when(F.col("new_rank") <= params.shortlist_size, F.col("old_rank")))
-            .cast("int")
-            .alias("still_shortlisted"),
+            F.count("*").cast("int").alias("shortlisted"),
+            F.count_if(F.col("new_rank") <= params.shortlist_size).cast("int").alias("still_shortlisted"),
             F.max(F.abs(F.col("new_rank") - F.col("old_rank"))).alias("largest_shift"),
             F.min("best")["paper_id"].alias("new_best"),
         )

@@ -1,7 +1,7 @@
 """Running a table of saved searches against a table of documents.
 
 Searches are not tried on every document. Each is filed under a few keys, one of which any match must
-have: the first words of its first group's terms, or its fields of study. Documents meet searches in
+have: the starts of its first group's terms, or its fields of study. Documents meet searches in
 an equi-join on those keys, and only the pairs that meet are checked in full. A pair that meets under
 several keys is kept under the first one only, so no shuffle is needed to remove repeats.
 """
@@ -103,10 +103,8 @@ def match_queries(
     fits_broadcast, lengths = index.agg(_fits_broadcast(index), prefix_lengths).first()
 
     text = F.col("spaced_text")
-    token_starts = (F.regexp_extract_all(text, F.lit(f" ([^ ]{{{length}}})")) for length in sorted(lengths))
-    document_keys = F.array_distinct(F.concat(F.split(text, " "), *token_starts))
-    tokenized = documents.withColumn("spaced_text", terms.spaced(tokens(*text_columns)))
-    pairs = _meet(tokenized, id_column, document_keys, index, fits_broadcast)
+    tokenized = documents.withColumn("spaced_text", terms.spaced(*text_columns))
+    pairs = _meet(tokenized, id_column, terms.text_keys(text, lengths), index, fits_broadcast)
 
     def is_first_meeting(matches: Column) -> Column:
         first_matching = F.get(anchors, F.array_position(matches[0], True).cast("int") - 1)

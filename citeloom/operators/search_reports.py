@@ -7,7 +7,6 @@ from citeloom.functions import search_terms as terms
 from citeloom.functions.binding import let
 from citeloom.functions.dates import derive_year
 from citeloom.functions.numbers import sum_or_zero
-from citeloom.functions.text import tokens
 from citeloom.operators.search import match_queries, prepare_searches
 
 _TERM = ["search_id", "group_no", "term_no"]
@@ -67,7 +66,7 @@ def yearly_trends(hits: DataFrame) -> DataFrame:
 def match_full_texts(texts: DataFrame, searches: DataFrame) -> DataFrame:
     """Documents whose full text satisfies a query, and whether title and abstract alone would have."""
     front_matches = let(
-        terms.spaced(tokens("title", "abstract")),
+        terms.spaced("title", "abstract"),
         lambda front: terms.satisfies_query(terms.term_matches(F.col("groups"), front)),
     )
     hits = match_queries(texts, "file_path", ["text"], searches)

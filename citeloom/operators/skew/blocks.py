@@ -1,5 +1,6 @@
 """Cutting a sort order into ranges that each fit in a task."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from citeloom.functions.binding import let
+
+BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.citeloom.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
-MAX_BLOCKS = 32_768
+DEFAULT_BLOCK_ROWS = 50_000
+MAX_BLOCKS = 2**15
 _SAMPLES_PER_BLOCK = 16
 
 
@@ -35,31 +39,34 @@ class GroupSizes:
         return self.largest > self.block_rows
 
 
-def range_block(rows: DataFrame, order: Sequence[Column | str], sizes: GroupSizes) -> Column:
-    """A block number that never falls along ``order`` and cuts ``rows`` into even parts.
+def with_range_block(rows: DataFrame, order: Sequence[Column | str], sizes: GroupSizes) -> DataFrame:
+    """Add ``BLOCK``, a number below ``MAX_BLOCKS`` that never falls along ``order`` and cuts ``rows`` evenly.
 
-    The cut points come from a sample, which affects only the balance and never a result. There are
-    about ``MAX_BLOCKS`` at most. They are fixed in the expression, so a row lands in the same block
-    whenever a lost task is run again.
+    The cut points come from a sample, which affects only the balance and never a result. They are
+    fixed in the plan, so a row lands in the same block whenever a lost task is run again. The block is
+    found by binary search, one projection per level, which keeps the search in generated code.
     """
-    blocks = min(MAX_BLOCKS, math.ceil(sizes.total / sizes.block_rows))
+    levels = math.ceil(math.log2(min(MAX_BLOCKS, sizes.total / sizes.block_rows)))
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
-    position = F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-    positions = rows.select(position.alias("position"))
-    sample = positions.sample(fraction=min(1.0, blocks * _SAMPLES_PER_BLOCK / sizes.total), seed=0)
-    cuts = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0
+    placed = rows.withColumns(
+        {"_place": F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts))), BLOCK: F.lit(0)}
     )
-    cuts_json, cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-    fixed_cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-    return _cuts_up_to(position, fixed_cuts, cut_count)
+    cuts = _sample_cuts(placed.select("_place"), 2**levels, sizes.total)
+    cuts_type = ArrayType(placed.schema["_place"].dataType)
+    for stride in (2**level for level in reversed(range(levels))):
+        level_cuts = F.from_json(F.lit(json.dumps(cuts[stride :: 2 * stride])), cuts_type)
+        is_beyond = F.when(F.get(level_cuts, BLOCK) <= F.col("_place"), 1).otherwise(0)
+        placed = placed.withColumn(BLOCK, 2 * F.col(BLOCK) + is_beyond)
+    return placed.drop("_place")
 
 
-def _cuts_up_to(position: Column, cuts: Column, cut_count: int) -> Column:
-    """Count the sorted ``cuts`` that are at most ``position``, by binary search."""
-    strides = F.array(*(F.lit(2**power) for power in range(cut_count.bit_length(), -1, -1)))
+def _sample_cuts(places: DataFrame, blocks: int, total: int) -> list:
+    """The place at which each block starts, from a sample of a few rows per block."""
+    sample = places.sample(fraction=min(1.0, blocks * _SAMPLES_PER_BLOCK / total), seed=0)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+    def evenly_spaced(in_order: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(blocks - 1))
+        return F.transform(numbers, lambda block: F.get(in_order, (block / blocks * F.size(in_order)).cast("int")))
 
-    return F.aggregate(strides, F.lit(0), advance)
+    cuts = let(F.sort_array(F.collect_list("_place")), evenly_spaced)
+    return json.loads(sample.agg(F.to_json(cuts)).first()[0])

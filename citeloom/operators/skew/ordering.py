@@ -14,9 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.skew.blocks import GroupSizes, range_block
-
-_BLOCK = "_block"
+from citeloom.operators.skew.blocks import BLOCK, GroupSizes, with_range_block
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -29,14 +27,14 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``, the sum of ``amount`` over the group's rows up to and including this one."""
     blocked, is_cut = _cut_into_blocks(rows, keys, order)
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     total = F.sum(amount).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if is_cut:
-        earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            blocked.groupBy(*keys, _BLOCK)
+            blocked.groupBy(*keys, BLOCK)
             .agg(F.sum(amount).alias("_amount"))
-            .select(*keys, _BLOCK, F.sum("_amount").over(earlier).alias("_carry"))
+            .select(*keys, BLOCK, F.sum("_amount").over(earlier).alias("_carry"))
             .where(F.col("_carry").isNotNull())
         )
         blocked = _join_carries(blocked, carries, keys)
@@ -52,15 +50,15 @@ def with_neighbours(
     ``previous`` and ``next`` are structs of ``columns``, and null at the ends of a group.
     """
     blocked, is_cut = _cut_into_blocks(rows, keys, order)
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*columns)
     position = F.row_number().over(in_block).cast("bigint")
     group_size = F.count("*").over(in_block.rowsBetween(*everything))
     previous, following = F.lag(values).over(in_block), F.lead(values).over(in_block)
     if is_cut:
-        across = Window.partitionBy(*keys).orderBy(_BLOCK)
-        summaries = blocked.groupBy(*keys, _BLOCK).agg(
+        across = Window.partitionBy(*keys).orderBy(BLOCK)
+        summaries = blocked.groupBy(*keys, BLOCK).agg(
             F.count("*").alias("_rows"),
             F.min_by(values, F.struct(*order)).alias("_first"),
             F.max_by(values, F.struct(*order)).alias("_last"),
@@ -91,10 +89,11 @@ def _cut_into_blocks(
 ) -> tuple[DataFrame, bool]:
     """The rows with their block number, and whether there was any need to cut."""
     sizes = GroupSizes.measure(rows, keys)
-    block = range_block(rows, [*keys, *order], sizes) if sizes.has_hot_group else F.lit(0)
-    return rows.withColumn(_BLOCK, block), sizes.has_hot_group
+    if sizes.has_hot_group:
+        return with_range_block(rows, [*keys, *order], sizes), True
+    return rows.withColumn(BLOCK, F.lit(0)), False
 
 
 def _join_carries(blocked: DataFrame, carries: DataFrame, keys: Sequence[str]) -> DataFrame:
     # At most two narrow rows per block, and the number of blocks is capped.
-    return blocked.join(F.broadcast(carries), [*keys, _BLOCK], "left")
+    return blocked.join(F.broadcast(carries), [*keys, BLOCK], "left")

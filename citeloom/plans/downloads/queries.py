@@ -8,7 +8,7 @@ from citeloom.jobs.download import Downloads, PdfStore, check_manifest, download
 from citeloom.jobs.parse import default_texts
 from citeloom.operators import manifest, responses
 from citeloom.operators.fetching import Network, collect_failures, recorded_network
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
 
@@ -93,7 +93,7 @@ def stored_pdf_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest, PDF store and TEI files side by side, with the next step for every document."""
-    texts = default_texts(load_table(spark, data_dir, "tei_files"))
+    texts = default_texts(load_texts(spark, data_dir, "tei_files"))
     return manifest.reconcile(_tasks(spark, data_dir), load_table(spark, data_dir, "stored_pdfs"), texts)
 
 

@@ -13,7 +13,7 @@ from citeloom.operators.tei.blocks import DEFAULT_TAGS, TagSets, block_rows, fin
 from citeloom.operators.tei.discovery import ROOT_FOLDER, select_inputs
 from citeloom.operators.tei.repair import salvage_texts
 from citeloom.operators.tei.shredding import text_nodes
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
 EXTRAS = {
@@ -81,14 +81,14 @@ def extract_fulltext_with_extras(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, variants: Mapping[str, TagSets] = EXTRAS
 ) -> DataFrame:
     """Run the parse stage keeping captions, keeping lists and bibliographies, and keeping both."""
-    files = load_table(spark, data_dir, "tei_files")
+    files = load_texts(spark, data_dir, "tei_files")
     texts = parse.run_variant_extraction(files, variants, output_dir or fresh_folder(spark, "parse"))
     return texts.select("file_path", "variant", "status", "text")
 
 
 def recover_malformed_tei(spark: SparkSession, data_dir: str) -> DataFrame:
     """What can still be read of each cut-off or ill-formed file: its title, abstract and text."""
-    return salvage_texts(load_table(spark, data_dir, "tei_files").where(is_xml_path(F.col("file_path"))))
+    return salvage_texts(load_texts(spark, data_dir, "tei_files").where(is_xml_path(F.col("file_path"))))
 
 
 def strip_citation_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +105,14 @@ def strip_citation_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_fulltext(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full texts that each saved query matches, and whether title and abstract alone would have."""
-    texts = parse.default_texts(load_table(spark, data_dir, "tei_files")).where(F.col("status") == "ok")
+    texts = parse.default_texts(load_texts(spark, data_dir, "tei_files")).where(F.col("status") == "ok")
     return match_full_texts(
         texts.select("file_path", "title", "abstract", "text"), load_table(spark, data_dir, "saved_searches")
     )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.shred_xml_files(load_table(spark, data_dir, "tei_files"))
+    return parse.shred_xml_files(load_texts(spark, data_dir, "tei_files"))
 
 
 def _extract(spark: SparkSession, data_dir: str, output_dir: str | None, remove_citations: bool = False) -> DataFrame:
@@ -122,5 +122,5 @@ def _extract(spark: SparkSession, data_dir: str, output_dir: str | None, remove_
         output_dir or fresh_folder(spark, "parse"),
         recursive=True,
         remove_citations=remove_citations,
-        archive=load_table(spark, data_dir, "tei_files"),
+        archive=load_texts(spark, data_dir, "tei_files"),
     )

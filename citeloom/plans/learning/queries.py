@@ -7,7 +7,7 @@ from citeloom.functions.text import tokens
 from citeloom.operators import learning
 from citeloom.operators.records import current_papers, describe_papers
 from citeloom.operators.search import near_pairs
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import materialize
 
 
@@ -43,11 +43,11 @@ def impute_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_paper_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers grouped into up to twelve topics by their text, each with describing words."""
-    papers = load_table(spark, data_dir, "paper_corpus").select("paper_id", tokens("title", "abstract").alias("words"))
+    papers = load_texts(spark, data_dir, "paper_corpus").select("paper_id", tokens("title", "abstract").alias("words"))
     return learning.find_topics(papers).select("paper_id", F.size("words").alias("token_count"), "topic", "topic_words")
 
 
 def _examples(spark: SparkSession, data_dir: str, label: Column) -> DataFrame:
-    corpus = load_table(spark, data_dir, "paper_corpus").withColumn("label", label)
+    corpus = load_texts(spark, data_dir, "paper_corpus").withColumn("label", label)
     split = learning.split_label(F.col("label")).alias("split")
     return corpus.select("paper_id", "label", split, tokens("title", "abstract").alias("words"))

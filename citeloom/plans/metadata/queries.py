@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.jobs.lookup import run_lookups
+from citeloom.jobs.lookup import MetadataService, fetch_metadata, run_lookups
 from citeloom.operators import authors, citations, lookups, records
 from citeloom.operators.hits import paper_id_batches
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
@@ -37,9 +37,10 @@ def lookup_paper_batches(
 ) -> DataFrame:
     """Resolve each run's id batches through ``lookup``; by default, through the recorded logs."""
     output_dir = output_dir or fresh_folder(spark, "lookup")
-    lookup = lookup or lookups.recorded_lookup(
-        _papers(spark, data_dir), "paper_id", load_table(spark, data_dir, "lookup_calls"), "paper"
-    )
+    if lookup is None:
+        known = _papers(spark, data_dir).select("paper_id", "record_seq", "fetched_at", "title", "citation_count")
+        calls = load_table(spark, data_dir, "lookup_calls")
+        lookup = lookups.with_recorded_failures(lookups.table_lookup(known, "paper_id"), calls, "paper")
     batches = paper_id_batches(load_table(spark, data_dir, "hit_rows"), params.batch_size)
     return run_lookups(batches, lookup, f"{output_dir}/answers.jsonl").select(
         "run_id",
@@ -54,6 +55,21 @@ def lookup_paper_batches(
     )
 
 
+def fetch_hit_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: MetadataService | None = None
+) -> DataFrame:
+    """Fetch just the papers, authors and cited works that the hits need, and count what was found.
+
+    By default the recorded logs answer, which cuts a self-contained metadata set out of them.
+    """
+    service = service or MetadataService(
+        paper=lookups.table_lookup(_papers(spark, data_dir), "paper_id"),
+        author=lookups.table_lookup(_authors(spark, data_dir), "author_id"),
+        references=lookups.table_lookup(load_table(spark, data_dir, "reference_lists"), "paper_id"),
+    )
+    return fetch_metadata(load_table(spark, data_dir, "hit_rows"), service, output_dir or fresh_folder(spark, "lookup"))
+
+
 def lookup_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load, retries, throttling and lost requests for each endpoint of the metadata service."""
     return lookups.retry_report(load_table(spark, data_dir, "lookup_calls"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.jobs.search import run_standing_searches, run_stored_searches
 from citeloom.operators import search, search_reports
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
 
@@ -54,4 +54,4 @@ def publication_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corpus_and_searches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "paper_corpus"), load_table(spark, data_dir, "saved_searches")
+    return load_texts(spark, data_dir, "paper_corpus"), load_table(spark, data_dir, "saved_searches")

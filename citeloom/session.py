@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split the hot partitions of a join even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress so well that Spark's own limits (256 MB, five times the median) let a
+    # task with a third of all rows pass as normal.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # A JSON object that repeats a key is valid, and the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -14,7 +19,7 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,7 +1,7 @@
 """Readers for the raw files of a review, each giving one of the tables in ``schemas``.
 
 A folder named ``run_id=N`` or ``search_id=N`` on a file's path says what it belongs to. Files outside
-any such folder are run 0.
+such folders belong to run 0, whose broad search is number 1 and whose precise search is number 2.
 """
 
 from collections.abc import Mapping, Sequence
@@ -57,12 +57,30 @@ def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_payloads(pages).select(
         _run_id(path),
         base_name(path).alias("file_name"),
-        _folder_key(path, "search_id").alias("search_id"),
+        _search_id(path, F.when(base_name(path).startswith("broad"), 1).otherwise(2)),
         F.col("modified_at").alias("landed_at"),
         F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit("")).alias("page_json"),
     )
 
 
+def scan_search_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """One saved search per JSON file below ``folder``; those without an id are numbered by path."""
+    configs = spark.read.schema(schemas.SEARCH_CONFIG).json(
+        folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json", mode="FAILFAST"
+    )
+    numbered = number_rows(configs.select("*", "_metadata.file_path"), [], ["file_path"], "place")
+    return numbered.select(
+        _search_id(F.col("file_path"), F.col("place")),
+        F.col("review").alias("review_name"),
+        F.upper("mode").alias("search_mode"),
+        F.coalesce("query", F.lit("")).alias("query_text"),
+        F.col("year").alias("year_range"),
+        F.col("fieldsOfStudy").alias("fields_of_study"),
+        F.col("publicationTypes").alias("publication_types"),
+        F.col("limit").alias("page_size"),
+    )
+
+
 def scan_hits_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``precise.csv`` and ``broad.csv`` below ``folder`` as text, united by column name."""
     rows = _read_csv_with_headers(spark, folder, _HIT_FILE)
@@ -208,6 +226,10 @@ def _run_id(path: Column) -> Column:
     return F.coalesce(_folder_key(path, "run_id"), F.lit(0)).alias("run_id")
 
 
+def _search_id(path: Column, default: Column) -> Column:
+    return F.coalesce(_folder_key(path, "search_id"), default).alias("search_id")
+
+
 def _folder_key(path: Column, key: str) -> Column:
     return extract(path, rf".*/{key}=(-?[0-9]+)/").try_cast("bigint")
 

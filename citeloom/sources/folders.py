@@ -7,16 +7,16 @@ with a leading underscore. Paths are local or any URI that ``pyarrow.fs`` opens.
 
 import os
 import re
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.operators.batches import map_rows
-from citeloom.workspace import materialize_measured
+from citeloom.operators.batches import describe_error, map_rows
+from citeloom.workspace import materialize, materialize_measured
 
 _LISTING = "file_path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
 _URI_ROOT = re.compile(r"[a-z][a-z0-9+.-]*://[^/]*")
@@ -54,10 +54,36 @@ def read_payloads(files: DataFrame) -> DataFrame:
     return map_rows(wanted, _contents, "file_path STRING, modified_at TIMESTAMP, payload BINARY")
 
 
+def export_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``payload`` as a loose file ``file_name`` in ``folder``, for tools that read no tables.
+
+    Returns every name with an ``error_text``, null if it was written. Names come from data, so one
+    that would lead out of the folder is refused.
+    """
+    step = partial(_write_each, absolute(folder))
+    return materialize(map_rows(files.select("file_name", "payload"), step, "file_name STRING, error_text STRING"))
+
+
+def _write_each(folder: str, rows: Iterator[dict]) -> Iterator[tuple]:
+    file_system, inner_folder = _open(folder, fs.FileSystem.from_uri)
+    for row in rows:
+        name, problem = row["file_name"], None
+        try:
+            if {"", ".", ".."} & set(name.split("/")):
+                raise ValueError("not a path inside the folder")
+            file_system.create_dir(f"{inner_folder}/{name}".rpartition("/")[0])
+            with file_system.open_output_stream(f"{inner_folder}/{name}", compression=None) as stream:
+                stream.write(row["payload"])
+        except (OSError, ValueError) as error:
+            problem = describe_error(error)
+        yield name, problem
+
+
 def _entries(rows: Iterator[dict]) -> Iterator[tuple]:
+    connect = cache(fs.FileSystem.from_uri)
     for row in rows:
         path = row["file_path"]
-        file_system, inner_path = _open(path)
+        file_system, inner_path = _open(path, connect)
         info = file_system.get_file_info(inner_path)
         if info.is_file:
             yield path, False, info.size, info.mtime
@@ -67,15 +93,16 @@ def _entries(rows: Iterator[dict]) -> Iterator[tuple]:
 
 
 def _contents(rows: Iterator[dict]) -> Iterator[tuple]:
+    connect = cache(fs.FileSystem.from_uri)
     for row in rows:
-        file_system, inner_path = _open(row["file_path"])
+        file_system, inner_path = _open(row["file_path"], connect)
         with file_system.open_input_stream(inner_path, compression=None) as stream:
             yield row["file_path"], row["modified_at"], stream.read()
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
+def _open(path: str, connect: Callable[[str], tuple[fs.FileSystem, str]]) -> tuple[fs.FileSystem, str]:
     root = _URI_ROOT.match(path)
     if not root:
         return fs.LocalFileSystem(), path
-    file_system, inner_root = fs.FileSystem.from_uri(f"{root.group()}/")
+    file_system, inner_root = connect(f"{root.group()}/")
     return file_system, inner_root.rstrip("/") + path[root.end() :]

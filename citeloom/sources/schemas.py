@@ -57,3 +57,8 @@ SERVICE_AUTHOR = "authorId STRING, author STRUCT<authorId STRING>, name STRING,
 
 _SERVICE_CITED_ITEMS = "ARRAY<STRUCT<citedPaper STRUCT<paperId STRING, year INT>, year INT>>"
 SERVICE_REFERENCES = f"data {_SERVICE_CITED_ITEMS}, `references` {_SERVICE_CITED_ITEMS}"
+
+# A search configuration file.
+SEARCH_CONFIG = """
+    review STRING, mode STRING, query STRING, year STRING, fieldsOfStudy STRING, publicationTypes STRING,
+    `limit` INT"""

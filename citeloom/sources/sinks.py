@@ -1,6 +1,6 @@
 """Writers for the files that people and later stages pick up.
 
-An output "per run" or "per mode" is a partition folder such as ``run_id=7/file=broad.csv``. A small
+An output "per run" or "per mode" is a partition folder such as ``file=broad.csv/run_id=7``. A small
 group is one part file. A large one is several, written in parallel, that are in order when read by
 name. Writing again replaces the groups at hand and leaves the others as they are.
 """
@@ -18,6 +18,13 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 # Nulls are written out, and timestamps keep their microseconds.
 JSON_OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# On a local disk, Hadoop would put a checksum file beside each output and refuse to read that output
+# once somebody has edited it. Other file systems are not affected.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 HIT_COLUMNS = (
     "mode",
     "paperId",
@@ -63,7 +70,7 @@ def write_hits_csv(
 
     The groups and modes in ``without_hits`` get just the header, which also replaces any earlier hits.
     """
-    name, layout = mode_file_name(F.coalesce("mode", F.lit("hits")), "%s.csv"), [*per, "file"]
+    name, layout = mode_file_name(F.coalesce("mode", F.lit("hits")), "%s.csv"), ["file", *per]
     write_csv(hits.withColumn("file", name), path, HIT_COLUMNS, layout, order)
     headers = without_hits.withColumns({"file": name, "header": F.lit(",".join(HIT_COLUMNS))})
     _replacing_writer(headers, ["header"], layout, ()).text(path)
@@ -99,5 +106,5 @@ def _replacing_writer(
     elif order:
         rows = rows.repartitionByRange(*layout)
     arranged = rows.sortWithinPartitions(*layout) if layout else rows
-    writer = arranged.select(*per, *columns).write.mode("overwrite")
+    writer = arranged.select(*per, *columns).write.mode("overwrite").options(**_WITHOUT_CHECKSUM_FILES)
     return writer.partitionBy(*per).option("partitionOverwriteMode", "dynamic") if per else writer

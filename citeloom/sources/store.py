@@ -21,6 +21,12 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+
+
 class StoredTable:
     """A table that grows by labelled commits, with one writer at a time.
 
@@ -57,6 +63,11 @@ class StoredTable:
         markers = filesystem.child_names(spark, f"{path}/commits")
         self._commits = [_Commit(*marker.split(".")) for marker in markers]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return len(self._commits)
+
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
         return any(commit.label == label for commit in self._commits)
@@ -65,8 +76,7 @@ class StoredTable:
         """The table's rows as of now; later commits do not change the result."""
         live = self._live_commits()
         if not live:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, self.schema)
         rows = self._scan(live)
         return self._merge(rows) if self._merge and len(live) > 1 else rows
 
@@ -95,7 +105,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         folder = uuid.uuid4().hex
-        commit = _Commit(f"{len(self._commits):010d}", kind, label or folder, folder)
+        commit = _Commit(f"{self.version:010d}", kind, label or folder, folder)
         if not re.fullmatch(r"[\w-]+", commit.label):
             raise ValueError(f"A commit label may hold only letters, digits, _ and -: {label!r}")
         if self.has(commit.label):

@@ -17,7 +17,7 @@ class _Table(NamedTuple):
 
 
 TABLES = {
-    "saved_searches": _Table(schemas.SAVED_SEARCHES),
+    "saved_searches": _Table(schemas.SAVED_SEARCHES, "searches", files.scan_search_configs),
     "paper_corpus": _Table(schemas.PAPER_CORPUS),
     "search_pages": _Table(schemas.SEARCH_PAGES, "pages", files.scan_page_files),
     "hit_rows": _Table(schemas.HIT_ROWS, "hits", files.scan_hits_csv),
@@ -41,3 +41,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table.raw_name and filesystem.exists(spark, f"{data_dir}/{table.raw_name}"):
         return table.read_raw(spark, f"{data_dir}/{table.raw_name}")
     raise InputError(f"{data_dir} has no {' or '.join(filter(None, [f'{name}.parquet', table.raw_name]))}.")
+
+
+def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`load_table`, for work that is costly per row, such as tokenizing.
+
+    A table too small to give every core a split is dealt out among them. Any other is left as it is.
+    """
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_plain_scan = filesystem.exists(spark, f"{data_dir}/{name}.parquet")
+    if is_plain_scan and 2 * table.rdd.getNumPartitions() <= cores:
+        return table.repartition(cores, table.columns[0])
+    return table
