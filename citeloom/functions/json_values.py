@@ -6,6 +6,9 @@ judged by their real types, so they are read as ``VARIANT`` values.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from citeloom.functions.binding import let
 
 _END_OF_TEXT = "citeloom:end-of-text"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -45,6 +48,25 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", json_as(value, "bigint"))
 
 
+def json_record(text: Column, schema: str, renamed: str) -> Column:
+    """A JSON object read by ``schema``, as a struct with the field names of ``renamed``.
+
+    List items are read one by one, as Spark would give up a whole list over one item that is no object.
+    """
+    fields = StructType.fromDDL(schema)
+    item_types = {field.name: field.dataType.elementType for field in fields if isinstance(field.dataType, ArrayType)}
+    as_texts = {name: StructField(name, ArrayType(StringType())) for name in item_types}
+
+    def read_items(record: Column, name: str) -> Column:
+        return F.transform(record[name], lambda item: F.from_json(item, item_types[name]))
+
+    def with_items(record: Column) -> Column:
+        return F.struct(*(read_items(record, name) if name in item_types else record[name] for name in fields.names))
+
+    outline = F.from_json(text, StructType([as_texts.get(field.name, field) for field in fields]))
+    return F.when(text.isNotNull(), let(outline, with_items).cast(f"STRUCT<{renamed}>"))
+
+
 def json_key_count(value: Column) -> Column:
     """The number of distinct keys of a JSON object; 0 for anything else."""
     return F.coalesce(F.array_size(F.map_keys(json_as(value, "map<string, string>"))), F.lit(0))

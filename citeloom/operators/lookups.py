@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import utc_day
+from citeloom.functions.json_values import json_record
 from citeloom.operators.batches import describe_error, map_rows
 from citeloom.operators.skew import attach
 
@@ -47,7 +48,7 @@ def remote_lookup(call: BatchCall, answer_schema: str, record_schema: str, conne
     def lookup(batches: DataFrame) -> DataFrame:
         columns = "slot INT, requested_id STRING, ok BOOLEAN, error_text STRING, record STRING"
         answers = map_rows(batches.repartition(connections), ask, f"{batches.drop('ids').schema.toDDL()}, {columns}")
-        return answers.withColumn("record", F.from_json("record", answer_schema).cast(f"STRUCT<{record_schema}>"))
+        return answers.withColumn("record", json_record(F.col("record"), answer_schema, record_schema))
 
     return lookup
 

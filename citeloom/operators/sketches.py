@@ -78,6 +78,8 @@ def estimate_most_cited(lists: DataFrame, one_in: int = 1000) -> DataFrame:
         lists.select(F.explode(cited_ids()).alias("cited"))
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .agg(F.expr(f"approx_top_k_accumulate(cited, {tracked:d})").alias("sketch"), F.count("*").alias("total"))
+        # Without any grouping key, tasks that have no rows would send sketches that Spark cannot write.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked:d})").alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(counts).alias("cited_paper_id", "citations"), F.col("total").alias("total_references"))
         .where(4 * one_in * F.col("citations") >= 3 * F.col("total_references"))

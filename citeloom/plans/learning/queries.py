@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.text import tokens
-from citeloom.operators import learning
+from citeloom.operators.models.classification import classify_texts, flag_suggestions, score_texts
+from citeloom.operators.models.features import split_label
+from citeloom.operators.models.page_counts import predict_pages
+from citeloom.operators.models.topics import find_topics
 from citeloom.operators.records import current_papers, describe_papers
 from citeloom.operators.search import near_pairs
 from citeloom.sources.tables import load_table, load_texts
@@ -15,12 +18,12 @@ def predict_review_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each paper is a review by its text, to recover untyped ones that the type filter drops."""
     is_review = F.array_contains("publication_types", "Review").eqNullSafe(True)
     papers = _examples(spark, data_dir, F.when(F.size("publication_types") > 0, is_review))
-    return learning.score_texts(papers).drop("words").withColumn("predicted", F.col("score") >= 0.5)
+    return score_texts(papers).drop("words").withColumn("predicted", F.col("score") >= 0.5)
 
 
 def predict_field_of_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's main field by its text, to recover untagged ones that the field filter drops."""
-    return learning.classify_texts(_examples(spark, data_dir, F.get("fields_of_study", 0))).drop("words")
+    return classify_texts(_examples(spark, data_dir, F.get("fields_of_study", 0))).drop("words")
 
 
 def score_topic_relevance(
@@ -32,22 +35,22 @@ def score_topic_relevance(
     """
     is_match = F.size(near_pairs(tokens("title", "abstract"), first, second, max_gap)) > 0
     papers = _examples(spark, data_dir, is_match).withColumn("words", F.array_except("words", F.lit([first, second])))
-    return learning.flag_suggestions(materialize(learning.score_texts(materialize(papers)).drop("words")))
+    return flag_suggestions(materialize(score_texts(materialize(papers)).drop("words")))
 
 
 def impute_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted page count for every paper, since pages carry the largest weight in the score."""
     papers = describe_papers(current_papers(load_table(spark, data_dir, "paper_records")))
-    return learning.predict_pages(papers.withColumn("split", learning.split_label(F.col("pages_total"))))
+    return predict_pages(papers.withColumn("split", split_label(F.col("pages_total"))))
 
 
 def cluster_paper_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Papers grouped into up to twelve topics by their text, each with describing words."""
     papers = load_texts(spark, data_dir, "paper_corpus").select("paper_id", tokens("title", "abstract").alias("words"))
-    return learning.find_topics(papers).select("paper_id", F.size("words").alias("token_count"), "topic", "topic_words")
+    return find_topics(papers).select("paper_id", F.size("words").alias("token_count"), "topic", "topic_words")
 
 
 def _examples(spark: SparkSession, data_dir: str, label: Column) -> DataFrame:
     corpus = load_texts(spark, data_dir, "paper_corpus").withColumn("label", label)
-    split = learning.split_label(F.col("label")).alias("split")
+    split = split_label(F.col("label")).alias("split")
     return corpus.select("paper_id", "label", split, tokens("title", "abstract").alias("words"))

@@ -42,14 +42,16 @@ def lookup_paper_batches(
         calls = load_table(spark, data_dir, "lookup_calls")
         lookup = lookups.with_recorded_failures(lookups.table_lookup(known, "paper_id"), calls, "paper")
     batches = paper_id_batches(load_table(spark, data_dir, "hit_rows"), params.batch_size)
-    return run_lookups(batches, lookup, f"{output_dir}/answers.jsonl").select(
+    answers = run_lookups(batches, lookup, f"{output_dir}/answers.jsonl")
+    is_from_log = "record_seq" in answers.schema["record"].dataType.names
+    return answers.select(
         "run_id",
         "batch_no",
         "slot",
         F.col("requested_id").alias("paper_id"),
         "ok",
         F.col("record").isNotNull().alias("found"),
-        "record.record_seq",
+        (F.col("record.record_seq") if is_from_log else F.lit(None).cast("bigint")).alias("record_seq"),
         "record.title",
         "record.citation_count",
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citeloom.errors import InputError
 from citeloom.functions.documents import base_name
+from citeloom.functions.json_values import json_record
 from citeloom.functions.text import WHITE_SPACE, extract
 from citeloom.operators.hits import CANONICAL_CELLS
 from citeloom.operators.pages import PAGE_FILE_PATTERN
@@ -45,7 +46,7 @@ _MANIFEST_HEADERS = {
 }
 _REQUIRED_IN_MANIFEST = ("paper_id", "open_access_pdf_url")
 
-_HIT_FILE = r"[/=](precise|broad)\.csv(?:/[^/]*)?\z"
+_HIT_FILE = r"[/=](precise|broad)\.csv(?![^/])"
 _AROUND_HEADER = WHITE_SPACE + "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SOURCE_ORDER = ["file_path", "block_start", "line"]
 
@@ -107,11 +108,10 @@ def scan_author_log(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_reference_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``references_<paper id>.json`` files below ``folder``, in either layout."""
-    files = spark.read.schema(schemas.SERVICE_REFERENCES).json(
-        folder, multiLine=True, recursiveFileLookup=True, pathGlobFilter="references_*.json"
-    )
-    paper_id = extract(F.col("_metadata.file_name"), r"\Areferences_(.*)\.json\z").alias("paper_id")
-    return files.select(paper_id, _renamed(files, schemas.REFERENCE_FIELDS)).select("paper_id", "record.*")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="references_*.json")
+    paper_id = extract(F.col("_metadata.file_name"), r"\Areferences_(.*)\.json\z")
+    lists = json_record(F.col("value"), schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS)
+    return files.select(paper_id.alias("paper_id"), lists.alias("lists")).select("paper_id", "lists.*")
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -156,9 +156,10 @@ def scan_documents(spark: SparkSession, inputs: Sequence[str], recursive: bool =
 
 
 def _scan_service_log(spark: SparkSession, path: str, service_schema: str, fields: str) -> DataFrame:
-    lines = spark.read.schema(service_schema).json(path, recursiveFileLookup=True)
+    lines = spark.read.text(path, recursiveFileLookup=True)
     fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
-    records = materialize(lines.select(*_source_position(), fetched_at, _renamed(lines, fields)))
+    record = json_record(F.col("value"), service_schema, fields).alias("record")
+    records = materialize(lines.select(*_source_position(), fetched_at, record))
     return _in_source_order(records, "record_seq", first=1).select("record_seq", "fetched_at", "record.*")
 
 
@@ -218,10 +219,6 @@ def _in_source_order(rows: DataFrame, name: str, first: int) -> DataFrame:
     return numbered.select((F.col(name) + (first - 1)).alias(name), *rows.drop(*_SOURCE_ORDER).columns)
 
 
-def _renamed(rows: DataFrame, fields: str) -> Column:
-    return F.struct(*rows.columns).cast(f"STRUCT<{fields}>").alias("record")
-
-
 def _run_id(path: Column) -> Column:
     return F.coalesce(_folder_key(path, "run_id"), F.lit(0)).alias("run_id")
 

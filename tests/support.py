@@ -1,9 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,11 +45,45 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Make a data folder with the given text files."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """An input table as dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def read_csv(folder: Path) -> list[list[str]]:
+    """The header and then the rows of a written CSV table, its part files read in name order."""
+    lines = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as stream:
+            header, *rows = csv.reader(stream)
+        assert header == (lines or [header])[0]
+        lines = (lines or [header]) + rows
+    return lines
+
+
+def read_lines(folder: Path) -> list[str]:
+    """The lines of a written text or JSON table."""
+    return [line.decode() for part in sorted(folder.glob("part-*")) for line in part.read_bytes().splitlines()]
+
+
+def read_json(folder: Path) -> list[dict]:
+    """The records of a written JSON table."""
+    return [json.loads(line) for line in read_lines(folder)]
+
+
+def as_cells(rows: Iterable[Sequence]) -> list[list[str]]:
+    """Rows as a CSV file shows them."""
+    return [["" if value is None else str(value) for value in row] for row in rows]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -84,6 +121,14 @@ def assert_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_rows(table, expected)
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
