@@ -27,7 +27,7 @@ from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.plans.catalog import all_queries
 from citeloom.session import build_session
 from citeloom.sources import schemas
-from citeloom.sources.files import scan_manifest, scan_pdf_folder
+from citeloom.sources.files import scan_pdf_folder
 from citeloom.sources.folders import export_files
 from citeloom.sources.http import HttpClient
 from citeloom.sources.tables import load_table
@@ -93,8 +93,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     network = Network(list(map(Fetcher, (quick.fetch, patient.fetch), DEFAULT_RULES)), options.connections)
     existing = scan_pdf_folder(spark, options.existing) if options.existing else None
     store = PdfStore(spark, f"{options.output_dir}/store", existing)
-    manifest = scan_manifest(spark, options.manifest)
-    downloads = run_downloads(manifest, store, f"{options.output_dir}/reports", network, options.instalments)
+    downloads = run_downloads(options.manifest, store, f"{options.output_dir}/reports", network, options.instalments)
     downloads.outcomes.groupBy("outcome").count().show()
     if options.as_files:
         export_files(store.read(), f"{options.output_dir}/pdfs").groupBy("error_text").count().show(truncate=False)

@@ -13,6 +13,7 @@ from citeloom.operators import fetching
 from citeloom.operators.manifest import download_tasks, filled_names, validate_rows
 from citeloom.operators.skew import attach
 from citeloom.sources import sinks
+from citeloom.sources.files import scan_manifest
 from citeloom.sources.store import StoredTable
 from citeloom.workspace import materialize
 
@@ -27,6 +28,7 @@ class PdfStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, existing: DataFrame | None = None) -> None:
+        self.spark = spark
         self._table = StoredTable(spark, path, "file_name STRING, paper_id STRING, size_bytes BIGINT, payload BINARY")
         self._existing = existing
 
@@ -78,14 +80,15 @@ def check_manifest(manifest: DataFrame) -> DataFrame:
 
 
 def run_downloads(
-    manifest: DataFrame, store: PdfStore, report_dir: str, network: fetching.Network, instalments: int = 1
+    manifest: DataFrame | str, store: PdfStore, report_dir: str, network: fetching.Network, instalments: int = 1
 ) -> Downloads:
     """Fetch what the manifest lists and the store lacks, and account for every row.
 
-    Appends to ``attempts`` in ``report_dir`` and replaces the failure report there. After a stop, run
-    it again: stored files are skipped and failed rows are tried anew.
+    The manifest is a table, or the path of a CSV or Parquet file. This appends to ``attempts`` in
+    ``report_dir`` and replaces the failure report there. After a stop, run it again: stored files are
+    skipped and failed rows are tried anew.
     """
-    validated = check_manifest(manifest)
+    validated = check_manifest(scan_manifest(store.spark, manifest) if isinstance(manifest, str) else manifest)
     parts = download_in_instalments(download_tasks(validated), store, network, instalments)
     outcomes, attempts = (reduce(DataFrame.unionByName, frames) for frames in zip(*parts))
     outcomes = fetching.with_rejected_rows(outcomes, validated)

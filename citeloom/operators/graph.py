@@ -4,8 +4,6 @@ Every iteration ends in a table in the shared folder, so plans stay short and a
 one iteration at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,8 @@ ITERATIONS = 20
 # Shorter titles, such as "Editorial", say nothing about which work a paper is.
 MIN_TITLE_TOKENS = 4
 
+_LEVELS_PER_TABLE = 16
+
 
 def outgoing_links(lists: DataFrame) -> DataFrame:
     """Each paper with the array ``cited`` of the distinct other papers that it cites."""
@@ -49,17 +49,20 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("via_paper_id"),
         )
     )
-    levels = [frontier]
+    visited, depth = frontier, 0
     while found:
+        depth += 1
         reached = (
             attach(links, frontier.select(*node), node, "inner")
             .groupBy("direction", "target")
-            .agg(F.lit(len(levels)).alias("depth"), F.min("paper_id").alias("via_paper_id"))
+            .agg(F.lit(depth).alias("depth"), F.min("paper_id").alias("via_paper_id"))
             .withColumnRenamed("target", "paper_id")
         )
-        frontier, found = materialize_counted(reached.join(reduce(DataFrame.union, levels), node, "left_anti"))
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+        frontier, found = materialize_counted(reached.join(visited, node, "left_anti"))
+        visited = visited.union(frontier)
+        if depth % _LEVELS_PER_TABLE == 0:
+            visited = materialize(visited)
+    return visited
 
 
 def _link(direction: str, source: str, target: str) -> Column:

@@ -46,7 +46,7 @@ def with_range_block(rows: DataFrame, order: Sequence[Column | str], sizes: Grou
     fixed in the plan, so a row lands in the same block whenever a lost task is run again. The block is
     found by binary search, one projection per level, which keeps the search in generated code.
     """
-    levels = math.ceil(math.log2(min(MAX_BLOCKS, sizes.total / sizes.block_rows)))
+    levels = max(1, math.ceil(math.log2(min(MAX_BLOCKS, sizes.total / sizes.block_rows))))
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     placed = rows.withColumns(
         {"_place": F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts))), BLOCK: F.lit(0)}

@@ -1,9 +1,9 @@
 """Row numbers, running totals and neighbours within groups of any size.
 
 A window sends each group to one task. These operators measure the groups first. If one is too
-large, they cut the table into ranges of (keys, order), run the window inside each range, and hand
-each range what it has to know about the others. Only groups that straddle a cut need such a carry,
-so there are at most two carries per range, whatever the size of the table.
+large, or the whole table is one group, they cut the table into ranges of (keys, order), run the window
+inside each range, and hand each range what it has to know about the others. Only groups that straddle
+a cut need such a carry, so there are at most two carries per range, whatever the size of the table.
 
 ``keys`` must not be null, and ``order`` must ascend and tell the rows of a group apart. The input
 is read more than once, so materialize it first if it is costly.
@@ -89,7 +89,7 @@ def _cut_into_blocks(
 ) -> tuple[DataFrame, bool]:
     """The rows with their block number, and whether there was any need to cut."""
     sizes = GroupSizes.measure(rows, keys)
-    if sizes.has_hot_group:
+    if sizes.has_hot_group or (sizes.total > 1 and not keys):
         return with_range_block(rows, [*keys, *order], sizes), True
     return rows.withColumn(BLOCK, F.lit(0)), False
 

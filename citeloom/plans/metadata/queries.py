@@ -9,9 +9,10 @@ from citeloom.jobs.lookup import MetadataService, fetch_metadata, run_lookups
 from citeloom.operators import authors, citations, lookups, records
 from citeloom.operators.hits import paper_id_batches
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
+from citeloom.sources.sinks import append_json_lines
 from citeloom.sources.store import StoredTable
 from citeloom.sources.tables import load_table
-from citeloom.streaming.feeds import backfill
+from citeloom.streaming.feeds import rising_increments, watch_folder
 from citeloom.streaming.records import load_current_authors, load_current_papers, load_paper_fields
 from citeloom.workspace import fresh_folder
 
@@ -161,9 +162,11 @@ def _load_log(
     name: str,
     load: Callable[[DataFrame, str], StoredTable],
 ) -> DataFrame:
-    """Append an archived log to a JSON Lines log, load that in increments and read the finished table."""
+    """Append an archived log to a JSON Lines log part by part, run the load after each, and read its table."""
     output_dir = output_dir or fresh_folder(spark, name)
-    log = backfill(load_table(spark, data_dir, name), f"{output_dir}/log", file_format="json")
-    table = load(log, output_dir)
+    archive, log_dir = load_table(spark, data_dir, name), f"{output_dir}/log"
+    for increment in rising_increments(archive, "record_seq"):
+        append_json_lines(increment, log_dir)
+        table = load(watch_folder(spark, log_dir, archive.schema, file_format="json"), output_dir)
     table.compact()
     return table.read()

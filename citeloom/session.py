@@ -12,6 +12,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    # Streams that must never count a row twice remember more keys than fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON object that repeats a key is valid, and the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -1,5 +1,7 @@
 """The few questions about paths that Spark's readers cannot answer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +11,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched as they are asked for; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

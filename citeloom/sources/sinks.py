@@ -5,12 +5,16 @@ group is one part file. A large one is several, written in parallel, that are in
 name. Writing again replaces the groups at hand and leaves the others as they are.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.errors import InputError
 from citeloom.session import shuffle_partitions
+from citeloom.sources import filesystem
 
 # RFC 4180 quoting, with nothing trimmed, so that every cell reads back as it was written.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -25,6 +29,9 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+_SPARK_OUTPUT = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging-|\w+=")
+_NAMES_CHECKED = 200
+
 HIT_COLUMNS = (
     "mode",
     "paperId",
@@ -41,26 +48,26 @@ def write_csv(
     rows: DataFrame, path: str, columns: Sequence[str], per: Sequence[str] = (), order: Sequence[str] = ()
 ) -> None:
     """Write ``columns`` as CSV with a header, for each group of ``per``, sorted by ``order``."""
-    _replacing_writer(rows, columns, per, order).csv(path, header=True, **CSV_OPTIONS)
+    _group_writer(rows, path, columns, per, order).csv(path, header=True, **CSV_OPTIONS)
 
 
 def write_json(
     rows: DataFrame, path: str, columns: Sequence[str], per: Sequence[str] = (), order: Sequence[str] = ()
 ) -> None:
     """Write ``columns`` as JSON Lines, for each group of ``per``, sorted by ``order``."""
-    _replacing_writer(rows, columns, per, order).json(path, **JSON_OPTIONS)
+    _group_writer(rows, path, columns, per, order).json(path, **JSON_OPTIONS)
 
 
 def write_parquet(
     rows: DataFrame, path: str, columns: Sequence[str], per: Sequence[str] = (), order: Sequence[str] = ()
 ) -> None:
     """Write ``columns`` as Parquet, for each group of ``per``, sorted by ``order``."""
-    _replacing_writer(rows, columns, per, order).parquet(path)
+    _group_writer(rows, path, columns, per, order).parquet(path)
 
 
-def append_json_lines(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Add rows to a JSON Lines log as new files, of at most ``rows_per_file`` rows if that is set."""
-    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).json(path, **JSON_OPTIONS)
+def append_json_lines(rows: DataFrame, path: str) -> None:
+    """Add rows to a JSON Lines log, as new files."""
+    rows.write.mode("append").json(path, **JSON_OPTIONS)
 
 
 def write_hits_csv(
@@ -73,7 +80,7 @@ def write_hits_csv(
     name, layout = mode_file_name(F.coalesce("mode", F.lit("hits")), "%s.csv"), ["file", *per]
     write_csv(hits.withColumn("file", name), path, HIT_COLUMNS, layout, order)
     headers = without_hits.withColumns({"file": name, "header": F.lit(",".join(HIT_COLUMNS))})
-    _replacing_writer(headers, ["header"], layout, ()).text(path)
+    _group_writer(headers, path, ["header"], layout, ()).text(path)
 
 
 def append_log_line(spark: SparkSession, path: str, line: str) -> None:
@@ -85,7 +92,8 @@ def write_failures(failures: DataFrame, folder: str) -> None:
     """Replace the summary of failed downloads and the list of their ids, also with nothing."""
     write_csv(failures, f"{folder}/failures_summary.csv", ["paperId", "url", "reason"])
     one_line_id = F.regexp_replace("paperId", r"\R", " ")
-    failures.select(one_line_id).write.mode("overwrite").text(f"{folder}/failures_ids.txt")
+    id_list = f"{folder}/failures_ids.txt"
+    replacing_writer(failures.select(one_line_id), id_list).text(id_list)
 
 
 def mode_file_name(mode: Column, template: str) -> Column:
@@ -93,8 +101,20 @@ def mode_file_name(mode: Column, template: str) -> Column:
     return F.format_string(template, F.lower(mode))
 
 
-def _replacing_writer(
-    rows: DataFrame, columns: Sequence[str], per: Sequence[str], order: Sequence[str]
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and nothing else.
+
+    Raises:
+        InputError: If ``path`` is or holds something that Spark did not write.
+    """
+    for name in islice(filesystem.child_names(rows.sparkSession, path), _NAMES_CHECKED):
+        if not _SPARK_OUTPUT.match(name):
+            raise InputError(f"{path} is not an earlier output, as it has {name}. It was left untouched.")
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_WITHOUT_CHECKSUM_FILES)
+
+
+def _group_writer(
+    rows: DataFrame, path: str, columns: Sequence[str], per: Sequence[str], order: Sequence[str]
 ) -> DataFrameWriter:
     layout = [*per, *order]
     # Sized by bytes alone, thousands of tiny groups would fall to one task, file after file.
@@ -106,5 +126,5 @@ def _replacing_writer(
     elif order:
         rows = rows.repartitionByRange(*layout)
     arranged = rows.sortWithinPartitions(*layout) if layout else rows
-    writer = arranged.select(*per, *columns).write.mode("overwrite").options(**_WITHOUT_CHECKSUM_FILES)
+    writer = replacing_writer(arranged.select(*per, *columns), path)
     return writer.partitionBy(*per).option("partitionOverwriteMode", "dynamic") if per else writer

@@ -60,7 +60,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._max_increments = max_increments
-        markers = filesystem.child_names(spark, f"{path}/commits")
+        markers = sorted(name for name in filesystem.child_names(spark, f"{path}/commits") if name[0].isdigit())
         self._commits = [_Commit(*marker.split(".")) for marker in markers]
 
     @property

@@ -7,7 +7,7 @@ from citeloom.functions.dates import period_no
 from citeloom.operators import responses
 from citeloom.operators.lookups import HTTP_THROTTLED, REQUEST
 from citeloom.operators.skew import attach
-from citeloom.streaming.feeds import drain_into_table
+from citeloom.streaming.feeds import drain_into_table, without_repeats
 
 BURST_GAP_SECONDS = 60
 
@@ -20,7 +20,7 @@ def track_url_outcomes(attempts: DataFrame, folder: str) -> DataFrame:
 
 def track_origin_errors(attempts: DataFrame, folder: str) -> DataFrame:
     """Keep counts of attempts and errors per origin and hour. Repeated rows count once, ever."""
-    signals = responses.response_signals(attempts).dropDuplicates(responses.RESPONSE)
+    signals = without_repeats(responses.response_signals(attempts))
     return drain_into_table(signals, folder, responses.sum_hourly_signals).read()
 
 
@@ -31,16 +31,13 @@ def track_throttle_bursts(calls: DataFrame, folder: str) -> DataFrame:
     per request in time slots as long as the gap. No burst can end inside a slot, so bursts are chains
     of slots, and a late call that joins two of them just changes a slot.
     """
-    slots = (
-        calls.where(F.col("http_status") == HTTP_THROTTLED)
-        .dropDuplicates(["call_id"])
-        .select(
-            *REQUEST,
-            period_no(F.col("called_at"), BURST_GAP_SECONDS).alias("slot"),
-            F.col("called_at").alias("first_at"),
-            F.col("called_at").alias("last_at"),
-            F.lit(1).cast("bigint").alias("calls"),
-        )
+    throttled = calls.where(F.col("http_status") == HTTP_THROTTLED).select("call_id", *REQUEST, "called_at")
+    slots = without_repeats(throttled).select(
+        *REQUEST,
+        period_no(F.col("called_at"), BURST_GAP_SECONDS).alias("slot"),
+        F.col("called_at").alias("first_at"),
+        F.col("called_at").alias("last_at"),
+        F.lit(1).cast("bigint").alias("calls"),
     )
     table = drain_into_table(slots, folder, lambda rows: rows.groupBy(*REQUEST, "slot").agg(*_span()))
     return _chain_slots(table.read())

@@ -115,6 +115,14 @@ def test_loose_files_read_back_and_stay_inside_their_folder(spark, tmp_path):
     assert stored_pdf_digests(spark, f"file://{tmp_path}").where("is_pdf").count() == 1
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    write_files(tmp_path, {"mine/notes.txt": "keep me"})
+    for path in (tmp_path / "mine", tmp_path / "mine/notes.txt"):
+        with pytest.raises(InputError, match="left untouched"):
+            sinks.write_csv(spark.range(1), str(path), ["id"])
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep me"
+
+
 def sum_by_key(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
