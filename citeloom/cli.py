@@ -103,7 +103,8 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the PDFs in the store of an output folder to TEI."""
     pdfs = PdfStore(spark, f"{options.output_dir}/store").read()
     converter = partial(HttpClient(timeout=300, wait=7).convert, options.url)
-    run_conversion(pdfs, converter, options.output_dir, connections=options.connections).groupBy("status").count().show()
+    report = run_conversion(pdfs, converter, options.output_dir, connections=options.connections)
+    report.groupBy("status").count().show()
 
 
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,8 +169,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_convert, "url", "output_dir").add_argument("--connections", type=int, default=8)
 
-    options = ["--recursive", "--include-captions", "--keep-references", "--remove-citations", "--recover", "--as-files"]
-    add(_parse, "output_dir", flags=options).add_argument("inputs", nargs="*")
+    extras = ["--include-captions", "--keep-references", "--remove-citations", "--recover"]
+    add(_parse, "output_dir", flags=["--recursive", *extras, "--as-files"]).add_argument("inputs", nargs="*")
 
     add(_review, "data_dir", "output_dir")
     return parser

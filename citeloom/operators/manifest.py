@@ -37,7 +37,8 @@ def validate_rows(manifest: DataFrame) -> DataFrame:
 def download_tasks(validated: DataFrame) -> DataFrame:
     """The valid rows, each with the ``file_name`` under which its PDF is to be stored."""
     tasks = validated.where(F.col("verdict") == "valid")
-    return tasks.select("row_idx", "paper_id", "url", pdf_file_name(F.col("title"), F.col("paper_id")).alias("file_name"))
+    file_name = pdf_file_name(F.col("title"), F.col("paper_id"))
+    return tasks.select("row_idx", "paper_id", "url", file_name.alias("file_name"))
 
 
 def with_request_headers(tasks: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def _unit_columns(matrix: np.ndarray) -> np.ndarray:
 
 def _describe(grouped: DataFrame, words_per_topic: int) -> DataFrame:
     """Each topic's words that are frequent in it and, above all, rare outside it."""
-    counts = grouped.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    occurrences = grouped.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    counts = occurrences.groupBy("topic", "word").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     rated = counts.withColumn("share", share).withColumn("merit", F.col("count") * F.col("share") ** 2)
     best = top_per_group(rated, ["topic"], [F.desc("merit"), "word"], words_per_topic, "place")

@@ -89,7 +89,8 @@ def url_evidence(responses: DataFrame, rules: Sequence[FetchRule] = DEFAULT_RULE
 
 def merge_url_evidence(evidence: DataFrame) -> DataFrame:
     """One row per URL, for its earliest success. The order and repeats of the rows do not matter."""
-    of_winner = (F.min_by(name, "winning_step").alias(name) for name in ("fetcher", "size_bytes", "sha256", "succeeded_at"))
+    details = ("fetcher", "size_bytes", "sha256", "succeeded_at")
+    of_winner = (F.min_by(name, "winning_step").alias(name) for name in details)
     return evidence.groupBy("url").agg(
         F.min("winning_step").alias("winning_step"), *of_winner, F.bool_or("has_last_body").alias("has_last_body")
     )

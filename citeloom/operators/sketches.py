@@ -26,7 +26,10 @@ def estimate_bounds(metrics: DataFrame, names: Sequence[str], low: float, high:
     def summary(name: str) -> Column:
         bounds = F.percentile_approx(F.col(name).cast("double"), [low, high], QUANTILE_ACCURACY)
         return F.struct(
-            F.lit(name).alias("metric"), F.count(name).alias("value_count"), bounds[0].alias("q05"), bounds[1].alias("q95")
+            F.lit(name).alias("metric"),
+            F.count(name).alias("value_count"),
+            bounds[0].alias("q05"),
+            bounds[1].alias("q95"),
         )
 
     return metrics.agg(F.array(*map(summary, names)).alias("summaries")).select(F.inline("summaries"))

@@ -44,7 +44,11 @@ def shred_tei_nodes(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def prune_tei_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text run survives pruning: by default, with captions, and with bibliographies."""
-    options = {"kept": DEFAULT_TAGS, "kept_with_captions": EXTRAS["captions"], "kept_with_references": EXTRAS["references"]}
+    options = {
+        "kept": DEFAULT_TAGS,
+        "kept_with_captions": EXTRAS["captions"],
+        "kept_with_references": EXTRAS["references"],
+    }
     return prune_nodes(text_nodes(_documents(spark, data_dir)), options).select("file_path", "seq", "text", *options)
 
 

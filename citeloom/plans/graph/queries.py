@@ -24,7 +24,8 @@ def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten papers that each run's hits cite most but its searches did not find."""
-    return missed_papers(*(load_table(spark, data_dir, name) for name in ("hit_rows", "reference_lists", "paper_corpus")))
+    tables = (load_table(spark, data_dir, name) for name in ("hit_rows", "reference_lists", "paper_corpus"))
+    return missed_papers(*tables)
 
 
 def link_paper_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,16 +55,19 @@ class HttpClient:
         """Upload each PDF to a conversion service as the form field ``input``."""
         boundary = uuid.uuid4().hex
         head = f'--{boundary}\r\nContent-Disposition: form-data; name="input"; filename="paper.pdf"\r\n\r\n'
+        tail = f"\r\n--{boundary}--\r\n"
         headers = {"Content-Type": f"multipart/form-data; boundary={boundary}"}
         results: list[bytes | Exception] = []
         for pdf in pdfs:
             try:
-                results.append(self._call(url, head.encode() + pdf + f"\r\n--{boundary}--\r\n".encode(), headers).payload)
+                results.append(self._call(url, head.encode() + pdf + tail.encode(), headers).payload)
             except OSError as error:
                 results.append(error)
         return results
 
-    def _call(self, url: str, body: bytes | None, headers: Mapping[str, str], accepted: Sequence[int] = (200,)) -> Response:
+    def _call(
+        self, url: str, body: bytes | None, headers: Mapping[str, str], accepted: Sequence[int] = (200,)
+    ) -> Response:
         problem = None
         for number in range(self.tries):
             time.sleep(self.wait * number)

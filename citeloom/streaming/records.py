@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citeloom.operators import records
 from citeloom.operators.authors import byline_entries, hindex_stats
@@ -12,16 +11,18 @@ from citeloom.sources.store import StoredTable
 from citeloom.streaming.feeds import as_revision, batch_label, drain, drain_into_table, latest_revision
 from citeloom.workspace import materialize
 
+_latest_paper = partial(records.latest_record_per_key, key="paper_id")
+_latest_author = partial(records.latest_record_per_key, key="author_id")
+
 
 def load_current_papers(log: DataFrame, folder: str) -> StoredTable:
     """Keep the last record of each paper, whole."""
-    return drain_into_table(records.identify_papers(log), folder, partial(records.latest_record_per_key, key="paper_id"))
+    return drain_into_table(records.identify_papers(log), folder, _latest_paper)
 
 
 def load_current_authors(log: DataFrame, folder: str) -> StoredTable:
     """Keep the last record of each author, whole."""
-    merge = partial(records.latest_record_per_key, key="author_id")
-    return drain_into_table(records.identify_authors(log), folder, merge)
+    return drain_into_table(records.identify_authors(log), folder, _latest_author)
 
 
 def load_paper_fields(log: DataFrame, folder: str) -> StoredTable:
@@ -33,9 +34,7 @@ def track_hindexes(author_log: DataFrame, papers: DataFrame, folder: str) -> Dat
     """Keep the h-index list and mean of the current ``papers``, redoing those whose authors arrive."""
     spark = papers.sparkSession
     arrivals = records.identify_authors(author_log).select("author_id", "record_seq", "h_index")
-    authors = StoredTable(
-        spark, f"{folder}/authors", arrivals.schema, partial(records.latest_record_per_key, key="author_id")
-    )
+    authors = StoredTable(spark, f"{folder}/authors", arrivals.schema, _latest_author)
     bylines = materialize(papers.select("paper_id", "authors"))
     entries = materialize(byline_entries(bylines))
 

@@ -36,8 +36,8 @@ def _numbered(key: str, rows: list[dict], **common) -> list[dict]:
 
 
 SAVED_SEARCHES = [
-    (1, "r", "BROAD", '("intrusion detection"~2 | "network intrusion*")', "2020-2026", "Computer Science", "Review", 50),
-    (2, "r", "PRECISE", "(IDS | ids | intrusion) + (review* | overview)", "2022-", "Medicine,Computer Science", "", None),
+    (1, "r", "BROAD", '("intrusion detection"~2 | "network intrusion*")', "2020-2026", _FIELD, "Review", 50),
+    (2, "r", "PRECISE", "(IDS | ids | intrusion) + (review* | overview)", "2022-", f"Medicine,{_FIELD}", "", None),
     (3, "r", None, '"a b c"~1 | s* | ()', None, None, None, 1),
     (4, "r", "BROAD", "intrusion + ", "", "", None, None),
     (5, "r", "BROAD", 'Straße | "größe 2" | "detection intrusion"~40*', "-2023", None, "Review,Review,Book", 10),
@@ -52,7 +52,7 @@ PAPER_CORPUS = [
     ("p2", "INTRUSION and anomaly detection", None, 2022, "2022", ["Review", None, "Review"], ["Medicine", *_CS], None),
     ("p3", None, "intrusion a b c detection; State-of-the-art NIDS", 2026, " 2026", ["Review"], [None, *_CS], 0),
     ("p4", 'Network "intrusions",\nan overview', "IDS_2 x a a y b z c", 2024, "20240", ["Review"], _CS * 2, 7),
-    ("p5", "STRASSE or Straße", f"[ 7{NBSP}] (Lee & Kim, 2020) (Müller, 2020) [2–٣]", 2021, "2021-02-30", ["Book"], [], 1),
+    ("p5", "STRASSE or Straße", _NEAR_MARKERS, 2021, "2021-02-30", ["Book"], [], 1),
     ("p6", "intrusion intrusion detection detection intrusion", "(Lee [4], 2020)\x1c", None, None, None, None, None),
     ("p7", None, None, 2024, "", [], ["Medicine", ""], None),
     ("p8", "a x x b c", "nonintrusion detection, größe 2", 2023, "n.d.", ["review"], [" Medicine"], 2),
@@ -86,7 +86,7 @@ SEARCH_PAGES = [
     (1, "broad-bulk-p010.json", 1, at(0), page("ignored")),
     (1, "broad-bulk-p02.json\n", 1, at(0), page("ignored")),
     (2, "broad-bulk-p01.json", 1, at(300), page("p2", "p4", token="t", http_status="500")),
-    (2, "broad-bulk-p02.json", 1, at(301), json.dumps({"http_status": 429, "error": "Slow\ndown", "data": [{}]}, indent=2)),
+    (2, "broad-bulk-p02.json", 1, at(301), '{\n"http_status": 429,\n"error": "Slow\\ndown",\n"data": [{}]\n}'),
     (2, "broad-bulk-p03.json", 1, at(2), page("stale")),
     (2, "precise-bulk-p02.json", 99, at(302), '{"data": [{"paperId": "cut'),
     (3, "broad-bulk-p01.json", 1, at(400), page("p1", "p5", token="t")),
@@ -127,7 +127,13 @@ HIT_ROWS = _numbered(
 PAPER_RECORDS = _numbered(
     "record_seq",
     [
-        {"paper_id": "p1", "citation_count": 5, "abstract": "old", "journal": {"pages": "1-30"}, "is_open_access": True},
+        {
+            "paper_id": "p1",
+            "citation_count": 5,
+            "abstract": "old",
+            "journal": {"pages": "1-30"},
+            "is_open_access": True,
+        },
         {"paper_id": "p1", "citation_count": 5, "external_ids": '{"doi": "10.1/first"}'},
         {"paper_id": "", "paper": {"paper_id": "p1"}, "citation_count": 9, "journal": {"pages": ""}},
         {"paper_id": "p1"},
@@ -138,7 +144,9 @@ PAPER_RECORDS = _numbered(
             "abstract": "",
             "pub_year": 2020,
             "publication_date": " 2020-02-29",
-            "external_ids": '{"DOI":" HTTPS://DX.DOI.ORG/10.1/AB/ ","CorpusId":7,"n":{"z":[1,{"b":null}],"a":"x, y: é"}}',
+            "external_ids": (
+                '{"DOI":" HTTPS://DX.DOI.ORG/10.1/AB/ ","CorpusId":7,"n":{"z":[1,{"b":null}],"a":"x, y: é"}}'
+            ),
             "is_open_access": False,
             "open_access_pdf": {"url": " https://a.example/ok "},
             "journal": {"pages": f" 010 -{NBSP}19\n"},
@@ -147,7 +155,10 @@ PAPER_RECORDS = _numbered(
             "authors": byline("a1", None, " a2 ", {"author_id": "", "author": {"author_id": "a3"}}, "a1", "a4", "zz"),
         },
         {},
-        {"paper": {"paper_id": ""}, "authors": byline("10", "9", "É", {"author_id": " ", "author": {"author_id": "x"}})},
+        {
+            "paper": {"paper_id": ""},
+            "authors": byline("10", "9", "É", {"author_id": " ", "author": {"author_id": "x"}}),
+        },
         {
             "paper_id": "p2",
             "title": "ONE, two: three - four!",
@@ -159,7 +170,12 @@ PAPER_RECORDS = _numbered(
             "authors": byline("a1"),
         },
         {"paper_id": "p3", "external_ids": '{"DOI": "", "doi": "10.2/u?x=1"}', "citation_count": 100, "authors": []},
-        {"paper_id": "p4", "title": "Editorial", "external_ids": '{"DOI": 7, "doi": "10.4/x"}', "journal": {"pages": "7-7"}},
+        {
+            "paper_id": "p4",
+            "title": "Editorial",
+            "external_ids": '{"DOI": 7, "doi": "10.4/x"}',
+            "journal": {"pages": "7-7"},
+        },
         {"paper_id": "p5", "title": "Editorial", "external_ids": '{"DOI": "10.5/x"} }', "journal": {"pages": "1-20"}},
         {"paper_id": "p6", "external_ids": '["10.6/x"]', "open_access_pdf": {"url": ""}, "journal": {"pages": "1–9"}},
         {"paper_id": " p7", "external_ids": "{}", "citation_count": -3, "authors": byline("a5")},
@@ -183,7 +199,11 @@ AUTHOR_RECORDS = _numbered(
 )
 
 REFERENCE_LISTS = [
-    ("p1", [cites("p2", 2018), None, cites("x1", None, 2025), cites("p2", 2018), cites("p1"), cites("")], [cites("no", 1)]),
+    (
+        "p1",
+        [cites("p2", 2018), None, cites("x1", None, 2025), cites("p2", 2018), cites("p1"), cites("")],
+        [cites("no", 1)],
+    ),
     ("p2", [], [cites("p3", 9999), {"pub_year": 0}, cites("x1")]),
     ("p3", None, [cites("p1", 2011), cites("x2", 2030)]),
     ("p4", [cites("x1")], None),

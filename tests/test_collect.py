@@ -28,9 +28,11 @@ def test_every_harvest_gets_its_files_and_a_rerun_replaces_them(spark, odd_folde
     output = tmp_path / "out"
     result = queries.collect_harvest_ledger(spark, odd_folder, str(output)).toArrow().to_pylist()
     hits = stated_result(odd_folder, "collect_search_hits").to_pylist()
-    ledgers = {(row.pop("run_id"), row["search_mode"]): row for row in stated_result(odd_folder, "mode_ledger").to_pylist()}
+    stated_ledgers = stated_result(odd_folder, "mode_ledger").to_pylist()
+    ledgers = {(row.pop("run_id"), row["search_mode"]): row for row in stated_ledgers}
     for (run, mode), ledger in ledgers.items():
-        assert read_csv(output / f"hits/file={mode.lower()}.csv/run_id={run}") == hit_table(hits, "hit_no", run_id=run, mode=mode)
+        written = read_csv(output / f"hits/file={mode.lower()}.csv/run_id={run}")
+        assert written == hit_table(hits, "hit_no", run_id=run, mode=mode)
         assert read_json(output / f"logs/file=ledger_{mode.lower()}.json/run_id={run}") == [ledger]
         [merged] = read_json(output / f"raw/file={ledger['merged_file']}/run_id={run}")
         assert len(merged["data"]) == ledger["hits_retrieved"]
@@ -52,7 +54,8 @@ def test_merged_json_keeps_raw_hits_in_order_across_parts(spark, odd_folder, tmp
     monkeypatch.setattr(pages, "MERGED_PART_HITS", 3)
     queries.collect_search_hits(spark, odd_folder, str(tmp_path))
     raw = [hit for row in odd_rows.SEARCH_PAGES[:3] for hit in json.loads(row[-1])["data"]]
-    assert [part["data"] for part in read_json(tmp_path / "raw/file=broad-bulk-raw.json/run_id=1")] == [raw[:3], raw[3:6], raw[6:]]
+    parts = read_json(tmp_path / "raw/file=broad-bulk-raw.json/run_id=1")
+    assert [part["data"] for part in parts] == [raw[:3], raw[3:6], raw[6:]]
 
 
 def test_corpus_searches_write_ordered_hit_tables(spark, odd_folder, tmp_path):
@@ -78,13 +81,15 @@ def expected_funnel(data_dir: str) -> list[tuple]:
     def steps_passed(paper: str, title: str | None) -> int:
         stem, url = re.sub(r"\W", "_", (title or "").strip()) or paper.strip(), urls.get(paper, "")
         has_url = bool(paper.strip()) and url.lower() not in ("", "nan", "none")
-        return [paper in urls, has_url, f"{stem}.pdf" in stored or url in fetchable, f"{stem}.txt" in readable, False].index(False)
+        has_pdf = f"{stem}.pdf" in stored or url in fetchable
+        return [paper in urls, has_url, has_pdf, f"{stem}.txt" in readable, False].index(False)
 
     latest_first = sorted(stated("collect_search_hits"), key=lambda hit: (hit["mode"], -hit["hit_no"]))
     funnel = []
     for run in {row["run_id"] for row in stated("scan_search_pages")}:
         hits = [hit for hit in latest_first if hit["run_id"] == run]
-        reached = [steps_passed(*paper) for paper in {hit["paperId"]: hit["title"] for hit in hits if hit["paperId"]}.items()]
+        first_titles = {hit["paperId"]: hit["title"] for hit in hits if hit["paperId"]}
+        reached = [steps_passed(paper, title) for paper, title in first_titles.items()]
         funnel.append((run, len(hits), *(sum(steps >= least for steps in reached) for least in range(5))))
     return funnel
 

@@ -48,7 +48,8 @@ def test_metric_bounds(spark, data_dir):
 def test_distinct_papers(spark, data_dir):
     groups = defaultdict(list)
     for hit in stated_result(data_dir, "load_hit_tables").to_pylist():
-        mode, year = "PRECISE" if hit["mode"] == "PRECISE" else "BROAD", "UNKNOWN" if hit["year"] is None else str(hit["year"])
+        mode = "PRECISE" if hit["mode"] == "PRECISE" else "BROAD"
+        year = "UNKNOWN" if hit["year"] is None else str(hit["year"])
         for labels in product((mode, "ALL"), (year, "ALL")) if hit["paperId"] else []:
             groups[labels].append(hit["paperId"])
     found = tuples(queries.approx_distinct_papers(spark, data_dir))
@@ -68,7 +69,8 @@ def test_search_overlap(spark, data_dir):
 def test_overlap_of_large_searches(spark):
     spans = {1: (0, 300_000), 5: (200_000, 400_000), 9: (0, 40)}
     ids = spark.range(400_000).withColumn("paperId", F.col("id").cast("string"))
-    found_by = F.array_compact(F.array(*(F.when(F.col("id").between(low, high - 1), key) for key, (low, high) in spans.items())))
+    searches = (F.when(F.col("id").between(low, high - 1), key) for key, (low, high) in spans.items())
+    found_by = F.array_compact(F.array(*searches))
     sightings = ids.withColumn("search_id", F.explode(found_by))
     check_overlaps(sketches.estimate_overlaps(sightings), {key: set(range(*span)) for key, span in spans.items()})
 

@@ -14,7 +14,9 @@ from citeloom.functions import dates, documents, identifiers, json_values, lists
 from tests import brute_force
 from tests.support import frame
 
-generated = settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+generated = settings(
+    max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def evaluate(spark, function, inputs) -> list:
@@ -39,7 +41,13 @@ EXAMPLES = {
     dates.full_date: {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2021-2-1": None, "2021-02-01\n": None},
     numbers.coerce_integer: {"2013.0": 2013, " -2013.9\t": -2013, "nan": None, "2013d": None, "1e3": None, "": None},
     numbers.page_count: {"10 - 19": 10, "7-7": 1, "123-45": None, "e1-e9": None, "12": None, "1–9": None, "1--9": None},
-    lists.normalize_list: {"b, B; a;; b": "a; B; b", '["y", "x, z"]': "x, z; y", "[a,b]": "[a,b]", "[]": None, "": None},
+    lists.normalize_list: {
+        "b, B; a;; b": "a; B; b",
+        '["y", "x, z"]': "x, z; y",
+        "[a,b]": "[a,b]",
+        "[]": None,
+        "": None,
+    },
     identifiers.normalize_doi: {
         "HTTPS://DX.DOI.ORG/10.1/AB/": "10.1/ab",
         "doi:10.1/X": "doi:10.1/x",
@@ -57,7 +65,11 @@ EXAMPLES = {
         "{}": None,
     },
     file_name: {"IDS: a résumé": "IDS__a_résumé.pdf", "😀": "_.pdf", "": "paper-1.pdf", None: "paper-1.pdf"},
-    documents.url_origin: {"HTTPS://Me@A.example:8/a b?c": "https://Me@A.example:8", "a.example/x": None, "https:///x": None},
+    documents.url_origin: {
+        "HTTPS://Me@A.example:8/a b?c": "https://Me@A.example:8",
+        "a.example/x": None,
+        "https:///x": None,
+    },
     documents.text_file_name: {"x/A.GROBID.TEI.XML": "A.txt", "a.b.xml": "a.b.txt", "a.tei": "a.txt", "x.y/a": "a.txt"},
     text.strip_citations: {
         "a [1, 3-5] b (Lee et al., 2020a).": "a b .",
@@ -99,13 +111,15 @@ json_value = st.recursive(
 @given(st.lists(st.dictionaries(awkward_text, json_value, max_size=4), min_size=40, max_size=40))
 def test_canonical_json_is_pythons_and_stable(spark, objects):
     fixed = {"😀": -(10**40), "\N{FULLWIDTH TILDE}": ["9" * 40, "\\u" + "001F", "\x1f", "\\u" + "d83d"]}
-    texts = [json.dumps(item, ensure_ascii=escaped, indent=1) for item in [*objects, fixed] for escaped in (True, False)]
+    objects = [*objects, fixed]
+    texts = [json.dumps(item, ensure_ascii=escaped, indent=1) for item in objects for escaped in (True, False)]
     expected = [brute_force.canonical_ids(value)[0] for value in texts]
     assert evaluate(spark, canonical, texts + expected) == expected + expected
 
 
 search_term = st.tuples(
-    st.lists(st.sampled_from(["a", "b", "ab"]), max_size=3).map(" ".join), st.sampled_from(["", "*", "~1", "*~2", "~9999999999"])
+    st.lists(st.sampled_from(["a", "b", "ab"]), max_size=3).map(" ".join),
+    st.sampled_from(["", "*", "~1", "*~2", "~9999999999"]),
 ).map("".join)
 search_text = st.lists(st.sampled_from(["a", "B", "ab", "abb", "x"]), max_size=9).map(", ".join)
 
@@ -114,14 +128,21 @@ search_text = st.lists(st.sampled_from(["a", "B", "ab", "abb", "x"]), max_size=9
 @given(st.lists(st.tuples(search_term, search_text), min_size=100, max_size=100))
 def test_terms_match_wherever_some_placement_fits(spark, pairs):
     groups = search_terms.query_groups(F.col("query"))
-    flags = frame(spark, "query STRING, text STRING", pairs).select(search_terms.term_matches(groups, search_terms.spaced("text")))
+    matches = search_terms.term_matches(groups, search_terms.spaced("text"))
+    flags = frame(spark, "query STRING, text STRING", pairs).select(matches)
     expected = [brute_force.term_flags(query, brute_force.tokens(words)) for query, words in pairs]
     assert flags.toArrow()[0].to_pylist() == expected
 
 
 @pytest.mark.parametrize(
     ("pattern", "matching"),
-    [("*.xml", ["a.xml"]), ("**/*.xml", ["a.xml", "b/a.xml"]), ("[a-b]/?.xml", ["b/a.xml"]), ("[!a]*", ["(+)[", "A.XML"]), ("(+)[", ["(+)["])],
+    [
+        ("*.xml", ["a.xml"]),
+        ("**/*.xml", ["a.xml", "b/a.xml"]),
+        ("[a-b]/?.xml", ["b/a.xml"]),
+        ("[!a]*", ["(+)[", "A.XML"]),
+        ("(+)[", ["(+)["]),
+    ],
 )
 def test_globs(spark, pattern, matching):
     paths = ["(+)[", "A.XML", "a.xml", "b/a.xml"]

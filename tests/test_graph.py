@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -26,7 +27,8 @@ def components(nodes, links) -> dict:
 
 
 def test_snowballing(spark, data_dir):
-    seeds = [row["paperId"] for row in stated_result(data_dir, "harvest_corpus").to_pylist() if row["mode"] == "PRECISE"]
+    hits = stated_result(data_dir, "harvest_corpus").to_pylist()
+    seeds = [hit["paperId"] for hit in hits if hit["mode"] == "PRECISE"]
     links, expected = citation_links(data_dir), []
     for direction, steps in (("backward", sorted(links)), ("forward", sorted(link[::-1] for link in links))):
         reached, depth = dict.fromkeys(seeds, (0, None)), 0
@@ -51,7 +53,9 @@ def test_pagerank(spark, data_dir):
         for paper, cited in links:
             scores[cited] += 0.85 * previous[paper] / cites[paper]
     found = {paper: tuple(rest) for paper, *rest in tuples(queries.citation_pagerank(spark, data_dir))}
-    assert found == {paper: (pytest.approx(scores[paper], rel=1e-11, abs=0), cited_by[paper], cites[paper]) for paper in papers}
+    assert found == {
+        paper: (pytest.approx(scores[paper], rel=1e-11, abs=0), cited_by[paper], cites[paper]) for paper in papers
+    }
 
 
 def test_versions_of_a_work(spark, data_dir):
@@ -63,13 +67,15 @@ def test_versions_of_a_work(spark, data_dir):
             holders[key].append(row["paper_id"])
     works = components(dois, [(papers[0], paper) for papers in holders.values() for paper in papers])
     assert max(map(len, works.values())) > 2
-    assert_rows(queries.link_paper_versions(spark, data_dir), [(paper, dois[paper], min(work), len(work)) for paper, work in works.items()])
+    expected = [(paper, dois[paper], min(work), len(work)) for paper, work in works.items()]
+    assert_rows(queries.link_paper_versions(spark, data_dir), expected)
 
 
 def test_components_of_long_chains_and_a_hub(spark):
     rng = random.Random(5)
     shuffled = rng.sample(range(200), 200)
-    links = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(200, 399)), *((599, node) for node in range(400, 599))]
+    links = [*pairwise(shuffled), *pairwise(range(200, 400)), *((599, node) for node in range(400, 599))]
     links += [tuple(rng.sample(range(600, 900), 2)) for _ in range(150)]
     found = connected_components(frame(spark, "node INT, root INT", [(max(link), min(link)) for link in links]))
-    assert_rows(found, [(node, min(group)) for node, group in components(range(900), links).items() if node != min(group)])
+    roots = {node: min(group) for node, group in components(range(900), links).items()}
+    assert_rows(found, [(node, root) for node, root in roots.items() if node != root])

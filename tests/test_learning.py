@@ -36,7 +36,8 @@ def test_reviews_are_recognised(spark, supplied, tmp_path):
     assert held_out_auc(scored) >= 0.70
     assert (scored["predicted"] == (scored["score"] >= 0.5)).all()
     changed = with_held_out_changed(supplied, tmp_path, "paper_corpus", publication_types=["Review"])
-    assert np.allclose(by_paper(queries.predict_review_type(spark, changed))["score"], scored["score"], rtol=0, atol=1e-11)
+    again = by_paper(queries.predict_review_type(spark, changed))
+    assert again["score"].equals(scored["score"])
 
 
 def test_fields_are_recognised(spark, supplied, tmp_path):
@@ -49,7 +50,8 @@ def test_fields_are_recognised(spark, supplied, tmp_path):
 
 def test_the_topic_is_learnt_without_its_own_words(spark, supplied):
     scored = by_paper(queries.score_topic_relevance(spark, supplied))
-    assert set(scored.index[scored["label"]]) == set(stated_result(supplied, "search_proximity")["paper_id"].to_pylist())
+    matches = stated_result(supplied, "search_proximity")["paper_id"].to_pylist()
+    assert set(scored.index[scored["label"]]) == set(matches)
     assert held_out_auc(scored) >= 0.80
     best_misses = scored[~scored["label"]].sort_values(["score", "paper_id"], ascending=[False, True]).index[:100]
     assert set(scored.index[scored["suggested"]]) == set(best_misses)
@@ -58,15 +60,18 @@ def test_the_topic_is_learnt_without_its_own_words(spark, supplied):
 def test_page_counts_beat_the_median(spark, supplied, tmp_path):
     papers = by_paper(queries.impute_page_counts(spark, supplied))
     test, median = papers[papers["split"] == "test"], papers.loc[papers["split"] == "train", "pages_total"].median()
-    assert (test["predicted_pages"] - test["pages_total"]).abs().mean() <= 0.75 * (test["pages_total"] - median).abs().mean()
+    model_error = (test["pages_total"] - test["predicted_pages"]).abs().mean()
+    assert model_error <= 0.75 * (test["pages_total"] - median).abs().mean()
     changed = with_held_out_changed(supplied, tmp_path, "paper_records", journal={"pages": "1-900"})
-    assert np.allclose(by_paper(queries.impute_page_counts(spark, changed))["predicted_pages"], papers["predicted_pages"], rtol=1e-6)
+    again = by_paper(queries.impute_page_counts(spark, changed))
+    assert np.allclose(again["predicted_pages"], papers["predicted_pages"], rtol=1e-6)
 
 
 def test_topics_follow_fields_whatever_the_row_order(spark, supplied, tmp_path):
     corpus = read_rows(supplied, "paper_corpus")
     grouped = by_paper(queries.cluster_paper_topics(spark, supplied))
-    assert grouped.equals(by_paper(queries.cluster_paper_topics(spark, write_tables(tmp_path, paper_corpus=corpus[::-1]))))
+    backwards = write_tables(tmp_path, paper_corpus=corpus[::-1])
+    assert grouped.equals(by_paper(queries.cluster_paper_topics(spark, backwards)))
 
     fields = pd.Series({row["paper_id"]: row["fields_of_study"][0] for row in corpus if row["fields_of_study"]})
     table = pd.crosstab(grouped["topic"], fields)
@@ -83,9 +88,12 @@ def test_topics_follow_fields_whatever_the_row_order(spark, supplied, tmp_path):
 CORPORA = {
     "one paper without text": [{"paper_id": "a"}],
     "one class and equal texts": [
-        {"paper_id": name, "title": "Same", "publication_types": ["Review"], "fields_of_study": ["Art"]} for name in "ab"
+        {"paper_id": "a", "title": "Same", "publication_types": ["Review"], "fields_of_study": ["Art"]},
+        {"paper_id": "b", "title": "Same", "publication_types": ["Review"], "fields_of_study": ["Art"]},
+    ],
+    "nothing to train on": [
+        {"paper_id": "a", "title": "x", "pub_year": 2026, "publication_types": [None], "fields_of_study": [None]}
     ],
-    "nothing to train on": [{"paper_id": "a", "title": "x", "pub_year": 2026, "publication_types": [None], "fields_of_study": [None]}],
 }
 
 

@@ -46,7 +46,8 @@ def test_too_many_searches_are_joined_by_key_without_a_broadcast(corpus_and_sear
 
 
 def test_the_years_of_standing_searches_reach_the_scan(corpus_and_searches):
-    assert "GreaterThanOrEqual(pub_year,2022), LessThanOrEqual(pub_year,2026)" in final_plan(harvest(corpus_and_searches[0]))
+    plan = final_plan(harvest(corpus_and_searches[0]))
+    assert "GreaterThanOrEqual(pub_year,2022), LessThanOrEqual(pub_year,2026)" in plan
 
 
 def test_text_extraction_parses_once_and_shuffles_nothing(spark, odd_folder):

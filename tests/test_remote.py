@@ -13,7 +13,15 @@ import pytest
 from citeloom.jobs.convert import run_conversion, tei_store
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata, run_lookups
-from citeloom.operators.fetching import Fetcher, Network, Request, Response, fetch_documents, fetched_files, settle_tasks
+from citeloom.operators.fetching import (
+    Fetcher,
+    Network,
+    Request,
+    Response,
+    fetch_documents,
+    fetched_files,
+    settle_tasks,
+)
 from citeloom.operators.hits import paper_id_batches
 from citeloom.operators.lookups import remote_lookup
 from citeloom.operators.responses import DEFAULT_RULES
@@ -74,9 +82,11 @@ def test_failures_are_reported_until_a_later_run_succeeds(spark, tmp_path):
     run, store = download(spark, tmp_path, unavailable, broken, silent)
     header = ["paperId", "url", "reason"]
     assert store.read().isEmpty()
-    assert read_csv(tmp_path / "failures_summary.csv") == [header, ["paper-1", URL, f"download failed (all retries) for {URL}"]]
+    failure = ["paper-1", URL, f"download failed (all retries) for {URL}"]
+    assert read_csv(tmp_path / "failures_summary.csv") == [header, failure]
     assert read_lines(tmp_path / "failures_ids.txt") == ["paper-1"]
-    assert tuples(run.attempts.where("NOT answered").select("fetcher", "error_text")) == [(2, "TimeoutError: no answer"), (3, None)]
+    unanswered = run.attempts.where("NOT answered").select("fetcher", "error_text")
+    assert tuples(unanswered) == [(2, "TimeoutError: no answer"), (3, None)]
     assert_rows(spark.read.parquet(str(tmp_path / "attempts")), run.attempts)
 
     download(spark, tmp_path, good)
@@ -89,8 +99,15 @@ def test_nothing_is_fetched_for_rejected_skipped_or_stored_rows(spark, tmp_path)
         note(tmp_path / "calls", request.url)
         return good(request)
 
-    rows = [(0, "a", "u0", "Same"), (1, "b", "u1", "Same"), (2, "", "u2", "X"), (3, "c", "nan", "Y"), (4, "d", "u4", "Z")]
-    for expected in (["fetched", "skipped", "rejected", "rejected", "fetched"], ["skipped", "skipped", "rejected", "rejected", "skipped"]):
+    rows = [
+        (0, "a", "u0", "Same"),
+        (1, "b", "u1", "Same"),
+        (2, "", "u2", "X"),
+        (3, "c", "nan", "Y"),
+        (4, "d", "u4", "Z"),
+    ]
+    for first_of_name in ("fetched", "skipped"):
+        expected = [first_of_name, "skipped", "rejected", "rejected", first_of_name]
         run, store = download(spark, tmp_path, logged, rows=rows, instalments=2)
         assert [outcome for _, outcome in tuples(run.outcomes.select("row_idx", "outcome"))] == expected
         assert sorted((tmp_path / "calls").read_text().split()) == ["u0", "u4"]
@@ -148,7 +165,8 @@ def test_metadata_is_fetched_once_and_only_failures_again(spark, tmp_path):
         )
 
     hits, data_dir = frame(spark, "paper_id STRING", [("p1",), ("p2",), ("p1",), ("",)]), str(tmp_path)
-    assert tuples(fetch_metadata(hits, service(False), data_dir)) == [("author", 1, 0, 1), ("paper", 2, 2, 0), ("references", 2, 2, 0)]
+    first_try = tuples(fetch_metadata(hits, service(False), data_dir))
+    assert first_try == [("author", 1, 0, 1), ("paper", 2, 2, 0), ("references", 2, 2, 0)]
     assert tuples(fetch_metadata(hits, service(True), data_dir)) == [("author", 1, 1, 0)]
     assert (tmp_path / "calls").read_text().split() == ["p1,p2", "a", "p1,p2", "a"]
     assert tuples(author_hindex_stats(spark, data_dir)) == [("p1", 1, 1, "9", 9.0), ("p2", 0, 0, None, None)]
@@ -167,7 +185,8 @@ def test_conversion_skips_finished_files_and_isolates_a_bad_one(spark, tmp_path)
     failures = [["bad.pdf", "RuntimeError: crashed"], ["empty.pdf", "empty file"], ["page.pdf", "not a PDF"]]
     for status in ("converted", "skipped"):
         report = run_conversion(pdfs, converter, str(tmp_path), connections=1)
-        assert tuples(report.where("status <> 'failed'").select("file_path", "status")) == [("a.tei.xml", status), ("copy.tei.xml", status)]
+        finished = report.where("status <> 'failed'").select("file_path", "status")
+        assert tuples(finished) == [("a.tei.xml", status), ("copy.tei.xml", status)]
         assert sorted(read_csv(tmp_path / "failures.csv")[1:]) == failures
     assert (tmp_path / "calls").read_text().split() == ["2", "1", "1", "1"]
     assert tei_store(spark, str(tmp_path)).read().count() == 2
@@ -190,14 +209,17 @@ def scripted_client(*answers: tuple[int, bytes]) -> tuple[HttpClient, list]:
 
 def test_http_download_reports_any_status_and_opens_only_web_urls():
     client, sent = scripted_client((404, HTML))
-    assert client.fetch(Request("http://a.example/x y", "http://a.example", None, 1, 1, None)) == Response(404, "made/up", HTML)
+    request = Request("http://a.example/x y", "http://a.example", None, 1, 1, None)
+    assert client.fetch(request) == Response(404, "made/up", HTML)
     assert (sent[0].full_url, sent[0].get_header("Origin")) == ("http://a.example/x%20y", "http://a.example")
     with pytest.raises(ValueError, match="not an HTTP URL"):
         client.fetch(Request("file:///made/up", None, None, 1, 1, None))
 
 
 def test_http_calls_are_retried_only_while_that_can_help():
-    client, sent = scripted_client((429, b""), (200, b"[null]"), (404, b""), (200, b"{}"), (400, b""), *[(503, b"")] * 3, (200, b"<TEI/>"))
+    lookups = [(429, b""), (200, b"[null]"), (404, b""), (200, b"{}")]
+    conversions = [(400, b""), (503, b""), (503, b""), (503, b""), (200, b"<TEI/>")]
+    client, sent = scripted_client(*lookups, *conversions)
     assert client.post_ids(URL, ["p1"]) == [None]
     assert json.loads(sent[1].data) == {"ids": ["p1"]}
     assert client.get_each("http://a.example/{id}/cited", ["p/1", "p2"]) == [None, {}]

@@ -16,7 +16,17 @@ from citeloom.sources.datasets import Datasets
 from citeloom.sources.files import scan_manifest
 from tests import odd_rows
 from tests.brute_force import canonical_ids
-from tests.support import assert_rows, assert_table, frame, read_csv, read_json, read_lines, stated_result, tuples, write_tables
+from tests.support import (
+    assert_rows,
+    assert_table,
+    frame,
+    read_csv,
+    read_json,
+    read_lines,
+    stated_result,
+    tuples,
+    write_tables,
+)
 
 
 def expected_ids(data_dir: str) -> dict[str, tuple]:
@@ -31,7 +41,8 @@ def expected_dataset(data_dir: str) -> pa.Table:
 
 
 def test_canonical_external_ids(spark, data_dir):
-    assert_rows(canonical_external_ids(spark, data_dir), [(paper, *ids) for paper, ids in expected_ids(data_dir).items()])
+    expected = [(paper, *ids) for paper, ids in expected_ids(data_dir).items()]
+    assert_rows(canonical_external_ids(spark, data_dir), expected)
 
 
 def test_dataset(spark, data_dir):
@@ -43,7 +54,9 @@ def test_sheets_hold_the_dataset_as_text(spark, data_dir, tmp_path):
         return "" if value is None else str(value).upper() if isinstance(value, bool) else str(value)
 
     rows = expected_dataset(data_dir).to_pylist()
-    expected = sorted((row["run_id"], row["_prov_csv_row"] + 1, *(cell(row[name]) for name in SHEET_COLUMNS)) for row in rows)
+    expected = sorted(
+        (row["run_id"], row["_prov_csv_row"] + 1, *(cell(row[name]) for name in SHEET_COLUMNS)) for row in rows
+    )
     assert_rows(queries.export_review_sheet(spark, data_dir, str(tmp_path)), expected)
     for run in {row[0] for row in expected}:
         own_rows = [list(row[2:]) for row in expected if row[0] == run]
@@ -51,10 +64,12 @@ def test_sheets_hold_the_dataset_as_text(spark, data_dir, tmp_path):
 
 
 def test_a_sheet_gains_missing_columns_and_loses_extra_ones(spark):
-    rows = frame(spark, "extra INT, mean_author_hindex DOUBLE, _prov_csv_row BIGINT, title STRING", [(1, 0.00025, 1, "NA")])
+    schema = "extra INT, mean_author_hindex DOUBLE, _prov_csv_row BIGINT, title STRING"
+    rows = frame(spark, schema, [(1, 0.00025, 1, "NA")])
     [sheet] = conform_sheet(rows, keys=()).toArrow().to_pylist()
     mean = sheet["mean_author_hindex"]
-    assert list(sheet.items()) == list(({"sheet_row": 2} | dict.fromkeys(SHEET_COLUMNS, "") | {"title": "NA", "mean_author_hindex": mean}).items())
+    assert list(sheet) == ["sheet_row", *SHEET_COLUMNS]
+    assert sheet == dict.fromkeys(SHEET_COLUMNS, "") | {"sheet_row": 2, "title": "NA", "mean_author_hindex": mean}
     assert mean.rstrip("0") == "0.00025"
 
 
@@ -70,7 +85,8 @@ def test_a_rerun_replaces_only_its_own_runs(spark, odd_folder, tmp_path):
     datasets.export(str(output / "csv"))
     assert [row[1] for row in read_csv(output / "csv" / "run_id=3")] == ["paperId", "p1", "p3"]
 
-    stats = sorted((row["timestamp_utc"], row["records_out"]) for row in read_json(output / "run_stats") if row["run_id"] == 1)
+    records = [row for row in read_json(output / "run_stats") if row["run_id"] == 1]
+    stats = sorted((row["timestamp_utc"], row["records_out"]) for row in records)
     assert stats == [("2027-01-01T00:00:00+00:00", 10), ("2027-01-03T00:00:00+00:00", 1)]
     log = sorted(line.split(": ")[::-1] for line in read_lines(output / "provenance"))
     assert [event for _, event in log] == ["Run start", "Run end"] * 2
@@ -78,13 +94,16 @@ def test_a_rerun_replaces_only_its_own_runs(spark, odd_folder, tmp_path):
 
 def test_parameters_decide_the_ranking(spark, odd_folder):
     weights = dict.fromkeys(METRICS, 0) | {"references_count": 1}
-    params = SelectionParams.from_json(json.dumps({"weights": weights, "q05": 0, "q95": 1, "shortlist_size": 2, "as_of": "2030-01-02"}))
+    given = {"weights": weights, "q05": 0, "q95": 1, "shortlist_size": 2, "as_of": "2030-01-02"}
+    params = SelectionParams.from_json(json.dumps(given))
     assert params.as_of == date(2030, 1, 2)
     ranked = queries.rank_papers(spark, odd_folder, params).where("run_id = 1")
     assert tuples(ranked.select("paper_rank", "paper_id", "score")) == [(1, "p2", 1.0), (2, " p1", 0.0)]
 
 
-@pytest.mark.parametrize("wrong", [{"weights": DEFAULT_WEIGHTS | {"typo": 1}}, {"low_quantile": 0.99}, {"batch_size": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"weights": DEFAULT_WEIGHTS | {"typo": 1}}, {"low_quantile": 0.99}, {"batch_size": 0}]
+)
 def test_senseless_parameters_are_refused(wrong):
     with pytest.raises(InputError):
         SelectionParams(**wrong)

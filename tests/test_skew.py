@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pytest
@@ -47,13 +47,15 @@ def busiest_share(result) -> float:
 
 @pytest.mark.usefixtures("block_rows")
 def test_running_totals(rows, groups):
-    expected = [(*row, total) for group in groups.values() for row, total in zip(group, accumulate(row[2] for row in group))]
+    expected = []
+    for group in groups.values():
+        expected += [(*row, total) for row, total in zip(group, accumulate(row[2] for row in group))]
     assert_rows(running_total(rows, ["key"], ["place"], F.col("amount"), "total"), expected)
 
 
 @pytest.mark.usefixtures("block_rows")
 def test_numbering_a_whole_table_by_code_point_with_nulls_first(rows, groups):
-    in_order = sorted((row for group in groups.values() for row in group), key=lambda row: (row[3] or 0, row[0], row[1]))
+    in_order = sorted(chain(*groups.values()), key=lambda row: (row[3] or 0, row[0], row[1]))
     expected = [(*row, number) for number, row in enumerate(in_order, start=1)]
     assert_rows(number_rows(rows, [], ["value", "key", "place"], "number"), expected)
 
@@ -72,7 +74,8 @@ def test_neighbours(rows, groups):
 def test_quantiles(rows, groups, frequency):
     fractions, expected = [0, 0.05, 0.5, 0.95, 1], []
     for key, group in groups.items():
-        values = [value for _, _, amount, value in group if value is not None for _ in range(amount if frequency else 1)]
+        repeated = ([value] * (amount if frequency else 1) for _, _, amount, value in group if value is not None)
+        values = list(chain(*repeated))
         expected.append((key, *(np.quantile(values, fractions).tolist() if values else [None] * 5)))
     quantiles = exact_quantiles(rows, ["key"], ["value"], fractions, frequency)
     assert_rows(quantiles.select("key", *(F.col("value")[index] for index in range(5))), expected)

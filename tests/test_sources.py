@@ -25,8 +25,12 @@ from tests.support import assert_rows, frame, tuples, write_files
 
 def test_hit_files_are_united_by_column_name(spark, tmp_path):
     files = {
-        "hits/broad.csv": '\N{BYTE ORDER MARK}paperId,mode,publicationTypes,title\r\np1,BROAD,"b, a",NA\r\np2,BROAD,,null\r\n',
-        "hits/precise.csv": 'title,year,publication_types,publicationTypes,paperId\n"Say ""hi"",\nagain ",2013.0,"z,y",q,p1\n',
+        "hits/broad.csv": (
+            '\N{BYTE ORDER MARK}paperId,mode,publicationTypes,title\r\np1,BROAD,"b, a",NA\r\np2,BROAD,,null\r\n'
+        ),
+        "hits/precise.csv": (
+            'title,year,publication_types,publicationTypes,paperId\n"Say ""hi"",\nagain ",2013.0,"z,y",q,p1\n'
+        ),
         "hits/run_id=7/precise.csv": "paperId\np3\n",
         "hits/other.csv": "paperId\nignored\n",
     }
@@ -40,7 +44,7 @@ def test_hit_files_are_united_by_column_name(spark, tmp_path):
 
 
 def test_cells_survive_a_csv_written_in_several_parts(spark, tmp_path):
-    titles = [' a "b", c ', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "é😀", "NA", "#not a comment", "\t"]
+    titles = [' a "b", c ', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", '"', "é😀", "NA", "#hash", "\t"]
     rows = [(number, title, "u", title) for number, title in enumerate(titles * 3)]
     table = frame(spark, "row_idx BIGINT, paperId STRING, open_access_pdf_url STRING, title STRING", rows)
     sinks.write_csv(table.withColumn("all", F.lit(1)), str(tmp_path), table.columns, per=["all"], order=["row_idx"])
@@ -50,7 +54,10 @@ def test_cells_survive_a_csv_written_in_several_parts(spark, tmp_path):
 
 def test_manifest_headers_are_trimmed_and_the_title_is_optional(spark, tmp_path):
     data_dir = write_files(tmp_path, {"manifest.csv": "note, open_access_pdf_url ,paperId \nx,,p0\nx,NA, p1 \n"})
-    assert tuples(validate_manifest(spark, data_dir)) == [(0, "p0", None, None, "dropped", None), (1, "p1", "NA", None, "valid", None)]
+    assert tuples(validate_manifest(spark, data_dir)) == [
+        (0, "p0", None, None, "dropped", None),
+        (1, "p1", "NA", None, "valid", None),
+    ]
     pq.write_table(pa.table({" paperId": [7, 8], "open_access_pdf_url ": ["u", None]}), tmp_path / "m.parquet")
     assert tuples(scan_manifest(spark, str(tmp_path / "m.parquet"))) == [(0, "7", "u", None), (1, "8", None, None)]
 
@@ -74,7 +81,12 @@ def test_service_logs_are_read_in_line_order(spark, tmp_path):
     papers = [
         {"paperId": "p1", "externalIds": {"old": 1}},
         None,
-        {"paper": {"paperId": "p1"}, "year": "soon", "externalIds": {"doi": None, "DOI": "x", "n": 2}, "authors": byline},
+        {
+            "paper": {"paperId": "p1"},
+            "year": "soon",
+            "externalIds": {"doi": None, "DOI": "x", "n": 2},
+            "authors": byline,
+        },
     ]
     authors = [{"authorId": "b", "hIndex": 1}, {"authorId": "a", "hIndex": 4}, None, {"authorId": "b", "hIndex": 3}]
     logs = {"papers.jsonl": papers, "authors.jsonl": authors}
@@ -84,9 +96,13 @@ def test_service_logs_are_read_in_line_order(spark, tmp_path):
 
 
 def test_lists_of_cited_works_in_both_layouts(spark, tmp_path):
-    newer = {"data": [{"citedPaper": {"paperId": "x", "year": "1999"}, "year": 2001}, 5, {"year": 2002.5}, {"year": 2003}]}
+    quoted_year = {"citedPaper": {"paperId": "x", "year": "1999"}, "year": 2001}
+    newer = {"data": [quoted_year, 5, {"year": 2002.5}, {"year": 2003}]}
     older = {"data": [], "references": [{"citedPaper": {"year": 1990}}]}
-    files = {"references/references_p1.json": json.dumps(newer, indent=1), "references/references_p2.json": json.dumps(older)}
+    files = {
+        "references/references_p1.json": json.dumps(newer, indent=1),
+        "references/references_p2.json": json.dumps(older),
+    }
     edges = scan_reference_edges(spark, write_files(tmp_path, files | {"references/log.txt": "ignored"}))
     assert tuples(edges) == [("p1", 1, "x", 2001), ("p1", 4, None, 2003), ("p2", 1, None, 1990)]
 
@@ -100,7 +116,8 @@ def test_page_files_and_search_configurations(spark, tmp_path):
         "pages/run_id=3/precise-bulk-p01.json": "",
     }
     ledgers = mode_ledger(spark, write_files(tmp_path, files))
-    assert tuples(ledgers.select("run_id", "query_text", "page_size", "hits_retrieved", F.left("notes", F.lit(10)))) == [
+    gist = ledgers.select("run_id", "query_text", "page_size", "hits_retrieved", F.left("notes", F.lit(10)))
+    assert tuples(gist) == [
         (0, "a", 5, 2, "HTTP 400 d"),
         (3, "a + b", 1000, 0, "Unreadable"),
     ]
