@@ -21,7 +21,7 @@ AUTHOR_YEAR_MARKER = rf"\({SPACE}*+[A-Z][A-Za-z.\-{SPACE}]{{1,60}}+,{SPACE}*+\p{
 
 def trim(text: Column) -> Column:
     """Remove outer white space of every kind; Spark's own ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
 def normalize_whitespace(text: Column) -> Column:

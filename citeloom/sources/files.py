@@ -4,9 +4,11 @@ A folder named ``run_id=N`` or ``search_id=N`` on a file's path says what it bel
 such folders belong to run 0, whose broad search is number 1 and whose precise search is number 2.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from glob import has_magic
-from itertools import takewhile
+from itertools import starmap, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,13 @@ from citeloom.functions.json_values import json_record
 from citeloom.functions.text import WHITE_SPACE, extract
 from citeloom.operators.hits import CANONICAL_CELLS
 from citeloom.operators.pages import PAGE_FILE_PATTERN
-from citeloom.operators.skew import attach, number_rows
+from citeloom.operators.skew import attach, number_rows, running_total
 from citeloom.operators.tei.discovery import select_inputs
 from citeloom.sources import filesystem, schemas
 from citeloom.sources.folders import absolute, list_files, read_payloads
 from citeloom.sources.sinks import CSV_OPTIONS
 from citeloom.workspace import materialize
 
-MAX_CSV_COLUMNS = 96
-
 # The headers under which a file may have each column; the first one that it has is used.
 _HIT_HEADERS = {
     "paper_id": ["paperId"],
@@ -48,7 +48,6 @@ _REQUIRED_IN_MANIFEST = ("paper_id", "open_access_pdf_url")
 
 _HIT_FILE = r"[/=](precise|broad)\.csv(?![^/])"
 _AROUND_HEADER = WHITE_SPACE + "\N{ZERO WIDTH NO-BREAK SPACE}"
-_SOURCE_ORDER = ["file_path", "block_start", "line"]
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,14 +83,14 @@ def scan_search_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_hits_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``precise.csv`` and ``broad.csv`` below ``folder`` as text, united by column name."""
-    rows = _read_csv_with_headers(spark, folder, _HIT_FILE)
-    lists = F.lit(["publication_types", "fields_of_study"])
-    hits = rows.select(
-        *_SOURCE_ORDER,
-        _run_id(F.col("file_path")),
-        F.upper(extract(F.col("file_path"), _HIT_FILE)).alias("search_mode"),
-        *_cells(_HIT_HEADERS),
-        F.array_intersect("header", lists).alias(CANONICAL_CELLS),
+    path = F.col("file_path")
+
+    def pick(cells: Mapping[str, Column]) -> list[Column]:
+        canonical = [name for name in ("publication_types", "fields_of_study") if name in cells]
+        return [*_columns(cells, _HIT_HEADERS), F.lit(canonical).cast("array<string>").alias(CANONICAL_CELLS)]
+
+    hits = _read_csv_by_header(spark, folder, pick, _HIT_FILE).select(
+        _run_id(path), F.upper(extract(path, _HIT_FILE)).alias("search_mode"), "*"
     )
     return _in_source_order(hits, "hit_id", first=1)
 
@@ -120,13 +119,21 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         InputError: If the id or URL column is missing. The title column is optional.
     """
-    if path.rstrip("/").lower().endswith(".parquet"):
-        return _scan_parquet_manifest(spark, path)
-    rows = _read_csv_with_headers(spark, path)
-    for name in _REQUIRED_IN_MANIFEST:
-        if not rows.where(F.size(F.array_intersect("header", F.lit(_MANIFEST_HEADERS[name]))) == 0).isEmpty():
-            raise _missing_column(path, name)
-    return _in_source_order(rows.select(*_SOURCE_ORDER, *_cells(_MANIFEST_HEADERS)), "row_idx", first=0)
+
+    def pick(cells: Mapping[str, Column]) -> list[Column]:
+        for name in _REQUIRED_IN_MANIFEST:
+            if not cells.keys() & _MANIFEST_HEADERS[name]:
+                raise InputError(f"The manifest {path} has no column {_MANIFEST_HEADERS[name][0]}.")
+        return _columns(cells, _MANIFEST_HEADERS)
+
+    _require(spark, path)
+    if not path.rstrip("/").lower().endswith(".parquet"):
+        return _in_source_order(_read_csv_by_header(spark, path, pick), "row_idx", first=0)
+    table = spark.read.parquet(path)
+    cells = {name.strip(_AROUND_HEADER): table[f"`{name}`"] for name in table.columns}
+    if "row_idx" in cells:
+        return table.select(cells["row_idx"].cast("bigint").alias("row_idx"), *pick(cells))
+    return _in_source_order(table.select(*_source_position(), *pick(cells)), "row_idx", first=0)
 
 
 def scan_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,54 +166,54 @@ def _scan_service_log(spark: SparkSession, path: str, service_schema: str, field
     lines = spark.read.text(path, recursiveFileLookup=True)
     fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
     record = json_record(F.col("value"), service_schema, fields).alias("record")
-    records = materialize(lines.select(*_source_position(), fetched_at, record))
+    records = lines.select(*_source_position(), fetched_at, record)
     return _in_source_order(records, "record_seq", first=1).select("record_seq", "fetched_at", "record.*")
 
 
-def _scan_parquet_manifest(spark: SparkSession, path: str) -> DataFrame:
-    _require(spark, path)
-    table = spark.read.parquet(path)
-    present = {name.strip(_AROUND_HEADER): table[f"`{name}`"] for name in table.columns}
-    columns = []
-    for name, headers in _MANIFEST_HEADERS.items():
-        found = [present[header] for header in headers if header in present]
-        if not found and name in _REQUIRED_IN_MANIFEST:
-            raise _missing_column(path, name)
-        columns.append((found[0] if found else F.lit(None)).cast("string").alias(name))
-    if "row_idx" in present:
-        return table.select(present["row_idx"].cast("bigint").alias("row_idx"), *columns)
-    return _in_source_order(materialize(table.select(*_source_position(), *columns)), "row_idx", first=0)
-
-
-def _read_csv_with_headers(spark: SparkSession, path: str, path_pattern: str = "") -> DataFrame:
-    """The data rows of CSV files as ``cells``, each with the ``header`` of its own file.
-
-    Spark's reader would apply one file's header to all by position, and hand-edited files differ.
+def _read_csv_by_header(
+    spark: SparkSession, path: str, pick: Callable[[Mapping[str, Column]], list[Column]], path_pattern: str = ""
+) -> DataFrame:
+    """The data rows of CSV files, with their position and the columns that ``pick`` finds under each header.
+
+    Spark's reader would apply one file's header to all by position, and hand-edited files differ. So
+    the files are grouped by their first line, and each group gets a scan that opens only its own files.
     """
     _require(spark, path)
-    slots = [f"cell_{index}" for index in range(MAX_CSV_COLUMNS + 1)]
-    scan = spark.read.schema(", ".join(f"{slot} STRING" for slot in slots)).csv(
-        path, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS
+    file_path = F.col("_metadata.file_path")
+    first_lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(file_path.rlike(path_pattern) & (F.col("_metadata.file_block_start") == 0))
+        .select(F.xxhash64(file_path).alias("file_key"), F.monotonically_increasing_id().alias("line"), "value")
+        .where(F.col("value") != "")
+        .groupBy("file_key")
+        .agg(F.min_by("value", "line").alias("header"))
     )
-    wanted = scan.where(F.col("_metadata.file_path").rlike(path_pattern))
-    lines = materialize(wanted.select(*_source_position(), F.array(*slots).alias("cells")))
-    names = F.transform(F.min_by("cells", "line"), lambda name: F.btrim(name, F.lit(_AROUND_HEADER)))
-    headers = materialize(lines.groupBy("file_path").agg(names.alias("header"), F.min("line").alias("header_line")))
-    if not headers.where(F.col("header")[MAX_CSV_COLUMNS].isNotNull()).isEmpty():
-        raise InputError(f"A file in {path} has more than {MAX_CSV_COLUMNS} columns.")
-    return attach(lines, headers, ["file_path"], "inner").where(F.col("line") > F.col("header_line"))
+
+    def scan(header: str, file_keys: list[int]) -> DataFrame:
+        names = [name.strip(_AROUND_HEADER) for name in next(csv.reader([header.lstrip(_AROUND_HEADER) or " "]))]
+        slots = [f"cell_{index}" for index in range(len(names))]
+        rows = spark.read.schema(", ".join(f"{slot} STRING" for slot in slots)).csv(
+            path, header=True, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS
+        )
+        own_rows = rows.where(f"xxhash64(_metadata.file_path) IN ({', '.join(map(str, file_keys))})")
+        return own_rows.select(*_source_position(), *pick({name: F.col(slots[names.index(name)]) for name in names}))
+
+    # One number per file, which is less than Spark's own listing of them.
+    layouts = first_lines.groupBy("header").agg(F.collect_list("file_key")).collect()
+    if not layouts:
+        raise InputError(f"{path} has no rows in any of the expected CSV files.")
+    return reduce(DataFrame.union, starmap(scan, layouts))
 
 
-def _cells(headers: Mapping[str, Sequence[str]]) -> list[Column]:
-    def cell(names: Sequence[str]) -> Column:
-        place = F.coalesce(*(F.nullif(F.array_position("header", name), F.lit(0)) for name in names))
-        return F.element_at("cells", place.cast("int"))
+def _columns(cells: Mapping[str, Column], headers: Mapping[str, Sequence[str]]) -> list[Column]:
+    def first_present(names: Sequence[str]) -> Column:
+        return next((cells[name] for name in names if name in cells), F.lit(None))
 
-    return [cell(names).alias(column) for column, names in headers.items()]
+    return [first_present(names).cast("string").alias(column) for column, names in headers.items()]
 
 
 def _source_position() -> list[Column]:
-    """Where a row stands in its file. Store it before use: ``line`` is only meaningful within one scan."""
+    """The part of a file that a row was read from, and a ``line`` that counts up by one within that part."""
     return [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -215,8 +222,16 @@ def _source_position() -> list[Column]:
 
 
 def _in_source_order(rows: DataFrame, name: str, first: int) -> DataFrame:
-    numbered = number_rows(rows, [], _SOURCE_ORDER, name)
-    return numbered.select((F.col(name) + (first - 1)).alias(name), *rows.drop(*_SOURCE_ORDER).columns)
+    """Number rows by their :func:`_source_position`, adding up the sizes of file parts and sorting no row.
+
+    The rows are stored first, as ``line`` is only meaningful within one scan.
+    """
+    stored, part = materialize(rows), ["file_path", "block_start"]
+    parts = materialize(stored.groupBy(*part).agg(F.count("*").alias("lines"), F.max("line").alias("last_line")))
+    counted = running_total(parts, [], part, F.col("lines"), "lines_so_far")
+    shifts = materialize(counted.select(*part, (F.col("lines_so_far") - F.col("last_line")).alias("shift")))
+    number = F.col("line") + F.col("shift") + (first - 1)
+    return attach(stored, shifts, part, "inner").select(number.alias(name), *rows.drop(*part, "line").columns)
 
 
 def _run_id(path: Column) -> Column:
@@ -228,13 +243,9 @@ def _search_id(path: Column, default: Column) -> Column:
 
 
 def _folder_key(path: Column, key: str) -> Column:
-    return extract(path, rf".*/{key}=(-?[0-9]+)/").try_cast("bigint")
+    return extract(path, rf"\A.*/{key}=(-?[0-9]+)/").try_cast("bigint")
 
 
 def _require(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise InputError(f"{path} does not exist.")
-
-
-def _missing_column(path: str, name: str) -> InputError:
-    return InputError(f"The manifest {path} has no column {_MANIFEST_HEADERS[name][0]}.")

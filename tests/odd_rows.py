@@ -35,6 +35,7 @@ def _numbered(key: str, rows: list[dict], **common) -> list[dict]:
     return [{key: 7 * number, **common, **row} for number, row in enumerate(rows)][::-1]
 
 
+_FIELD = "Computer Science"
 SAVED_SEARCHES = [
     (1, "r", "BROAD", '("intrusion detection"~2 | "network intrusion*")', "2020-2026", _FIELD, "Review", 50),
     (2, "r", "PRECISE", "(IDS | ids | intrusion) + (review* | overview)", "2022-", f"Medicine,{_FIELD}", "", None),
@@ -46,7 +47,8 @@ SAVED_SEARCHES = [
     (8, "r", "PRECISE", "", "2024-2022", None, None, 10),
 ]
 
-_CS = ["Computer Science"]
+_CS = [_FIELD]
+_NEAR_MARKERS = f"[ 7{NBSP}] (Lee & Kim, 2020) (Müller, 2020) [2–٣]"
 PAPER_CORPUS = [
     ("p1", "Intrusion", "Detection: a review [1, 3-5] (Lee et al., 2020a).", 2024, "2023-05-01", ["Review"], _CS, 3),
     ("p2", "INTRUSION and anomaly detection", None, 2022, "2022", ["Review", None, "Review"], ["Medicine", *_CS], None),

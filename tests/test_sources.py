@@ -62,13 +62,18 @@ def test_manifest_headers_are_trimmed_and_the_title_is_optional(spark, tmp_path)
     assert tuples(scan_manifest(spark, str(tmp_path / "m.parquet"))) == [(0, "7", "u", None), (1, "8", None, None)]
 
 
+def test_a_manifest_may_have_any_number_of_other_columns(spark, tmp_path):
+    wide = "x," * 200 + "paperId,open_access_pdf_url\n" + "y," * 200 + "p1,u\n"
+    data_dir = write_files(tmp_path, {"manifest.csv": wide})
+    assert tuples(load_table(spark, data_dir, "manifest_rows")) == [(0, "p1", "u", None)]
+
+
 @pytest.mark.parametrize(
     ("content", "problem"),
     [
         ("paperId,title\np1,t\n", "no column open_access_pdf_url"),
         ("paperId,open_access_pdf_url\np1,\n,u\n", "no row"),
         ("", "no row"),
-        ("x," * 200 + "paperId,open_access_pdf_url\n" + "y," * 201 + "u\n", "more than"),
     ],
 )
 def test_useless_manifests_are_refused(spark, tmp_path, content, problem):
