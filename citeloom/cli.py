@@ -103,7 +103,9 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the PDFs in the store of an output folder to TEI."""
     pdfs = PdfStore(spark, f"{options.output_dir}/store").read()
     converter = partial(HttpClient(timeout=300, wait=7).convert, options.url)
-    report = run_conversion(pdfs, converter, options.output_dir, connections=options.connections)
+    report = run_conversion(
+        pdfs, converter, options.output_dir, connections=options.connections, instalments=options.instalments
+    )
     report.groupBy("status").count().show()
 
 
@@ -117,6 +119,7 @@ def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
         include_captions=options.include_captions,
         keep_references=options.keep_references,
         remove_citations=options.remove_citations,
+        fallback=not options.no_fallback,
         recover=options.recover,
         archive=None if options.inputs else tei_store(spark, options.output_dir).read(),
     )
@@ -164,12 +167,11 @@ def _parser() -> argparse.ArgumentParser:
 
     download = add(_download, "manifest", "output_dir", flags=["--as-files"])
     download.add_argument("--existing", help="folder of PDFs that need no download")
-    download.add_argument("--connections", type=int, default=8)
-    download.add_argument("--instalments", type=int, default=1, help="parts to store one after the other")
-
-    add(_convert, "url", "output_dir").add_argument("--connections", type=int, default=8)
+    for remote in (download, add(_convert, "url", "output_dir")):
+        remote.add_argument("--connections", type=int, default=8, help="requests at a time")
+        remote.add_argument("--instalments", type=int, default=1, help="parts to store one after the other")
 
-    extras = ["--include-captions", "--keep-references", "--remove-citations", "--recover"]
+    extras = ["--include-captions", "--keep-references", "--remove-citations", "--no-fallback", "--recover"]
     add(_parse, "output_dir", flags=["--recursive", *extras, "--as-files"]).add_argument("inputs", nargs="*")
 
     add(_review, "data_dir", "output_dir")

@@ -15,10 +15,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:]++)*+[,:]'
 
 # What a VARIANT would not give back canonically: it rounds integers beyond 38 digits, sorts
-# characters beyond U+FFFF before U+E000, and writes control characters in upper-case hex.
+# characters beyond U+FFFF before U+E000, writes control characters in upper-case hex, and
+# settles on the spelling of a number with an exponent only the second time.
 _HUGE_INTEGER = r"(?<![0-9.eE+-])-?[1-9][0-9]{38,}+(?![.eE])"
 _BEYOND_BMP = r"[\x{10000}-\x{10FFFF}]"
-_NEEDS_CARE = rf"\\u(?:00[01]|[dD])|{_BEYOND_BMP}|[0-9]{{39}}"
+_NEEDS_CARE = rf"\\u(?:00[01]|[dD])|{_BEYOND_BMP}|[0-9](?:[0-9]{{38}}|[eE][+-]?[0-9]++\s*+[,\]}}])"
 _MARK = "\uffff"
 _HEX_BACKSLASH = r"\u005c"
 
@@ -89,13 +90,17 @@ def _compact_with_care(text: Column) -> Column:
     marked = F.regexp_replace(
         marked, rf'\G((?:{_STRING}|(?!{_HUGE_INTEGER})[^"])*+)({_HUGE_INTEGER})', f'$1"{_MARK}$2"'
     )
-    compact = _spell_out_backslashes(F.to_json(F.try_parse_json(marked)))
+    compact = let(_compact(marked), lambda once: _spell_out_backslashes(F.coalesce(_compact(once), once)))
     compact = F.regexp_replace(compact, rf'{_MARK}({_BEYOND_BMP})|"{_MARK}(-?[0-9]{{39,}})"', "$1$2")
     for digit in "ABCDEF":
         compact = F.regexp_replace(compact, rf"(?<=\\u00[01]){digit}", digit.lower())
     return F.replace(compact, F.lit(_HEX_BACKSLASH), F.lit("\\\\"))
 
 
+def _compact(text: Column) -> Column:
+    return F.to_json(F.try_parse_json(text))
+
+
 def _spell_out_backslashes(text: Column) -> Column:
     """Write escaped backslashes in hex, so that every backslash left begins an escape."""
     return F.replace(text, F.lit("\\\\"), F.lit(_HEX_BACKSLASH))

@@ -1,9 +1,12 @@
 """The convert stage: from stored PDFs to TEI files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.documents import size_bytes
+from citeloom.operators.batches import in_instalments
 from citeloom.operators.conversion import BATCH_SIZE, CONNECTIONS, Converter, convert_documents
 from citeloom.sources import sinks
 from citeloom.sources.store import StoredTable
@@ -22,19 +25,25 @@ def run_conversion(
     output_dir: str,
     batch_size: int = BATCH_SIZE,
     connections: int = CONNECTIONS,
+    instalments: int = 1,
 ) -> DataFrame:
     """Convert the PDFs that :func:`tei_store` lacks, and replace ``failures.csv``.
 
     Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones are tried again
-    by the next run.
+    by the next run. Each instalment is stored before the next begins, so a stop loses one at most.
     """
     store = tei_store(pdfs.sparkSession, output_dir)
     finished = store.read().select("file_name", "file_path", "tei_bytes")
-    converted = convert_documents(pdfs.join(finished, "file_name", "left_anti"), converter, batch_size, connections)
-    results = materialize(converted.withColumn("tei_bytes", size_bytes(F.col("payload"))))
-
     has_failed = F.col("error_text").isNotNull()
-    store.append(results.where(~has_failed).withColumn("modified_at", F.current_timestamp()))
+
+    def convert_and_store(part: DataFrame) -> DataFrame:
+        converted = convert_documents(part, converter, batch_size, connections)
+        stored = materialize(converted.withColumn("tei_bytes", size_bytes(F.col("payload"))))
+        store.append(stored.where(~has_failed).withColumn("modified_at", F.current_timestamp()))
+        return stored
+
+    pending = pdfs.join(finished, "file_name", "left_anti")
+    results = reduce(DataFrame.union, map(convert_and_store, in_instalments(pending, "file_name", instalments)))
     sinks.write_csv(results.where(has_failed), f"{output_dir}/failures.csv", ["file_name", "error_text"])
 
     handled = results.withColumn("status", F.when(has_failed, "failed").otherwise("converted"))

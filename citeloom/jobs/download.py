@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from citeloom.errors import InputError
 from citeloom.functions.documents import size_bytes
 from citeloom.operators import fetching
+from citeloom.operators.batches import in_instalments
 from citeloom.operators.manifest import download_tasks, filled_names, validate_rows
 from citeloom.operators.skew import attach
 from citeloom.sources import sinks
@@ -101,8 +102,7 @@ def download_in_instalments(
     tasks: DataFrame, store: PdfStore, network: fetching.Network, instalments: int
 ) -> Iterator[Downloads]:
     """Work through all tasks in parts, storing each before the next, so that a stop loses one at most."""
-    for number in range(instalments):
-        part = tasks.where(F.pmod(F.xxhash64("file_name"), F.lit(instalments)) == number)
+    for part in in_instalments(tasks, "file_name", instalments):
         pending = attach(part, store.filled_names(), ["file_name"], "left_anti")
         attempts = fetching.fetch_documents(pending, network)
         outcomes = materialize(fetching.settle_tasks(part, attempts))

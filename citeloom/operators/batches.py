@@ -1,9 +1,10 @@
-"""Running a Python helper over a table, in Arrow batches."""
+"""Working through a table in parts: Arrow batches for Python helpers, instalments for long jobs."""
 
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,13 @@ def map_rows(
     return rows.mapInArrow(run, struct)
 
 
+def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """All rows as ``count`` parts of about equal size, with each key in exactly one part."""
+    if count <= 1:
+        return [rows]
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(count)) == number) for number in range(count)]
+
+
 def describe_error(error: BaseException) -> str:
     """An exception as the text that goes into an error column."""
     return f"{type(error).__name__}: {error}".encode(errors="replace").decode()

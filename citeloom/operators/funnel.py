@@ -1,9 +1,10 @@
-"""Following each run's papers from their hits to a full text."""
+"""Following each run's papers from their hits to distinct studies and to full texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.documents import pdf_file_name, swap_suffix
+from citeloom.functions.numbers import sum_or_zero
 from citeloom.functions.text import trim
 from citeloom.operators.hits import RUN_PAPER, is_precise
 from citeloom.operators.manifest import is_valid_row, mark_stored
@@ -50,3 +51,38 @@ def count_funnel(chain: DataFrame, downloads: DataFrame, texts: DataFrame) -> Da
         )
     )
     return chain.groupBy("run_id").agg(F.sum("hits").alias("hits")).join(steps, "run_id", "left").fillna(0)
+
+
+def count_studies(hits: DataFrame, papers: DataFrame, works: DataFrame) -> DataFrame:
+    """Per run, the counts of a review's flow diagram: from clean hits down to distinct studies.
+
+    A study is a work of which the run found at least one version. It has an abstract or a link if any
+    of those versions has. ``papers`` are described records, and a paper without one is its own study.
+    """
+    known = papers.join(works.select("paper_id", "work_id"), "paper_id").select(
+        "paper_id",
+        "work_id",
+        F.col("abstract").isNotNull().alias("fetched_abstract"),
+        F.col("open_access_pdf_url").isNotNull().alias("has_link"),
+    )
+    found = hits.groupBy(*RUN_PAPER).agg(F.count("*").alias("hits"), (F.count("abstract") > 0).alias("own_abstract"))
+    studies = (
+        attach(found, known, ["paper_id"])
+        .groupBy("run_id", F.coalesce("work_id", "paper_id").alias("study"))
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.count("paper_id").alias("versions"),
+            F.bool_or(F.col("own_abstract") | F.col("fetched_abstract")).alias("has_abstract"),
+            F.bool_or("has_link").alias("has_link"),
+        )
+    )
+    has_id, versions = F.col("study").isNotNull(), F.col("versions")
+    return studies.groupBy("run_id").agg(
+        F.sum("hits").alias("hits"),
+        sum_or_zero(F.when(~has_id, F.col("hits"))).alias("without_id"),
+        sum_or_zero(F.when(has_id, F.col("hits") - versions)).alias("repeated_hits"),
+        sum_or_zero(F.when(has_id, versions - 1)).alias("other_versions"),
+        F.count("study").alias("studies"),
+        F.count_if(has_id & F.col("has_abstract")).alias("with_abstract"),
+        F.count_if("has_link").alias("with_link"),
+    )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.citations import missed_papers
+from citeloom.operators.funnel import count_studies
+from citeloom.operators.hits import clean_hits
 from citeloom.operators.records import current_papers, describe_papers
 from citeloom.operators.search import STANDING_SEARCHES, harvest
 from citeloom.sources.tables import load_table
@@ -31,3 +33,9 @@ def missed_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_paper_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paper ids grouped into works by shared DOI or title, so that a review counts each study once."""
     return graph.link_versions(describe_papers(current_papers(load_table(spark, data_dir, "paper_records"))))
+
+
+def screening_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how many distinct studies are left to screen once repeats and other versions are removed."""
+    papers = describe_papers(current_papers(load_table(spark, data_dir, "paper_records")))
+    return count_studies(clean_hits(load_table(spark, data_dir, "hit_rows")), papers, graph.link_versions(papers))

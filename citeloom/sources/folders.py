@@ -104,5 +104,5 @@ def _open(path: str, connect: Callable[[str], tuple[fs.FileSystem, str]]) -> tup
     root = _URI_ROOT.match(path)
     if not root:
         return fs.LocalFileSystem(), path
-    file_system, inner_root = connect(f"{root.group()}/")
+    file_system, inner_root = connect(f"{root.group()}/".replace("s3a://", "s3://"))
     return file_system, inner_root.rstrip("/") + path[root.end() :]

@@ -2,6 +2,7 @@
 
 import os
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import cloudpickle
@@ -56,6 +57,14 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    session = spark.newSession()
+    for key, value in AT_SCALE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
@@ -68,3 +77,21 @@ def data_dir(request):
         return data_folder("sf0.01")
     request.getfixturevalue("at_scale")
     return request.getfixturevalue("odd_folder")
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs a check for one test's parameters, having started it for all of the module's selected tests.
+
+    On tiny tables a query is mostly planning, which keeps one core busy.
+    """
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(4), {}
+
+    def run(check, **own):
+        if not running:
+            running.update({frozenset(params.items()): pool.submit(check, **params) for params in selected})
+        return running[frozenset(own.items())].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)

@@ -59,6 +59,7 @@ EXAMPLES = {
     canonical: {
         '{"DOI":"10.1/É","CorpusId":7}': '{"CorpusId": 7, "DOI": "10.1/É"}',
         '{"a": 1, "a": 2}': '{"a": 2}',
+        '{"a": [1e2, 100.0, 2.50]}': '{"a": [100, 100, 2.5]}',
         '{"a": 1} x': None,
         '{"a": 1}]': None,
         "{'a': 1}": None,

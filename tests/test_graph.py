@@ -6,9 +6,11 @@ from itertools import pairwise
 
 import pytest
 
-from citeloom.operators.graph import connected_components
+from citeloom.operators.graph import connected_components, snowball
 from citeloom.plans.graph import queries
+from citeloom.sources.schemas import REFERENCE_LISTS
 from tests.brute_force import tokens
+from tests.odd_rows import cites
 from tests.support import assert_rows, frame, read_rows, stated_result, tuples
 
 
@@ -58,19 +60,45 @@ def test_pagerank(spark, data_dir):
     }
 
 
-def test_versions_of_a_work(spark, data_dir):
+def dois_and_works(data_dir: str) -> tuple[dict, dict]:
     records = stated_result(data_dir, "current_paper_records").to_pylist()
     dois, holders = {row["paper_id"]: row["listed_doi"] or row["linked_doi"] for row in records}, defaultdict(list)
     for row in records:
         words = tuple(tokens(row["title"]))
         for key in filter(None, [dois[row["paper_id"]], words if len(words) >= 4 else None]):
             holders[key].append(row["paper_id"])
-    works = components(dois, [(papers[0], paper) for papers in holders.values() for paper in papers])
+    return dois, components(dois, [(papers[0], paper) for papers in holders.values() for paper in papers])
+
+
+def test_versions_of_a_work(spark, data_dir):
+    dois, works = dois_and_works(data_dir)
     assert max(map(len, works.values())) > 2
     expected = [(paper, dois[paper], min(work), len(work)) for paper, work in works.items()]
     assert_rows(queries.link_paper_versions(spark, data_dir), expected)
 
 
+def test_screening_flow(spark, data_dir):
+    _, works = dois_and_works(data_dir)
+    rows, expected = stated_result(data_dir, "enriched_hits").to_pylist(), []
+
+    def studies(hits: list[dict], having: str) -> int:
+        return len({min(works.get(hit["paperId"], [hit["paperId"]])) for hit in hits if hit[having]})
+
+    for run, total in Counter(row["run_id"] for row in rows).items():
+        hits = [row for row in rows if row["run_id"] == run and row["paperId"]]
+        papers = len({hit["paperId"] for hit in hits})
+        left = [studies(hits, having) for having in ("paperId", "abstract", "open_access_pdf_url")]
+        expected.append((run, total, total - len(hits), len(hits) - papers, papers - left[0], *left))
+    assert any(row[4] for row in expected)
+    assert_rows(queries.screening_flow(spark, data_dir), expected)
+
+
+def test_snowballing_follows_a_chain_to_its_end(spark):
+    lists = frame(spark, REFERENCE_LISTS, [(str(paper), [cites(str(paper + 1))], None) for paper in range(18)])
+    reached = snowball(frame(spark, "paper_id STRING", [("0",)]), lists).select("direction", "paper_id", "depth")
+    assert_rows(reached, [("forward", "0", 0), *(("backward", str(depth), depth) for depth in range(19))])
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     rng = random.Random(5)
     shuffled = rng.sample(range(200), 200)

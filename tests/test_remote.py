@@ -192,6 +192,18 @@ def test_conversion_skips_finished_files_and_isolates_a_bad_one(spark, tmp_path)
     assert tei_store(spark, str(tmp_path)).read().count() == 2
 
 
+def test_conversion_in_instalments_covers_every_file_in_bounded_batches(spark, tmp_path):
+    def converter(pdfs: list[bytes]) -> list[bytes]:
+        note(tmp_path / "calls", len(pdfs))
+        return [pdf.removeprefix(PDF) for pdf in pdfs]
+
+    pdfs = frame(spark, schemas.STORED_PDFS, [(f"{number}.pdf", at(0), PDF + b"%d" % number) for number in range(20)])
+    run_conversion(pdfs, converter, str(tmp_path), batch_size=3, connections=1, instalments=2)
+    store = tei_store(spark, str(tmp_path))
+    assert (store.version, max((tmp_path / "calls").read_text().split())) == (2, "3")
+    assert_rows(store.read().select("file_name", "payload"), [(f"{n}.pdf", b"%d" % n) for n in range(20)])
+
+
 def scripted_client(*answers: tuple[int, bytes]) -> tuple[HttpClient, list]:
     """A client that gets these answers in turn, and the list of the requests that it has sent."""
     sent, headers = [], Message()

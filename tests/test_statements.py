@@ -4,13 +4,18 @@ import pytest
 
 from citeloom.plans.catalog import all_queries
 from citeloom.plans.statements import statement_names
-from tests.support import assert_table, stated_result
+from tests.support import assert_table, data_folder, stated_result
 
 QUERIES = all_queries()
 
 
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in QUERIES])
-def test_query_equals_its_statement(spark, data_dir, name):
-    expected = stated_result(data_dir, name)
-    assert expected.num_rows > 0
-    assert_table(QUERIES[name](spark, data_dir), expected)
+def test_query_equals_its_statement(spark, spark_at_scale, odd_folder, side_by_side, name, tables):
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = (spark_at_scale, odd_folder) if tables == "odd" else (spark, data_folder("sf0.01"))
+        expected = stated_result(data_dir, name)
+        assert expected.num_rows > 0
+        assert_table(QUERIES[name](session, data_dir), expected)
+
+    side_by_side(compare, name=name, tables=tables)
