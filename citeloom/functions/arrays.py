@@ -1,4 +1,4 @@
-"""Evaluate a costly expression once per row.
+"""Array helpers that keep per-row work linear.
 
 Spark repeats an expression wherever it is mentioned inside a lambda or a pushed-down filter.
 Passing it through a one-element array turns it into a variable instead.
@@ -23,3 +23,11 @@ def computed_once(value: Column) -> Column:
 def keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     """A generator that yields ``value`` where it meets ``condition`` and drops the row elsewhere."""
     return F.explode(F.filter(F.array(value), lambda bound: condition(bound)))
+
+
+def items_from(items: Column, skipped: Column, count: Column) -> Column:
+    """The ``count`` items after the first ``skipped``, with null for any beyond the end.
+
+    Inside a lambda, Spark's ``slice`` first copies the whole array.
+    """
+    return F.transform(F.array_repeat(skipped, count), lambda start, offset: F.get(items, start + offset))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeloom.functions.binding import let
+from citeloom.functions.arrays import let
 from citeloom.functions.json_values import json_string
 from citeloom.functions.text import NOT_SPACE, empty_to_null, extract, trim
 

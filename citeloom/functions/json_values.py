@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from citeloom.functions.binding import let
+from citeloom.functions.arrays import let
 
 _END_OF_TEXT = "citeloom:end-of-text"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'

@@ -7,7 +7,7 @@ one iteration at most.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.binding import let
+from citeloom.functions.arrays import let
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.functions.text import tokens
 from citeloom.operators.citations import cited_ids

@@ -8,7 +8,7 @@ earlier, longer try.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.binding import computed_once
+from citeloom.functions.arrays import computed_once
 from citeloom.functions.dates import derive_year
 from citeloom.functions.json_values import json_as, json_integer, json_string, parse_json
 from citeloom.functions.lists import join_list

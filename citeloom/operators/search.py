@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions import search_terms as terms
-from citeloom.functions.binding import keep_if, let
+from citeloom.functions.arrays import items_from, keep_if, let
 from citeloom.functions.dates import derive_year
 from citeloom.functions.lists import join_list
 from citeloom.functions.text import tokens
@@ -158,7 +158,7 @@ def near_pairs(token_list: Column, first: str, second: str, max_gap: int) -> Col
 
     def pairs_in(words: Column) -> Column:
         def with_gap(position: Column) -> Column:
-            gap = F.array_position(F.slice(words, position + 1, max_gap + 1), second) - 1
+            gap = F.array_position(items_from(words, position, F.lit(max_gap + 1)), second) - 1
             return F.struct(position.alias("position"), gap.cast("int").alias("gap"))
 
         starts = terms.token_places(words, F.lit(first), F.lit(False))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions import search_terms as terms
-from citeloom.functions.binding import let
+from citeloom.functions.arrays import let
 from citeloom.functions.dates import derive_year
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators.search import match_queries, prepare_searches

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from citeloom.functions.binding import let
+from citeloom.functions.arrays import let
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.citeloom.blockRows"

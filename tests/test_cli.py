@@ -2,8 +2,6 @@
 
 import json
 
-import pytest
-
 from citeloom import cli
 from citeloom.operators.fetching import Response
 from citeloom.plans.catalog import all_queries
@@ -31,7 +29,6 @@ class OfflineClient:
         return [tei("<p>Full text [3].</p>") for _ in pdfs]
 
 
-@pytest.mark.usefixtures("spark")
 def test_a_review_from_landed_pages_to_text_files(tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "HttpClient", OfflineClient)
     hit = {"paperId": "p1", "title": "[A] title", "publicationDate": "2024-01-02"}
@@ -59,7 +56,6 @@ def test_named_queries_are_listed_and_run(spark, odd_folder, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
 
 
-@pytest.mark.usefixtures("spark")
 def test_missing_input_ends_with_a_message_and_status_two(tmp_path, capsys):
     assert cli.main(["parse", str(tmp_path / "out"), str(tmp_path)]) == 2
     assert "No input files" in capsys.readouterr().err
