@@ -5,6 +5,7 @@ the provenance number and decides which of a paper's hits counts as its first.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,24 +39,24 @@ def hit_order() -> list[Column]:
 
 def clean_hits(hit_rows: DataFrame) -> DataFrame:
     """Give the text cells their types: empty is null, numbers are numbers, lists have one spelling."""
+    return hit_rows.select("hit_id", "run_id", *_clean_cells(CANONICAL_CELLS in hit_rows.columns))
 
+
+@cache
+def _clean_cells(has_canonical_cells: bool) -> list[Column]:
     def list_cell(name: str) -> Column:
-        if CANONICAL_CELLS not in hit_rows.columns:
-            return normalize_list(F.col(name))
-        is_canonical = F.array_contains(CANONICAL_CELLS, name)
+        is_canonical = F.array_contains(CANONICAL_CELLS, name) if has_canonical_cells else F.lit(False)
         return F.when(is_canonical, empty_to_null(F.col(name))).otherwise(normalize_list(F.col(name)))
 
     texts = ("search_mode", "paper_id", "title", "publication_date", "abstract")
     counts = ("influential_citation_count", "references_pages")
-    return hit_rows.select(
-        "hit_id",
-        "run_id",
+    return [
         *(empty_to_null(F.col(name)).alias(name) for name in texts),
         *(coerce_integer(F.col(name)).alias(name) for name in counts),
         *(list_cell(name).alias(name) for name in ("publication_types", "fields_of_study")),
         coerce_integer(F.col("pub_year"), "int").alias("year"),
         blank_to_null(F.col("doi")).alias("doi"),
-    )
+    ]
 
 
 def number_hits(hits: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The lookup logs of paper and author records, reduced to what is known now."""
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,26 +62,28 @@ def describe_papers(papers: DataFrame) -> DataFrame:
     That is ``doi`` with its ``doi_source``, canonical ``external_ids`` with their ``key_count``,
     ``open_access_pdf_url``, ``journal_pages_range``, ``pages_total`` and ``references_count``.
     """
+    return reduce(DataFrame.withColumns, _description_steps(), papers).drop("parsed_ids", "listed_doi", "linked_doi")
+
+
+@cache
+def _description_steps() -> list[dict[str, Column]]:
     url, pages, ids = F.col("open_access_pdf.url"), F.col("journal.pages"), F.col("parsed_ids")
     listed, linked = F.col("listed_doi"), F.col("linked_doi")
-    return (
-        papers.withColumn("parsed_ids", parse_json(F.col("external_ids")))
-        .withColumns({"listed_doi": doi_from_external_ids(ids), "linked_doi": doi_from_url(url)})
-        .withColumns(
-            {
-                "abstract": empty_to_null(F.col("abstract")),
-                "doi": F.coalesce(listed, linked),
-                "doi_source": F.when(listed.isNotNull(), "external_ids").when(linked.isNotNull(), "url"),
-                "external_ids": canonical_json(F.col("external_ids"), ids),
-                "key_count": json_key_count(ids),
-                "open_access_pdf_url": empty_to_null(url),
-                "journal_pages_range": empty_to_null(pages),
-                "pages_total": page_count(pages),
-                "references_count": F.col("reference_count"),
-            }
-        )
-        .drop("parsed_ids", "listed_doi", "linked_doi")
-    )
+    return [
+        {"parsed_ids": parse_json(F.col("external_ids"))},
+        {"listed_doi": doi_from_external_ids(ids), "linked_doi": doi_from_url(url)},
+        {
+            "abstract": empty_to_null(F.col("abstract")),
+            "doi": F.coalesce(listed, linked),
+            "doi_source": F.when(listed.isNotNull(), "external_ids").when(linked.isNotNull(), "url"),
+            "external_ids": canonical_json(F.col("external_ids"), ids),
+            "key_count": json_key_count(ids),
+            "open_access_pdf_url": empty_to_null(url),
+            "journal_pages_range": empty_to_null(pages),
+            "pages_total": page_count(pages),
+            "references_count": F.col("reference_count"),
+        },
+    ]
 
 
 def field_updates(log: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ several keys is kept under the first one only, so no shuffle is needed to remove
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,14 +62,7 @@ def spec_table(spark: SparkSession, specs: Sequence[SearchSpec]) -> DataFrame:
 
 def prepare_searches(searches: DataFrame) -> DataFrame:
     """Saved searches with their settings parsed into ``groups``, ``years``, ``fields`` and ``types``."""
-    return searches.select(
-        "search_id",
-        F.col("search_mode").alias("mode"),
-        terms.query_groups(F.col("query_text")).alias("groups"),
-        terms.year_bounds(F.col("year_range")).alias("years"),
-        terms.facet_values(F.col("fields_of_study")).alias("fields"),
-        terms.facet_values(F.col("publication_types")).alias("types"),
-    )
+    return searches.select("search_id", F.col("search_mode").alias("mode"), *_parsed_settings())
 
 
 def match_facets(corpus: DataFrame, searches: DataFrame) -> DataFrame:
@@ -102,17 +95,11 @@ def match_queries(
     prefix_lengths = F.collect_set(F.when(has_lone_prefix, F.length("key")))
     fits_broadcast, lengths = index.agg(_fits_broadcast(index), prefix_lengths).first()
 
-    text = F.col("spaced_text")
     tokenized = documents.withColumn("spaced_text", terms.spaced(*text_columns))
-    pairs = _meet(tokenized, id_column, terms.text_keys(text, lengths), index, fits_broadcast)
-
-    def is_first_meeting(matches: Column) -> Column:
-        first_matching = F.get(anchors, F.array_position(matches[0], True).cast("int") - 1)
-        return terms.satisfies_query(matches) & _is_filed_here(first_matching)
-
+    pairs = _meet(tokenized, id_column, terms.text_keys(F.col("spaced_text"), lengths), index, fits_broadcast)
     return (
         (pairs if condition is None else pairs.where(condition))
-        .withColumn("matches", keep_if(terms.term_matches(F.col("groups"), text), is_first_meeting))
+        .withColumn("matches", _matches_at_first_meeting())
         .withColumn("terms_matched", terms.count_matches(F.flatten("matches")))
         .drop("key", "spaced_text")
     )
@@ -184,6 +171,27 @@ def match_proximity(corpus: DataFrame, first: str, second: str, max_gap: int) ->
     )
 
 
+@cache
+def _parsed_settings() -> list[Column]:
+    return [
+        terms.query_groups(F.col("query_text")).alias("groups"),
+        terms.year_bounds(F.col("year_range")).alias("years"),
+        terms.facet_values(F.col("fields_of_study")).alias("fields"),
+        terms.facet_values(F.col("publication_types")).alias("types"),
+    ]
+
+
+@cache
+def _matches_at_first_meeting() -> Column:
+    """A generator of a pair's term flags, if they satisfy the query and its first match is filed here."""
+
+    def counts_here(matches: Column) -> Column:
+        first_matching = F.get(F.col("groups")[0], F.array_position(matches[0], True).cast("int") - 1)
+        return terms.satisfies_query(matches) & _is_filed_here(first_matching)
+
+    return keep_if(terms.term_matches(F.col("groups"), F.col("spaced_text")), counts_here)
+
+
 def _meet(documents: DataFrame, id_column: str, keys: Column, index: DataFrame, broadcast: bool) -> DataFrame:
     """Pair documents with the entries of the search ``index`` that are filed under one of their keys."""
     if broadcast:

@@ -10,7 +10,7 @@ WITH query_groups AS (
 )
 SELECT search_id, group_count, group_no, term_no,
     trim(written, ' ()') AS term,
-    regexp_extract_all(lower(split_part(written, '~', 1)), '[\p{L}\p{N}]+') AS words,
+    regexp_extract_all(lower(replace(split_part(written, '~', 1), 'İ', 'i' || chr(775))), '[\p{L}\p{N}]+') AS words,
     coalesce(TRY_CAST(regexp_extract(written, '^[^~]*~([0-9]+)', 1) AS INTEGER), 0) AS gap,
     CASE WHEN len(words) > 0 THEN
         ' ' || replace(array_to_string(words, ' '), ' ', '( [^ ]+){0,' || gap || '} ')

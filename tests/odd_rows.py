@@ -51,7 +51,7 @@ _CS = [_FIELD]
 _NEAR_MARKERS = f"[ 7{NBSP}] (Lee & Kim, 2020) (Müller, 2020) [2–٣]"
 PAPER_CORPUS = [
     ("p1", "Intrusion", "Detection: a review [1, 3-5] (Lee et al., 2020a).", 2024, "2023-05-01", ["Review"], _CS, 3),
-    ("p2", "INTRUSION and anomaly detection", None, 2022, "2022", ["Review", None, "Review"], ["Medicine", *_CS], None),
+    ("p2", "İz INTRUSION and odd detection", None, 2022, "2022", ["Review", None, "Review"], ["Medicine", *_CS], None),
     ("p3", None, "intrusion a b c detection; State-of-the-art NIDS", 2026, " 2026", ["Review"], [None, *_CS], 0),
     ("p4", 'Network "intrusions",\nan overview', "IDS_2 x a a y b z c", 2024, "20240", ["Review"], _CS * 2, 7),
     ("p5", "STRASSE or Straße", _NEAR_MARKERS, 2021, "2021-02-30", ["Book"], [], 1),
