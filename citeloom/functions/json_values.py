@@ -14,7 +14,7 @@ _END_OF_TEXT = "citeloom:end-of-text"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_SEPARATOR = rf'\G(?:{_STRING}|[^",:]++)*+[,:]'
 
-# What a VARIANT would not give back canonically: it rounds integers beyond 38 digits, sorts
+# What a VARIANT would not give back canonically: it blurs integers beyond 38 digits, sorts
 # characters beyond U+FFFF before U+E000, writes control characters in upper-case hex, and
 # settles on the spelling of a number with an exponent only the second time.
 _HUGE_INTEGER = r"(?<![0-9.eE+-])-?[1-9][0-9]{38,}+(?![.eE])"

@@ -21,7 +21,7 @@ from citeloom.operators.batches import describe_error, map_rows
 from citeloom.operators.manifest import with_request_headers
 from citeloom.operators.responses import DEFAULT_RULES, FetchRule, attempt_steps, is_step
 from citeloom.operators.skew import attach, number_rows, top_per_group
-from citeloom.session import shuffle_partitions
+from citeloom.session import parallel_tasks
 from citeloom.workspace import materialize_counted, materialize_measured
 
 LANE_TURNS = 100
@@ -73,7 +73,7 @@ class Network:
 
     Attributes:
         fetchers: Tried in this order.
-        connections: How many tasks fetch at a time; by default, the session's shuffle partitions.
+        connections: How many tasks fetch at a time; by default, enough to keep every core busy.
         contexts: An optional table of ``url`` and ``context``, one row per URL, whose value the
             fetchers get with each request: a cookie, say, or answers on file.
     """
@@ -129,7 +129,7 @@ def _fetch_wave(wave: DataFrame, network: Network, lane_turns: int) -> DataFrame
     tries = with_request_headers(wave).withColumn("lane", F.expr(f"(turn - 1) div {lane_turns:d}"))
     if network.contexts is not None:
         tries = attach(tries, network.contexts, ["url"])
-    connections = network.connections or shuffle_partitions(wave.sparkSession)
+    connections = network.connections or parallel_tasks(wave.sparkSession)
     lanes = tries.repartition(connections, "file_name", "lane").sortWithinPartitions("file_name", "turn")
     return map_rows(lanes, partial(_work_lanes, tuple(network.fetchers)), _ATTEMPT_SCHEMA)
 

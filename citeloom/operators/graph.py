@@ -12,7 +12,7 @@ from citeloom.functions.numbers import sum_or_zero
 from citeloom.functions.text import tokens
 from citeloom.operators.citations import cited_ids
 from citeloom.operators.skew import attach
-from citeloom.session import shuffle_partitions
+from citeloom.session import parallel_tasks
 from citeloom.workspace import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
@@ -22,6 +22,7 @@ ITERATIONS = 20
 MIN_TITLE_TOKENS = 4
 
 _LEVELS_PER_TABLE = 16
+_MIN_PAPERS_PER_TASK = 10_000
 
 
 def outgoing_links(lists: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def pagerank(lists: DataFrame, damping: float = DAMPING, iterations: int = ITERA
     """
     links = materialize(outgoing_links(lists))
     papers, paper_count = materialize_counted(_numbered_papers(links))
-    targets = _numbered_links(links, papers).persist()
+    tasks = min(parallel_tasks(lists.sparkSession), 1 + paper_count // _MIN_PAPERS_PER_TASK)
+    targets = _numbered_links(links, papers, tasks).persist()
     inflow, total_inflow = papers.select("number", F.lit(0.0).alias("inflow")).limit(0), 0.0
 
     def score() -> Column:
@@ -113,13 +115,13 @@ def _numbered_papers(links: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_links(links: DataFrame, papers: DataFrame) -> DataFrame:
+def _numbered_links(links: DataFrame, papers: DataFrame, tasks: int) -> DataFrame:
     """The links with numbers for ids, partitioned and sorted as the join of each iteration needs them."""
     edges = links.join(papers, "paper_id").select("number", F.explode("cited").alias("paper_id"))
     return (
         attach(edges, papers.select("paper_id", F.col("number").alias("target")), ["paper_id"], "inner")
         .select("number", "target")
-        .repartition(shuffle_partitions(links.sparkSession), "number")
+        .repartition(tasks, "number")
         .groupBy("number")
         .agg(F.collect_list("target").alias("cited"))
         .sortWithinPartitions("number")

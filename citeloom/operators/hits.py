@@ -5,13 +5,13 @@ the provenance number and decides which of a paper's hits counts as its first.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.lists import normalize_list
 from citeloom.functions.numbers import coerce_integer, sum_or_zero
+from citeloom.functions.reuse import built_once
 from citeloom.functions.text import blank_to_null, empty_to_null
 from citeloom.operators.skew import first_per_group, number_rows
 
@@ -42,7 +42,7 @@ def clean_hits(hit_rows: DataFrame) -> DataFrame:
     return hit_rows.select("hit_id", "run_id", *_clean_cells(CANONICAL_CELLS in hit_rows.columns))
 
 
-@cache
+@built_once
 def _clean_cells(has_canonical_cells: bool) -> list[Column]:
     def list_cell(name: str) -> Column:
         is_canonical = F.array_contains(CANONICAL_CELLS, name) if has_canonical_cells else F.lit(False)

@@ -1,6 +1,6 @@
 """The lookup logs of paper and author records, reduced to what is known now."""
 
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from citeloom.functions.identifiers import (
 )
 from citeloom.functions.json_values import canonical_json, json_key_count, parse_json
 from citeloom.functions.numbers import page_count
+from citeloom.functions.reuse import built_once
 from citeloom.functions.text import empty_to_null
 from citeloom.operators.skew import first_per_group, with_neighbours
 from citeloom.workspace import materialize
@@ -65,7 +66,7 @@ def describe_papers(papers: DataFrame) -> DataFrame:
     return reduce(DataFrame.withColumns, _description_steps(), papers).drop("parsed_ids", "listed_doi", "linked_doi")
 
 
-@cache
+@built_once
 def _description_steps() -> list[dict[str, Column]]:
     url, pages, ids = F.col("open_access_pdf.url"), F.col("journal.pages"), F.col("parsed_ids")
     listed, linked = F.col("listed_doi"), F.col("linked_doi")

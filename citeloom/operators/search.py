@@ -8,7 +8,7 @@ several keys is kept under the first one only, so no shuffle is needed to remove
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from citeloom.functions import search_terms as terms
 from citeloom.functions.arrays import items_from, keep_if, let
 from citeloom.functions.dates import derive_year
 from citeloom.functions.lists import join_list
+from citeloom.functions.reuse import built_once
 from citeloom.functions.text import tokens
 from citeloom.operators.skew import attach
 
@@ -171,7 +172,7 @@ def match_proximity(corpus: DataFrame, first: str, second: str, max_gap: int) ->
     )
 
 
-@cache
+@built_once
 def _parsed_settings() -> list[Column]:
     return [
         terms.query_groups(F.col("query_text")).alias("groups"),
@@ -181,7 +182,7 @@ def _parsed_settings() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _matches_at_first_meeting() -> Column:
     """A generator of a pair's term flags, if they satisfy the query and its first match is filed here."""
 

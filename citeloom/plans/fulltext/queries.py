@@ -54,7 +54,7 @@ def prune_tei_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tei_primary_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headings, paragraphs and sentences of each body, in order."""
-    return block_rows(find_blocks(_documents(spark, data_dir)), "primary")
+    return block_rows(find_blocks(_documents(spark, data_dir), fallback=False), "primary")
 
 
 def tei_fallback_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASKS_PER_CORE = 4
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators rely on, leaving alone any that the caller has set."""
@@ -45,6 +47,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
+def parallel_tasks(spark: SparkSession) -> int:
     """The number of tasks for work that is costly per row, which Spark cannot size by bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(shuffle_partitions, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

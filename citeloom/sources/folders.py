@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.batches import describe_error, map_rows
+from citeloom.session import parallel_tasks
 from citeloom.workspace import materialize, materialize_measured
 
 _LISTING = "file_path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
@@ -34,7 +35,7 @@ def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None
 
     Each level of the tree is one job, so the folders of a level are listed in parallel.
     """
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = parallel_tasks(spark)
     pending = spark.createDataFrame(pa.table({"file_path": pa.array(map(absolute, roots), pa.string())}))
     levels: list[DataFrame] = []
     has_more = True
@@ -49,7 +50,7 @@ def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None
 
 def read_payloads(files: DataFrame) -> DataFrame:
     """``file_path``, ``modified_at`` and the bytes, as ``payload``, of each listed file."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = parallel_tasks(files.sparkSession)
     wanted = files.select("file_path", "modified_at").repartition(tasks, "file_path")
     return map_rows(wanted, _contents, "file_path STRING, modified_at TIMESTAMP, payload BINARY")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.errors import InputError
-from citeloom.session import shuffle_partitions
+from citeloom.session import parallel_tasks
 from citeloom.sources import filesystem
 
 # RFC 4180 quoting, with nothing trimmed, so that every cell reads back as it was written.
@@ -118,7 +118,7 @@ def _group_writer(
 ) -> DataFrameWriter:
     layout = [*per, *order]
     # Sized by bytes alone, thousands of tiny groups would fall to one task, file after file.
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = parallel_tasks(rows.sparkSession)
     if per and order:
         rows = rows.repartitionByRange(tasks, *layout)
     elif per:
