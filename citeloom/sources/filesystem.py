@@ -26,6 +26,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,11 +4,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+from citeloom.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOOKUP_BYTES_SETTING = "spark.citeloom.lookupBroadcastBytes"
+DEFAULT_LOOKUP_BYTES = 32 * 1024 * 1024
+_HASH_ENTRY_BYTES = 48
+
+# Where each table that this process materialized lies. Nothing else can be released.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -57,3 +69,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also giving the number of rows."""
     stored, measured = materialize_measured(rows, rows_written=F.count(F.lit(1)))
     return stored, measured["rows_written"]
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the smaller side of a join.
+
+    The table is measured as it is written. If it fits ``spark.citeloom.lookupBroadcastBytes`` in memory,
+    it is marked for broadcast, which spares the other side its shuffle. Otherwise it is joined by key.
+    """
+    row_bytes = F.lit(_HASH_ENTRY_BYTES + 8 * len(rows.columns))
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
+    if (measured["size"] or 0) > int(rows.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES))):
+        return stored
+    marked = F.broadcast(stored)
+    _own_tables[marked] = _own_tables.pop(stored)
+    return marked
+
+
+def release(*tables: DataFrame) -> None:
+    """Free materialized tables that nothing will read again. Any other DataFrame is passed over."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
