@@ -88,9 +88,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if Path(f"{data_dir}/{name}.parquet").exists():
-                connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
