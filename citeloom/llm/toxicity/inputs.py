@@ -10,6 +10,8 @@ from citeloom.llm.blocks import TextBlock, offsets_of, ranges
 from citeloom.llm.words import ALPHANUMERIC, NON_SPACE, Words, read_numbers, scramble
 
 GRAM_BYTES = 5
+# Short enough to share 63 bits with the number of a text in its block.
+HASH_BITS = 42
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,9 @@ class Spelled:
         marked = Words.of(TextBlock.of(pc.binary_replace_slice(distinct, 0, 0, "^")), NON_SPACE)
         sizes = marked.lengths + 1
         counts = np.maximum(sizes - GRAM_BYTES + 1, 1)
-        grams = read_numbers(marked.data, ranges(marked.starts, counts), np.repeat(np.minimum(sizes, GRAM_BYTES), counts))
-        hashes = (marked.fingerprints() >> 1).view(np.int64), (scramble(grams) >> 1).view(np.int64)
+        widths = np.repeat(np.minimum(sizes, GRAM_BYTES), counts)
+        grams = scramble(read_numbers(marked.data, ranges(marked.starts, counts), widths))
+        hashes = ((values >> (64 - HASH_BITS)).view(np.int64) for values in (marked.fingerprints(), grams))
         return cls(numbered.indices.to_numpy(), words.offsets, *hashes, offsets_of(counts))
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:

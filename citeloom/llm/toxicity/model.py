@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from citeloom.llm.blocks import TextBlock, block_function
 from citeloom.llm.columns import with_fields
+from citeloom.llm.toxicity.evidence import Evidence
 from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.network import Weights, sigmoid, window_logits
 
@@ -17,6 +18,7 @@ class ToxicityParams:
 
     Training uses a sample of whole labelled texts that is bounded by ``sample_bytes``, a third of it for
     toxic ones. Hashed tables have ``2**embedding_bits`` and ``2**evidence_bits`` rows, which bounds the model.
+    Evidence is smoothed by ``prior_texts`` imagined texts, and embeddings learn slowly, or they would memorise.
     """
 
     window: int = 48
@@ -24,34 +26,32 @@ class ToxicityParams:
     embedding_size: int = 4
     units: int = 8
     embedding_bits: int = 16
-    evidence_bits: int = 21
+    evidence_bits: int = 18
     sample_bytes: int = 24 << 20
     folds: int = 5
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.02
+    embedding_rate: float = 0.0002
+    prior_texts: float = 14.0
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network's ``weights``, and the ``evidence`` of hashed words and n-grams.
-
-    Evidence is the log-count ratio between toxic and clean texts (Wang and Manning, 2012). As an input next
-    to the learned embeddings, it lets the network find rare telling words from few labels.
-    """
+    """The network's ``weights``, and the ``evidence`` of words and n-grams."""
 
     params: ToxicityParams
     weights: Weights
-    evidence: np.ndarray
+    evidence: Evidence
 
     def vectors(self, words: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
         """Per word: its embedding, the mean embedding of its n-grams, its evidence and that of its strongest n-gram."""
         embeddings, firsts = self.weights["embeddings"], gram_offsets[:-1]
-        rows, slots = len(embeddings) - 1, len(self.evidence) - 1
+        rows = len(embeddings) - 1
         spelling = np.add.reduceat(embeddings.take(grams & rows, axis=0), firsts) / np.diff(gram_offsets)[:, None]
-        strongest = np.maximum.reduceat(self.evidence[grams & slots], firsts)
-        parts = [embeddings.take(words & rows, axis=0), spelling, self.evidence[words & slots], strongest]
+        strongest = np.maximum.reduceat(self.evidence.of(grams), firsts)
+        parts = [embeddings.take(words & rows, axis=0), spelling, self.evidence.of(words), strongest]
         return np.column_stack(parts).astype(embeddings.dtype)
 
     def score(self, block: TextBlock) -> dict:

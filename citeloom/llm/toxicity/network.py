@@ -27,7 +27,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The log odds of each column of ``windows``, whose entries are row numbers of ``vectors``."""
     shares = vectors @ weights["input"] + weights["gate_bias"]
-    logits = np.empty(windows.shape[1], np.float32)
+    logits = np.empty(windows.shape[1], shares.dtype)
     for start in range(0, len(logits), _WINDOWS_AT_ONCE):
         some = windows[:, start : start + _WINDOWS_AT_ONCE]
         states = [_run(shares[side], weights["recurrent"][side], some[way])[way] for side, way in enumerate(_DIRECTIONS)]

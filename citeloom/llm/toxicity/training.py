@@ -5,7 +5,7 @@ worst window of every document in a batch and learns from those.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import cycle, islice
 
 import numpy as np
@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.llm.blocks import TextBlock, cut_blocks, offsets_of, ranges
+from citeloom.llm.blocks import TextBlock, cut_blocks, ranges
 from citeloom.llm.columns import text_of
+from citeloom.llm.toxicity.evidence import Evidence, count_texts, log_ratios
 from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.model import ToxicityModel, ToxicityParams, highest_of_each
 from citeloom.llm.toxicity.network import Weights, gradients, initial_weights, window_logits
@@ -22,8 +23,6 @@ from citeloom.llm.words import ALPHANUMERIC, GOLDEN, Words, scramble
 from citeloom.workspace import materialize_lookup, release
 
 _ROW_BYTES = 64
-_PRIOR_TEXTS = 6.0
-_EMBEDDING_RATE = 0.1
 
 
 def train_toxicity(
@@ -59,19 +58,30 @@ def fit(texts: pa.Array, toxic: np.ndarray, params: ToxicityParams) -> ToxicityM
     weights["embeddings"] = np.zeros((2**params.embedding_bits, params.embedding_size), np.float32)
     if toxic.all() or not toxic.any():
         weights["heads"][:], weights["bias"][:] = 0, np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
-        return ToxicityModel(params, weights, np.zeros(1, np.float32))
+        return ToxicityModel(params, weights, Evidence(np.full(1, -1), np.zeros(1, np.float32)))
 
+    _attend_to_evidence(weights)
     rows = _one_of_each_family(texts, toxic)
     folds = [fold for start in range(params.folds) if len(fold := rows[start :: params.folds])]
-    counts = [_count_texts(texts.take(fold), toxic[fold], 2**params.evidence_bits) for fold in folds]
-    total, share = sum(counts), toxic[rows].mean()
-    model = ToxicityModel(params, weights, _evidence(total, share))
-    views = [replace(model, evidence=_evidence(total - own, share)) for own in counts]
-    del counts
-    optimiser = _Adam(weights)
+    features, counts = count_texts(texts, toxic, folds)
+
+    def model_without(left_out: np.ndarray | int) -> ToxicityModel:
+        ratios = log_ratios(counts.sum(axis=0) - left_out, toxic[rows].mean(), params.prior_texts)
+        return ToxicityModel(params, weights, Evidence.table(features, ratios, 2**params.evidence_bits))
+
+    views = list(map(model_without, counts))
+    optimiser = _Adam(weights, dict.fromkeys(weights, params.learning_rate) | {"embeddings": params.embedding_rate})
     for step, (fold, batch) in enumerate(islice(cycle(_batches(texts, toxic, folds, params, random)), params.steps)):
-        optimiser.step(batch.gradients(views[fold]), params.learning_rate * min(1, 2 - 2 * step / params.steps))
-    return model
+        optimiser.step(batch.gradients(views[fold]), min(1, 2 - 2 * step / params.steps))
+    return model_without(0)
+
+
+def _attend_to_evidence(weights: Weights) -> None:
+    """Start one unit off on the evidence inputs, so that even the first steps learn from telling windows."""
+    update, candidate = 1, 2
+    weights["input"][:, candidate, -2:, 0] = 0.5
+    weights["gate_bias"][:, update, :, 0] = 2
+    weights["heads"][:, 0], weights["bias"][:] = 2, -2
 
 
 def _bounded_sample(labelled: DataFrame, params: ToxicityParams) -> pa.Table:
@@ -103,31 +113,6 @@ def _one_of_each_family(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.unique(np.column_stack([toxic.astype(np.uint64), np.concatenate(families)]), axis=0, return_index=True)[1]
 
 
-def _count_texts(texts: pa.Array, toxic: np.ndarray, slots: int) -> np.ndarray:
-    """In how many clean and how many toxic texts each hashed word and n-gram occurs."""
-    counts = np.zeros((2, slots), np.int32)
-    for kind, of_kind in enumerate(counts):
-        for (block,) in cut_blocks(texts.filter(toxic == kind)):
-            spelled = Spelled.of(block)
-            owners = np.repeat(np.arange(len(block)), np.diff(spelled.offsets))
-            owners, words = np.divmod(_distinct(owners * len(spelled.words) + spelled.numbers), len(spelled.words))
-            sizes = np.diff(spelled.gram_offsets)[words]
-            hashes = np.concatenate([spelled.words[words], spelled.grams[ranges(spelled.gram_offsets[words], sizes)]])
-            seen = _distinct(np.concatenate([owners, np.repeat(owners, sizes)]) * slots + hashes % slots)
-            np.add.at(of_kind, seen % slots, np.int32(1))
-    return counts
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).unique().to_numpy()
-
-
-def _evidence(counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Log-count ratios, drawn towards 0 by a few imagined texts of the usual mixture."""
-    clean, toxic = np.log1p(counts / np.float32([[1 - toxic_share], [toxic_share]]) / _PRIOR_TEXTS, dtype=np.float32)
-    return toxic - clean
-
-
 @dataclass(frozen=True)
 class _Batch:
     spelled: Spelled
@@ -164,15 +149,15 @@ def _batches(
 
 
 class _Adam:
-    def __init__(self, weights: Weights):
-        self.weights, self.steps = weights, 0
+    def __init__(self, weights: Weights, rates: dict[str, float]):
+        self.weights, self.rates, self.steps = weights, rates, 0
         self.moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 
-    def step(self, found: Weights, rate: float) -> None:
+    def step(self, found: Weights, scale: float) -> None:
         self.steps += 1
-        rate *= (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        scale *= (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in found.items():
             mean, square = self.moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            self.weights[name] -= rate * (_EMBEDDING_RATE if name == "embeddings" else 1) * mean / (np.sqrt(square) + 1e-6)
+            self.weights[name] -= scale * self.rates[name] * mean / (np.sqrt(square) + 1e-6)
