@@ -11,6 +11,7 @@ _MARKUP = re.compile(
       | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # From the HTML standard: elements without content, those that stay within a line of text, and for some
 # start tags the open elements that they end.
@@ -58,14 +59,14 @@ class Markup:
         page._push("", "")
         for found in _MARKUP.finditer(html):
             if found.start() > done:
-                page.blocks[-1].append((unescape(html[done : found.start()]), page._open[-1]))
+                page.blocks[-1].append((_decoded(html[done : found.start()]), page._open[-1]))
             done = found.end()
             _, is_end, tag, attributes = found.groups()
             if is_end:
                 page._end(tag.lower())
             elif tag:
                 page._start(tag.lower(), attributes)
-        page.blocks[-1].append((unescape(html[done:]), page._open[-1]))
+        page.blocks[-1].append((_decoded(html[done:]), page._open[-1]))
         return page
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -99,3 +100,8 @@ class Markup:
     def _break_block(self) -> None:
         if self.blocks[-1]:
             self.blocks.append([])
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Numbers far beyond Unicode are shortened first, or Python would refuse them."""
+    return unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text
