@@ -13,7 +13,7 @@ from citeloom.functions.lists import normalize_list
 from citeloom.functions.numbers import coerce_integer, sum_or_zero
 from citeloom.functions.reuse import built_once
 from citeloom.functions.text import blank_to_null, empty_to_null
-from citeloom.operators.skew import first_per_group, number_rows
+from citeloom.operators.skew import attach, first_per_group, number_rows
 
 RUN_PAPER = ["run_id", "paper_id"]
 ROW_NUMBER = "_prov_csv_row"
@@ -21,6 +21,20 @@ ROW_NUMBER = "_prov_csv_row"
 # An optional column naming the list cells that a file already had in canonical form.
 CANONICAL_CELLS = "canonical_cells"
 
+# Dataset columns that are usually fetched, but that a hit file may already hold, such as a hand-entered link.
+ENTERED_CELLS = {
+    "citation_count": "bigint",
+    "external_ids": "string",
+    "is_open_access": "boolean",
+    "open_access_pdf_url": "string",
+    "journal_pages_range": "string",
+    "pages_total": "bigint",
+    "references_count": "bigint",
+    "_max_cited_year": "int",
+    "authors_hindex_list": "string",
+    "mean_author_hindex": "double",
+}
+
 
 def is_precise() -> Column:
     """Whether a hit stems from the precise search. Every other hit counts as broad."""
@@ -39,7 +53,13 @@ def hit_order() -> list[Column]:
 
 def clean_hits(hit_rows: DataFrame) -> DataFrame:
     """Give the text cells their types: empty is null, numbers are numbers, lists have one spelling."""
-    return hit_rows.select("hit_id", "run_id", *_clean_cells(CANONICAL_CELLS in hit_rows.columns))
+    entered = (_entered_cell(name).alias(name) for name in ENTERED_CELLS if name in hit_rows.columns)
+    return hit_rows.select("hit_id", "run_id", *_clean_cells(CANONICAL_CELLS in hit_rows.columns), *entered)
+
+
+def _entered_cell(name: str) -> Column:
+    kind = ENTERED_CELLS[name]
+    return coerce_integer(F.col(name), kind) if kind.endswith("int") else empty_to_null(F.col(name)).try_cast(kind)
 
 
 @built_once
@@ -80,6 +100,13 @@ def first_hits(hits: DataFrame) -> DataFrame:
     return first_per_group(identified(hits), RUN_PAPER, hit_order())
 
 
+def hit_places(hits: DataFrame) -> DataFrame:
+    """Per ``hit_id``, the provenance number and the ``citing_year`` on its paper's first hit in the run."""
+    numbered = number_hits(hits.select("hit_id", *RUN_PAPER, "search_mode", "year"))
+    years = numbered.groupBy(*RUN_PAPER).agg(F.min_by("year", ROW_NUMBER).alias("citing_year"))
+    return attach(numbered, years, RUN_PAPER).select("hit_id", ROW_NUMBER, "citing_year")
+
+
 def summarize_papers(numbered: DataFrame) -> DataFrame:
     """One row per run and paper: where its first hit stands, what it says, and how many hits there are."""
     of_first = (F.min_by(name, ROW_NUMBER).alias(name) for name in ("search_mode", "title", "year"))

@@ -8,7 +8,7 @@ import csv
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from glob import has_magic
-from itertools import starmap, takewhile
+from itertools import takewhile, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from citeloom.errors import InputError
 from citeloom.functions.documents import base_name
 from citeloom.functions.json_values import json_record
-from citeloom.functions.text import WHITE_SPACE, extract
-from citeloom.operators.hits import CANONICAL_CELLS
+from citeloom.functions.text import WHITE_SPACE, empty_to_null, extract
+from citeloom.operators.hits import CANONICAL_CELLS, ENTERED_CELLS
 from citeloom.operators.pages import PAGE_FILE_PATTERN
 from citeloom.operators.skew import attach, number_rows, running_total
 from citeloom.operators.tei.discovery import select_inputs
 from citeloom.sources import filesystem, schemas
 from citeloom.sources.folders import absolute, list_files, read_payloads
 from citeloom.sources.sinks import CSV_OPTIONS
-from citeloom.workspace import materialize
+from citeloom.workspace import materialize, materialize_lookup
 
 # The headers under which a file may have each column; the first one that it has is used.
 _HIT_HEADERS = {
@@ -38,6 +38,7 @@ _HIT_HEADERS = {
     "doi": ["doi"],
     "abstract": ["abstract"],
     "references_pages": ["references_pages"],
+    **{name: [name] for name in ENTERED_CELLS},
 }
 _MANIFEST_HEADERS = {
     "paper_id": ["paperId", "paper_id"],
@@ -105,11 +106,17 @@ def scan_author_log(spark: SparkSession, path: str) -> DataFrame:
     return _scan_service_log(spark, path, schemas.SERVICE_AUTHOR, schemas.AUTHOR_FIELDS)
 
 
+def reference_file_name(paper_id: Column) -> Column:
+    """The name of a paper's file of cited works, with the id percent-encoded."""
+    return F.format_string("references_%s.json", F.replace(F.url_encode(paper_id), F.lit("+"), F.lit("%20")))
+
+
 def scan_reference_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``references_<paper id>.json`` files below ``folder``, in either layout."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="references_*.json")
-    paper_id = extract(F.col("_metadata.file_name"), r"\Areferences_(.*)\.json\z")
-    lists = json_record(F.col("value"), schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS)
+    """The :func:`reference_file_name` files below ``folder``, in either layout. An id need not be encoded."""
+    spelled = extract(base_name(F.col("file_path")), r"(?s)\Areferences_(.*)\.json\z")
+    files = read_payloads(list_files(spark, [folder]).where(spelled.isNotNull()))
+    paper_id = F.coalesce(F.try_url_decode(F.replace(spelled, F.lit("+"), F.lit("%2B"))), spelled)
+    lists = json_record(F.col("payload").cast("string"), schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS)
     return files.select(paper_id.alias("paper_id"), lists.alias("lists")).select("paper_id", "lists.*")
 
 
@@ -144,7 +151,7 @@ def scan_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     """All files below ``folder``, with paths relative to it."""
-    relative_path = F.substr("file_path", F.lit(len(absolute(folder)) + 2))
+    relative_path = F.substr("file_path", F.lit(len(absolute(spark, folder)) + 2))
     return read_payloads(list_files(spark, [folder])).withColumn("file_path", relative_path)
 
 
@@ -154,7 +161,7 @@ def scan_documents(spark: SparkSession, inputs: Sequence[str], recursive: bool =
     Raises:
         InputError: If they yield none.
     """
-    inputs = [absolute(path) for path in inputs]
+    inputs = [absolute(spark, path) for path in inputs]
     roots = ["/".join(takewhile(lambda part: not has_magic(part), path.split("/"))) or "/" for path in inputs]
     glob_depth = max((path.count("/") - root.count("/") for path, root in zip(inputs, roots)), default=0)
     is_unbounded = recursive or any("**/" in path for path in inputs)
@@ -176,33 +183,63 @@ def _read_csv_by_header(
     """The data rows of CSV files, with their position and the columns that ``pick`` finds under each header.
 
     Spark's reader would apply one file's header to all by position, and hand-edited files differ. So
-    the files are grouped by their first line, and each group gets a scan that opens only its own files.
+    cells are read by position, and each row is joined to the header of its file. Only the distinct headers
+    are collected.
     """
     _require(spark, path)
-    file_path = F.col("_metadata.file_path")
-    first_lines = (
-        spark.read.text(path, recursiveFileLookup=True)
+    files = materialize_lookup(_first_lines(spark, path, path_pattern))
+    layouts = files.select("header", "line_end").distinct().collect()
+    if not layouts:
+        raise InputError(f"{path} has no rows in any of the expected CSV files.")
+    names = {header: _header_names(header) for header, _ in layouts}
+    slots = [f"cell_{index}" for index in range(max(map(len, names.values())))]
+
+    def picked(header: str, line_end: str) -> Column:
+        cells = _without_return(slots) if line_end == "\r\n" else list(map(F.col, slots))
+        own_cells = {name: cells[names[header].index(name)] for name in names[header]}
+        return F.when((F.col("header") == header) & (F.col("line_end") == line_end), F.struct(*pick(own_cells)))
+
+    def scan(separator: str) -> DataFrame:
+        # Left to detect the line ends, the reader would also rewrite those inside quoted cells.
+        rows = spark.read.schema(", ".join(f"{slot} STRING" for slot in slots)).csv(
+            path, header=True, multiLine=True, recursiveFileLookup=True, lineSep=separator, **CSV_OPTIONS
+        )
+        is_blank_line = F.col(slots[0]).isNotNull() & (F.concat_ws(",", *slots) == "\r")
+        wanted = F.col("_metadata.file_path").rlike(path_pattern) & ~is_blank_line
+        own_files = files.where(F.col("line_end").endswith(separator))
+        placed = rows.where(wanted).select(*_source_position(), "*").join(own_files, "file_path")
+        chosen = placed.withColumn("picked", F.coalesce(*(picked(*layout) for layout in layouts)))
+        return chosen.select("file_path", "block_start", "line", "picked.*")
+
+    return reduce(DataFrame.union, map(scan, sorted({line_end[-1] for _, line_end in layouts})))
+
+
+def _first_lines(spark: SparkSession, path: str, path_pattern: str) -> DataFrame:
+    """Each file's ``header``, and the ``line_end`` that follows it."""
+    file_path, first = F.col("_metadata.file_path"), F.min_by("value", "line")
+    line_end = F.when(first.rlike(r"(?s)\r."), "\r").when(first.endswith("\r"), "\r\n").otherwise("\n")
+    return (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .where(file_path.rlike(path_pattern) & (F.col("_metadata.file_block_start") == 0))
-        .select(F.xxhash64(file_path).alias("file_key"), F.monotonically_increasing_id().alias("line"), "value")
+        .select(file_path, F.monotonically_increasing_id().alias("line"), "value")
         .where(F.col("value") != "")
-        .groupBy("file_key")
-        .agg(F.min_by("value", "line").alias("header"))
+        .groupBy("file_path")
+        .agg(F.substring_index(first, "\r", 1).alias("header"), line_end.alias("line_end"))
     )
 
-    def scan(header: str, file_keys: list[int]) -> DataFrame:
-        names = [name.strip(_AROUND_HEADER) for name in next(csv.reader([header.lstrip(_AROUND_HEADER) or " "]))]
-        slots = [f"cell_{index}" for index in range(len(names))]
-        rows = spark.read.schema(", ".join(f"{slot} STRING" for slot in slots)).csv(
-            path, header=True, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS
-        )
-        own_rows = rows.where(f"xxhash64(_metadata.file_path) IN ({', '.join(map(str, file_keys))})")
-        return own_rows.select(*_source_position(), *pick({name: F.col(slots[names.index(name)]) for name in names}))
 
-    # One number per file, which is less than Spark's own listing of them.
-    layouts = first_lines.groupBy("header").agg(F.collect_list("file_key")).collect()
-    if not layouts:
-        raise InputError(f"{path} has no rows in any of the expected CSV files.")
-    return reduce(DataFrame.union, starmap(scan, layouts))
+def _header_names(header: str) -> list[str]:
+    return [name.strip(_AROUND_HEADER) for name in next(csv.reader([header.lstrip(_AROUND_HEADER) or " "]))]
+
+
+def _without_return(slots: Sequence[str]) -> list[Column]:
+    """The cells of a line that was cut at its newline, without the carriage return that ends the last one."""
+
+    def cell(slot: str, following: str | None) -> Column:
+        is_last = F.col(following).isNull() if following else F.lit(True)
+        return F.when(is_last, empty_to_null(F.regexp_replace(slot, r"\r\z", ""))).otherwise(F.col(slot))
+
+    return [cell(*pair) for pair in zip_longest(slots, slots[1:])]
 
 
 def _columns(cells: Mapping[str, Column], headers: Mapping[str, Sequence[str]]) -> list[Column]:

@@ -1,8 +1,7 @@
 """The few questions about paths that Spark's readers cannot answer, on any Hadoop file system."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -11,13 +10,55 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, fetched as they are asked for; none if it does not exist."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root under which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder, fetched in one piece; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = _hadoop(spark).FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return f",{listed}".split(f",{paths[0].getParent().toString()}/")[1:] if listed else []
+
+
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob. The names stay in the JVM."""
     file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        entries = file_system.listStatusIterator(location)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+    return len(file_system.listStatus(location, _hadoop(spark).GlobFilter(pattern)))
+
+
+def holds_only(spark: SparkSession, path: str, files: str, folders: str, depth: int) -> bool:
+    """Whether every name at ``path`` matches the glob ``files``, or ``folders`` with the same inside it.
+
+    Such folders may be nested ``depth`` deep. All names are checked, and they stay in the JVM.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    hadoop = _hadoop(spark)
+    level = spark.sparkContext._gateway.new_array(hadoop.Path, 1)
+    level[0] = location
+    for _ in range(depth + 1):
+        others = len(file_system.listStatus(level)) - len(file_system.listStatus(level, hadoop.GlobFilter(files)))
+        level = hadoop.FileUtil.stat2Paths(file_system.listStatus(level, hadoop.GlobFilter(folders)))
+        if others != len(level) or not others:
+            return not others
+    return False
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below ``path`` is added, removed or rewritten. No file is opened."""
+    file_system, location = _locate(spark, path)
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    checksum = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    # Spark's listing leaves out empty and hidden files, which the totals include.
+    totals = file_system.getContentSummary(location)
+    return f"{checksum} {totals.getFileCount()} {totals.getLength()}"
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -26,12 +67,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder that the caller has made itself a name that is not taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _hadoop(spark).Path(new_path)):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark).Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.batches import describe_error, map_rows
 from citeloom.session import parallel_tasks
+from citeloom.sources import filesystem
 from citeloom.workspace import materialize, materialize_measured
 
 _LISTING = "file_path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
 _URI_ROOT = re.compile(r"[a-z][a-z0-9+.-]*://[^/]*")
 
 
-def absolute(path: str) -> str:
-    """A path in the spelling that listings use."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in the spelling that listings use. One without a scheme lies on Spark's default file system."""
+    path = path if _URI_ROOT.match(path) else filesystem.qualified(spark, path)
     if path.startswith("file:"):
         return os.path.abspath("/" + path.removeprefix("file:").lstrip("/"))
-    return path.rstrip("/") if _URI_ROOT.match(path) else os.path.abspath(path)
+    return path.rstrip("/")
 
 
 def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None = None) -> DataFrame:
@@ -36,7 +38,8 @@ def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None
     Each level of the tree is one job, so the folders of a level are listed in parallel.
     """
     tasks = parallel_tasks(spark)
-    pending = spark.createDataFrame(pa.table({"file_path": pa.array(map(absolute, roots), pa.string())}))
+    paths = pa.array([absolute(spark, root) for root in roots], pa.string())
+    pending = spark.createDataFrame(pa.table({"file_path": paths}))
     levels: list[DataFrame] = []
     has_more = True
     while has_more and len(levels) != max_depth:
@@ -61,7 +64,7 @@ def export_files(files: DataFrame, folder: str) -> DataFrame:
     Returns every name with an ``error_text``, null if it was written. Names come from data, so one
     that would lead out of the folder is refused.
     """
-    step = partial(_write_each, absolute(folder))
+    step = partial(_write_each, absolute(files.sparkSession, folder))
     return materialize(map_rows(files.select("file_name", "payload"), step, "file_name STRING, error_text STRING"))
 
 

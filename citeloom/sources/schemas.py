@@ -44,6 +44,9 @@ STORED_PDFS = "file_name STRING, modified_at TIMESTAMP, payload BINARY"
 
 TEI_FILES = "file_path STRING, modified_at TIMESTAMP, payload BINARY"
 
+CONVERTER_RESPONSES = """
+    pdf_sha256 STRING, attempt INT, answered_at TIMESTAMP, http_status INT, payload BINARY, error_text STRING"""
+
 # The same records as the metadata service spells them. The fields are in the same order as above,
 # so a cast renames them. ``externalIds`` has open keys and is kept as raw JSON text.
 SERVICE_PAPER = """

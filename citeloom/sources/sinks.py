@@ -1,13 +1,11 @@
 """Writers for the files that people and later stages pick up.
 
-An output "per run" or "per mode" is a partition folder such as ``file=broad.csv/run_id=7``. A small
+An output "per run" or "per mode" is a partition folder such as ``run_id=7/file=broad.csv``. A small
 group is one part file. A large one is several, written in parallel, that are in order when read by
 name. Writing again replaces the groups at hand and leaves the others as they are.
 """
 
-import re
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +27,8 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
-_SPARK_OUTPUT = re.compile(r"part-|_SUCCESS|_temporary|\.spark-staging-|\w+=")
-_NAMES_CHECKED = 200
+_OUTPUT_FILES = "{part-*,_replaced-*,_SUCCESS,_temporary,.spark-staging-*}"
+_PARTITION_LEVELS = 2
 
 HIT_COLUMNS = (
     "mode",
@@ -70,17 +68,36 @@ def append_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").json(path, **JSON_OPTIONS)
 
 
-def write_hits_csv(
-    hits: DataFrame, path: str, per: Sequence[str], order: Sequence[str], without_hits: DataFrame
-) -> None:
-    """Write the eight-column hit table of each group and mode, as ``broad.csv`` or ``precise.csv``.
+class GroupFiles:
+    """Named files for each group, such as ``run_id=7/file=broad.csv``, of which the group is replaced as a whole.
 
-    The groups and modes in ``without_hits`` get just the header, which also replaces any earlier hits.
+    Opening it supersedes all that an earlier run wrote for the rows of ``groups``, also the files that this
+    run will not write. Without ``per``, the whole folder is the one group. Rows name their ``file``.
     """
-    name, layout = mode_file_name(F.coalesce("mode", F.lit("hits")), "%s.csv"), ["file", *per]
-    write_csv(hits.withColumn("file", name), path, HIT_COLUMNS, layout, order)
-    headers = without_hits.withColumns({"file": name, "header": F.lit(",".join(HIT_COLUMNS))})
-    _group_writer(headers, path, ["header"], layout, ()).text(path)
+
+    def __init__(self, path: str, groups: DataFrame, per: Sequence[str]) -> None:
+        self.path, self.layout = path, [*per, "file"]
+        if filesystem.exists(groups.sparkSession, path):
+            notes = groups.select(*per, F.lit("replaced").alias("note")).distinct()
+            _group_writer(notes, path, ["note"], per, ()).option("mapreduce.output.basename", "_replaced").text(path)
+
+    def add_json(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Write ``columns`` as JSON Lines."""
+        self._writer(rows, columns, ()).json(self.path, **JSON_OPTIONS)
+
+    def add_lines(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Write the column ``line`` as it is."""
+        self._writer(rows, ["line"], order).text(self.path)
+
+    def add_hit_tables(self, hits: DataFrame, order: Sequence[str], without_hits: DataFrame) -> None:
+        """Write the eight columns as ``broad.csv`` or ``precise.csv``; just the header for ``without_hits``."""
+        name = mode_file_name(F.coalesce("mode", F.lit("hits")), "%s.csv")
+        self._writer(hits.withColumn("file", name), HIT_COLUMNS, order).csv(self.path, header=True, **CSV_OPTIONS)
+        self.add_lines(without_hits.withColumns({"file": name, "line": F.lit(",".join(HIT_COLUMNS))}))
+
+    def _writer(self, rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
+        writer = _arranged(rows, columns, self.layout, order).write.mode("append")
+        return writer.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*self.layout)
 
 
 def append_log_line(spark: SparkSession, path: str, line: str) -> None:
@@ -107,15 +124,19 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     Raises:
         InputError: If ``path`` is or holds something that Spark did not write.
     """
-    for name in islice(filesystem.child_names(rows.sparkSession, path), _NAMES_CHECKED):
-        if not _SPARK_OUTPUT.match(name):
-            raise InputError(f"{path} is not an earlier output, as it has {name}. It was left untouched.")
+    if not filesystem.holds_only(rows.sparkSession, path, _OUTPUT_FILES, "*=*", _PARTITION_LEVELS):
+        raise InputError(f"{path} holds something that is not an earlier output. It was left untouched.")
     return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_WITHOUT_CHECKSUM_FILES)
 
 
 def _group_writer(
     rows: DataFrame, path: str, columns: Sequence[str], per: Sequence[str], order: Sequence[str]
 ) -> DataFrameWriter:
+    writer = replacing_writer(_arranged(rows, columns, per, order), path)
+    return writer.partitionBy(*per).option("partitionOverwriteMode", "dynamic") if per else writer
+
+
+def _arranged(rows: DataFrame, columns: Sequence[str], per: Sequence[str], order: Sequence[str]) -> DataFrame:
     layout = [*per, *order]
     # Sized by bytes alone, thousands of tiny groups would fall to one task, file after file.
     tasks = parallel_tasks(rows.sparkSession)
@@ -125,6 +146,4 @@ def _group_writer(
         rows = rows.repartition(tasks, *per)
     elif order:
         rows = rows.repartitionByRange(*layout)
-    arranged = rows.sortWithinPartitions(*layout) if layout else rows
-    writer = replacing_writer(arranged.select(*per, *columns), path)
-    return writer.partitionBy(*per).option("partitionOverwriteMode", "dynamic") if per else writer
+    return (rows.sortWithinPartitions(*layout) if layout else rows).select(*per, *columns)

@@ -68,6 +68,11 @@ class StoredTable:
         """The number of commits so far."""
         return len(self._commits)
 
+    @property
+    def last_label(self) -> str:
+        """The label of the latest commit, empty before the first."""
+        return self._commits[-1].label if self._commits else ""
+
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
         return any(commit.label == label for commit in self._commits)

@@ -29,18 +29,23 @@ TABLES = {
     "fetch_responses": _Table(schemas.FETCH_RESPONSES),
     "stored_pdfs": _Table(schemas.STORED_PDFS, "pdfs", files.scan_pdf_folder),
     "tei_files": _Table(schemas.TEI_FILES, "tei", files.scan_file_tree),
+    "converter_responses": _Table(schemas.CONVERTER_RESPONSES),
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a table is: ``<data_dir>/<name>.parquet``, or failing that its raw files, or nowhere."""
+    paths = (f"{data_dir}/{entry}" for entry in _entry_names(name))
+    return next((path for path in paths if filesystem.exists(spark, path)), None)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` or, failing that, the table's raw files in ``data_dir``."""
+    """Read a table from its :func:`table_path`."""
     configure(spark)
-    table, path = TABLES[name], f"{data_dir}/{name}.parquet"
-    if filesystem.exists(spark, path):
-        return spark.read.schema(table.schema).parquet(path)
-    if table.raw_name and filesystem.exists(spark, f"{data_dir}/{table.raw_name}"):
-        return table.read_raw(spark, f"{data_dir}/{table.raw_name}")
-    raise InputError(f"{data_dir} has no {' or '.join(filter(None, [f'{name}.parquet', table.raw_name]))}.")
+    table, path = TABLES[name], table_path(spark, data_dir, name)
+    if path is None:
+        raise InputError(f"{data_dir} has no {' or '.join(_entry_names(name))}.")
+    return spark.read.schema(table.schema).parquet(path) if path.endswith(".parquet") else table.read_raw(spark, path)
 
 
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +58,7 @@ def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if is_plain_scan and 2 * table.rdd.getNumPartitions() <= cores:
         return table.repartition(cores, table.columns[0])
     return table
+
+
+def _entry_names(name: str) -> list[str]:
+    return [f"{name}.parquet", *filter(None, [TABLES[name].raw_name])]

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,7 @@ _HASH_ENTRY_BYTES = 48
 
 # Where each table that this process materialized lies. Nothing else can be released.
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_step: ContextVar[list[str]] = ContextVar("made_in_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,17 +48,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that table.
 
     This cuts the lineage. Later steps read only the columns they need, Spark knows the true size
     when it picks a join, and losing an executor repeats neither costly work nor remote calls.
+    With ``folders_by``, a filter on that column opens only the files that it needs.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folders_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _own_tables[stored] = path
+    _made_in_step.get([]).append(path)
     return stored
 
 
@@ -94,3 +100,22 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if path := _own_tables.pop(table, None):
             filesystem.remove(table.sparkSession, path)
+
+
+def frees_intermediates(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a step that returns a materialized table: once it has, free all the others that it materialized."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        made: list[str] = []
+        outer = _made_in_step.set(made)
+        try:
+            result = step(*arguments, **options)
+        finally:
+            _made_in_step.reset(outer)
+        for path in set(made) - {_own_tables[result]}:
+            filesystem.remove(result.sparkSession, path)
+        _made_in_step.get([]).append(_own_tables[result])
+        return result
+
+    return run

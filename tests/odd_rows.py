@@ -1,5 +1,6 @@
 """Small input tables full of awkward rows. All of it, the broken JSON and XML too, is made up for the tests."""
 
+import hashlib
 import json
 from datetime import UTC, datetime, timedelta
 
@@ -296,6 +297,11 @@ TEI_FILES = [
     ("a/b/log.txt", at(0), b"converter log"),
 ]
 
+CONVERTER_RESPONSES = [
+    (hashlib.sha256(PDF).hexdigest(), attempt, at(attempt), status, payload, None)
+    for attempt, status, payload in [(1, 503, HTML), (3, 200, tei("<p>Stub</p>")), (4, 400, HTML), (1, 503, HTML)]
+]
+
 TABLES = {
     "saved_searches": SAVED_SEARCHES,
     "paper_corpus": PAPER_CORPUS,
@@ -309,4 +315,5 @@ TABLES = {
     "fetch_responses": FETCH_RESPONSES,
     "stored_pdfs": STORED_PDFS,
     "tei_files": TEI_FILES,
+    "converter_responses": CONVERTER_RESPONSES,
 }

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,12 +16,19 @@ from citeloom.plans.downloads.queries import stored_pdf_digests, validate_manife
 from citeloom.plans.metadata.queries import author_hindex_stats, canonical_external_ids, scan_reference_edges
 from citeloom.plans.selection.queries import load_hit_tables
 from citeloom.sources import sinks
-from citeloom.sources.files import scan_manifest
-from citeloom.sources.folders import export_files
+from citeloom.sources.files import reference_file_name, scan_manifest
+from citeloom.sources.folders import absolute, export_files
 from citeloom.sources.store import StoredTable
 from citeloom.sources.tables import load_table
-from citeloom.workspace import materialize, shared_folder
-from tests.support import assert_rows, frame, tuples, write_files
+from citeloom.workspace import (
+    LOOKUP_BYTES_SETTING,
+    frees_intermediates,
+    materialize,
+    materialize_lookup,
+    release,
+    shared_folder,
+)
+from tests.support import assert_rows, final_plan, frame, settings, tuples, write_files
 
 
 def test_hit_files_are_united_by_column_name(spark, tmp_path):
@@ -52,6 +60,14 @@ def test_cells_survive_a_csv_written_in_several_parts(spark, tmp_path):
     assert_rows(scan_manifest(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_ends_inside_cells_stay_whatever_the_file_uses(spark, tmp_path, line_end):
+    lines = ["paperId,open_access_pdf_url,title", 'a,"x\r\ny","z\n"', "", "b,u,", "c,short", 'd,u,""', "e,u,last"]
+    data_dir = write_files(tmp_path, {"manifest.csv": line_end.join([*lines, ""])})
+    expected = [("a", "x\r\ny", "z\n"), ("b", "u", None), ("c", "short", None), ("d", "u", None), ("e", "u", "last")]
+    assert tuples(load_table(spark, data_dir, "manifest_rows")) == [(n, *row) for n, row in enumerate(expected)]
+
+
 def test_manifest_headers_are_trimmed_and_the_title_is_optional(spark, tmp_path):
     data_dir = write_files(tmp_path, {"manifest.csv": "note, open_access_pdf_url ,paperId \nx,,p0\nx,NA, p1 \n"})
     assert tuples(validate_manifest(spark, data_dir)) == [
@@ -112,6 +128,25 @@ def test_lists_of_cited_works_in_both_layouts(spark, tmp_path):
     assert tuples(edges) == [("p1", 1, "x", 2001), ("p1", 4, None, 2003), ("p2", 1, None, 1990)]
 
 
+def test_odd_ids_survive_as_file_names(spark, tmp_path):
+    ids = ["a b", "x%y", "10.1/z", "DOI:1", "a+b", "%41", "é"]
+    lists = frame(spark, "id STRING, payload BINARY", [(paper, b"{}") for paper in ids])
+    export_files(lists.withColumn("file_name", reference_file_name(F.col("id"))), str(tmp_path / "references"))
+    by_hand = ["p q", "p%q", "ARXIV:2", "p+q"]
+    data_dir = write_files(tmp_path, {f"references/references_{paper}.json": "{}" for paper in by_hand})
+    assert_rows(load_table(spark, data_dir, "reference_lists").select("paper_id"), zip(ids + by_hand))
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert absolute(spark, "/data/pages") == "viewfs://cluster/data/pages"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 def test_page_files_and_search_configurations(spark, tmp_path):
     files = {
         "searches/config_broad.json": json.dumps({"mode": "BROAD", "query": "a", "limit": 5}, indent=2),
@@ -145,6 +180,14 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     assert (tmp_path / "mine/notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("folder", ["", "run_id=1/", "run_id=1/file=broad.csv/"])
+def test_one_foreign_file_among_thousands_stops_the_overwrite(spark, tmp_path, folder):
+    write_files(tmp_path, {f"{folder}part-{number}": "" for number in range(3000)} | {f"{folder}notes.txt": "keep me"})
+    with pytest.raises(InputError, match="left untouched"):
+        sinks.write_csv(spark.range(1), str(tmp_path), ["id"])
+    assert len(list((tmp_path / folder).iterdir())) == 3001
+
+
 def sum_by_key(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
@@ -176,6 +219,29 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_materialized_tables_can_be_released(spark, odd_folder):
+    own, given = materialize(spark.range(3)), load_table(spark, odd_folder, "hit_rows")
+    files = [[Path(urlparse(name).path) for name in table.inputFiles()] for table in (own, given)]
+    release(own, given)
+    assert [{file.exists() for file in of_table} for of_table in files] == [{False}, {True}]
+
+
+def test_a_step_leaves_only_the_table_that_it_returns(spark):
+    inner = frees_intermediates(lambda: materialize_lookup(materialize(spark.range(3))))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert frees_intermediates(lambda: materialize(inner()))().count() == 3
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_table_is_broadcast_by_its_measured_size(spark, width, is_broadcast):
+    with settings(spark, {LOOKUP_BYTES_SETTING: "5000"}):
+        table = materialize_lookup(spark.range(10).withColumn("text", F.lit("x" * width)))
+    assert ("Broadcast" in final_plan(spark.range(100).join(table, "id"))) == is_broadcast
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
