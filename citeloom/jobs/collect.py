@@ -1,54 +1,71 @@
 """The collect stage: from landed result pages to merged hits, hit tables and ledgers."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.ledgers import MODE_LEDGER_FIELDS, mode_ledgers, unified_ledgers
 from citeloom.operators.pages import (
     HARVEST,
+    HIT_FIELDS,
     MERGED_FILE_TEMPLATE,
     chain_hits,
-    merge_raw_hits,
+    flatten_hits,
+    merged_json_lines,
     parse_pages,
     truncate_page_chain,
 )
-from citeloom.sources import sinks
+from citeloom.sources.sinks import GroupFiles, mode_file_name
 from citeloom.workspace import materialize
 
-_PER_FILE = ["file", "run_id"]
+
+class Harvests(NamedTuple):
+    """A summary of each page that counts, and the numbered hits on those pages."""
+
+    chain: DataFrame
+    hits: DataFrame
 
 
 def run_collection(files: DataFrame, searches: DataFrame, raw_dir: str, csv_dir: str, log_dir: str) -> DataFrame:
-    """Write both modes' hits and ledgers for every run, then its harvest ledger, and return those."""
-    chain = read_chains(files)
-    write_hits(files, chain, raw_dir, csv_dir)
-    ledgers = materialize(unified_ledgers(write_mode_ledgers(chain, searches, log_dir)))
-    named = ledgers.withColumn("file", F.lit("harvest_ledger.json"))
-    sinks.write_json(named, log_dir, ledgers.drop("run_id").columns, per=_PER_FILE)
+    """Replace both modes' hits and ledgers of every run, then its harvest ledger, and return those."""
+    harvests = read_harvests(files)
+    raw, tables, logs = (run_files(folder, harvests.chain) for folder in (raw_dir, csv_dir, log_dir))
+    write_hits(harvests, raw, tables)
+    ledgers = materialize(unified_ledgers(write_mode_ledgers(harvests.chain, searches, logs)))
+    logs.add_json(ledgers.withColumn("file", F.lit("harvest_ledger.json")), ledgers.drop("run_id").columns)
     return ledgers
 
 
+def run_files(folder: str, chain: DataFrame) -> GroupFiles:
+    """A fresh start in ``folder`` for the runs of ``chain``, so that a mode which a rerun lacks leaves nothing."""
+    return GroupFiles(folder, chain, ["run_id"])
+
+
 def read_chains(files: DataFrame) -> DataFrame:
     """A stored summary of the pages that count, a few bytes for each."""
     return truncate_page_chain(materialize(parse_pages(files).drop("data")))
 
 
-def write_hits(files: DataFrame, chain: DataFrame, raw_dir: str, csv_dir: str) -> DataFrame:
-    """Replace the merged raw JSON and the hit CSV of every harvest, also of those without hits."""
-    raw_hit = F.to_json("raw_hit").alias("raw_hit")
-    hits = materialize(chain_hits(files, chain).select(*HARVEST, "hit_no", *sinks.HIT_COLUMNS, raw_hit))
-    harvests = materialize(chain.groupBy(*HARVEST).agg(F.sum("hits").alias("hits")))
-    merged = merge_raw_hits(hits, harvests)
-    named = merged.withColumn("file", sinks.mode_file_name(F.col("search_mode"), MERGED_FILE_TEMPLATE))
-    sinks.write_json(named, raw_dir, ["data"], per=_PER_FILE, order=["part_no"])
-    without_hits = harvests.where("hits = 0").withColumnRenamed("search_mode", "mode")
-    sinks.write_hits_csv(hits, csv_dir, per=["run_id"], order=["hit_no"], without_hits=without_hits)
-    return hits
+def read_harvests(files: DataFrame) -> Harvests:
+    """Parse each page once, into a stored table of hits in which a page's first row also summarises it."""
+    rows = materialize(flatten_hits(parse_pages(files), keep_empty=True).withColumn("raw_hit", F.to_json("raw_hit")))
+    pages = rows.where(F.coalesce("item_no", F.lit(1)) == 1).drop("item_no", "raw_hit", *HIT_FIELDS)
+    chain = materialize(truncate_page_chain(pages))
+    return Harvests(chain, chain_hits(rows, chain))
+
+
+def write_hits(harvests: Harvests, raw: GroupFiles, tables: GroupFiles) -> None:
+    """Write the merged raw JSON and the hit CSV of every harvest, also of those without hits."""
+    sizes = materialize(harvests.chain.groupBy(*HARVEST).agg(F.sum("hits").alias("hits")))
+    lines = merged_json_lines(harvests.hits, sizes)
+    raw.add_lines(lines.withColumn("file", mode_file_name(F.col("search_mode"), MERGED_FILE_TEMPLATE)), ["hit_no"])
+    tables.add_hit_tables(harvests.hits, ["hit_no"], sizes.where("hits = 0").withColumnRenamed("search_mode", "mode"))
 
 
-def write_mode_ledgers(chain: DataFrame, searches: DataFrame, log_dir: str) -> DataFrame:
-    """Replace the ledger of every harvest."""
+def write_mode_ledgers(chain: DataFrame, searches: DataFrame, logs: GroupFiles) -> DataFrame:
+    """Write the ledger of every harvest."""
     ledgers = materialize(mode_ledgers(chain, searches))
-    named = ledgers.withColumn("file", sinks.mode_file_name(F.col("search_mode"), "ledger_%s.json"))
-    sinks.write_json(named, log_dir, MODE_LEDGER_FIELDS, per=_PER_FILE)
+    named = ledgers.withColumn("file", mode_file_name(F.col("search_mode"), "ledger_%s.json"))
+    logs.add_json(named, MODE_LEDGER_FIELDS)
     return ledgers

@@ -1,42 +1,67 @@
 """A whole review in one go: collect, select, download and parse, and the funnel that results."""
 
-from collections.abc import Callable
-from functools import partial
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.jobs.collect import read_chains
+from citeloom.jobs.collect import read_harvests
 from citeloom.jobs.parse import default_texts
 from citeloom.operators import funnel
-from citeloom.operators.pages import HARVEST, HIT_FIELDS, chain_hits
+from citeloom.operators.pages import HARVEST, HIT_FIELDS
 from citeloom.operators.records import current_papers
 from citeloom.operators.responses import url_outcomes
+from citeloom.sources import filesystem
 from citeloom.sources.store import StoredTable
-from citeloom.sources.tables import load_table, load_texts
+from citeloom.sources.tables import load_table, load_texts, table_path
 
 
 def run_review(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Take every run from its landed pages to full texts, and return how many papers each step keeps.
 
-    Downloads are judged by the recorded responses. Each stage commits a table in ``output_dir``, and
-    after a stop the same call goes on with the first stage that has not.
+    Downloads are judged by the recorded responses. Each stage commits a table in ``output_dir``. The same
+    call redoes only the stages that have not finished or whose inputs have changed since. An input that is
+    gone counts as unchanged.
     """
-    table = partial(load_table, spark, data_dir)
+    table, stage = partial(load_table, spark, data_dir), _Stages(spark, data_dir, output_dir).run
+    harvests = cache(lambda: read_harvests(table("search_pages")))
 
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        output = StoredTable(spark, f"{output_dir}/{name}")
-        if not output.has("finished"):
-            output.replace(compute(), "finished")
+    def find_papers() -> DataFrame:
+        return funnel.papers_with_records(hits, current_papers(table("paper_records")))
+
+    def judge_downloads() -> DataFrame:
+        return funnel.judge_downloads(papers, table("stored_pdfs"), url_outcomes(table("fetch_responses")))
+
+    def extract_texts() -> DataFrame:
+        columns = "file_path", "file_name", "status", "error_text", "text", (F.col("text") != "").alias("has_text")
+        return default_texts(load_texts(spark, data_dir, "tei_files")).select(*columns)
+
+    chain = stage("pages", ["search_pages"], lambda: harvests().chain)
+    hits = stage("hits", ["pages"], lambda: harvests().hits.select(*HARVEST, "hit_no", *HIT_FIELDS))
+    papers = stage("papers", ["hits", "paper_records"], find_papers)
+    downloads = stage("downloads", ["papers", "stored_pdfs", "fetch_responses"], judge_downloads)
+    texts = stage("texts", ["tei_files"], extract_texts)
+    return stage("funnel", ["downloads", "texts"], lambda: funnel.count_funnel(chain, downloads, texts))
+
+
+class _Stages:
+    """Stage outputs whose commit labels say which state of each input, a table or a stage, they were made from."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
+        self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
+        self.versions: dict[str, str] = {}
+
+    def run(self, name: str, inputs: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
+        output = StoredTable(self.spark, f"{self.output_dir}/{name}")
+        states = [self.versions.get(source) or self._table_state(source) for source in inputs]
+        made_from = output.last_label.split("-")[1:]
+        if not output.version or any(now and now != then for now, then in zip(states, made_from)):
+            output.replace(compute(), "-".join(map(str, [output.version, *states])))
+        self.versions[name] = str(output.version)
         return output.read()
 
-    chain = stage("pages", lambda: read_chains(table("search_pages")))
-    hits = stage("hits", lambda: chain_hits(table("search_pages"), chain).select(*HARVEST, "hit_no", *HIT_FIELDS))
-    papers = stage("papers", lambda: funnel.papers_with_records(hits, current_papers(table("paper_records"))))
-    downloads = stage(
-        "downloads",
-        lambda: funnel.judge_downloads(papers, table("stored_pdfs"), url_outcomes(table("fetch_responses"))),
-    )
-    text_columns = "file_path", "file_name", "status", "error_text", "text", (F.col("text") != "").alias("has_text")
-    texts = stage("texts", lambda: default_texts(load_texts(spark, data_dir, "tei_files")).select(*text_columns))
-    return stage("funnel", lambda: funnel.count_funnel(chain, downloads, texts))
+    def _table_state(self, name: str) -> str | None:
+        path = table_path(self.spark, self.data_dir, name)
+        return path and hashlib.sha256(filesystem.fingerprint(self.spark, path).encode()).hexdigest()[:16]

@@ -31,4 +31,4 @@ def _write(hits: DataFrame, searches: DataFrame, csv_dir: str, per: list[str]) -
     key = per or ["mode"]
     tables = searches.select(*per, F.col("search_mode").alias("mode"))
     without_hits = tables.join(hits.select(*key).distinct(), key, "left_anti")
-    sinks.write_hits_csv(hits, csv_dir, per, ["paperId"], without_hits)
+    sinks.GroupFiles(csv_dir, tables, per).add_hit_tables(hits, ["paperId"], without_hits)

@@ -13,6 +13,7 @@ from citeloom.functions.dates import derive_year
 from citeloom.functions.json_values import json_as, json_integer, json_string, parse_json
 from citeloom.functions.lists import join_list
 from citeloom.operators.skew import attach, running_total
+from citeloom.workspace import materialize_lookup
 
 HARVEST = ["run_id", "search_mode"]
 PAGE = [*HARVEST, "page_no"]
@@ -21,7 +22,6 @@ PAGE = [*HARVEST, "page_no"]
 PAGE_FILE_PATTERN = r"\A(broad|precise)-bulk-p(0[1-9]|[1-9][0-9]{1,8})\.json\z"
 PAGE_FILE_TEMPLATE = "%s-bulk-p%02d.json"
 MERGED_FILE_TEMPLATE = "%s-bulk-raw.json"
-MERGED_PART_HITS = 20_000
 
 PAGE_SCHEMA = "STRUCT<token VARIANT, http_status VARIANT, error VARIANT, data ARRAY<VARIANT>>"
 HIT_SCHEMA = """STRUCT<
@@ -79,15 +79,16 @@ def truncate_page_chain(pages: DataFrame) -> DataFrame:
     return mark_page_chain(pages).where("in_chain").drop("in_chain")
 
 
-def flatten_hits(pages: DataFrame) -> DataFrame:
+def flatten_hits(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per hit of each parsed page, with ``item_no`` from 1, ``raw_hit`` and the hit's fields.
 
     A value of the wrong JSON type gives null, and an element that is no object gives a row of nulls.
+    With ``keep_empty``, a page without hits gives one row whose ``item_no`` is null.
     """
-    hit = F.col("hit")
+    hit, explode = F.col("hit"), F.posexplode_outer if keep_empty else F.posexplode
     date = json_string(hit["publicationDate"])
     return (
-        pages.select("*", F.posexplode("data").alias("item_no", "raw_hit"))
+        pages.select("*", explode("data").alias("item_no", "raw_hit"))
         .withColumn("hit", json_as(F.col("raw_hit"), HIT_SCHEMA))
         .withColumns(
             {
@@ -105,29 +106,23 @@ def flatten_hits(pages: DataFrame) -> DataFrame:
     )
 
 
-def chain_hits(files: DataFrame, chain: DataFrame) -> DataFrame:
-    """The hits on the ``chain`` pages, with ``mode`` and a gap-free ``hit_no`` per harvest.
+def chain_hits(hits: DataFrame, chain: DataFrame) -> DataFrame:
+    """The flattened hits that are on ``chain`` pages, with ``mode`` and a gap-free ``hit_no`` per harvest.
 
-    Hits are numbered from their page's offset, so only pages are shuffled and hits are never sorted.
+    Hits are numbered from their page's offset, so they are never sorted.
     """
     offsets = running_total(chain.where("hits > 0"), HARVEST, ["page_no"], F.col("hits"), "hits_so_far")
-    offsets = offsets.select("run_id", "file_name", (F.col("hits_so_far") - F.col("hits")).alias("offset"))
-    hits = flatten_hits(parse_pages(files.join(offsets, ["run_id", "file_name"])))
+    offsets = materialize_lookup(offsets.select(*PAGE, (F.col("hits_so_far") - F.col("hits")).alias("offset")))
     hit_no = F.col("offset") + F.col("item_no")
-    return hits.withColumns({"mode": F.col("search_mode"), "hit_no": hit_no}).drop("offset")
+    return hits.join(offsets, PAGE).withColumns({"mode": F.col("search_mode"), "hit_no": hit_no}).drop("offset")
 
 
-def merge_raw_hits(hits: DataFrame, harvests: DataFrame) -> DataFrame:
-    """Each harvest's ``raw_hit`` texts in order as one array ``data``, empty if it has none.
-
-    A harvest beyond ``MERGED_PART_HITS`` gets several rows, numbered by ``part_no``.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("hit_no", "raw_hit")))["raw_hit"]
-    parts = hits.groupBy(*HARVEST, F.expr(f"(hit_no - 1) div {MERGED_PART_HITS}").alias("part_no")).agg(
-        F.transform(in_order, lambda text: F.parse_json(text)).alias("data")
-    )
-    empty = harvests.where("hits = 0").select(*HARVEST, F.lit(0).alias("part_no"), F.array().alias("data"))
-    return parts.unionByName(empty)
+def merged_json_lines(hits: DataFrame, harvests: DataFrame) -> DataFrame:
+    """A ``line`` per ``raw_hit``. In the order of ``hit_no``, a harvest's lines form one ``{"data": [...]}``."""
+    lead = F.when(F.col("hit_no") == 1, '{"data": [').otherwise(",")
+    ending = F.when(F.col("hits") == 0, '{"data": []}').otherwise("]}")
+    items = hits.select(*HARVEST, "hit_no", F.concat(lead, F.coalesce("raw_hit", F.lit("null"))).alias("line"))
+    return items.union(harvests.select(*HARVEST, F.col("hits") + 1, ending))
 
 
 def _tags(value: Column) -> Column:

@@ -20,16 +20,18 @@ def scan_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_search_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each harvest's hits in order, without stale pages; also written as raw JSON and as CSV."""
     output_dir = output_dir or fresh_folder(spark, "collect")
-    files = load_table(spark, data_dir, "search_pages")
-    hits = collect.write_hits(files, collect.read_chains(files), f"{output_dir}/raw", f"{output_dir}/hits")
-    return hits.select("run_id", "mode", "hit_no", *pages.HIT_FIELDS)
+    harvests = collect.read_harvests(load_table(spark, data_dir, "search_pages"))
+    raw, tables = (collect.run_files(f"{output_dir}/{name}", harvests.chain) for name in ("raw", "hits"))
+    collect.write_hits(harvests, raw, tables)
+    return harvests.hits.select("run_id", "mode", "hit_no", *pages.HIT_FIELDS)
 
 
 def mode_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audit ledger of each harvest: its search, page files, error note and number of hits."""
     output_dir = output_dir or fresh_folder(spark, "collect")
     chain = collect.read_chains(load_table(spark, data_dir, "search_pages"))
-    ledgers = collect.write_mode_ledgers(chain, load_table(spark, data_dir, "saved_searches"), f"{output_dir}/logs")
+    logs = collect.run_files(f"{output_dir}/logs", chain)
+    ledgers = collect.write_mode_ledgers(chain, load_table(spark, data_dir, "saved_searches"), logs)
     return ledgers.select("run_id", *MODE_LEDGER_FIELDS)
 
 
@@ -48,10 +50,7 @@ def collect_harvest_ledger(spark: SparkSession, data_dir: str, output_dir: str |
 
 def harvest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each harvest differs from the earlier ones of its search: papers added, dropped and new."""
-    files = load_table(spark, data_dir, "search_pages")
-    chain = collect.read_chains(files)
-    hits = pages.flatten_hits(pages.parse_pages(files)).join(chain, pages.PAGE, "left_semi")
-    return compare_harvests(chain, hits)
+    return compare_harvests(*collect.read_harvests(load_table(spark, data_dir, "search_pages")))
 
 
 def run_review_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

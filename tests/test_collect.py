@@ -7,17 +7,21 @@ import pytest
 
 from citeloom.errors import InputError
 from citeloom.jobs.review import run_review
-from citeloom.operators import pages
 from citeloom.plans.collect import queries
 from citeloom.plans.search.queries import harvest_corpus, run_saved_searches
+from citeloom.sources.files import scan_hits_csv
 from citeloom.sources.sinks import HIT_COLUMNS
 from tests import odd_rows
 from tests.brute_force import Extraction, text_name, xml_documents
-from tests.support import as_cells, assert_rows, read_csv, read_json, read_rows, stated_result, write_tables
+from tests.support import as_cells, assert_rows, read_csv, read_json, read_lines, read_rows, stated_result, write_tables
 
 HEADER = list(HIT_COLUMNS)
 
 
+def read_document(folder) -> dict:
+    return json.loads("\n".join(read_lines(folder)))
+
+
 def hit_table(rows: list[dict], order: str, **group) -> list[list[str]]:
     own = sorted((row for row in rows if group.items() <= row.items()), key=lambda row: row[order])
     return [HEADER, *as_cells([row[name] for name in HEADER] for row in own)]
@@ -31,31 +35,53 @@ def test_every_harvest_gets_its_files_and_a_rerun_replaces_them(spark, odd_folde
     stated_ledgers = stated_result(odd_folder, "mode_ledger").to_pylist()
     ledgers = {(row.pop("run_id"), row["search_mode"]): row for row in stated_ledgers}
     for (run, mode), ledger in ledgers.items():
-        written = read_csv(output / f"hits/file={mode.lower()}.csv/run_id={run}")
+        written = read_csv(output / f"hits/run_id={run}/file={mode.lower()}.csv")
         assert written == hit_table(hits, "hit_no", run_id=run, mode=mode)
-        assert read_json(output / f"logs/file=ledger_{mode.lower()}.json/run_id={run}") == [ledger]
-        [merged] = read_json(output / f"raw/file={ledger['merged_file']}/run_id={run}")
+        assert read_json(output / f"logs/run_id={run}/file=ledger_{mode.lower()}.json") == [ledger]
+        merged = read_document(output / f"raw/run_id={run}/file={ledger['merged_file']}")
         assert len(merged["data"]) == ledger["hits_retrieved"]
     for row in result:
         run = row.pop("run_id")
         nested = [ledgers[key] for key in sorted(ledgers) if key[0] == run]
-        assert read_json(output / f"logs/file=harvest_ledger.json/run_id={run}") == [row | {"mode_ledgers": nested}]
+        assert read_json(output / f"logs/run_id={run}/file=harvest_ledger.json") == [row | {"mode_ledgers": nested}]
 
     failed = [(1, "broad-bulk-p01.json", 1, odd_rows.at(0), '{"http_status": 503}')]
     again = write_tables(tmp_path / "again", search_pages=failed, saved_searches=[])
     queries.collect_harvest_ledger(spark, again, str(output))
-    assert read_csv(output / "hits/file=broad.csv/run_id=1") == [HEADER]
-    assert read_json(output / "raw/file=broad-bulk-raw.json/run_id=1") == [{"data": []}]
-    assert [row["total_hits"] for row in read_json(output / "logs/file=harvest_ledger.json/run_id=1")] == [0]
-    assert len(read_csv(output / "hits/file=broad.csv/run_id=2")) == 3
+    assert read_csv(output / "hits/run_id=1/file=broad.csv") == [HEADER]
+    assert read_document(output / "raw/run_id=1/file=broad-bulk-raw.json") == {"data": []}
+    assert [row["total_hits"] for row in read_json(output / "logs/run_id=1/file=harvest_ledger.json")] == [0]
+    assert len(read_csv(output / "hits/run_id=2/file=broad.csv")) == 3
 
 
-def test_merged_json_keeps_raw_hits_in_order_across_parts(spark, odd_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(pages, "MERGED_PART_HITS", 3)
+def test_merged_json_keeps_raw_hits_in_order(spark, odd_folder, tmp_path):
     queries.collect_search_hits(spark, odd_folder, str(tmp_path))
     raw = [hit for row in odd_rows.SEARCH_PAGES[:3] for hit in json.loads(row[-1])["data"]]
-    parts = read_json(tmp_path / "raw/file=broad-bulk-raw.json/run_id=1")
-    assert [part["data"] for part in parts] == [raw[:3], raw[3:6], raw[6:]]
+    assert read_document(tmp_path / "raw/run_id=1/file=broad-bulk-raw.json") == {"data": raw}
+
+
+def test_a_large_harvest_is_one_json_document_in_several_parts(spark, tmp_path):
+    hits = [{"paperId": f"p{number}"} for number in range(21_000)]
+    pages = [json.dumps({"token": "t", "data": hits[start : start + 1000]}) for start in range(0, len(hits), 1000)]
+    rows = [(1, f"broad-bulk-p{number:02d}.json", 1, odd_rows.at(0), page) for number, page in enumerate(pages, 1)]
+    queries.collect_search_hits(spark, write_tables(tmp_path, search_pages=rows), str(tmp_path))
+    merged = tmp_path / "raw/run_id=1/file=broad-bulk-raw.json"
+    assert len(list(merged.glob("part-*"))) > 1
+    assert read_document(merged) == {"data": hits}
+
+
+def test_a_rerun_without_a_mode_leaves_nothing_of_it(spark, tmp_path):
+    def collect(name: str, *harvests: tuple[int, str]) -> None:
+        rows = [(run, f"{mode}-bulk-p01.json", 1, odd_rows.at(0), '{"data": [{}]}') for run, mode in harvests]
+        data_dir = write_tables(tmp_path / name, search_pages=rows, saved_searches=[])
+        queries.collect_harvest_ledger(spark, data_dir, str(tmp_path / "out"))
+
+    collect("first", (1, "broad"), (1, "precise"), (2, "precise"))
+    collect("again", (1, "broad"))
+    assert not list(tmp_path.glob("out/*/run_id=1/*precise*"))
+    assert len(list(tmp_path.glob("out/*/run_id=2/*precise*"))) == 3
+    hits = scan_hits_csv(spark, str(tmp_path / "out/hits"))
+    assert_rows(hits.select("run_id", "search_mode"), [(1, "BROAD"), (2, "PRECISE")])
 
 
 def test_corpus_searches_write_ordered_hit_tables(spark, odd_folder, tmp_path):
@@ -64,7 +90,7 @@ def test_corpus_searches_write_ordered_hit_tables(spark, odd_folder, tmp_path):
         assert read_csv(tmp_path / f"standing/hits/file={mode.lower()}.csv") == hit_table(hits, "paperId", mode=mode)
     hits = run_saved_searches(spark, odd_folder, str(tmp_path)).toArrow().to_pylist()
     for search_id, *_ in odd_rows.SAVED_SEARCHES:
-        [folder] = tmp_path.glob(f"hits/*/search_id={search_id}")
+        [folder] = tmp_path.glob(f"hits/search_id={search_id}/*")
         assert read_csv(folder) == hit_table(hits, "hit_no", search_id=search_id)
 
 
@@ -106,3 +132,12 @@ def test_a_stopped_review_goes_on_without_redoing_finished_stages(spark, odd_fol
         run_review(spark, write_tables(tmp_path / "first", **all_but_tei), str(tmp_path / "out"))
     only_tei = write_tables(tmp_path / "second", tei_files=odd_rows.TEI_FILES)
     assert_rows(run_review(spark, only_tei, str(tmp_path / "out")), expected_funnel(odd_folder))
+
+
+def test_a_review_redoes_just_the_stages_whose_inputs_changed(spark, odd_folder, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **odd_rows.TABLES | {"paper_records": []})
+    run_review(spark, data_dir, str(tmp_path / "out"))
+    write_tables(tmp_path / "data", paper_records=odd_rows.PAPER_RECORDS)
+    assert_rows(run_review(spark, data_dir, str(tmp_path / "out")), expected_funnel(odd_folder))
+    runs = {stage.name: len(list(stage.glob("data/*"))) for stage in (tmp_path / "out").iterdir()}
+    assert runs == {"pages": 1, "hits": 1, "texts": 1, "papers": 2, "downloads": 2, "funnel": 2}
