@@ -81,7 +81,7 @@ def check_manifest(manifest: DataFrame) -> DataFrame:
 
 
 def run_downloads(
-    manifest: DataFrame | str, store: PdfStore, report_dir: str, network: fetching.Network, instalments: int = 1
+    manifest: DataFrame | str, store: PdfStore, report_dir: str, network: fetching.AnyNetwork, instalments: int = 1
 ) -> Downloads:
     """Fetch what the manifest lists and the store lacks, and account for every row.
 
@@ -99,12 +99,10 @@ def run_downloads(
 
 
 def download_in_instalments(
-    tasks: DataFrame, store: PdfStore, network: fetching.Network, instalments: int
+    tasks: DataFrame, store: PdfStore, network: fetching.AnyNetwork, instalments: int
 ) -> Iterator[Downloads]:
     """Work through all tasks in parts, storing each before the next, so that a stop loses one at most."""
     for part in in_instalments(tasks, "file_name", instalments):
         pending = attach(part, store.filled_names(), ["file_name"], "left_anti")
-        attempts = fetching.fetch_documents(pending, network)
-        outcomes = materialize(fetching.settle_tasks(part, attempts))
-        store.add(fetching.fetched_files(outcomes, attempts))
-        yield Downloads(outcomes, fetching.attempt_log(outcomes, attempts))
+        attempts = network.fetch(pending, store.add)
+        yield Downloads(materialize(fetching.settle_tasks(part, attempts)), fetching.attempt_log(attempts))

@@ -1,10 +1,7 @@
-"""Fetching PDFs on the executors through an ordered list of replaceable fetchers.
+"""Fetching PDFs through an ordered list of replaceable fetchers, or replaying a log of their answers.
 
-Rows that share a file name take turns: a later one is tried only if the earlier ones failed, and a
-URL is tried once per name. A task works through a lane of at most ``LANE_TURNS`` turns and stops at
-the first success. That settles nearly every name. One that outlasts its lane gets further waves with
-ever more lanes side by side, so it neither fills one task nor takes a job per turn. Only there can a
-URL be fetched in vain, when an earlier lane succeeds as well; the earliest success is the one kept.
+Rows that share a file name take turns: a later one is tried only if all earlier ones failed. So nothing
+is fetched for a row that ends up skipped, and the attempts returned are exactly the calls made.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,30 +10,31 @@ from functools import partial, reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.documents import PDF_SIGNATURE, SMALL_BODY_BYTES
+from citeloom.functions.documents import PDF_SIGNATURE, SMALL_BODY_BYTES, size_bytes
 from citeloom.operators.batches import describe_error, map_rows
 from citeloom.operators.manifest import with_request_headers
-from citeloom.operators.responses import DEFAULT_RULES, FetchRule, attempt_steps, is_step
-from citeloom.operators.skew import attach, number_rows, top_per_group
+from citeloom.operators.responses import DEFAULT_RULES, RESPONSE, FetchRule, Step, attempt_steps, is_step, winning_step
+from citeloom.operators.skew import attach, top_per_group
 from citeloom.session import parallel_tasks
-from citeloom.workspace import materialize_counted, materialize_measured
-
-LANE_TURNS = 100
-_WAVE_GROWTH = 16
+from citeloom.workspace import materialize, materialize_counted, materialize_lookup, materialize_measured, release
 
 # Why a download failed: with the URL if nothing came, with the file name if no PDF came.
 NOTHING_FETCHED = "download failed (all retries) for "
 NOT_A_PDF = "save_failed_or_invalid_pdf for "
 
-_TRY = ["file_name", "url"]
+# Takes fetched files, with the columns of ``_FILE``, and stores them.
+Keep = Callable[[DataFrame], None]
+
+_TASK = ["row_idx", "paper_id", "url", "file_name"]
+_FILE = ["file_name", "paper_id", "size_bytes", "payload"]
 _RESULT = ["answered", "http_status", "content_type", "error_text", "size_bytes", "succeeded"]
 _ATTEMPT_SCHEMA = """
-    file_name STRING, url STRING, row_idx BIGINT, turn BIGINT, fetcher INT, attempt INT, answered BOOLEAN,
-    http_status INT, content_type STRING, error_text STRING, size_bytes BIGINT, succeeded BOOLEAN,
-    is_last BOOLEAN, payload BINARY"""
+    row_idx BIGINT, paper_id STRING, url STRING, file_name STRING, turn BIGINT, fetcher INT, attempt INT,
+    answered BOOLEAN, http_status INT, content_type STRING, error_text STRING, size_bytes BIGINT,
+    succeeded BOOLEAN, is_last BOOLEAN, takes_any_body BOOLEAN, payload BINARY"""
 
 
 class Request(NamedTuple):
@@ -75,48 +73,88 @@ class Network:
         fetchers: Tried in this order.
         connections: How many tasks fetch at a time; by default, enough to keep every core busy.
         contexts: An optional table of ``url`` and ``context``, one row per URL, whose value the
-            fetchers get with each request: a cookie, say, or answers on file.
+            fetchers get with each request, such as a cookie.
+        wave_turns: How many rows of one name a task works through. A name that outlasts them goes on in
+            the next wave, so that no task grows without bound.
     """
 
     fetchers: Sequence[Fetcher]
     connections: int | None = None
     contexts: DataFrame | None = None
+    wave_turns: int = 100
+
+    def fetch(self, tasks: DataFrame, keep: Keep) -> DataFrame:
+        """Fetch ``tasks`` now, hand the PDFs to ``keep``, and return one row per attempt.
+
+        Each wave is stored before anything reads it, so that no later step repeats a download.
+        """
+        waiting, logs, remaining = tasks.select(*_TASK), [], True
+        while remaining:
+            wave, reached = materialize_measured(self._next_wave(waiting), turn=F.max("turn"))
+            keep(wave.where("succeeded").select(*_FILE))
+            logs.append(materialize(wave.drop("payload")))
+            superseded, remaining = waiting, reached["turn"] == self.wave_turns
+            if remaining:
+                waiting, remaining = materialize_counted(_still_waiting(waiting, logs[-1]))
+            release(wave, superseded)
+        return reduce(DataFrame.union, logs)
+
+    def _next_wave(self, waiting: DataFrame) -> DataFrame:
+        tries = with_request_headers(top_per_group(waiting, ["file_name"], ["row_idx"], self.wave_turns, "turn"))
+        if self.contexts is not None:
+            tries = attach(tries, self.contexts, ["url"])
+        connections = self.connections or parallel_tasks(waiting.sparkSession)
+        lanes = tries.repartition(connections, "file_name").sortWithinPartitions("file_name", "turn")
+        return map_rows(lanes, partial(_work_lanes, tuple(self.fetchers)), _ATTEMPT_SCHEMA)
 
 
-def recorded_network(responses: DataFrame, rules: Sequence[FetchRule] = DEFAULT_RULES) -> Network:
-    """A network that answers from a log of responses, to repeat a run or try a manifest offline."""
-    answers = (
-        F.first(F.when(is_step(step), F.struct(*Response._fields)), ignorenulls=True)
-        for step in attempt_steps(rules)
-    )
-    contexts = responses.groupBy("url").agg(F.array(*answers).alias("context"))
-    return Network([Fetcher(_answer_on_file, rule) for rule in rules], contexts=contexts)
+@dataclass(frozen=True)
+class RecordedNetwork:
+    """Answers from a log of responses, to repeat a run or try a manifest offline.
 
+    Responses are judged in the scan. Of all bodies, only those to be stored are ever joined.
+    """
 
-def _answer_on_file(request: Request) -> Response | None:
-    answer = request.context and request.context[request.step - 1]
-    return Response(**answer) if answer else None
+    responses: DataFrame
+    rules: Sequence[FetchRule] = DEFAULT_RULES
+
+    def fetch(self, tasks: DataFrame, keep: Keep) -> DataFrame:
+        """Like :meth:`Network.fetch`."""
+        attempts = materialize(self.replay(tasks))
+        wins = materialize_lookup(attempts.where("succeeded").select(*RESPONSE, "file_name", "paper_id", "size_bytes"))
+        bodies = self.responses.where(winning_step(self.rules).isNotNull())
+        keep(bodies.join(wins, RESPONSE).select(*_FILE).dropDuplicates(["file_name"]))
+        release(wins)
+        return attempts
+
+    def replay(self, tasks: DataFrame) -> DataFrame:
+        """The attempts that ``tasks`` would make."""
+        steps, won_at = attempt_steps(self.rules), F.col("won_at")
+        answer = F.struct("http_status", "content_type", "error_text", size_bytes(F.col("payload")).alias("size_bytes"))
+        judged = self.responses.select(*RESPONSE, answer.alias("answer"), winning_step(self.rules).alias("won_at"))
+        answers = (F.first(F.when(is_step(step), F.col("answer")), ignorenulls=True) for step in steps)
+        urls = judged.groupBy("url").agg(F.array(*answers).alias("answers"), F.min(won_at).alias("won_at"))
+        tries = attach(tasks.select(*_TASK), urls, ["url"])
+        winners = tries.where(won_at.isNotNull()).groupBy("file_name").agg(F.min("row_idx").alias("winner"))
+
+        def attempt(step: Step) -> Column:
+            given, succeeded = F.col("answers")[step.number - 1], won_at.eqNullSafe(step.number)
+            return F.struct(
+                F.lit(step.fetcher).alias("fetcher"),
+                F.lit(step.attempt).alias("attempt"),
+                given.isNotNull().alias("answered"),
+                given.alias("answer"),
+                succeeded.alias("succeeded"),
+                (succeeded | F.lit(step is steps[-1])).alias("is_last"),
+                F.lit(step.statuses is None).alias("takes_any_body"),
+            )
 
+        made = F.slice(F.array(*map(attempt, steps)), 1, F.coalesce(won_at, F.lit(len(steps))))
+        in_turn = attach(tries, winners, ["file_name"]).where(F.col("row_idx") <= F.coalesce("winner", "row_idx"))
+        return in_turn.select(*_TASK, F.inline(made)).select("*", "answer.*").drop("answer")
 
-def fetch_documents(tasks: DataFrame, network: Network, lane_turns: int = LANE_TURNS) -> DataFrame:
-    """Fetch ``tasks`` now and return one row per attempt; only a success keeps its ``payload``.
 
-    Each wave is stored before anything reads it, so that no later step repeats a download.
-    """
-    waiting = tasks.groupBy(*_TRY).agg(F.min("row_idx").alias("row_idx"))
-    turns, waves = lane_turns, []
-    wave = top_per_group(waiting, ["file_name"], ["row_idx"], turns, "turn")
-    while True:
-        attempts, reached = materialize_measured(_fetch_wave(wave, network, lane_turns), turn=F.max("turn"))
-        waves.append(attempts)
-        if reached["turn"] != turns:
-            break
-        waiting, remaining = materialize_counted(_still_waiting(waiting, attempts))
-        if not remaining:
-            break
-        turns *= _WAVE_GROWTH
-        wave = number_rows(waiting, ["file_name"], ["row_idx"], "turn").where(F.col("turn") <= turns)
-    return reduce(DataFrame.union, waves)
+AnyNetwork = Network | RecordedNetwork
 
 
 def _still_waiting(waiting: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -125,27 +163,19 @@ def _still_waiting(waiting: DataFrame, attempts: DataFrame) -> DataFrame:
     return unsettled.where(F.col("row_idx") > F.col("tried")).select(*waiting.columns)
 
 
-def _fetch_wave(wave: DataFrame, network: Network, lane_turns: int) -> DataFrame:
-    tries = with_request_headers(wave).withColumn("lane", F.expr(f"(turn - 1) div {lane_turns:d}"))
-    if network.contexts is not None:
-        tries = attach(tries, network.contexts, ["url"])
-    connections = network.connections or parallel_tasks(wave.sparkSession)
-    lanes = tries.repartition(connections, "file_name", "lane").sortWithinPartitions("file_name", "turn")
-    return map_rows(lanes, partial(_work_lanes, tuple(network.fetchers)), _ATTEMPT_SCHEMA)
-
-
 def _work_lanes(fetchers: Sequence[Fetcher], tries: Iterator[dict]) -> Iterator[tuple]:
     steps = attempt_steps([fetcher.rule for fetcher in fetchers])
-    for _, lane in groupby(tries, lambda row: (row["file_name"], row["lane"])):
+    for _, lane in groupby(tries, lambda row: row["file_name"]):
         for row, step in ((row, step) for row in lane for step in steps):
             request = Request(row["url"], row["origin"], row["referer"], step.number, step.attempt, row.get("context"))
             answered, (status, content_type, body, error) = _send(fetchers[step.fetcher - 1], request)
             is_accepted = step.statuses is None or (status is not None and int(status) in step.statuses)
             succeeded = is_accepted and body is not None and body.startswith(PDF_SIGNATURE)
             yield (
-                *(row["file_name"], row["url"], row["row_idx"], row["turn"], step.fetcher, step.attempt),
+                *(row[name] for name in (*_TASK, "turn")),
+                *(step.fetcher, step.attempt),
                 *(answered, status, content_type, error, None if body is None else len(body), succeeded),
-                succeeded or step is steps[-1],
+                *(succeeded or step is steps[-1], step.statuses is None),
                 body if succeeded else None,
             )
             if succeeded:
@@ -165,22 +195,17 @@ def settle_tasks(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each task's ``outcome``, as if they had been handled one by one in row order.
 
     It is fetched for the first success of a file name, skipped after that or if the task was never
-    tried because its file is stored, and otherwise failed, with a ``reason``.
+    tried because its file is stored, and otherwise failed, with a ``reason``. Only a last fetcher
+    that takes any body, such as a browser, can have brought a bad PDF; any other has brought nothing.
     """
-    endings = attempts.where("is_last").select(*_TRY, "fetcher", "size_bytes")
-    winners = attempts.where("succeeded").groupBy("file_name").agg(F.min("row_idx").alias("winner"))
-    row, size = F.col("row_idx"), F.col("size_bytes")
-    is_fetched = row == F.col("winner")
-    outcome = (
-        F.when(is_fetched, "fetched")
-        .when(F.col("fetcher").isNull() | (row > F.col("winner")), "skipped")
-        .otherwise("failed")
+    endings = attempts.where("is_last").select("row_idx", "fetcher", "size_bytes", "succeeded", "takes_any_body")
+    is_fetched, size = F.col("succeeded"), F.col("size_bytes")
+    outcome = F.when(is_fetched, "fetched").when(is_fetched.isNull(), "skipped").otherwise("failed")
+    reason = F.when(F.col("takes_any_body") & size.isNotNull(), F.concat(F.lit(NOT_A_PDF), "file_name")).otherwise(
+        F.concat(F.lit(NOTHING_FETCHED), "url")
     )
-    reason = F.when(size.isNull(), F.concat(F.lit(NOTHING_FETCHED), "url")).otherwise(
-        F.concat(F.lit(NOT_A_PDF), "file_name")
-    )
-    return attach(attach(tasks, endings, _TRY), winners, ["file_name"]).select(
-        row,
+    return tasks.join(endings, "row_idx", "left").select(
+        "row_idx",
         "paper_id",
         "url",
         "file_name",
@@ -192,17 +217,9 @@ def settle_tasks(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def fetched_files(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The PDFs to store: one per file name, with the id of the paper that it was fetched for."""
-    winners = outcomes.where(F.col("outcome") == "fetched").select("row_idx", "paper_id")
-    return attempts.where("succeeded").join(winners, "row_idx").select("file_name", "paper_id", "size_bytes", "payload")
-
-
-def attempt_log(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The attempts that stand behind each fetched or failed task."""
-    tried = outcomes.where(F.col("outcome").isin("fetched", "failed")).select("row_idx", *_TRY)
-    made = attempts.select(*_TRY, "fetcher", "attempt", *_RESULT)
-    return attach(tried, made, _TRY, "inner").select("row_idx", "fetcher", "attempt", "url", *_RESULT)
+def attempt_log(attempts: DataFrame) -> DataFrame:
+    """The attempts as they are logged."""
+    return attempts.select("row_idx", "fetcher", "attempt", "url", *_RESULT)
 
 
 def with_rejected_rows(outcomes: DataFrame, validated: DataFrame) -> DataFrame:

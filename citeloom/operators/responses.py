@@ -65,18 +65,22 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def url_evidence(responses: DataFrame, rules: Sequence[FetchRule] = DEFAULT_RULES) -> DataFrame:
-    """What each response says about its URL: a success at ``winning_step``, or a useless last body."""
-    steps, payload = attempt_steps(rules), F.col("payload")
+def winning_step(rules: Sequence[FetchRule] = DEFAULT_RULES) -> Column:
+    """The number of the step that a response answers with an accepted PDF, or null."""
 
     def number_if_accepted(step: Step) -> Column:
         allowed = step.statuses
         is_accepted = F.lit(True) if allowed is None else F.col("http_status").between(allowed[0], allowed[-1])
         return F.when(is_step(step) & is_accepted, step.number)
 
+    return F.when(is_pdf(F.col("payload")), F.coalesce(*map(number_if_accepted, attempt_steps(rules))))
+
+
+def url_evidence(responses: DataFrame, rules: Sequence[FetchRule] = DEFAULT_RULES) -> DataFrame:
+    """What each response says about its URL: a success at ``winning_step``, or a useless last body."""
+    steps, payload = attempt_steps(rules), F.col("payload")
     won = F.col("winning_step").isNotNull()
-    winning_step = F.when(is_pdf(payload), F.coalesce(*map(number_if_accepted, steps)))
-    return responses.withColumn("winning_step", winning_step).select(
+    return responses.withColumn("winning_step", winning_step(rules)).select(
         "url",
         "winning_step",
         F.when(won, F.col("fetcher")).alias("fetcher"),

@@ -7,7 +7,7 @@ from citeloom.functions.documents import content_digest
 from citeloom.jobs.download import Downloads, PdfStore, check_manifest, download_in_instalments, run_downloads
 from citeloom.jobs.parse import default_texts
 from citeloom.operators import manifest, responses
-from citeloom.operators.fetching import Network, collect_failures, recorded_network
+from citeloom.operators.fetching import Network, RecordedNetwork, collect_failures
 from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
@@ -55,7 +55,7 @@ def resume_downloads(
 ) -> DataFrame:
     """Stop a download run after its first instalment, start it again, and give the store that results."""
     output_dir = output_dir or fresh_folder(spark, "download")
-    network = network or recorded_network(load_table(spark, data_dir, "fetch_responses"))
+    network = network or RecordedNetwork(load_table(spark, data_dir, "fetch_responses"))
     store = PdfStore(spark, f"{output_dir}/store")
     store.adopt(load_table(spark, data_dir, "stored_pdfs"))
     next(download_in_instalments(_tasks(spark, data_dir), store, network, instalments=2))
@@ -107,5 +107,5 @@ def _download(spark: SparkSession, data_dir: str, output_dir: str | None, networ
         load_table(spark, data_dir, "manifest_rows"),
         PdfStore(spark, f"{output_dir}/store", existing=load_table(spark, data_dir, "stored_pdfs")),
         f"{output_dir}/reports",
-        network or recorded_network(load_table(spark, data_dir, "fetch_responses")),
+        network or RecordedNetwork(load_table(spark, data_dir, "fetch_responses")),
     )
