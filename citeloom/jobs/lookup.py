@@ -1,20 +1,22 @@
 """Fetching the metadata that hits need, and keeping an audit copy of the answers."""
 
+import uuid
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.authors import distinct_author_ids
-from citeloom.operators.hits import batch_ids, identified
+from citeloom.operators.citations import newest_cited_year, reference_years
+from citeloom.operators.hits import RUN_PAPER, batch_ids, first_hits, hit_order, identified
 from citeloom.operators.lookups import Lookup
-from citeloom.operators.records import identify_authors, identify_papers
-from citeloom.operators.skew import number_rows
+from citeloom.operators.records import current_papers, identify_authors, identify_papers
+from citeloom.operators.skew import attach, first_per_group, number_rows
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem, sinks
-from citeloom.sources.store import empty_table
-from citeloom.sources.tables import TABLES, load_table
+from citeloom.sources.store import StoredTable, empty_table
+from citeloom.sources.tables import TABLES, load_table, table_path
 from citeloom.workspace import materialize
 
 
@@ -38,14 +40,14 @@ def fetch_metadata(
 ) -> DataFrame:
     """Add to the tables in ``data_dir`` the papers, authors and cited works that ``hits`` need and they lack.
 
-    An id is asked for once, however many runs hold it. Ids of failed batches stay missing, so running
-    again asks for just those. Returns the ids requested, found and failed at each endpoint.
+    An id is asked for once, however many runs hold it, and not at all if a table or its raw files have it.
+    Failed ids stay missing, so running again asks for just those. Returns the ids requested, found and
+    failed at each endpoint.
     """
     spark = hits.sparkSession
 
     def stored(name: str) -> DataFrame:
-        is_there = filesystem.exists(spark, f"{data_dir}/{name}.parquet")
-        return load_table(spark, data_dir, name) if is_there else empty_table(spark, TABLES[name].schema)
+        return _growing_table(spark, data_dir, name)
 
     def ask(endpoint: str, wanted: DataFrame, known: DataFrame) -> DataFrame:
         [id_column] = wanted.columns
@@ -66,7 +68,8 @@ def fetch_metadata(
     paper_ids = identified(hits).select("paper_id").distinct()
     papers = ask("paper", paper_ids, identify_papers(stored("paper_records")))
     extend_log("paper_records", papers)
-    authors = ask("author", distinct_author_ids(stored("paper_records")), identify_authors(stored("author_records")))
+    bylines = current_papers(stored("paper_records")).join(paper_ids, "paper_id", "left_semi")
+    authors = ask("author", distinct_author_ids(bylines), identify_authors(stored("author_records")))
     extend_log("author_records", authors)
     lists = ask("references", paper_ids, stored("reference_lists"))
     found_lists = lists.where(F.col("record").isNotNull()).select(
@@ -76,6 +79,59 @@ def fetch_metadata(
     return reduce(DataFrame.union, map(_tally, (papers, authors, lists)))
 
 
+def fetch_reference_lists(hits: DataFrame, lookup: Lookup, output_dir: str) -> DataFrame:
+    """Ask for the cited works of every clean hit, one request each, and sum up each run's papers.
+
+    A failed request costs only its paper, and is appended to ``failures.jsonl``. The first answer for a
+    paper goes whole to the stored table ``reference_lists``, where nothing replaces it. ``status`` is
+    failed if all of a paper's requests in the run failed, and else found or unknown.
+    """
+    numbered = number_rows(identified(hits), ["run_id"], hit_order(), "place")
+    requests = numbered.select("run_id", (F.col("place") - 1).alias("batch_no"), F.array("paper_id").alias("ids"))
+    answers = materialize(lookup(requests).withColumnRenamed("requested_id", "paper_id"))
+    failures = answers.where(~F.col("ok")).select(*RUN_PAPER, F.col("batch_no").alias("request_no"), "error_text")
+    sinks.append_json_lines(failures, f"{output_dir}/failures.jsonl")
+
+    lists = answers.select("*", "record.data_items", "record.reference_items")
+    whole = F.col("answer") if "answer" in answers.columns else F.to_json("record")
+    store = reference_store(hits.sparkSession, output_dir)
+    firsts = first_per_group(lists.where(F.col("record").isNotNull()), ["paper_id"], ["run_id", "batch_no"])
+    store.append(firsts.join(store.read(), "paper_id", "left_anti").withColumn("answer", whole))
+
+    papers = lists.groupBy(*RUN_PAPER).agg(
+        F.count("*").alias("requests"),
+        F.count_if(~F.col("ok")).alias("failed_requests"),
+        F.max(F.when(F.col("record").isNotNull(), F.coalesce(reference_years(), F.array()))).alias("years"),
+    )
+    years, all_failed = F.col("years"), F.col("failed_requests") == F.col("requests")
+    return attach(papers, first_hits(hits).select(*RUN_PAPER, "year"), RUN_PAPER).select(
+        *papers.drop("years").columns,
+        F.when(all_failed, "failed").when(years.isNull(), "unknown").otherwise("found").alias("status"),
+        F.array_size(years).cast("bigint").alias("dated_references"),
+        newest_cited_year(years, F.col("year")).alias("max_cited_year"),
+    )
+
+
+def reference_store(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The lists that :func:`fetch_reference_lists` has found, each with its whole JSON ``answer``."""
+    return StoredTable(spark, f"{output_dir}/reference_lists", f"{TABLES['reference_lists'].schema}, answer STRING")
+
+
+def _growing_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that answers are appended to as Parquet, which would hide its raw files.
+
+    So these are carried over first. The copy gets its name only once it is complete, and they stay as they are.
+    """
+    found, path = table_path(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    if found is None:
+        return empty_table(spark, TABLES[name].schema)
+    if found != path:
+        unfinished = f"{path}-{uuid.uuid4().hex}"
+        load_table(spark, data_dir, name).write.parquet(unfinished)
+        filesystem.rename(spark, unfinished, path)
+    return load_table(spark, data_dir, name)
+
+
 def _tally(answers: DataFrame) -> DataFrame:
     return answers.groupBy("endpoint").agg(
         F.count("*").alias("requested"), F.count("record").alias("found"), F.count_if(~F.col("ok")).alias("failed")

@@ -1,6 +1,8 @@
 """Working through a table in parts: Arrow batches for Python helpers, instalments for long jobs."""
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeloom.workspace import materialize, release
+
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 32 * 1024 * 1024
 
@@ -40,6 +44,24 @@ def map_rows(
     return rows.mapInArrow(run, struct)
 
 
+def in_short_tasks(
+    rows: DataFrame, tasks: int, work: Callable[[DataFrame], DataFrame], connections: int | None = None
+) -> DataFrame:
+    """Deal ``rows`` into ``tasks`` tasks, apply ``work`` to them now, and return its stored result.
+
+    Every task commits its own output, so a lost executor repeats only the calls of its running tasks. With
+    ``connections``, tasks run in waves of that many, which limits the load on a service but not their number.
+    """
+    dealt = rows.repartition(max(tasks, 1))
+    if connections is None or tasks <= connections:
+        return materialize(work(dealt))
+    staged = materialize(dealt.withColumn("wave", F.floor(F.spark_partition_id() / connections)), folders_by="wave")
+    waves = (staged.where(F.col("wave") == wave).drop("wave") for wave in range(math.ceil(tasks / connections)))
+    results = [materialize(work(wave.repartition(connections))) for wave in waves]
+    release(staged)
+    return reduce(DataFrame.union, results)
+
+
 def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """All rows as ``count`` parts of about equal size, with each key in exactly one part."""
     if count <= 1:

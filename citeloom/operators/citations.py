@@ -21,7 +21,8 @@ def _year(item: Column) -> Column:
     return F.coalesce(item["cited_paper"]["pub_year"], item["pub_year"])
 
 
-def _years() -> Column:
+def reference_years() -> Column:
+    """The known years in a paper's list, repeats included."""
     return F.array_compact(F.transform(_items(), _year))
 
 
@@ -47,7 +48,7 @@ def citation_edges(lists: DataFrame) -> DataFrame:
 
 def cited_years(lists: DataFrame) -> DataFrame:
     """Each paper's distinct ``cited_years``: a short array that joins one to one, unlike its edges."""
-    return lists.select("paper_id", F.array_distinct(_years()).alias("cited_years"))
+    return lists.select("paper_id", F.array_distinct(reference_years()).alias("cited_years"))
 
 
 def newest_cited_year(years: Column, citing_year: Column) -> Column:
@@ -85,7 +86,7 @@ def age_profile(lists: DataFrame, corpus: DataFrame) -> DataFrame:
     citing = corpus.select("paper_id", F.col("pub_year").alias("citing_year")).dropna()
     age, count = F.col("age"), F.col("cited_works")
     histogram = materialize(
-        lists.select("paper_id", _years().alias("years"))
+        lists.select("paper_id", reference_years().alias("years"))
         .join(citing, "paper_id")
         .select("citing_year", F.posexplode("years").alias("index", "year"))
         .groupBy("citing_year", (F.col("citing_year").cast("bigint") - F.col("year")).alias("age"))

@@ -2,10 +2,11 @@
 
 A lookup is a function from a table of batches, with an array ``ids``, to a table of answers. The
 answers keep the batch's other columns and have one row per id: its ``slot`` from 1, ``requested_id``,
-the batch's ``ok`` and ``error_text``, and the ``record``, which is null if the id is unknown.
+``ok`` and ``error_text``, and the ``record``, which is null if the id is unknown.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.dates import utc_day
 from citeloom.functions.json_values import json_record
-from citeloom.operators.batches import describe_error, map_rows
+from citeloom.operators.batches import describe_error, in_short_tasks, map_rows
 from citeloom.operators.skew import attach
+from citeloom.workspace import materialize_counted, release
 
 Lookup = Callable[[DataFrame], DataFrame]
-BatchCall = Callable[[list[str]], Sequence[dict | None]]
+BatchCall = Callable[[list[str]], Sequence[dict | Exception | None]]
 
 REQUEST = ["run_id", "endpoint", "request_no"]
 HTTP_OK = 200
@@ -27,28 +29,44 @@ HTTP_THROTTLED = 429
 ESSENTIAL_ENDPOINTS = ("paper", "author")
 
 
-def remote_lookup(call: BatchCall, answer_schema: str, record_schema: str, connections: int = 1) -> Lookup:
-    """A lookup that runs ``call`` on the executors, in ``connections`` tasks.
+def remote_lookup(
+    call: BatchCall,
+    answer_schema: str,
+    record_schema: str,
+    connections: int | None = None,
+    batches_per_task: int = 50,
+) -> Lookup:
+    """A lookup that runs ``call`` on the executors, in short tasks and at most ``connections`` at a time.
 
-    ``call`` takes a batch's ids and returns, in the same order, a JSON-like dict or None for each.
-    Waiting and retrying are its business. If it raises, that batch fails and the others go on.
-    Answers are read by ``answer_schema`` and take the field names of ``record_schema``.
+    ``call`` takes a batch's ids and returns, in the same order, a JSON-like dict, None or an error for
+    each. Waiting and retrying are its business. If it raises, that batch fails and the others go on.
+    Records are read by ``answer_schema`` and take the field names of ``record_schema``; the whole JSON
+    is kept as ``answer``.
     """
 
+    def outcome(answer: dict | Exception | None) -> tuple:
+        if isinstance(answer, Exception):
+            return False, describe_error(answer), None
+        return True, None, None if answer is None else json.dumps(answer)
+
     def ask(batches: Iterator[dict]) -> Iterator[tuple]:
         for batch in batches:
-            ids, error = batch.pop("ids"), None
+            ids = batch.pop("ids")
             try:
-                answers = [answer and json.dumps(answer) for _, answer in zip(ids, call(ids), strict=True)]
+                outcomes = [outcome(answer) for _, answer in zip(ids, call(ids), strict=True)]
             except Exception as failure:
-                answers, error = [None] * len(ids), describe_error(failure)
-            for slot, (requested_id, answer) in enumerate(zip(ids, answers), start=1):
-                yield *batch.values(), slot, requested_id, error is None, error, answer or None
+                outcomes = [outcome(failure)] * len(ids)
+            for slot, (requested_id, result) in enumerate(zip(ids, outcomes), start=1):
+                yield *batch.values(), slot, requested_id, *result
 
     def lookup(batches: DataFrame) -> DataFrame:
-        columns = "slot INT, requested_id STRING, ok BOOLEAN, error_text STRING, record STRING"
-        answers = map_rows(batches.repartition(connections), ask, f"{batches.drop('ids').schema.toDDL()}, {columns}")
-        return answers.withColumn("record", json_record(F.col("record"), answer_schema, record_schema))
+        columns = "slot INT, requested_id STRING, ok BOOLEAN, error_text STRING, answer STRING"
+        schema = f"{batches.drop('ids').schema.toDDL()}, {columns}"
+        stored, count = materialize_counted(batches)
+        tasks = max(math.ceil(count / batches_per_task), min(count, connections or 1))
+        answers = in_short_tasks(stored, tasks, lambda some: map_rows(some, ask, schema), connections)
+        release(stored)
+        return answers.withColumn("record", json_record(F.col("answer"), answer_schema, record_schema))
 
     return lookup
 

@@ -52,15 +52,17 @@ class SelectionParams:
         """Read a parameter file. Missing keys keep their defaults and unknown keys are ignored.
 
         The keys are ``weights``, ``q05``, ``q95``, ``as_of``, ``shortlist_size`` and ``batch_size``.
+        The last may also stand in a section of its own, with the other settings of the metadata service.
         """
         given, default = json.loads(text), cls()
+        sections = [given, *(value for value in given.values() if isinstance(value, dict))]
         return cls(
             weights={**default.weights, **given.get("weights", {})},
             low_quantile=given.get("q05", default.low_quantile),
             high_quantile=given.get("q95", default.high_quantile),
             as_of=date.fromisoformat(given.get("as_of", default.as_of.isoformat())),
             shortlist_size=given.get("shortlist_size", default.shortlist_size),
-            batch_size=given.get("batch_size", default.batch_size),
+            batch_size=next((it["batch_size"] for it in sections if "batch_size" in it), default.batch_size),
         )
 
 

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.jobs.lookup import MetadataService, fetch_metadata, run_lookups
+from citeloom.jobs.lookup import MetadataService, fetch_metadata, fetch_reference_lists, run_lookups
 from citeloom.operators import authors, citations, lookups, records
-from citeloom.operators.hits import paper_id_batches
+from citeloom.operators.hits import clean_hits, is_precise, paper_id_batches
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
+from citeloom.sources import filesystem
 from citeloom.sources.sinks import append_json_lines
 from citeloom.sources.store import StoredTable
 from citeloom.sources.tables import load_table
@@ -39,8 +40,7 @@ def lookup_paper_batches(
     """Resolve each run's id batches through ``lookup``; by default, through the recorded logs."""
     output_dir = output_dir or fresh_folder(spark, "lookup")
     if lookup is None:
-        known = _papers(spark, data_dir).select("paper_id", "record_seq", "fetched_at", "title", "citation_count")
-        calls = load_table(spark, data_dir, "lookup_calls")
+        known, calls = _papers(spark, data_dir), load_table(spark, data_dir, "lookup_calls")
         lookup = lookups.with_recorded_failures(lookups.table_lookup(known, "paper_id"), calls, "paper")
     batches = paper_id_batches(load_table(spark, data_dir, "hit_rows"), params.batch_size)
     answers = run_lookups(batches, lookup, f"{output_dir}/answers.jsonl")
@@ -63,14 +63,31 @@ def fetch_hit_metadata(
 ) -> DataFrame:
     """Fetch just the papers, authors and cited works that the hits need, and count what was found.
 
-    By default the recorded logs answer, which cuts a self-contained metadata set out of them.
+    The precise hits go first, so that screening can begin; the pass for all hits then asks only for what
+    the logs still lack. By default the recorded logs answer, which cuts a self-contained set out of them.
     """
     service = service or MetadataService(
         paper=lookups.table_lookup(_papers(spark, data_dir), "paper_id"),
         author=lookups.table_lookup(_authors(spark, data_dir), "author_id"),
         references=lookups.table_lookup(load_table(spark, data_dir, "reference_lists"), "paper_id"),
     )
-    return fetch_metadata(load_table(spark, data_dir, "hit_rows"), service, output_dir or fresh_folder(spark, "lookup"))
+    hits, output_dir = load_table(spark, data_dir, "hit_rows"), output_dir or fresh_folder(spark, "lookup")
+    precise, remaining = (
+        fetch_metadata(some, service, output_dir).select(F.lit(name).alias("hits"), "*")
+        for name, some in (("precise", hits.where(is_precise())), ("remaining", hits))
+    )
+    return precise.union(remaining)
+
+
+def lookup_reference_lists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lookup: lookups.Lookup | None = None
+) -> DataFrame:
+    """Fetch each hit's list of cited works, so that a failed request costs only that paper its newest cited year."""
+    if lookup is None:
+        lists, calls = (load_table(spark, data_dir, name) for name in ("reference_lists", "lookup_calls"))
+        lookup = lookups.with_recorded_failures(lookups.table_lookup(lists, "paper_id"), calls, "references")
+    hits = clean_hits(load_table(spark, data_dir, "hit_rows"))
+    return fetch_reference_lists(hits, lookup, output_dir or fresh_folder(spark, "lookup"))
 
 
 def lookup_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +179,11 @@ def _load_log(
     name: str,
     load: Callable[[DataFrame, str], StoredTable],
 ) -> DataFrame:
-    """Append an archived log to a JSON Lines log part by part, run the load after each, and read its table."""
+    """Append what a JSON Lines log lacks of an archived one part by part, load each, and read the table."""
     output_dir = output_dir or fresh_folder(spark, name)
     archive, log_dir = load_table(spark, data_dir, name), f"{output_dir}/log"
+    if filesystem.exists(spark, log_dir):
+        archive = archive.join(spark.read.schema("record_seq BIGINT").json(log_dir), "record_seq", "left_anti")
     for increment in rising_increments(archive, "record_seq"):
         append_json_lines(increment, log_dir)
         table = load(watch_folder(spark, log_dir, archive.schema, file_format="json"), output_dir)

@@ -45,11 +45,16 @@ class HttpClient:
         body = json.dumps({"ids": ids}).encode()
         return json.loads(self._call(url, body, {"Content-Type": "application/json"}).payload)
 
-    def get_each(self, url_template: str, ids: list[str]) -> list[dict | None]:
-        """Ask for each id in turn, at the URL with that id for ``{id}``. An unknown id gives None."""
-        urls = (url_template.replace("{id}", quote(item, safe="")) for item in ids)
-        answers = (self._call(url, None, {}, accepted=(200, 404)) for url in urls)
-        return [json.loads(answer.payload) if answer.http_status == 200 else None for answer in answers]
+    def get_each(self, url_template: str, ids: list[str]) -> list[dict | Exception | None]:
+        """Ask for each id at the URL with that id for ``{id}``. An unknown id gives None, and a bad one its error."""
+        results: list[dict | Exception | None] = []
+        for item in ids:
+            try:
+                answer = self._call(url_template.replace("{id}", quote(item, safe="")), None, {}, accepted=(200, 404))
+                results.append(json.loads(answer.payload) if answer.http_status == 200 else None)
+            except (OSError, ValueError) as error:
+                results.append(error)
+        return results
 
     def convert(self, url: str, pdfs: Sequence[bytes]) -> list[bytes | Exception]:
         """Upload each PDF to a conversion service as the form field ``input``."""
