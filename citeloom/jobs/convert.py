@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.functions.documents import size_bytes
+from citeloom.functions.documents import base_name, is_xml_path, size_bytes, swap_suffix
 from citeloom.operators.batches import in_instalments
-from citeloom.operators.conversion import BATCH_SIZE, CONNECTIONS, Converter, convert_documents
+from citeloom.operators.conversion import Converter, convert_documents
+from citeloom.operators.skew import first_per_group
 from citeloom.sources import sinks
 from citeloom.sources.store import StoredTable
-from citeloom.workspace import materialize
+from citeloom.workspace import materialize, materialize_lookup, release
 
 
 def tei_store(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -20,27 +21,24 @@ def tei_store(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def run_conversion(
-    pdfs: DataFrame,
-    converter: Converter,
-    output_dir: str,
-    batch_size: int = BATCH_SIZE,
-    connections: int = CONNECTIONS,
-    instalments: int = 1,
+    pdfs: DataFrame, converter: Converter, output_dir: str, instalments: int = 1, existing: DataFrame | None = None
 ) -> DataFrame:
-    """Convert the PDFs that :func:`tei_store` lacks, and replace ``failures.csv``.
+    """Convert the PDFs that have no TEI in :func:`tei_store` or in the tree ``existing``.
 
-    Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones are tried again
-    by the next run. Each instalment is stored before the next begins, so a stop loses one at most.
+    Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones replace
+    ``failures.csv`` and are tried again by the next run. Each instalment is stored before the next begins,
+    so a stop loses one at most.
     """
     store = tei_store(pdfs.sparkSession, output_dir)
-    finished = store.read().select("file_name", "file_path", "tei_bytes")
+    finished = materialize_lookup(_finished(store.read(), existing))
     has_failed = F.col("error_text").isNotNull()
 
     def convert_and_store(part: DataFrame) -> DataFrame:
-        converted = convert_documents(part, converter, batch_size, connections)
-        stored = materialize(converted.withColumn("tei_bytes", size_bytes(F.col("payload"))))
-        store.append(stored.where(~has_failed).withColumn("modified_at", F.current_timestamp()))
-        return stored
+        results = materialize(convert_documents(part, converter).withColumn("tei_bytes", size_bytes(F.col("payload"))))
+        store.append(results.where(~has_failed).withColumn("modified_at", F.current_timestamp()))
+        report = materialize(results.drop("payload"))
+        release(results)
+        return report
 
     pending = pdfs.join(finished, "file_name", "left_anti")
     results = reduce(DataFrame.union, map(convert_and_store, in_instalments(pending, "file_name", instalments)))
@@ -50,3 +48,13 @@ def run_conversion(
     skipped = finished.join(pdfs, "file_name", "left_semi").withColumn("status", F.lit("skipped"))
     report = handled.unionByName(skipped, allowMissingColumns=True)
     return report.select("file_name", "status", "file_path", "tei_bytes", "error_text")
+
+
+def _finished(stored: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """The name of each PDF that has a TEI file with content, and the newest such file."""
+    if existing is not None:
+        path = F.col("file_path")
+        columns = {"file_name": swap_suffix(base_name(path), ".pdf"), "tei_bytes": size_bytes(F.col("payload"))}
+        stored = stored.unionByName(existing.where(is_xml_path(path)).withColumns(columns).where("tei_bytes > 0"))
+    newest = first_per_group(stored, ["file_name"], [F.desc("modified_at"), F.desc("file_path")])
+    return newest.select("file_name", "file_path", "tei_bytes")

@@ -1,5 +1,6 @@
 """Converting PDFs to TEI XML through a replaceable converter."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -8,14 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.documents import content_digest, is_pdf, size_bytes, swap_suffix
-from citeloom.operators.batches import describe_error, map_rows
+from citeloom.operators.batches import describe_error, in_short_tasks, map_rows
+from citeloom.operators.lookups import HTTP_OK
 from citeloom.operators.skew import attach, first_per_group
+from citeloom.workspace import materialize, materialize_lookup
 
 # Takes the bytes of some PDFs and returns, for each, its TEI or the error that it caused.
-Converter = Callable[[Sequence[bytes]], Sequence[bytes | Exception]]
+BatchCall = Callable[[Sequence[bytes]], Sequence[bytes | Exception]]
+
+# Takes distinct PDFs, as ``sha256`` and ``payload``, and their number. Returns each ``sha256`` with its
+# TEI as ``payload`` or with an ``error_text``.
+Converter = Callable[[DataFrame, int], DataFrame]
 
 BATCH_SIZE = 100
-CONNECTIONS = 8
+HTTP_BUSY = 503
 
 
 def tei_path(file_name: Column) -> Column:
@@ -23,24 +30,49 @@ def tei_path(file_name: Column) -> Column:
     return swap_suffix(file_name, ".tei.xml")
 
 
-def convert_documents(
-    pdfs: DataFrame, converter: Converter, batch_size: int = BATCH_SIZE, connections: int = CONNECTIONS
-) -> DataFrame:
+def remote_converter(call: BatchCall, batch_size: int = BATCH_SIZE, connections: int | None = None) -> Converter:
+    """A converter that runs ``call`` on the executors, a batch to a task and at most ``connections`` at a time."""
+    step, schema = partial(_convert_in_batches, call, batch_size), "sha256 STRING, payload BINARY, error_text STRING"
+
+    def convert(pdfs: DataFrame, count: int) -> DataFrame:
+        tasks = max(math.ceil(count / batch_size), min(count, connections or 1))
+        return in_short_tasks(pdfs, tasks, lambda some: map_rows(some, step, schema), connections)
+
+    return convert
+
+
+def recorded_converter(responses: DataFrame, tries: int = 8) -> Converter:
+    """A converter that answers from a log. Of ``tries`` attempts, the first that is neither busy nor lost decides."""
+    status, payload = F.col("http_status"), F.col("payload")
+    is_final = status.isNotNull() & (status != HTTP_BUSY)
+    error = (
+        F.when(status.isNull(), F.coalesce("error_text", F.lit("no answer")))
+        .when(status != HTTP_OK, F.concat(F.lit("HTTP "), status))
+        .when(F.coalesce(size_bytes(payload), F.lit(0)) == 0, "empty conversion")
+    )
+
+    def convert(pdfs: DataFrame, _count: int) -> DataFrame:
+        made = responses.where(F.col("attempt").between(1, tries)).withColumnRenamed("pdf_sha256", "sha256")
+        deciding_first = [F.when(is_final, F.col("attempt")).asc_nulls_last(), F.desc("attempt")]
+        answers = pdfs.select("sha256").join(first_per_group(made, ["sha256"], deciding_first), "sha256", "left")
+        return answers.select("sha256", F.when(error.isNull(), payload).alias("payload"), error.alias("error_text"))
+
+    return convert
+
+
+def convert_documents(pdfs: DataFrame, converter: Converter) -> DataFrame:
     """One row per file, with its TEI as ``payload`` or with an ``error_text``.
 
     Conversion takes seconds per document, so files that are no PDF are not sent, and equal bytes
-    under several names are sent once. At most ``connections`` tasks call the converter.
+    under several names are sent once. Those are picked by their digests, without moving a body.
     """
     payload = F.col("payload")
     defect = F.when(size_bytes(payload) == 0, "empty file").when(~is_pdf(payload), "not a PDF")
-    files = pdfs.select("file_name", payload, content_digest(payload).alias("sha256"), defect.alias("defect"))
-    distinct = first_per_group(files.where(F.col("defect").isNull()), ["sha256"], ["file_name"])
-    results = map_rows(
-        distinct.select("sha256", payload).repartition(connections, "sha256"),
-        partial(_convert_in_batches, converter, batch_size),
-        "sha256 STRING, payload BINARY, error_text STRING",
-    )
-    return attach(files.drop("payload"), results, ["sha256"]).select(
+    files = materialize(pdfs.select("file_name", content_digest(payload).alias("sha256"), defect.alias("defect")))
+    sound = files.where(F.col("defect").isNull())
+    picked = materialize_lookup(sound.groupBy("sha256").agg(F.min("file_name").alias("file_name")))
+    results = converter(pdfs.join(picked, "file_name").select("sha256", payload), picked.count())
+    return attach(files, results, ["sha256"]).select(
         "file_name",
         tei_path(F.col("file_name")).alias("file_path"),
         payload,

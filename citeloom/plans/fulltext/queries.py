@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from citeloom.functions import text
 from citeloom.functions.documents import is_xml_path, size_bytes, swap_suffix
 from citeloom.jobs import parse
+from citeloom.jobs.convert import run_conversion
+from citeloom.operators.conversion import Converter, recorded_converter
+from citeloom.operators.corpus import best_texts
+from citeloom.operators.manifest import download_tasks, validate_rows
+from citeloom.operators.records import current_papers
 from citeloom.operators.search_reports import match_full_texts
+from citeloom.operators.tei import bibliography
 from citeloom.operators.tei.blocks import DEFAULT_TAGS, TagSets, block_rows, find_blocks, prune_nodes
 from citeloom.operators.tei.discovery import ROOT_FOLDER, select_inputs
 from citeloom.operators.tei.repair import salvage_texts
 from citeloom.operators.tei.shredding import text_nodes
+from citeloom.sources.sinks import replacing_writer
 from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
@@ -23,6 +30,18 @@ EXTRAS = {
 }
 
 
+def convert_pdfs_to_tei(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, converter: Converter | None = None
+) -> DataFrame:
+    """Every stored PDF as converted, failed, or skipped for having TEI; by default, by the recorded answers."""
+    return run_conversion(
+        load_table(spark, data_dir, "stored_pdfs"),
+        converter or recorded_converter(load_table(spark, data_dir, "converter_responses")),
+        output_dir or fresh_folder(spark, "convert"),
+        existing=load_table(spark, data_dir, "tei_files"),
+    )
+
+
 def discover_tei_files(
     spark: SparkSession, data_dir: str, inputs: Sequence[str] = (ROOT_FOLDER, "*/*/*.tei.*"), recursive: bool = True
 ) -> DataFrame:
@@ -38,8 +57,8 @@ def discover_tei_files(
 
 def shred_tei_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every text run of every XML file with its place in the tree; a bad file is one row with ``seq`` 0."""
-    nodes = text_nodes(_documents(spark, data_dir))
-    return parse.store_nodes(nodes, output_dir or fresh_folder(spark, "parse")).drop("error_text", "status")
+    nodes, output_dir = text_nodes(_documents(spark, data_dir)), output_dir or fresh_folder(spark, "parse")
+    return parse.store_with_errors(nodes, f"{output_dir}/nodes").drop("error_text", "status")
 
 
 def prune_tei_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +134,26 @@ def search_fulltext(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_bibliographies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The works that each document lists, with how often it cites them. Bad files are stored with their errors."""
+    documents = parse.shred_xml_files(load_texts(spark, data_dir, "tei_files"), bibliography.ATTRIBUTES)
+    path = f"{output_dir or fresh_folder(spark, 'parse')}/bibliographies"
+    stored = parse.store_with_errors(bibliography.cited_works(documents), path)
+    return stored.where(F.col("status") == "ok").drop("error_text", "status")
+
+
+def build_review_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per paper of the manifest with its metadata and best text, also written as the table ``corpus``."""
+    corpus = best_texts(
+        download_tasks(validate_rows(load_table(spark, data_dir, "manifest_rows"))),
+        current_papers(load_table(spark, data_dir, "paper_records")),
+        parse.default_texts(load_texts(spark, data_dir, "tei_files")),
+    )
+    path = f"{output_dir or fresh_folder(spark, 'parse')}/corpus"
+    replacing_writer(corpus, path).parquet(path)
+    return spark.read.schema(corpus.schema).parquet(path)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.shred_xml_files(load_texts(spark, data_dir, "tei_files"))
 

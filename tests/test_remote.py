@@ -1,6 +1,8 @@
 """Downloads, lookups and conversions through caller-supplied functions. No test touches a network."""
 
+import hashlib
 import json
+import re
 from email.message import Message
 from functools import partial
 from io import BytesIO
@@ -9,28 +11,29 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from citeloom.jobs.convert import run_conversion, tei_store
 from citeloom.jobs.download import PdfStore, run_downloads
-from citeloom.jobs.lookup import MetadataService, fetch_metadata, run_lookups
-from citeloom.operators.fetching import (
-    Fetcher,
-    Network,
-    Request,
-    Response,
-    fetch_documents,
-    fetched_files,
-    settle_tasks,
-)
+from citeloom.jobs.lookup import MetadataService, fetch_metadata, reference_store, run_lookups
+from citeloom.operators.conversion import remote_converter
+from citeloom.operators.fetching import Fetcher, Network, RecordedNetwork, Request, Response, settle_tasks
 from citeloom.operators.hits import paper_id_batches
 from citeloom.operators.lookups import remote_lookup
 from citeloom.operators.responses import DEFAULT_RULES
-from citeloom.plans.metadata.queries import author_hindex_stats, lookup_paper_batches, scan_reference_edges
+from citeloom.plans.fulltext.queries import convert_pdfs_to_tei
+from citeloom.plans.metadata.queries import (
+    author_hindex_stats,
+    lookup_paper_batches,
+    lookup_reference_lists,
+    scan_reference_edges,
+)
 from citeloom.sources import schemas
 from citeloom.sources.http import HttpClient
 from citeloom.sources.tables import load_table
+from tests.brute_force import text_name
 from tests.odd_rows import HTML, PDF, at, tei
-from tests.support import assert_rows, frame, read_csv, read_json, read_lines, tuples
+from tests.support import assert_rows, frame, read_csv, read_json, read_lines, read_rows, tuples, write_files
 
 URL = "http://example.com/doc.pdf"
 
@@ -120,11 +123,45 @@ def test_a_name_with_many_failing_rows_is_worked_off_in_waves(spark):
 
     rows = [(row, "p", str(row), "hot.pdf" if row < 90 else "hopeless.pdf") for row in range(100)]
     tasks = frame(spark, "row_idx BIGINT, paper_id STRING, url STRING, file_name STRING", rows)
-    attempts = fetch_documents(tasks, Network([Fetcher(late_success)]), lane_turns=2)
+    stored = []
+    network = Network([Fetcher(late_success)], wave_turns=10)
+    attempts = network.fetch(tasks, lambda files: stored.extend(tuples(files.select("file_name", "payload"))))
     outcomes = settle_tasks(tasks, attempts)
     expected = ["failed"] * 50 + ["fetched"] + ["skipped"] * 39 + ["failed"] * 10
     assert_rows(outcomes.select("row_idx", "outcome"), enumerate(expected))
-    assert tuples(fetched_files(outcomes, attempts).select("file_name", "payload")) == [("hot.pdf", PDF + b"50")]
+    assert stored == [("hot.pdf", PDF + b"50")]
+
+
+def test_the_log_of_a_crowded_name_is_exactly_the_calls_made(spark, tmp_path):
+    def logged(request: Request) -> Response:
+        note(tmp_path / "calls", request.url)
+        return good(request) if request.url == "u50" else unavailable(request)
+
+    rows = [(row, "p", f"u{row // 2}", "Same") for row in range(1000)]
+    run, _ = download(spark, tmp_path, logged, logged, logged, rows=rows)
+    calls = (tmp_path / "calls").read_text().split()
+    assert len(calls) == 601
+    assert_rows(run.attempts.select("url"), [(url,) for url in calls])
+    assert tuples(run.outcomes.groupBy("outcome").count()) == [("failed", 100), ("fetched", 1), ("skipped", 899)]
+
+
+@pytest.mark.parametrize(
+    ("fetchers", "reason"),
+    [(2, f"download failed (all retries) for {URL}"), (3, "save_failed_or_invalid_pdf for paper-1.pdf")],
+)
+def test_an_error_page_is_a_bad_pdf_only_for_a_fetcher_that_takes_any_body(spark, tmp_path, fetchers, reason):
+    run, _ = download(spark, tmp_path, *[lambda _: Response(404, "text/html", HTML)] * fetchers)
+    assert tuples(run.outcomes.select("reason")) == [(reason,)]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_a_replay_shuffles_no_body_and_runs_no_python(spark, odd_folder, capsys):
+    tasks = frame(spark, "row_idx BIGINT, paper_id STRING, url STRING, file_name STRING", [(0, "p", URL, "p.pdf")])
+    RecordedNetwork(load_table(spark, odd_folder, "fetch_responses")).replay(tasks).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("payload" in columns for columns in shuffled)
+    assert "Arrow" not in plan
 
 
 def test_a_failed_batch_is_recorded_and_the_others_go_on(spark, odd_folder, tmp_path):
@@ -173,6 +210,67 @@ def test_metadata_is_fetched_once_and_only_failures_again(spark, tmp_path):
     assert tuples(scan_reference_edges(spark, data_dir)) == [("p1", 1, None, 2001)]
 
 
+def test_raw_logs_are_carried_over_and_not_fetched_again(spark, tmp_path):
+    def down(ids: list[str]) -> list:
+        note(tmp_path / "calls", ",".join(ids))
+        raise ConnectionError("down")
+
+    papers = [{"paperId": paper, "authors": [{"authorId": f"of-{paper}"}]} for paper in ("p1", "unlisted")]
+    files = {"papers.jsonl": "\n".join(map(json.dumps, papers)), "references/references_p1.json": '{"data": []}'}
+    service = MetadataService(
+        remote_lookup(down, schemas.SERVICE_PAPER, schemas.PAPER_FIELDS),
+        remote_lookup(down, schemas.SERVICE_AUTHOR, schemas.AUTHOR_FIELDS),
+        remote_lookup(down, schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS),
+    )
+    fetch_metadata(frame(spark, "paper_id STRING", [("p1",), ("p2",)]), service, write_files(tmp_path, files))
+    assert (tmp_path / "calls").read_text().split() == ["p2", "of-p1", "p2"]
+    assert tuples(load_table(spark, str(tmp_path), "paper_records").select("paper_id")) == [("p1",), ("unlisted",)]
+    assert tuples(load_table(spark, str(tmp_path), "reference_lists").select("paper_id")) == [("p1",)]
+
+
+@pytest.mark.parametrize("connections", [None, 2])
+def test_one_bad_id_fails_alone_in_short_tasks_and_answers_are_logged_whole(spark, tmp_path, connections):
+    def call(ids: list[str]) -> list:
+        note(tmp_path / "tasks", TaskContext.get().taskAttemptId())
+        return [ValueError("refused") if paper == "7" else {"data": [], "unread": paper} for paper in ids]
+
+    batches = frame(spark, "batch_no INT, ids ARRAY<STRING>", [(n, [str(2 * n), str(2 * n + 1)]) for n in range(12)])
+    lookup = remote_lookup(call, schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS, connections, batches_per_task=2)
+    answers = run_lookups(batches.coalesce(1), lookup, str(tmp_path / "audit"))
+    assert tuples(answers.where("NOT ok").select("requested_id", "error_text")) == [("7", "ValueError: refused")]
+    logged = [row for row in read_json(tmp_path / "audit") if row["ok"]]
+    assert len(logged) == 23 and all(json.loads(row["answer"])["unread"] == row["requested_id"] for row in logged)
+    assert len(set((tmp_path / "tasks").read_text().split())) == 6
+
+
+def test_a_failure_never_erases_a_stored_list_of_cited_works(spark, odd_folder, tmp_path):
+    for answer, status in [({"data": [{"year": 2001}], "next": 5}, "found"), (OSError("down"), "failed")]:
+        call = partial(lambda fixed, ids: [fixed if ids == ["p1"] else None], answer)
+        lookup = remote_lookup(call, schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS)
+        result = lookup_reference_lists(spark, odd_folder, str(tmp_path), lookup)
+        assert tuples(result.where("status <> 'unknown'").select("paper_id", "status").distinct()) == [("p1", status)]
+        stored = reference_store(spark, str(tmp_path)).read().select("paper_id", "answer")
+        assert tuples(stored) == [("p1", '{"data": [{"year": 2001}], "next": 5}')]
+
+
+def test_recorded_conversions(spark, data_dir, tmp_path):
+    files = (row for row in read_rows(data_dir, "tei_files") if row["file_path"].lower().endswith(".xml"))
+    finished = {text_name(row["file_path"]).removesuffix("txt") + "pdf" for row in files if row["payload"]}
+    answers = sorted(read_rows(data_dir, "converter_responses"), key=lambda row: -row["attempt"])
+    final = {row["pdf_sha256"]: row for row in answers if row["attempt"] <= 8 and row["http_status"] not in (None, 503)}
+
+    def status(file_name: str, payload: bytes, **_) -> str:
+        answer = payload.startswith(b"%PDF-") and final.get(hashlib.sha256(payload).hexdigest())
+        is_good = answer and answer["http_status"] == 200 and answer["payload"]
+        return "skipped" if file_name in finished else "converted" if is_good else "failed"
+
+    expected = [(row["file_name"], status(**row)) for row in read_rows(data_dir, "stored_pdfs")]
+    assert {"converted", "failed"} <= {outcome for _, outcome in expected}
+    assert_rows(convert_pdfs_to_tei(spark, data_dir, str(tmp_path)).select("file_name", "status"), expected)
+    again = [(name, outcome.replace("converted", "skipped")) for name, outcome in expected]
+    assert_rows(convert_pdfs_to_tei(spark, data_dir, str(tmp_path)).select("file_name", "status"), again)
+
+
 def test_conversion_skips_finished_files_and_isolates_a_bad_one(spark, tmp_path):
     def converter(pdfs: list[bytes]) -> list[bytes]:
         note(tmp_path / "calls", len(pdfs))
@@ -184,7 +282,7 @@ def test_conversion_skips_finished_files_and_isolates_a_bad_one(spark, tmp_path)
     pdfs = frame(spark, schemas.STORED_PDFS, [(name, at(0), body) for name, body in bodies.items()])
     failures = [["bad.pdf", "RuntimeError: crashed"], ["empty.pdf", "empty file"], ["page.pdf", "not a PDF"]]
     for status in ("converted", "skipped"):
-        report = run_conversion(pdfs, converter, str(tmp_path), connections=1)
+        report = run_conversion(pdfs, remote_converter(converter, connections=1), str(tmp_path))
         finished = report.where("status <> 'failed'").select("file_path", "status")
         assert tuples(finished) == [("a.tei.xml", status), ("copy.tei.xml", status)]
         assert sorted(read_csv(tmp_path / "failures.csv")[1:]) == failures
@@ -198,7 +296,7 @@ def test_conversion_in_instalments_covers_every_file_in_bounded_batches(spark, t
         return [pdf.removeprefix(PDF) for pdf in pdfs]
 
     pdfs = frame(spark, schemas.STORED_PDFS, [(f"{number}.pdf", at(0), PDF + b"%d" % number) for number in range(20)])
-    run_conversion(pdfs, converter, str(tmp_path), batch_size=3, connections=1, instalments=2)
+    run_conversion(pdfs, remote_converter(converter, batch_size=3, connections=1), str(tmp_path), instalments=2)
     store = tei_store(spark, str(tmp_path))
     assert (store.version, max((tmp_path / "calls").read_text().split())) == (2, "3")
     assert_rows(store.read().select("file_name", "payload"), [(f"{n}.pdf", b"%d" % n) for n in range(20)])
@@ -229,12 +327,13 @@ def test_http_download_reports_any_status_and_opens_only_web_urls():
 
 
 def test_http_calls_are_retried_only_while_that_can_help():
-    lookups = [(429, b""), (200, b"[null]"), (404, b""), (200, b"{}")]
+    lookups = [(429, b""), (200, b"[null]"), (404, b""), (400, b""), (200, b"{}")]
     conversions = [(400, b""), (503, b""), (503, b""), (503, b""), (200, b"<TEI/>")]
     client, sent = scripted_client(*lookups, *conversions)
     assert client.post_ids(URL, ["p1"]) == [None]
     assert json.loads(sent[1].data) == {"ids": ["p1"]}
-    assert client.get_each("http://a.example/{id}/cited", ["p/1", "p2"]) == [None, {}]
+    unknown, bad, found = client.get_each("http://a.example/{id}/cited", ["p/1", "bad", "p2"])
+    assert (unknown, str(bad)[:8], found) == (None, "HTTP 400", {})
     assert sent[2].full_url == "http://a.example/p%2F1/cited"
     refused, overloaded, converted = client.convert(URL, [PDF] * 3)
     assert (str(refused)[:8], str(overloaded)[:8], converted) == ("HTTP 400", "HTTP 503", b"<TEI/>")
