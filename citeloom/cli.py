@@ -18,6 +18,7 @@ from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
 from citeloom.jobs.parse import run_extraction
 from citeloom.jobs.review import run_review
+from citeloom.operators.conversion import remote_converter
 from citeloom.operators.fetching import Fetcher, Network
 from citeloom.operators.lookups import remote_lookup
 from citeloom.operators.responses import DEFAULT_RULES
@@ -27,6 +28,7 @@ from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.plans.catalog import all_queries
 from citeloom.session import build_session
 from citeloom.sources import schemas
+from citeloom.sources.datasets import export_datasets
 from citeloom.sources.files import scan_pdf_folder
 from citeloom.sources.folders import export_files
 from citeloom.sources.http import HttpClient
@@ -83,6 +85,8 @@ def _select(spark: SparkSession, options: argparse.Namespace) -> None:
     """Enrich the hits and write datasets, screening sheets and a manifest of the best papers."""
     params = SelectionParams.from_json(options.params.read_text("utf-8")) if options.params else DEFAULT_PARAMS
     dataset = selection.run_selection(spark, options.data_dir, options.output_dir, params)
+    if options.export:
+        export_datasets(dataset, f"{options.output_dir}/export", options.export)
     selection.write_sheets(dataset, options.output_dir)
     selection.write_shortlist_manifest(spark, options.data_dir, options.output_dir, params).show(truncate=40)
 
@@ -102,10 +106,9 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the PDFs in the store of an output folder to TEI."""
     pdfs = PdfStore(spark, f"{options.output_dir}/store").read()
-    converter = partial(HttpClient(timeout=300, wait=7).convert, options.url)
-    report = run_conversion(
-        pdfs, converter, options.output_dir, connections=options.connections, instalments=options.instalments
-    )
+    call = partial(HttpClient(timeout=300, wait=7).convert, options.url)
+    converter = remote_converter(call, connections=options.connections)
+    report = run_conversion(pdfs, converter, options.output_dir, options.instalments)
     report.groupBy("status").count().show()
 
 
@@ -161,9 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--paper-url", required=True, help="batch endpoint for papers")
     lookup.add_argument("--author-url", required=True, help="batch endpoint for authors")
     lookup.add_argument("--references-url", required=True, help="endpoint for one paper's cited works, with {id}")
-    lookup.add_argument("--connections", type=int, default=1)
+    lookup.add_argument("--connections", type=int, default=8, help="requests at a time")
 
-    add(_select, "data_dir", "output_dir").add_argument("--params", type=Path, help="JSON parameter file")
+    select = add(_select, "data_dir", "output_dir")
+    select.add_argument("--params", type=Path, help="JSON parameter file")
+    select.add_argument("--export", choices=["csv", "parquet"], help="also write each run's dataset on its own")
 
     download = add(_download, "manifest", "output_dir", flags=["--as-files"])
     download.add_argument("--existing", help="folder of PDFs that need no download")

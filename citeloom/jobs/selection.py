@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators import enrichment, scoring
-from citeloom.operators.hits import clean_hits, first_hits, number_hits, with_sheet_names
+from citeloom.operators.hits import clean_hits, first_hits, with_sheet_names
 from citeloom.operators.quality import run_stats
 from citeloom.operators.records import current_papers
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import sinks
-from citeloom.sources.datasets import Datasets
+from citeloom.sources.datasets import Datasets, export_datasets
 from citeloom.sources.tables import load_table
 from citeloom.workspace import materialize
 
@@ -55,11 +55,18 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paper_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23-column dataset of every run, with one row per hit."""
-    hits = read_hits(spark, data_dir)
-    enriched = enrichment.enrich_hits(number_hits(hits), first_hits(hits), read_facts(spark, data_dir))
+    enriched = enrichment.enrich_hits(read_hits(spark, data_dir), read_facts(spark, data_dir))
     return enrichment.conform_dataset(with_sheet_names(enriched))
 
 
+def export_enriched(hit_rows: DataFrame, data_dir: str, export_dir: str, file_format: str = "csv") -> DataFrame:
+    """Enrich hits that may already hold dataset columns from the metadata in ``data_dir``, and export each run."""
+    enriched = enrichment.enrich_hits(clean_hits(hit_rows), read_facts(hit_rows.sparkSession, data_dir))
+    dataset = materialize(enrichment.conform_dataset(with_sheet_names(enriched), ["hit_id", "run_id"]))
+    export_datasets(dataset, export_dir, file_format)
+    return dataset
+
+
 def paper_metrics(spark: SparkSession, data_dir: str, params: SelectionParams = DEFAULT_PARAMS) -> DataFrame:
     """The selection metrics of every run's papers."""
     papers = enrichment.enrich_first_hits(read_hits(spark, data_dir), read_facts(spark, data_dir))

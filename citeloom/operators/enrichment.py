@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.authors import with_hindex_stats
 from citeloom.operators.citations import cited_years, newest_cited_year
-from citeloom.operators.hits import ROW_NUMBER, RUN_PAPER, first_hits
+from citeloom.operators.hits import ENTERED_CELLS, ROW_NUMBER, first_hits, hit_places
 from citeloom.operators.records import current_authors, current_papers, describe_papers
 from citeloom.operators.skew import attach
 
@@ -40,17 +40,7 @@ DATASET_TYPES = {
 DATASET_COLUMNS = tuple(DATASET_TYPES)
 SHEET_COLUMNS = DATASET_COLUMNS[:21]
 
-_FETCHED_COLUMNS = (
-    "citation_count",
-    "external_ids",
-    "is_open_access",
-    "open_access_pdf_url",
-    "journal_pages_range",
-    "pages_total",
-    "references_count",
-    "authors_hindex_list",
-    "mean_author_hindex",
-)
+_FETCHED_COLUMNS = (*(name for name in ENTERED_CELLS if name != "_max_cited_year"), "abstract", "doi")
 
 
 def paper_facts(paper_log: DataFrame, author_log: DataFrame, lists: DataFrame) -> DataFrame:
@@ -58,55 +48,53 @@ def paper_facts(paper_log: DataFrame, author_log: DataFrame, lists: DataFrame) -
     papers = with_hindex_stats(describe_papers(current_papers(paper_log)), current_authors(author_log))
     return papers.join(cited_years(lists), "paper_id", "left").select(
         "paper_id",
-        F.col("abstract").alias("fetched_abstract"),
-        F.col("doi").alias("fetched_doi"),
-        *_FETCHED_COLUMNS,
+        *(F.col(name).alias(f"fetched_{name}") for name in _FETCHED_COLUMNS),
+        F.col("journal.pages").isNotNull().alias("states_pages"),
         "cited_years",
     )
 
 
-def enrich_hits(
-    hits: DataFrame, firsts: DataFrame, facts: DataFrame, applies: Column | None = None
-) -> DataFrame:
-    """Add the paper's facts to every clean hit, neither dropping nor multiplying rows.
+def enrich_hits(hits: DataFrame, facts: DataFrame) -> DataFrame:
+    """Number the clean hits and add their paper's facts, neither dropping nor multiplying rows.
 
-    The fetched abstract wins over the hit's own, while the hit's own DOI wins over the fetched one.
-    Title, date and year stay the hit's, but the newest cited year is as of the year on the paper's
-    first hit, taken from ``firsts``. Rows where ``applies`` is false get nothing.
+    A fetched value wins over the hit's own, which stays where none was fetched; only for the DOI is it
+    the other way round. Title, date and year stay the hit's, but the newest cited year is as of the year
+    on the paper's first hit. Numbers and years are worked out on narrow columns, so whole hits are
+    shuffled twice at most.
     """
-    citing_years = firsts.select(*RUN_PAPER, F.col("year").alias("citing_year"))
-    return _add_facts(attach(hits, citing_years, RUN_PAPER), facts, applies)
+    return _add_facts(hits.join(hit_places(hits), "hit_id"), facts)
 
 
 def enrich_first_hits(hits: DataFrame, facts: DataFrame) -> DataFrame:
-    """The rows of :func:`enrich_hits` that are their paper's first in the run, for one join less."""
+    """The rows of :func:`enrich_hits` that are their paper's first in the run, without their numbers."""
     return _add_facts(first_hits(hits).withColumn("citing_year", F.col("year")), facts)
 
 
 def _add_facts(hits: DataFrame, facts: DataFrame, applies: Column | None = None) -> DataFrame:
     lookup_id = F.col("paper_id") if applies is None else F.when(applies, F.col("paper_id"))
-    joined = attach(
-        hits.withColumn("lookup_id", lookup_id), facts.withColumnRenamed("paper_id", "lookup_id"), ["lookup_id"]
-    )
-    return joined.withColumns(
-        {
-            "abstract": F.coalesce("fetched_abstract", "abstract"),
-            "doi": F.coalesce("doi", "fetched_doi"),
-            "_max_cited_year": newest_cited_year(F.col("cited_years"), F.col("citing_year")),
-        }
-    ).drop("lookup_id", "fetched_abstract", "fetched_doi", "cited_years", "citing_year")
-
-
-def enrich_complete_runs(
-    hits: DataFrame, firsts: DataFrame, facts: DataFrame, failed_runs: DataFrame
-) -> DataFrame:
+    facts = facts.withColumnRenamed("paper_id", "lookup_id")
+    fetched = {name: F.col(f"fetched_{name}") for name in _FETCHED_COLUMNS}
+    fetched["_max_cited_year"] = newest_cited_year(F.col("cited_years"), F.col("citing_year"))
+    values = fetched | {name: _preferred(name, fetched[name]) for name in hits.columns if name in fetched}
+    joined = attach(hits.withColumn("lookup_id", lookup_id), facts, ["lookup_id"])
+    return joined.withColumns(values).drop(*facts.columns, "citing_year")
+
+
+def _preferred(name: str, fetched: Column) -> Column:
+    if name == "journal_pages_range":
+        return F.when(F.col("states_pages"), fetched).otherwise(F.col(name))
+    return F.coalesce(name, fetched) if name == "doi" else F.coalesce(fetched, name)
+
+
+def enrich_complete_runs(hits: DataFrame, facts: DataFrame, failed_runs: DataFrame) -> DataFrame:
     """Enrich all of a run or none of it, and say which in ``enriched``.
 
     Papers with and without fetched values cannot be ranked against each other, so a run whose lookups
     partly failed keeps its input values throughout.
     """
-    flagged = attach(hits, failed_runs.select("run_id", F.lit(False).alias("enriched")), ["run_id"])
-    return enrich_hits(flagged.fillna(True, ["enriched"]), firsts, facts, F.col("enriched"))
+    placed = hits.join(hit_places(hits), "hit_id")
+    flagged = attach(placed, failed_runs.select("run_id", F.lit(False).alias("enriched")), ["run_id"])
+    return _add_facts(flagged.fillna(True, ["enriched"]), facts, F.col("enriched"))
 
 
 def resolve_hit_dois(hits: DataFrame, papers: DataFrame) -> DataFrame:

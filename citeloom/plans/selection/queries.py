@@ -77,10 +77,8 @@ def export_review_sheet(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def gate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich only the runs whose paper and author lookups all succeeded, and flag the others."""
-    hits = selection.read_hits(spark, data_dir)
     gated = enrichment.enrich_complete_runs(
-        number_hits(hits),
-        first_hits(hits),
+        selection.read_hits(spark, data_dir),
         selection.read_facts(spark, data_dir),
         failed_runs(load_table(spark, data_dir, "lookup_calls")),
     )
@@ -157,6 +155,4 @@ def shortlist_manifest(
 
 
 def _enriched_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's rows without their provenance numbers, which counting does not need."""
-    hits = selection.read_hits(spark, data_dir)
-    return enrichment.enrich_hits(hits, first_hits(hits), selection.read_facts(spark, data_dir))
+    return enrichment.enrich_hits(selection.read_hits(spark, data_dir), selection.read_facts(spark, data_dir))

@@ -37,9 +37,14 @@ class Datasets:
         return self.read().where(F.col("run_id") == run_id).drop("run_id")
 
     def export(self, path: str, file_format: str = "csv") -> None:
-        """Write each run's 23 columns in row order to a folder of its own, as CSV or Parquet."""
-        write = {"csv": sinks.write_csv, "parquet": sinks.write_parquet}[file_format]
-        write(self.read(), path, DATASET_COLUMNS, per=["run_id"], order=[ROW_NUMBER])
+        """Apply :func:`export_datasets` to all stored runs."""
+        export_datasets(self.read(), path, file_format)
+
+
+def export_datasets(dataset: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Write each run's 23 columns in row order to the folder ``run_id=N``, as CSV or Parquet, replacing it."""
+    write = {"csv": sinks.write_csv, "parquet": sinks.write_parquet}[file_format]
+    write(dataset, path, DATASET_COLUMNS, per=["run_id"], order=[ROW_NUMBER])
 
 
 def _latest_of_each_run(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def test_a_review_from_landed_pages_to_text_files(tmp_path, monkeypatch):
     commands = [
         ["collect", folder, folder],
         ["lookup", folder, "--paper-url", "papers", "--author-url", "authors", "--references-url", "{id}"],
-        ["select", folder, folder],
+        ["select", folder, folder, "--export", "csv"],
         ["download", f"{folder}/manifest.csv", folder, "--as-files"],
         ["convert", "converter", folder],
         ["parse", folder, "--remove-citations", "--as-files"],
@@ -45,6 +45,7 @@ def test_a_review_from_landed_pages_to_text_files(tmp_path, monkeypatch):
     assert [cli.main(command) for command in commands] == [0] * len(commands)
     sheet = dict(zip(*read_csv(tmp_path / "sheet/run_id=0")))
     assert (sheet["paperId"], sheet["_max_cited_year"], sheet["mean_author_hindex"]) == ("p1", "2019", "4.0")
+    assert [len(row) for row in read_csv(tmp_path / "export/run_id=0")] == [23, 23]
     assert (tmp_path / "pdfs/_A__title.pdf").read_bytes() == PDF
     assert (tmp_path / "txt/_A__title.txt").read_text() == "Full text ."
 

@@ -63,6 +63,13 @@ def test_enrichment_stays_in_the_jvm_and_never_gathers_in_one_task(spark, odd_fo
     assert set(shuffles(plan)) == {"hashpartitioning"}
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_whole_hits_are_shuffled_twice_at_most(spark, odd_folder, capsys):
+    paper_set(spark, odd_folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("title#" in columns for columns in shuffled) == 2
+
+
 def test_unused_fields_are_not_read(spark, odd_folder):
     assert not re.search("abstract|title|external_ids", columns_read(final_plan(selection_metrics(spark, odd_folder))))
     assert not re.search("abstract|authors", columns_read(final_plan(page_counts(spark, odd_folder))))

@@ -25,6 +25,7 @@ from tests.support import (
     read_lines,
     stated_result,
     tuples,
+    write_files,
     write_tables,
 )
 
@@ -112,3 +113,19 @@ def test_senseless_parameters_are_refused(wrong):
 def test_the_download_stage_can_read_the_shortlist(spark, odd_folder, tmp_path):
     manifest = queries.shortlist_manifest(spark, odd_folder, str(tmp_path))
     assert_rows(scan_manifest(spark, str(tmp_path / "manifest.csv")), manifest.drop("runs", "best_rank"))
+
+
+def test_hand_entered_values_stay_unless_a_usable_one_is_fetched(spark, tmp_path):
+    record = {"record_seq": 1, "paper_id": "p1", "citation_count": 0, "journal": {"pages": "e7"}}
+    write_tables(tmp_path, paper_records=[record], author_records=[], reference_lists=[])
+    header = "paperId,citation_count,open_access_pdf_url,journal_pages_range,pages_total,is_open_access"
+    lines = [header, "p1,5,u1,1-3,3.0,TRUE", "p1,,,,,", "p2,7,u2,1-4,4,FALSE"]
+    data_dir = write_files(tmp_path, {"hits/broad.csv": "\n".join(lines)})
+    assert_rows(
+        queries.build_paper_set(spark, data_dir).select(*header.split(",")),
+        [("p1", 0, "u1", "e7", 3, True), ("p1", 0, None, "e7", None, None), ("p2", 7, "u2", "1-4", 4, False)],
+    )
+
+
+def test_the_batch_size_may_stand_with_the_service_settings():
+    assert SelectionParams.from_json('{"service": {"batch_size": 7}}').batch_size == 7
