@@ -1,0 +1,39 @@
+"""Side tables of a stream, laid out so that a small batch reads a small part of them.
+
+Rows carry the hash ``bucket`` of their key and are sorted by it within each file. A batch names its
+buckets in a filter, by which the Parquet reader skips all other row groups and pages.
+"""
+
+from heapq import nlargest
+from itertools import chain, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+BUCKETS = 4096
+_RANGES = 64
+
+
+def with_bucket(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add the bucket of ``keys``."""
+    return rows.withColumn(BUCKET, F.pmod(F.hash(*keys), F.lit(BUCKETS)))
+
+
+def clustered(rows: DataFrame) -> DataFrame:
+    """Rows with a bucket, in the order in which they are to be written."""
+    return rows.sortWithinPartitions(BUCKET)
+
+
+def in_buckets_of(rows: DataFrame, *keys: str) -> Column:
+    """A filter that passes the buckets in which the ``keys`` of ``rows`` lie.
+
+    At most ``BUCKETS`` numbers are collected. The filter is a few ranges, split at the widest gaps, since
+    Parquet's page index would judge a list of values by its two ends only.
+    """
+    touched = sorted(with_bucket(rows, *keys).agg(F.collect_set(BUCKET)).first()[0])
+    if not touched:
+        return F.lit(False)
+    gaps = sorted(nlargest(_RANGES - 1, pairwise(touched), key=lambda gap: gap[1] - gap[0]))
+    ends = [touched[0], *chain(*gaps), touched[-1]]
+    return F.expr(" OR ".join(f"{BUCKET} >= {low} AND {BUCKET} <= {high}" for low, high in zip(ends[::2], ends[1::2])))

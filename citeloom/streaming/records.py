@@ -3,13 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.operators import records
 from citeloom.operators.authors import byline_entries, hindex_stats
-from citeloom.operators.skew import attach
+from citeloom.operators.skew import attach, first_per_group
 from citeloom.sources.store import StoredTable
+from citeloom.streaming.buckets import BUCKET, clustered, in_buckets_of, with_bucket
 from citeloom.streaming.feeds import as_revision, batch_label, drain, drain_into_table, latest_revision
-from citeloom.workspace import materialize
+from citeloom.workspace import materialize, release
 
 _latest_paper = partial(records.latest_record_per_key, key="paper_id")
 _latest_author = partial(records.latest_record_per_key, key="author_id")
@@ -31,26 +33,39 @@ def load_paper_fields(log: DataFrame, folder: str) -> StoredTable:
 
 
 def track_hindexes(author_log: DataFrame, papers: DataFrame, folder: str) -> DataFrame:
-    """Keep the h-index list and mean of the current ``papers``, redoing those whose authors arrive."""
+    """Keep the h-index list and mean of the current ``papers``, redoing those whose authors arrive.
+
+    A batch reads only the buckets of its authors, of their papers, and of those papers' other authors.
+    """
     spark = papers.sparkSession
-    arrivals = records.identify_authors(author_log).select("author_id", "record_seq", "h_index")
-    authors = StoredTable(spark, f"{folder}/authors", arrivals.schema, _latest_author)
-    bylines = materialize(papers.select("paper_id", "authors"))
-    entries = materialize(byline_entries(bylines))
+    identified = records.identify_authors(author_log).select("author_id", "record_seq", "h_index")
+    arrivals = with_bucket(identified, "author_id")
+    authors = StoredTable(spark, f"{folder}/authors", arrivals.schema, _latest_in_bucket)
+    bylines = materialize(clustered(with_bucket(papers.select("paper_id", "authors"), "paper_id")))
+    by_author = materialize(clustered(with_bucket(byline_entries(bylines), "author_id")))
 
-    def rate(paper_ids: DataFrame, revision: int) -> DataFrame:
-        stats = hindex_stats(entries.join(paper_ids, "paper_id", "left_semi"), authors.read())
-        return as_revision(paper_ids.join(stats, "paper_id", "left").fillna(0, ["authors_rated"]), revision)
+    def rate(some: DataFrame, known: DataFrame, revision: int) -> DataFrame:
+        rated = some.select("paper_id").join(hindex_stats(byline_entries(some), known), "paper_id", "left")
+        return as_revision(rated.fillna(0, ["authors_rated"]), revision)
 
-    unrated = rate(bylines.select("paper_id"), -1)
-    table = StoredTable(spark, f"{folder}/table", unrated.schema, latest_revision("paper_id"))
-    table.append(rate(bylines.select("paper_id").join(table.read(), "paper_id", "left_anti"), -1))
+    table = StoredTable(spark, f"{folder}/table", rate(bylines, authors.read(), -1).schema, latest_revision("paper_id"))
+    table.append(rate(bylines.join(table.read(), "paper_id", "left_anti"), authors.read(), -1))
 
     def update(batch: DataFrame, batch_no: int) -> None:
         label = batch_label(batch_no)
         authors.upsert(batch, label)
-        touched = attach(entries, authors.read_commit(label), ["author_id"], "left_semi")
-        table.append(rate(touched.select("paper_id").distinct(), batch_no), label)
+        arrived = authors.read_commit(label)
+        entries = attach(by_author.where(in_buckets_of(arrived, "author_id")), arrived, ["author_id"], "left_semi")
+        touched = materialize(bylines.where(in_buckets_of(entries, "paper_id")).join(entries, "paper_id", "left_semi"))
+        known = authors.read().where(in_buckets_of(byline_entries(touched), "author_id"))
+        table.append(rate(touched, known, batch_no), label)
+        release(touched)
 
     drain(arrivals, folder, update)
+    release(bylines, by_author)
     return table.read().drop("revision")
+
+
+def _latest_in_bucket(authors: DataFrame) -> DataFrame:
+    """Grouping by the bucket as well lets a filter on it pass through the merge, and sorts the result by it."""
+    return first_per_group(authors, [BUCKET, "author_id"], [F.desc("record_seq")])
