@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.models.features import slot_matrix, word_slots
+from citeloom.operators.skew import attach
+from citeloom.workspace import materialize, materialize_lookup
 
 SLOTS = 2**17
-MAX_CLASSES = 64
 
 _SHRINKAGE = 2
 _MIN_STANDARD_ERRORS = 2
+# Weights are summed as whole millionths, so that the order of the terms cannot change a prediction.
+_WEIGHT_SCALE = 1_000_000
 
 
 def score_texts(papers: DataFrame) -> DataFrame:
@@ -32,14 +35,38 @@ def score_texts(papers: DataFrame) -> DataFrame:
 
 
 def classify_texts(papers: DataFrame) -> DataFrame:
-    """Add ``predicted``, the likeliest of the ``MAX_CLASSES`` most frequent train labels; null without any."""
-    sizes = papers.where(F.col("split") == "train").groupBy("label").count()
-    classes = [row["label"] for row in sizes.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
-    if not classes:
-        return papers.withColumn("predicted", F.lit(None).cast(papers.schema["label"].dataType))
-    best = F.array_position("evidence", F.array_max("evidence")).cast("int")
-    predicted = F.element_at(F.lit(classes), best).alias("predicted")
-    return papers.withColumn("evidence", _evidence(papers, classes)).select(*papers.columns, predicted)
+    """Replace ``words`` by ``predicted``, the likeliest of any number of train labels; null without any.
+
+    The weights are a sparse table of telling (slot, label) pairs. A paper is scored for the labels that one
+    of its words speaks for or against, and for the most frequent label.
+    """
+    hashed = materialize(papers.withColumn("slots", _slots()).drop("words"))
+    train = hashed.where(F.col("split") == "train")
+    counts = materialize(train.select("label", F.explode("slots").alias("slot")).groupBy("label", "slot").count())
+    sizes = counts.where(F.col("slot") == SLOTS).select("label", (F.col("count") + 1).alias("size"))
+    total, most_frequent = sizes.agg(F.sum("size"), F.min_by("label", F.struct(-F.col("size"), "label"))).first()
+    shares = materialize_lookup(sizes.select("label", (F.col("size") / F.lit(total)).alias("share")))
+
+    count, share, expected = F.col("count"), F.col("share"), F.col("slot_total") * F.col("share")
+    is_telling = (count - expected) ** 2 >= _MIN_STANDARD_ERRORS**2 * expected * (1 - share)
+    pairs = attach(counts, counts.groupBy("slot").agg(F.sum(count).alias("slot_total")), ["slot"]).join(shares, "label")
+    weights = materialize_lookup(
+        pairs.where(F.when(F.col("slot") == SLOTS, F.col("label") == most_frequent).otherwise(is_telling)).select(
+            "slot",
+            F.col("label").alias("predicted"),
+            (F.log((count + _SHRINKAGE) / (expected + _SHRINKAGE)) * _WEIGHT_SCALE).cast("bigint").alias("weight"),
+            (F.log(share) * _WEIGHT_SCALE).cast("bigint").alias("prior"),
+        )
+    )
+    best = (
+        hashed.select("paper_id", F.explode("slots").alias("slot"))
+        .join(weights, "slot")
+        .groupBy("paper_id", "predicted")
+        .agg((F.sum("weight") + F.max("prior")).alias("evidence"))
+        .groupBy("paper_id")
+        .agg(F.min_by("predicted", F.struct(-F.col("evidence"), "predicted")).alias("predicted"))
+    )
+    return hashed.drop("slots").join(best, "paper_id", "left")
 
 
 def flag_suggestions(scored: DataFrame, count: int = 100) -> DataFrame:
@@ -49,10 +76,14 @@ def flag_suggestions(scored: DataFrame, count: int = 100) -> DataFrame:
     return scored.join(suggestions, "paper_id", "left").fillna(False, ["suggested"])
 
 
+def _slots() -> Column:
+    """A paper's word slots and the slot after the last, which counts the papers and carries the prior."""
+    return F.array_append(word_slots(F.col("words"), SLOTS), SLOTS)
+
+
 def _evidence(papers: DataFrame, classes: list) -> Column:
     """Learn from the train split, and give a paper's log evidence for each class as an array."""
-    # Every paper also has the slot after the last, which counts the papers and carries the prior.
-    slots = F.array_append(word_slots(F.col("words"), SLOTS), SLOTS)
+    slots = _slots()
     occurrences = papers.where(F.col("split") == "train").select("label", F.explode(slots).alias("slot"))
     per_class = (F.count_if(F.col("label") == label) for label in classes)
     weights = _weights(slot_matrix(occurrences.groupBy("slot").agg(*per_class), SLOTS))

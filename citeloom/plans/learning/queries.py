@@ -23,7 +23,7 @@ def predict_review_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_field_of_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's main field by its text, to recover untagged ones that the field filter drops."""
-    return classify_texts(_examples(spark, data_dir, F.get("fields_of_study", 0))).drop("words")
+    return classify_texts(_examples(spark, data_dir, F.get("fields_of_study", 0)))
 
 
 def score_topic_relevance(

@@ -48,6 +48,27 @@ def test_fields_are_recognised(spark, supplied, tmp_path):
     assert by_paper(queries.predict_field_of_study(spark, changed))["predicted"].equals(predicted["predicted"])
 
 
+def test_all_of_a_hundred_separable_fields_are_predicted(spark, tmp_path):
+    rows = [
+        {"paper_id": f"{field}-{year}", "title": f"on word{field}", "pub_year": year, "fields_of_study": [f"f{field}"]}
+        for field in range(100)
+        for year in range(2018 + field % 3, 2027)
+    ]
+    predicted = by_paper(queries.predict_field_of_study(spark, write_tables(tmp_path, paper_corpus=rows)))
+    assert (predicted["label"] == predicted["predicted"]).all()
+
+
+def test_topic_scores_ignore_held_out_labels_and_the_two_query_words(spark, supplied, tmp_path):
+    rows = [
+        row | {"title": f"intrusion detection {row['title'] or ''}"} if (row["pub_year"] or 0) >= 2025 else row
+        for row in read_rows(supplied, "paper_corpus")
+    ]
+    scored = by_paper(queries.score_topic_relevance(spark, supplied))
+    again = by_paper(queries.score_topic_relevance(spark, write_tables(tmp_path, paper_corpus=rows)))
+    assert again["label"].sum() > scored["label"].sum()
+    assert np.allclose(again["score"], scored["score"], rtol=0, atol=1e-9)
+
+
 def test_the_topic_is_learnt_without_its_own_words(spark, supplied):
     scored = by_paper(queries.score_topic_relevance(spark, supplied))
     matches = stated_result(supplied, "search_proximity")["paper_id"].to_pylist()
