@@ -1,7 +1,7 @@
 """Iterative work on the citation graph and on links between versions of a work.
 
 Every iteration ends in a table in the shared folder, so plans stay short and a lost executor costs
-one iteration at most.
+one iteration at most. A table is freed once the next has superseded it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from citeloom.functions.text import tokens
 from citeloom.operators.citations import cited_ids
 from citeloom.operators.skew import attach
 from citeloom.session import parallel_tasks
-from citeloom.workspace import materialize, materialize_counted, materialize_measured
+from citeloom.workspace import materialize, materialize_counted, materialize_measured, release
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -38,8 +38,8 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
     advance in the same jobs, and the search ends when a step finds no new paper.
     """
     node = ["direction", "paper_id"]
-    edges = outgoing_links(lists).select("paper_id", F.explode("cited").alias("cited"))
-    links = materialize(edges).select(
+    edges = materialize(outgoing_links(lists).select("paper_id", F.explode("cited").alias("cited")))
+    links = edges.select(
         F.inline(F.array(_link("backward", "paper_id", "cited"), _link("forward", "cited", "paper_id")))
     )
     frontier, found = materialize_counted(
@@ -50,7 +50,7 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("via_paper_id"),
         )
     )
-    visited, depth = frontier, 0
+    visited, levels, depth = frontier, [frontier], 0
     while found:
         depth += 1
         reached = (
@@ -60,9 +60,13 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
             .withColumnRenamed("target", "paper_id")
         )
         frontier, found = materialize_counted(reached.join(visited, node, "left_anti"))
-        visited = visited.union(frontier)
         if depth % _LEVELS_PER_TABLE == 0:
             visited = materialize(visited)
+            release(*levels)
+            levels = [visited]
+        visited = visited.union(frontier)
+        levels.append(frontier)
+    release(edges)
     return visited
 
 
@@ -96,9 +100,12 @@ def pagerank(lists: DataFrame, damping: float = DAMPING, iterations: int = ITERA
             .groupBy("number")
             .agg(F.sum("share").alias("inflow"))
         )
+        superseded = inflow
         inflow, measured = materialize_measured(received, total=sum_or_zero("inflow"))
         total_inflow = measured["total"]
+        release(superseded)
     targets.unpersist()
+    release(links)
     return papers.join(inflow, "number", "left").select("paper_id", score().alias("score"), "cited_by", "cites")
 
 
@@ -137,7 +144,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        superseded, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(superseded, halfway)
     return edges
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.citations import cited_ids
 from citeloom.operators.hits import identified, mode_label
 from citeloom.operators.skew import number_rows
-from citeloom.workspace import materialize_counted
+from citeloom.workspace import materialize_lookup
 
 # Quantiles are off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 10_000
@@ -52,19 +52,22 @@ def estimate_distinct_papers(hits: DataFrame) -> DataFrame:
 def estimate_overlaps(sightings: DataFrame) -> DataFrame:
     """For each pair of searches, estimates of the papers that either and that both have found.
 
-    Hits are reduced to one sketch per search. Only sketches are paired, once for each row of the result.
+    Hits are reduced to one sketch per search. Ids are paired first, and their sketches are then looked up.
     """
-    sketches, searches = materialize_counted(
+    sketches = materialize_lookup(
         sightings.where(F.col("paperId") != "")
         .groupBy("search_id")
         .agg(F.theta_sketch_agg("paperId", SKETCH_BITS).alias("sketch"))
     )
-    numbered = number_rows(sketches, [], ["search_id"], "place")
+    searches = sketches.count()
+    numbered = number_rows(sketches.select("search_id"), [], ["search_id"], "place")
     later_places = F.when(F.col("place") < searches, F.sequence(F.col("place") + 1, F.lit(searches)))
-    first = numbered.withColumn("place", F.explode(later_places)).toDF("search_a", "sketch_a", "place")
+    pairs = numbered.withColumn("place", F.explode(later_places)).toDF("search_a", "place")
+    pairs = pairs.join(numbered.toDF("search_b", "place"), "place")
+    first = pairs.join(sketches.toDF("search_a", "sketch_a"), "search_a")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return first.join(numbered.toDF("search_b", "sketch_b", "place"), "place").select(
+    return first.join(sketches.toDF("search_b", "sketch_b"), "search_b").select(
         "search_a", "search_b", either.alias("union_papers"), F.least(both, either).alias("shared_papers")
     )
 

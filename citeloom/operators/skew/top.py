@@ -1,7 +1,8 @@
 """The first few rows of each group.
 
 Spark runs a filter on ``row_number`` as a group limit on both sides of the shuffle. Every map task
-passes on at most ``k`` rows of a group, so a hot group never gathers in one task.
+passes on at most ``k`` rows of a group, so a hot group never gathers in one task. Beyond Spark's
+threshold for that, a group is dealt into parts, and only the first ``k`` rows of each part meet.
 """
 
 from collections.abc import Sequence
@@ -9,15 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.session import parallel_tasks
+
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
     """Each group's first ``k`` rows by ``order``, numbered from 1 in the column ``rank``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+    if k > 1 and k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        rows = _ranked(rows, [*keys, F.pmod(F.xxhash64("*"), F.lit(parallel_tasks(rows.sparkSession)))], order, k, rank)
+    return _ranked(rows, keys, order, k, rank)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each group's first row by ``order``, taken whole, nulls included."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
+def _ranked(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= k)

@@ -98,3 +98,9 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, hot_rows):
 def test_top_rows_are_cut_before_the_shuffle(hot_rows):
     plan = final_plan(top_per_group(hot_rows, ["key"], ["id"], 3, "place").where("id < 0"))
     assert plan.index("Final\n") < plan.index("Exchange") < plan.index("Partial")
+
+
+def test_a_long_shortlist_splits_a_hot_group(spark):
+    best = top_per_group(spark.range(60_000).withColumn("run", F.col("id") % 2), ["run"], [F.desc("id")], 5000, "place")
+    assert_rows(best.select("id", "place"), [(number, (60_001 - number) // 2) for number in range(50_000, 60_000)])
+    assert final_plan(best).count("Exchange") == 2
