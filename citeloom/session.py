@@ -7,11 +7,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split the hot partitions of a join even where the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows of one key compress so well that Spark's own limits (256 MB, five times the median) let a
-    # task with a third of all rows pass as normal.
+    # Rows of one key compress so well that Spark's own factor of five lets a hot partition pass as normal.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Streams that must never count a row twice remember more keys than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

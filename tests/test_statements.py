@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as its statement."""
 
+from pathlib import Path
+
 import pytest
 
 from citeloom.plans.catalog import all_queries
@@ -9,11 +11,12 @@ from tests.support import assert_table, data_folder, stated_result
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("tables", ["supplied", "odd"])
+@pytest.mark.parametrize("tables", ["supplied", "odd", *(["dirty"] if Path(data_folder("odd")).exists() else [])])
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in QUERIES])
 def test_query_equals_its_statement(spark, spark_at_scale, odd_folder, side_by_side, name, tables):
     def compare(name: str, tables: str) -> None:
-        session, data_dir = (spark_at_scale, odd_folder) if tables == "odd" else (spark, data_folder("sf0.01"))
+        supplied = data_folder("odd" if tables == "dirty" else "sf0.01")
+        session, data_dir = (spark_at_scale, odd_folder) if tables == "odd" else (spark, supplied)
         expected = stated_result(data_dir, name)
         assert expected.num_rows > 0
         assert_table(QUERIES[name](session, data_dir), expected)
