@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrays import computed_once
 from citeloom.llm.columns import look_up, spare_name, text_of, with_fields
 from citeloom.llm.extraction.page import Page
 from citeloom.llm.urls import url_parts
@@ -30,13 +31,16 @@ def vote_on_paths(
     pages while the articles around it differ. Pages without a host or without prose do not vote.
     """
     sides = pages.select(url_parts(url)["host"].alias("host"), _markup(html).alias("html")).where(F.col("host") != "")
-    ballots = with_fields(sides, F.struct(F.arrow_udf(_ballots, "ARRAY<STRUCT<path LONG, checksum LONG>>")("html").alias("seen")))
-    entries = ballots.select("host", F.get("seen", 0)["checksum"].alias("article"), F.posexplode("seen").alias("at", "it"))
+    ballot = F.arrow_udf(_ballots, "ARRAY<STRUCT<path LONG, checksum LONG>>")("html")
+    entries = sides.select("host", computed_once(ballot).alias("seen")).select(
+        "host", F.get("seen", 0)["checksum"].alias("article"), F.posexplode("seen").alias("at", "it")
+    )
+    is_constant = (F.min("it.checksum") == F.max("it.checksum")) & (F.min("article") < F.max("article"))
     tallies = materialize(
         entries.groupBy("host", F.col("it.path").alias("path")).agg(
             F.count_if(F.col("at") == 0).alias("votes"),
             F.count("*").alias("sightings"),
-            ((F.min("it.checksum") == F.max("it.checksum")) & (F.min("article") < F.max("article"))).alias("is_constant"),
+            is_constant.alias("is_constant"),
         )
     )
     turnout = tallies.groupBy("host").agg(F.sum("votes").alias("voters"))
@@ -76,16 +80,9 @@ def _pages(htmls: pa.Array) -> Iterator[Page]:
 
 
 def _ballots(htmls: pa.Array) -> pa.Array:
-    """For each page, its best container and then the lesser ones inside that."""
-
-    def ballot(page: Page) -> list[tuple[int, int]]:
-        main = page.best()
-        seen = (it for it in page.inside(main) if it is main or 0 < 2 * it.characters < main.characters)
-        return [(it.path, it.checksum) for it in seen] if main.score else []
-
-    return pa.array(map(ballot, _pages(htmls)), pa.list_(_BALLOT))
+    return pa.array(map(Page.ballot, _pages(htmls)), pa.list_(_BALLOT))
 
 
 def _texts(htmls: pa.Array, winning: pa.Array, fixed: pa.Array) -> pa.Array:
     layouts = zip(_pages(htmls), winning.to_pylist(), fixed.to_pylist())
-    return pa.array((page.text(page.inside(page.best(won or ()), skip or ())) for page, won, skip in layouts), pa.string())
+    return pa.array((page.text(won or (), skipped or ()) for page, won, skipped in layouts), pa.string())

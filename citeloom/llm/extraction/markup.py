@@ -11,6 +11,7 @@ _MARKUP = re.compile(
       | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # From the HTML standard: elements without content, those that stay within a line of text, and for some
@@ -71,7 +72,7 @@ class Markup:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.blocks[-1].append((" ", self._open[-1]))
+            self._break_line()
         elif tag not in _INLINE and not self._open_tags.get("svg"):
             self._break_block()
             while (holder := self._open[-1].holder.tag) in ("p", "head") or holder in _ENDED_BY.get(tag, ()):
@@ -97,6 +98,13 @@ class Markup:
             if closed == tag:
                 break
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        latest = (text for text, _ in reversed(self.blocks[-1]) if text == _LINE_BREAK or text.strip())
+        if next(latest, None) == _LINE_BREAK:
+            self._break_block()
+        self.blocks[-1].append((_LINE_BREAK, self._open[-1]))
+
     def _break_block(self) -> None:
         if self.blocks[-1]:
             self.blocks.append([])

@@ -1,33 +1,21 @@
 """Scoring the containers of one page, and taking the text of one of them."""
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from typing import NamedTuple
 
 from citeloom.llm.extraction.markup import Element, Markup
+from citeloom.llm.extraction.roles import HEADINGS, Role, role_of
 
 _CONTAINERS = frozenset("body main article section div td center form".split())
 _LISTS = frozenset("ul ol dl".split())
 
-# Tags, roles and words in class names and ids that mark what is around an article.
-_FURNITURE_TAGS = frozenset("nav aside footer menu dialog template button select svg object video audio".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search
-    masthead banner footer contentinfo copyright sidebar complementary widget related recommended tags
-    notice cookie cookies consent alert dialog popup modal newsletter subscribe signup login share social byline
-    ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo comment comments reply replies""".split()
-)
-_CONTENT_WORDS = frozenset("article main content post entry story".split())
-_NAMES = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""display\s*:\s*none|(?<![\w-])hidden(?=\s|=|\Z)|aria-hidden=["']?true""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SERIAL = re.compile(r"(?<=[-_])[0-9a-f]*[0-9][0-9a-f]*\b|[0-9]{3,}\b")
-
 _SHARE_FOR_PARENT = 0.6
-_CONTENT_BONUS, _ARTICLE_BONUS, _HEADLINE_BONUS = 1.2, 2.0, 1.3
+_CONTENT_BONUS, _ARTICLE_BONUS, _HEADLINE_BONUS = 1.2, 2.0, 1.5
+_BLOCKS_AFTER_HEADLINE = 3
 _LINK_SHARE_OF_MENUS = 0.7
 
 
@@ -69,8 +57,8 @@ class Page:
         self._pass_scores_up()
 
     def best(self, winning_paths: Sequence[int] = ()) -> Container:
-        """The best container on the first of ``winning_paths`` that has prose here, or else the best of all."""
-        choices = ([it for it in self.containers if it.path == path and it.score > 0] for path in winning_paths)
+        """The best container on the first of ``winning_paths`` that this page has, or else the best of all."""
+        choices = ([it for it in self.containers if it.path == path] for path in winning_paths)
         return max(next(filter(None, choices), self.containers), key=lambda it: it.score * it.bonus)
 
     def inside(self, main: Container, fixed_paths: Collection[int] = ()) -> list[Container]:
@@ -82,34 +70,50 @@ class Page:
                 kept[it] = None
         return list(kept)
 
-    def text(self, containers: Collection[Container]) -> str:
-        """The blocks of ``containers``. If they have no headline, the last one before them leads."""
+    def headline(self, containers: Collection[Container]) -> _Block | None:
+        """The headline that stands just before the text of ``containers``, unless they have their own."""
+        places = self._places(containers)
+        if not places or self.blocks[places[0]].tag in HEADINGS or any(self.blocks[at].tag == "h1" for at in places):
+            return None
+        before = self.blocks[max(0, places[0] - _BLOCKS_AFTER_HEADLINE) : places[0]]
+        return next((block for block in reversed(before) if block.tag == "h1"), None)
+
+    def text(self, winning_paths: Sequence[int] = (), fixed_paths: Collection[int] = ()) -> str:
+        """The blocks of the :meth:`best` container, after its :meth:`headline`."""
+        containers = self.inside(self.best(winning_paths), fixed_paths)
+        headline = self.headline(containers)
+        lead = [headline.text] if headline and headline.container.path not in fixed_paths else []
+        return "\n".join(lead + [self.blocks[place].text for place in self._places(containers)])
+
+    def ballot(self) -> list[tuple[int, int]]:
+        """The path and checksum of the best container, and then of the lesser parts that its text would take in."""
+        main, *inner = containers = self.inside(self.best())
+        seen = [(it.path, it.checksum) for it in inner if 0 < 2 * it.characters < main.characters]
+        if headline := self.headline(containers):
+            seen.append((headline.container.path, zlib.crc32(headline.text.encode())))
+        return [(main.path, main.checksum), *seen] if main.score else []
+
+    def _places(self, containers: Collection[Container]) -> list[int]:
         kept = set(containers)
-        places = [place for place, block in enumerate(self.blocks) if block.container in kept]
-        if places and all(self.blocks[place].tag != "h1" for place in places):
-            places[:0] = [place for place in range(places[0]) if self.blocks[place].tag == "h1"][-1:]
-        return "\n".join(self.blocks[place].text for place in places)
+        return [place for place, block in enumerate(self.blocks) if block.container in kept]
 
     def _find_containers(self, markup: Markup) -> dict[Element, Container]:
-        """The nearest container of every element that is not furniture."""
-        root, wrappers = markup.elements[0], _wrappers(markup)
+        """The nearest container of every element that is not furniture. A header is, outside an article."""
+        root, wrappers, known_role = markup.elements[0], _wrappers(markup), cache(role_of)
         self.containers.append(Container(root, None, 0, 1.0))
-        homes, in_content = {root: self.containers[0]}, set()
+        homes, in_article = {root: self.containers[0]}, set()
         for element in markup.elements[1:]:
             if (home := homes.get(element.parent)) is None:
                 continue
-            names = {key.lower(): "".join(value) for key, *value in _NAMES.findall(element.attributes)}
-            words = {element.tag, *map(str.lower, _NAME_WORD.findall(" ".join(names.values())))}
-            is_content = element.parent in in_content or not words.isdisjoint(_CONTENT_WORDS)
-            if element not in wrappers and _is_furniture(element, words, is_content):
+            role = known_role(element.tag, "" if element.parent.holder.tag == "pre" else element.attributes)
+            if role.is_article or element.parent in in_article:
+                in_article.add(element)
+            if (role.is_furniture or (role.is_header and element not in in_article)) and element not in wrappers:
                 continue
-            if is_content and element.tag not in ("html", "body"):
-                in_content.add(element)
             if element.tag in _CONTAINERS or element.tag in _LISTS:
-                name = _SERIAL.sub("#", " ".join(sorted((names.get("class") or names.get("id", "")).split())))
-                home.kinds_of_children[element.tag, element.attributes] += bool(name) or element.tag == "section"
-                path = zlib.crc32(f"/{element.tag}.{name}".encode(), home.path)
-                self.containers.append(home := Container(element, home, path, _bonus(element, words)))
+                home.kinds_of_children[element.tag, element.attributes] += bool(role.name) or element.tag == "section"
+                path = zlib.crc32(f"/{element.tag}.{role.name}".encode(), home.path)
+                self.containers.append(home := Container(element, home, path, _bonus(element.tag, role)))
             homes[element] = home
         return homes
 
@@ -122,30 +126,25 @@ class Page:
         home.checksum = zlib.crc32(block.text.encode(), home.checksum)
 
     def _pass_scores_up(self) -> None:
-        """A parent gets part of each child's score, and all of it from the like sections of one text."""
-        for home in {block.container for block in self.blocks if block.tag == "h1"}:
+        """A parent gets part of each child's score, and all of it from lists, bare divisions and like sections."""
+        headlines = (place for place, block in enumerate(self.blocks) if block.tag == "h1")
+        for home in {block.container for place in headlines for block in self.blocks[place : place + 2]}:
             home.bonus *= _HEADLINE_BONUS
+        structured = {it.parent for it in self.containers} | {it.container for it in self.blocks if it.tag != "div"}
         for child in reversed(self.containers[1:]):
             parent, element = child.parent, child.element
+            is_paragraph = child not in structured and not element.attributes and parent.element.tag not in ("", "body")
             is_part = element.tag in _LISTS or parent.kinds_of_children[element.tag, element.attributes] > 1
-            parent.score += child.score * (1 if is_part else _SHARE_FOR_PARENT)
+            parent.score += child.score * (1 if is_paragraph or is_part else _SHARE_FOR_PARENT)
             parent.characters += child.characters
             parent.link_characters += child.link_characters
             parent.checksum ^= child.checksum
 
 
-def _is_furniture(element: Element, words: set[str], is_content: bool) -> bool:
-    if element.tag in ("html", "body", "main"):
-        return False
-    if element.tag in _FURNITURE_TAGS or element.tag == "form" or ("header" in words and not is_content):
-        return True
-    return not words.isdisjoint(_FURNITURE_WORDS) or bool(_HIDDEN.search(element.attributes))
-
-
-def _bonus(element: Element, words: set[str]) -> float:
-    if element.tag in _LISTS:
+def _bonus(tag: str, role: Role) -> float:
+    if tag in _LISTS:
         return 0.0
-    return _ARTICLE_BONUS if element.tag == "article" else 1.0 if words.isdisjoint(_CONTENT_WORDS) else _CONTENT_BONUS
+    return _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS if role.is_content else 1.0
 
 
 def _wrappers(markup: Markup) -> set[Element]:
