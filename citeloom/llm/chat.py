@@ -73,7 +73,7 @@ class ChatTemplate:
 
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing in between."""
-        pieces = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+        pieces = F.transform(loss_spans, lambda it: F.substr(formatted, it["start"] + 1, it["end"] - it["start"]))
         return self.unescape(F.array_join(pieces, ""))
 
 
@@ -97,17 +97,18 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     columns. A turn's first event opens a message, whatever its kind.
     """
     part = part_of(F.col("turn"), turns_per_part)
-    log = (
-        events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .select("conv_id", part.alias("part"), "turn", "seq", "kind", *(text_of(it).alias(it) for it in ("role", "text")))
+    log = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE)).select(
+        "conv_id", part.alias("part"), "turn", "seq", "kind", *(text_of(name).alias(name) for name in ("role", "text"))
     )
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "seq", "role", "text", "kind")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     same_turn = F.lag(F.struct("turn")).over(in_order).eqNullSafe(F.struct("turn"))
-    delivered_again = same_turn & (F.lag("seq").over(in_order) == F.col("seq")).eqNullSafe(True)
-    once = log.withColumns(
-        {"opens": (F.col("kind") == MESSAGE) | ~same_turn, "again": delivered_again, "at": F.row_number().over(in_order)}
-    ).where(~F.col("again"))
+    marks = {
+        "at": F.row_number().over(in_order),
+        "opens": (F.col("kind") == MESSAGE) | ~same_turn,
+        "delivered_again": same_turn & (F.lag("seq").over(in_order) == F.col("seq")).eqNullSafe(True),
+    }
+    once = log.withColumns(marks).where(~F.col("delivered_again"))
     numbered = once.withColumns(
         {"position": F.count_if("opens").over(so_far), "version": F.count_if(F.col("kind") != DELTA).over(so_far)}
     )

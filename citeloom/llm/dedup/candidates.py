@@ -31,7 +31,8 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
 
 def unsettled_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``node`` and ``root`` of all members of buckets that may still hide a link between two components."""
-    crowded = members.where(F.col("crowd") > 2).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    crowded = members.where(F.col("crowd") > 2).join(roots, "node", "left")
+    crowded = crowded.withColumn("root", F.coalesce("root", "node"))
     mixed = crowded.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
     return attach(crowded, mixed, ["bucket"], "inner").select("node", "root").distinct()
 
@@ -77,6 +78,7 @@ def bridging_pairs(texts: DataFrame, minhash: MinHash) -> DataFrame:
     may_link = (F.col("other_size") <= F.col("size")) & overlap_suffices(
         F.least("left", "other_left"), F.col("size"), F.col("other_size")
     )
-    prospects = attach(prefixes, summaries, ["shingle"], "inner").where(may_link & (F.col("root") != F.col("other_root")))
+    is_foreign = F.col("root") != F.col("other_root")
+    prospects = attach(prefixes, summaries, ["shingle"], "inner").where(may_link & is_foreign)
     pairs = attach(prospects.drop("other_size", "other_left"), smaller, ["shingle", "other_root"], "inner")
     return pairs.where(may_link).select("node", "other").distinct()

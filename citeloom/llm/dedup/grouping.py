@@ -15,9 +15,10 @@ from citeloom.llm.columns import look_up, spare_name, with_fields
 from citeloom.llm.dedup.candidates import bridging_pairs, bucket_members, pivot_pairs, unsettled_nodes
 from citeloom.llm.dedup.components import connected_components
 from citeloom.llm.dedup.sketches import MinHash
-from citeloom.workspace import materialize, materialize_lookup, release
+from citeloom.workspace import frees_intermediates, materialize, materialize_lookup, release
 
 
+@frees_intermediates
 def group_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def group_near_duplicates(
     copies = sketches.join(originals, "digest").select("node", "root")
     roots = connected_components(copies.union(_link_distinct(distinct, texts, minhash)))
     component = F.coalesce("root", "node")
-    groups = materialize(
+    return materialize(
         sketches.join(roots, "node", "left").select(
             F.col("node").alias(key),
             F.col("size").alias("n_shingles"),
@@ -48,18 +49,24 @@ def group_near_duplicates(
             component.eqNullSafe(F.col("node")).alias("kept"),
         )
     )
-    release(sketches, distinct, originals)
-    return groups
 
 
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that have the smallest ``key`` of their group, with their columns unchanged."""
+    """The rows of ``docs`` that have the smallest ``key`` of their group, with their columns unchanged.
+
+    Of rows with the same key and text, one stays. Texts are not shuffled while the keys to drop fit a broadcast.
+    """
     groups, found = group_near_duplicates(docs, minhash, key, text), spare_name()
-    dropped = materialize_lookup(groups.where(~F.col("kept")).select(F.col(key).alias("node")).distinct())
+    counted = groups.groupBy(F.col(key).alias("node"), "kept").count()
+    marked = materialize_lookup(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     release(groups)
-    return look_up(docs, dropped, found, node=F.col(key)).where(F.col(found).isNull()).drop(found)
+    placed = look_up(docs, marked, found, node=F.col(key))
+    kept = placed.where(F.col(found).isNull())
+    if not marked.where("kept").isEmpty():
+        kept = kept.union(placed.where(F.col(found)["kept"]).dropDuplicates([key, text]))
+    return kept.drop(found)
 
 
 def _link_distinct(signatures: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -71,7 +78,6 @@ def _link_distinct(signatures: DataFrame, texts: DataFrame, minhash: MinHash) ->
     roots = connected_components(pivot_links)
     unsettled = materialize_lookup(unsettled_nodes(members, roots))
     bridges = _confirmed(bridging_pairs(texts.join(unsettled, "node"), minhash), signatures, texts, minhash)
-    release(members, involved, texts, pivot_links, unsettled)
     return roots.union(bridges)
 
 
@@ -84,6 +90,5 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, minhas
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of both ends. The end that may be hot comes last, when the rows' size shows their work."""
     values = table.select("node", column)
-    return pairs.select("node", "other").join(values.toDF("node", "first"), "node").join(
-        values.toDF("other", "second"), "other"
-    )
+    with_first = pairs.select("node", "other").join(values.toDF("node", "first"), "node")
+    return with_first.join(values.toDF("other", "second"), "other")

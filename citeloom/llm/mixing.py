@@ -88,7 +88,7 @@ def plan_mix(
 def mix_sources(docs: DataFrame, size: Column, weighting: Weighting, budget: float = 1.0, **options) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` takes it, with ``copy`` counting from 1."""
     key, source = F.col(options.pop("key", "doc_id")), F.col(options.pop("source", "source"))
-    packed = docs.select(F.struct("*").alias("document"), key.alias("doc_id"), source.alias("source"), size.alias("size"))
+    packed = docs.select(F.struct("*"), key, source, size).toDF("document", "doc_id", "source", "size")
     planned = plan_mix(packed, F.col("size"), weighting, [budget], **options).where(F.col("copies")[0] > 0)
     repeated = planned.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")[0])).alias("copy"))
     return repeated.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
@@ -96,14 +96,13 @@ def mix_sources(docs: DataFrame, size: Column, weighting: Weighting, budget: flo
 
 def _quotas(sources: DataFrame, budgets: Sequence[float], max_passes: float) -> DataFrame:
     """Per source and budget the ``target``, as whole ``passes`` and a remainder that is ``wanted``."""
-    ceiling = F.col("source_size") * float(max_passes)
+    weight, ceiling = F.col("weight"), F.col("source_size") * float(max_passes)
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    levels = [_level(sources.where(F.col("weight") > 0), ceiling, budget * total) for budget in budgets]
-    targets = (F.when(F.col("weight") > 0, F.least(F.col("weight") * level, ceiling)).otherwise(0.0) for level in levels)
+    levels = [_level(sources.where(weight > 0), ceiling, budget * total) for budget in budgets]
+    targets = (F.when(weight > 0, F.least(weight * level, ceiling)).otherwise(0.0) for level in levels)
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    return sources.select("source", "source_size", F.posexplode(F.array(*targets)).alias("budget", "target")).withColumns(
-        {"passes": passes, "wanted": F.col("target") - passes * F.col("source_size")}
-    )
+    quotas = sources.select("source", "source_size", F.posexplode(F.array(*targets)).alias("budget", "target"))
+    return quotas.withColumns({"passes": passes, "wanted": F.col("target") - passes * F.col("source_size")})
 
 
 def _level(sources: DataFrame, ceiling: Column, budget: float) -> float:
@@ -111,7 +110,8 @@ def _level(sources: DataFrame, ceiling: Column, budget: float) -> float:
     level = 0.0
     while True:
         is_full = F.col("weight") * level >= ceiling
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, ceiling)), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.agg(*sums).first()
         if not open_weight or (raised := (budget - (spent or 0)) / open_weight) <= level:
             return level
         level = raised
@@ -123,8 +123,8 @@ def _settle_thresholds(sized: DataFrame, quotas: DataFrame) -> DataFrame:
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
         if bounds.where("open").isEmpty():
             break
-        superseded = bounds
-        bounds = materialize_lookup(bounds.where(~F.col("open")).unionByName(_refine(sized, bounds.where("open"), shift)))
+        superseded, refined = bounds, _refine(sized, bounds.where("open"), shift)
+        bounds = materialize_lookup(bounds.where(~F.col("open")).unionByName(refined))
         release(superseded)
     return bounds
 

@@ -46,7 +46,7 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(in_order, is_repeated)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def from_hashes(hashes: Column) -> Column:

@@ -73,10 +73,9 @@ def chat_digests(events: DataFrame, formatted: DataFrame, template: ChatTemplate
     part = part_of(F.col("turn"))
     extents = events.groupBy("conv_id").agg((F.min(part) < F.max(part)).alias("is_split"))
     parts = look_up(formatted, materialize_lookup(extents.where("is_split")), "split", conv_id=F.col("conv_id"))
-    lines = F.transform(template.parse(F.col("text")), lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    read = with_fields(
-        parts, F.struct(lines.alias("lines"), template.trained_text(F.col("text"), F.col("loss_spans")).alias("trained"))
-    )
+    lines = F.transform(template.parse(F.col("text")), lambda it: F.format_string("%s\n%s\n", it["role"], it["text"]))
+    trained = template.trained_text(F.col("text"), F.col("loss_spans"))
+    read = with_fields(parts, F.struct(lines.alias("lines"), trained.alias("trained")))
 
     def digest(text: Column) -> Column:
         is_split = F.col("split").isNotNull()

@@ -30,12 +30,15 @@ def window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray) ->
     logits = np.empty(windows.shape[1], shares.dtype)
     for start in range(0, len(logits), _WINDOWS_AT_ONCE):
         some = windows[:, start : start + _WINDOWS_AT_ONCE]
-        states = [_run(shares[side], weights["recurrent"][side], some[way])[way] for side, way in enumerate(_DIRECTIONS)]
+        sides = zip(shares, weights["recurrent"], _DIRECTIONS)
+        states = [_run(own_shares, recurrent, some[way])[way] for own_shares, recurrent, way in sides]
         logits[start : start + _WINDOWS_AT_ONCE] = _pool(weights, states)[0]
     return logits
 
 
-def gradients(weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradient of the windows' mean cross-entropy, for the weights and for ``vectors``."""
     shares, traces = vectors @ weights["input"] + weights["gate_bias"], ([], [])
     states = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.columns import look_up, spare_name, text_of, with_fields
 from citeloom.operators.skew import attach
-from citeloom.workspace import materialize, materialize_lookup, materialize_measured, release
+from citeloom.workspace import frees_intermediates, materialize, materialize_lookup, materialize_measured, release
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
@@ -77,25 +77,24 @@ def has_unsafe_word(url: Column | str, words: Sequence[str] = UNSAFE_WORDS) -> C
     return F.arrays_overlap(F.split(F.lower(text_of(url)), r"\P{L}+"), F.lit(list(words)))
 
 
+@frees_intermediates
 def learn_templates(urls: DataFrame, bad: Column, params: TreeParams = TreeParams(), url: str = "url") -> DataFrame:
     """For each ``host`` and path ``shape`` of ``urls``, its ``template`` and that template's ``purity``.
 
     ``bad`` is each row's label, or null if it has none. Repeated rows count as often as they occur.
     """
     parsed = with_fields(urls.select(F.col(url).alias("url"), bad.alias("bad")), url_parts("url"))
-    leaves = parsed.where(F.col("host") != "").groupBy("host", _shape(F.col("path")).alias("shape"))
-    leaves, measured = materialize_measured(
-        leaves.agg(F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad")).withColumn(
-            "template", F.lit("")
-        ),
-        depth=F.max(F.size(F.split("shape", "/"))),
-    )
+    counts = F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad")
+    shapes = parsed.where(F.col("host") != "").groupBy("host", _shape(F.col("path")).alias("shape")).agg(*counts)
+    depth = F.max(F.size(F.split("shape", "/")))
+    leaves, measured = materialize_measured(shapes.withColumn("template", F.lit("")), depth=depth)
     for level in range(min(params.depth, measured["depth"] or 0)):
         superseded, leaves = leaves, materialize(_grow(leaves, level, params))
         release(superseded)
     purity = (F.sum("bad") + params.prior_bad) / (F.sum("labels") + params.prior_bad + params.prior_good)
     purities = leaves.groupBy("host", "template").agg(purity.alias("purity"))
-    return attach(leaves, purities, ["host", "template"]).select("host", "shape", "template", "purity")
+    rated = attach(leaves, purities, ["host", "template"])
+    return materialize_lookup(rated.select("host", "shape", "template", "purity"))
 
 
 def judge_urls(
@@ -107,7 +106,7 @@ def judge_urls(
     Without one, a URL is blocked if its template, learned from the labels ``bad``, is rejected. A URL
     without a host, such as a null one, has neither rule nor template and is allowed.
     """
-    templates, found = materialize_lookup(learn_templates(pages, bad, params, url)), spare_name()
+    templates, found = learn_templates(pages, bad, params, url), spare_name()
     host, path = F.col("host"), F.col("path")
     fitting = (
         F.when(

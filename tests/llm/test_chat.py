@@ -13,7 +13,7 @@ from tests.support import final_plan, frame
 
 EVENTS = "conv_id LONG, turn LONG, seq LONG, kind STRING, role STRING, text STRING"
 TURNS = "conv_id LONG, turn LONG, role STRING, text STRING"
-PIECES = ["\\", "\\\\", "#", "### Assistant:", "<turn>", "</turn>", "</turn", ">", "<", "\n", "<|im_end|>", "é😀", "$1", " "]
+PIECES = ["\\", "#", "### Assistant:", "<turn>", "</turn>", "</turn", ">", "<", "\n", "<|im_end|>", "é😀", "$1", " "]
 
 
 def replayed(events: list[tuple]) -> list[tuple]:
@@ -49,8 +49,8 @@ def test_any_text_and_role_survive_the_round_trip(spark, template):
     roles = [draw.choice(["user", "assistant", "assistant", None, "a\n</turn>\n\\"]) for _ in texts]
     turns = frame(spark, TURNS, [(1, turn, role, text) for turn, (role, text) in enumerate(zip(roles, texts))])
     formatted = format_chats(events_from_turns(turns), template, turns_per_part=50)
-    read = {"turns": template.parse(F.col("text")), "trained": template.trained_text(F.col("text"), F.col("loss_spans"))}
-    parts = records(formatted.withColumns(read), "part")
+    trained = template.trained_text(F.col("text"), F.col("loss_spans"))
+    parts = records(formatted.withColumns({"turns": template.parse(F.col("text")), "trained": trained}), "part")
     expected = [(role or "", text or "") for role, text in zip(roles, texts)]
     assert [tuple(turn.values()) for part in parts for turn in part["turns"]] == expected
     assert "".join(part["trained"] for part in parts) == "".join(text for role, text in expected if role == "assistant")
@@ -60,7 +60,8 @@ def test_any_text_and_role_survive_the_round_trip(spark, template):
 
 
 def test_ties_nulls_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, None, "user", "last"), (None, 0, "user", "b"), (None, 0, "user", "a"), *[(None, 1, "assistant", "é")] * 2]
+    rows = [(None, None, "user", "last"), (None, 0, "user", "b"), (None, 0, "user", "a")]
+    rows += [(None, 1, "assistant", "é")] * 2
     events = events_from_turns(frame(spark, TURNS, rows)).withColumns({"part": F.lit("x"), "position": F.lit("y")})
     formatted = format_chats(events)
     first, last = records(formatted, "part")

@@ -81,7 +81,8 @@ def test_report_on_the_supplied_documents(spark, corpus_dir):
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     rows = [("a leak", True, 1), ("clean", True, 2), ("clean", True, 2), (None, None, 3)]
-    docs, items = frame(spark, "text STRING, contaminated BOOLEAN, document INT", rows), frame(spark, ITEMS, [(1, "leak")])
+    docs = frame(spark, "text STRING, contaminated BOOLEAN, document INT", rows)
+    items = frame(spark, ITEMS, [(1, "leak")])
     assert [tuple(row.values()) for row in records(remove_contaminated(docs, items))] == rows[1:]
     assert remove_contaminated(docs, frame(spark, ITEMS, [])).count() == 4
     assert find_contamination(corpus(spark, []), items).count() == 0

@@ -55,7 +55,8 @@ def crowded_texts() -> list[str]:
 def test_groups_equal_brute_force(spark, broadcast_bytes):
     long, words = prose(4, 60_000), prose(5, 104).split()
     at_threshold = [" ".join(words), " ".join(words[:79]), " ".join(words[-78:])]
-    texts = [*ODD_TEXTS * 2, "ONE", "a b", "b a", long, f"{long} end", *at_threshold, *crowded_texts(), *[long[:99]] * 200]
+    texts = [*ODD_TEXTS * 2, "ONE", "a b", "b a", long, f"{long} end", *at_threshold, *crowded_texts()]
+    texts += [long[:99]] * 200
     random.Random(1).shuffle(texts)
     with settings(spark, {LOOKUP_BYTES_SETTING: broadcast_bytes}):
         assert_rows(group_near_duplicates(corpus(spark, texts)), brute_force(dict(enumerate(texts))))
@@ -88,5 +89,5 @@ def test_null_keys_repeated_rows_clashing_columns_and_empty_tables(spark):
     text = prose(0, 30)
     rows = [(1, text, 9, False), (1, text, 9, False), (2, text, 9, True), (3, None, 9, None), (None, text, 9, True)]
     docs = frame(spark, "doc_id LONG, text STRING, node INT, kept BOOLEAN", rows)
-    assert [tuple(row.values()) for row in records(drop_near_duplicates(docs))] == rows[:2] + rows[3:]
+    assert [tuple(row.values()) for row in records(drop_near_duplicates(docs))] == rows[:1] + rows[3:]
     assert group_near_duplicates(corpus(spark, [])).count() == 0

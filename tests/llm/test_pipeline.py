@@ -32,7 +32,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, planted, tmp_p
     folder, texts = planted
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, left = docs.dtypes, set(texts)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21, 22}, {30, 31}, {40}, set(), set()], strict=True):
+    losses = [{20, 21, 22}, {30, 31}, {40}, set(), set()]
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, losses, strict=True):
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         docs, left = spark.read.parquet(str(tmp_path / name)), left - removed
         assert [row["doc_id"] for row in records(docs)] == sorted(left)

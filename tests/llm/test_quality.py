@@ -25,7 +25,8 @@ def test_report_on_the_supplied_documents(spark, corpus_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(corpus_dir, "labels") if row["quality"] is not None}
     rows = records(report)
     assert not any(row["kept"] and row["base_failed"] for row in rows)
-    agreed = [row["kept"] == labels[row["doc_id"]] for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    beyond_base = [row for row in rows if row["doc_id"] in labels and not row["base_failed"]]
+    agreed = [row["kept"] == labels[row["doc_id"]] for row in beyond_base]
     assert sum(agreed) >= 0.99 * len(agreed)
 
 

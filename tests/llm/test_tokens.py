@@ -24,7 +24,8 @@ def vocabulary():
 
 
 def library_counts(tokenizer: Tokenizer, texts: list[str | None]) -> list[tuple[int, int]]:
-    return [(len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for text in (t or "" for t in texts)]
+    filled = (text or "" for text in texts)
+    return [(len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for text in filled]
 
 
 def test_counts_equal_the_library_on_hard_texts(spark, vocabulary):

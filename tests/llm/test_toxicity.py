@@ -69,7 +69,8 @@ def test_an_unseen_form_is_found_at_the_end_of_a_very_long_text(spark, model):
 
 def test_scores_depend_on_the_text_alone(spark, model):
     rows = [(number, text, str(number)) for number, text in enumerate(ODD_TEXTS * 2)]
-    scores = [row["score"] for row in records(score_toxicity(frame(spark, "id INT, text STRING, score STRING", rows), model))]
+    docs = frame(spark, "id INT, text STRING, score STRING", rows)
+    scores = [row["score"] for row in records(score_toxicity(docs, model))]
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :], abs=2e-6)
     assert all(0 <= score < 0.7 for score in scores)
 
@@ -95,7 +96,7 @@ def test_held_out_accuracy_on_the_supplied_documents(spark):
     rows = records(toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in rows)
-    held_out = [(row["predicted"], labels[row["doc_id"]]) for row in rows if row["held_out"] and row["doc_id"] in labels]
+    held_out = [(row["predicted"], labels.get(row["doc_id"])) for row in rows if row["held_out"]]
     hits = held_out.count((1, 1))
     # About one in fifteen texts labelled toxic is junk in which no abusive word is left.
     assert 2 * hits / (2 * hits + held_out.count((0, 1)) + held_out.count((1, 0))) >= 0.9

@@ -14,7 +14,8 @@ from tests.support import assert_table, frame, run_sql, settings
 def test_rules_on_the_supplied_pages(spark, corpus_dir):
     verdicts = url_verdicts(spark, corpus_dir)
     ruled = F.when(F.col("rule").isNotNull(), F.col("verdict")).alias("verdict")
-    assert_table(verdicts.select("page_id", "host", "path", "rule", ruled), run_sql(corpus_dir, corpus_statement("url_rules")))
+    expected = run_sql(corpus_dir, corpus_statement("url_rules"))
+    assert_table(verdicts.select("page_id", "host", "path", "rule", ruled), expected)
     assert {row["verdict"] for row in records(verdicts)} == {"allow", "block"}
     assert_native(verdicts)
 
@@ -67,6 +68,7 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, broadcast_bytes):
 
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     schema = "url STRING, host INT, shape INT, labels INT"
-    judged = records(judge_urls(frame(spark, schema, [("http://casino.example", 1, 2, 3)] * 5), [], has_unsafe_word("url")))
+    pages = frame(spark, schema, [("http://casino.example", 1, 2, 3)] * 5)
+    judged = records(judge_urls(pages, [], has_unsafe_word("url")))
     assert [(row["host"], row["shape"], row["verdict"]) for row in judged] == [("casino.example", 2, "block")] * 5
     assert judge_urls(frame(spark, schema, []), URL_RULES, has_unsafe_word("url")).count() == 0
