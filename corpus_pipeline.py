@@ -10,12 +10,14 @@ from citeloom.llm.decontamination import remove_contaminated
 from citeloom.llm.dedup import drop_near_duplicates
 from citeloom.llm.mixing import cycled_weights, mix_sources, word_count
 from citeloom.llm.quality import filter_quality
-from citeloom.llm.queries import SOURCE_WEIGHTS
 from citeloom.llm.secrets import redact_secrets
 from citeloom.llm.tables import load_corpus_table
 from citeloom.session import configure
 from citeloom.workspace import materialize, release
 
+# Dealt to the sources in the order of their names, over and over.
+SOURCE_WEIGHTS = (1, 2, 3)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that no quality rule rejects. Null and empty texts go."""
