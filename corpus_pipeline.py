@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from citeloom.llm.mixing import cycled_weights, mix_sources, word_count
 from citeloom.llm.quality import filter_quality
 from citeloom.llm.secrets import redact_secrets
 from citeloom.llm.tables import load_corpus_table
-from citeloom.session import configure
+from citeloom.session import build_session, configure
 from citeloom.workspace import materialize, release
 
 # Dealt to the sources in the order of their names, over and over.
@@ -62,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         superseded, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(superseded)
     return docs
+
+
+def main() -> None:
+    """Write the mix of a data folder to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
