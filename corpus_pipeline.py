@@ -6,7 +6,6 @@ Each stage takes a session, the documents that the stage before it kept, and the
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citeloom.llm.decontamination import remove_contaminated
 from citeloom.llm.dedup import drop_near_duplicates
