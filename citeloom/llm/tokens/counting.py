@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from citeloom.errors import InputError
-from citeloom.llm.blocks import SEPARATOR, TextBlock, block_function, byte_strings, offsets_of
+from citeloom.llm.blocks import SEPARATOR, TextBlock, block_function, byte_strings
 from citeloom.llm.columns import with_fields
 from citeloom.llm.tokens.pretokens import Splitter
 
