@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
@@ -21,17 +21,27 @@ _LINK_SHARE_OF_MENUS = 0.7
 
 @dataclass(eq=False)
 class Container:
-    """A container or list. ``path`` is a checksum of the tags and generalised names from the root down to it."""
+    """A container or list. ``path`` is a checksum of the tags and generalised names from the root down to it.
+
+    It is titled if it holds the block after a headline. ``blocks`` counts only its own.
+    """
 
     element: Element
     parent: "Container | None"
     path: int
     bonus: float
+    is_named: bool = False
+    is_titled: bool = False
+    blocks: int = 0
     score: float = 0.0
     characters: int = 0
     link_characters: int = 0
     checksum: int = 0
-    kinds_of_children: Counter = field(default_factory=Counter)
+
+    @property
+    def merit(self) -> float:
+        """The score with its bonuses."""
+        return self.score * self.bonus * (_HEADLINE_BONUS if self.is_titled else 1)
 
 
 class _Block(NamedTuple):
@@ -47,19 +57,24 @@ class Page:
         markup = Markup.read(html)
         self.containers: list[Container] = []
         self.blocks: list[_Block] = []
-        homes = self._find_containers(markup)
+        homes, in_header = self._find_containers(markup)
         for pieces in markup.blocks:
             pieces = [(text, element) for text, element in pieces if element in homes]
             if text := " ".join("".join(text for text, _ in pieces).split()):
                 holder = pieces[0][1].holder
                 links = min(len(text), sum(len(text.strip()) for text, element in pieces if element.in_link))
-                self._add(_Block(text, holder.tag, homes[holder]), 0 if holder.tag == "h1" else links)
+                if holder.tag in HEADINGS or holder not in in_header:
+                    self._add(_Block(text, holder.tag, homes[holder]), 0 if holder.tag == "h1" else links)
         self._pass_scores_up()
 
     def best(self, winning_paths: Sequence[int] = ()) -> Container:
-        """The best container on the first of ``winning_paths`` that this page has, or else the best of all."""
-        choices = ([it for it in self.containers if it.path == path] for path in winning_paths)
-        return max(next(filter(None, choices), self.containers), key=lambda it: it.score * it.bonus)
+        """The best container on the first of ``winning_paths`` that this page has, or else the best of all.
+
+        One that is titled goes first, since another layout of the same host may use a winning path for less.
+        """
+        groups = [*([it for it in self.containers if it.path == path] for path in winning_paths), self.containers]
+        choices = [max(group, key=lambda it: it.merit) for group in groups if group]
+        return max(choices, key=lambda it: it.is_titled)
 
     def inside(self, main: Container, fixed_paths: Collection[int] = ()) -> list[Container]:
         """``main`` and the containers in it, without link lists and those on ``fixed_paths``."""
@@ -97,11 +112,14 @@ class Page:
         kept = set(containers)
         return [place for place, block in enumerate(self.blocks) if block.container in kept]
 
-    def _find_containers(self, markup: Markup) -> dict[Element, Container]:
-        """The nearest container of every element that is not furniture. A header is, outside an article."""
+    def _find_containers(self, markup: Markup) -> tuple[dict[Element, Container], set[Element]]:
+        """The nearest container of every element that is not furniture, and the elements in an article's header.
+
+        Of such a header, only the headings count. Any other header is furniture.
+        """
         root, wrappers, known_role = markup.elements[0], _wrappers(markup), cache(role_of)
         self.containers.append(Container(root, None, 0, 1.0))
-        homes, in_article = {root: self.containers[0]}, set()
+        homes, in_article, in_header = {root: self.containers[0]}, set(), set()
         for element in markup.elements[1:]:
             if (home := homes.get(element.parent)) is None:
                 continue
@@ -110,32 +128,38 @@ class Page:
                 in_article.add(element)
             if (role.is_furniture or (role.is_header and element not in in_article)) and element not in wrappers:
                 continue
+            if (role.is_header and element not in wrappers) or element.parent in in_header:
+                in_header.add(element)
             if element.tag in _CONTAINERS or element.tag in _LISTS:
-                home.kinds_of_children[element.tag, element.attributes] += bool(role.name) or element.tag == "section"
+                is_named = bool(role.name) or element.tag == "section"
                 path = zlib.crc32(f"/{element.tag}.{role.name}".encode(), home.path)
-                self.containers.append(home := Container(element, home, path, _bonus(element.tag, role)))
+                self.containers.append(home := Container(element, home, path, _bonus(element.tag, role), is_named))
             homes[element] = home
-        return homes
+        return homes, in_header
 
     def _add(self, block: _Block, link_characters: int) -> None:
         self.blocks.append(block)
         home = block.container
+        home.blocks += 1
         home.characters += len(block.text)
         home.link_characters += link_characters
         home.score += max(0, len(block.text) - 2 * link_characters)
         home.checksum = zlib.crc32(block.text.encode(), home.checksum)
 
     def _pass_scores_up(self) -> None:
-        """A parent gets part of each child's score, and all of it from lists, bare divisions and like sections."""
-        headlines = (place for place, block in enumerate(self.blocks) if block.tag == "h1")
-        for home in {block.container for place in headlines for block in self.blocks[place : place + 2]}:
-            home.bonus *= _HEADLINE_BONUS
-        structured = {it.parent for it in self.containers} | {it.container for it in self.blocks if it.tag != "div"}
+        """A parent gets a share of each child's score. From a mere part of its text, it gets all, and the title."""
+        for place in (place for place, block in enumerate(self.blocks) if block.tag == "h1"):
+            self.blocks[place : place + 2][-1].container.is_titled = True
+        filled = [it for it in self.containers if it.blocks]
+        namesakes = Counter((it.parent, it.path) for it in filled)
+        layouts = {it.parent for it in filled if it.blocks > 1} | {it.parent.parent for it in filled if it.parent}
         for child in reversed(self.containers[1:]):
-            parent, element = child.parent, child.element
-            is_paragraph = child not in structured and not element.attributes and parent.element.tag not in ("", "body")
-            is_part = element.tag in _LISTS or parent.kinds_of_children[element.tag, element.attributes] > 1
-            parent.score += child.score * (1 if is_paragraph or is_part else _SHARE_FOR_PARENT)
+            parent = child.parent
+            is_paragraph = parent not in layouts and parent.element.tag not in ("", "body")
+            is_section = namesakes[parent, child.path] > 1 and (child.is_named or is_paragraph)
+            is_part = is_section or child.element.tag in _LISTS
+            parent.score += child.score * (1 if is_part else _SHARE_FOR_PARENT)
+            parent.is_titled |= is_part and child.is_titled
             parent.characters += child.characters
             parent.link_characters += child.link_characters
             parent.checksum ^= child.checksum

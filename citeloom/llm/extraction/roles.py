@@ -44,7 +44,7 @@ def role_of(tag: str, attributes: str) -> Role:
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     is_furniture = is_hidden or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
     return Role(
-        name=_SERIAL.sub("#", " ".join(classes) or own_id),
+        name=_SERIAL.sub("#", " ".join(classes) or ("" if tag == "section" else own_id)),
         is_furniture=is_furniture and tag not in _NEVER_FURNITURE,
         is_header="header" in words and tag not in _NEVER_FURNITURE | HEADINGS,
         is_article=tag == "main" or (bool(words & _ARTICLE_WORDS) and tag not in _NEVER_FURNITURE),
