@@ -18,6 +18,8 @@ from citeloom.sources.files import scan_manifest
 from citeloom.sources.store import StoredTable
 from citeloom.workspace import materialize
 
+_FILES = "file_name STRING, paper_id STRING, size_bytes BIGINT, payload BINARY"
+
 
 class PdfStore:
     """Downloaded documents, one per file name, with the id of the paper that each was fetched for.
@@ -30,16 +32,21 @@ class PdfStore:
 
     def __init__(self, spark: SparkSession, path: str, existing: DataFrame | None = None) -> None:
         self.spark = spark
-        self._table = StoredTable(spark, path, "file_name STRING, paper_id STRING, size_bytes BIGINT, payload BINARY")
+        self._path = path
         self._existing = existing
 
     def adopt(self, files: DataFrame) -> None:
         """Copy a download folder into a new store. Doing so again changes nothing."""
-        self._table.append(self._as_stored(files), "adopted")
+        StoredTable(self.spark, self._path).append(self._as_stored(files), "adopted")
+
+    def add(self, fetched: DataFrame) -> DataFrame:
+        """Add fetched files, all of them or none, and return them as stored.
 
-    def add(self, fetched: DataFrame) -> None:
-        """Add fetched files: all of them or, if the job stops, none."""
-        self._table.append(fetched)
+        Further columns, and rows without ``size_bytes``, are kept for the caller and are no part of the store.
+        """
+        table = StoredTable(self.spark, self._path)
+        table.append(fetched)
+        return table.read_commit(table.last_label)
 
     def filled_names(self) -> DataFrame:
         """The names that need no download."""
@@ -52,7 +59,7 @@ class PdfStore:
         return entries.where("size_bytes > 0").unionByName(still_empty)
 
     def _entries(self) -> DataFrame:
-        own = self._table.read()
+        own = StoredTable(self.spark, self._path, _FILES).read().where(F.col("size_bytes").isNotNull())
         return own if self._existing is None else own.unionByName(self._as_stored(self._existing))
 
     @staticmethod

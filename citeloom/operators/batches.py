@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeloom.workspace import materialize, release
+from citeloom.workspace import fresh_folder, materialize, release
 
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 32 * 1024 * 1024
@@ -56,10 +55,12 @@ def in_short_tasks(
     if connections is None or tasks <= connections:
         return materialize(work(dealt))
     staged = materialize(dealt.withColumn("wave", F.floor(F.spark_partition_id() / connections)), folders_by="wave")
-    waves = (staged.where(F.col("wave") == wave).drop("wave") for wave in range(math.ceil(tasks / connections)))
-    results = [materialize(work(wave.repartition(connections))) for wave in waves]
+    path = fresh_folder(rows.sparkSession, "results")
+    for wave in range(math.ceil(tasks / connections)):
+        results = work(staged.where(F.col("wave") == wave).drop("wave").repartition(connections))
+        results.write.mode("append").parquet(path)
     release(staged)
-    return reduce(DataFrame.union, results)
+    return rows.sparkSession.read.schema(results.schema).parquet(path)
 
 
 def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:

@@ -19,14 +19,14 @@ from citeloom.operators.manifest import with_request_headers
 from citeloom.operators.responses import DEFAULT_RULES, RESPONSE, FetchRule, Step, attempt_steps, is_step, winning_step
 from citeloom.operators.skew import attach, top_per_group
 from citeloom.session import parallel_tasks
-from citeloom.workspace import materialize, materialize_counted, materialize_lookup, materialize_measured, release
+from citeloom.workspace import materialize, materialize_counted, materialize_lookup, release
 
 # Why a download failed: with the URL if nothing came, with the file name if no PDF came.
 NOTHING_FETCHED = "download failed (all retries) for "
 NOT_A_PDF = "save_failed_or_invalid_pdf for "
 
-# Takes fetched files, with the columns of ``_FILE``, and stores them.
-Keep = Callable[[DataFrame], None]
+# Stores rows that have at least the columns of ``_FILE``, and returns them. Those with a size are files.
+Keep = Callable[[DataFrame], DataFrame]
 
 _TASK = ["row_idx", "paper_id", "url", "file_name"]
 _FILE = ["file_name", "paper_id", "size_bytes", "payload"]
@@ -86,17 +86,18 @@ class Network:
     def fetch(self, tasks: DataFrame, keep: Keep) -> DataFrame:
         """Fetch ``tasks`` now, hand the PDFs to ``keep``, and return one row per attempt.
 
-        Each wave is stored before anything reads it, so that no later step repeats a download.
+        Each wave is kept whole, attempts and PDFs in one commit, before anything reads it. So no later step
+        repeats a download, and no PDF is written twice.
         """
         waiting, logs, remaining = tasks.select(*_TASK), [], True
+        sizes = {"body_bytes": F.col("size_bytes"), "size_bytes": F.when(F.col("succeeded"), F.col("size_bytes"))}
         while remaining:
-            wave, reached = materialize_measured(self._next_wave(waiting), turn=F.max("turn"))
-            keep(wave.where("succeeded").select(*_FILE))
-            logs.append(materialize(wave.drop("payload")))
-            superseded, remaining = waiting, reached["turn"] == self.wave_turns
+            wave = keep(self._next_wave(waiting).withColumns(sizes))
+            logs.append(wave.drop("payload", "size_bytes").withColumnRenamed("body_bytes", "size_bytes"))
+            superseded, remaining = waiting, not wave.where(F.col("turn") == self.wave_turns).isEmpty()
             if remaining:
-                waiting, remaining = materialize_counted(_still_waiting(waiting, logs[-1]))
-            release(wave, superseded)
+                waiting, remaining = materialize_counted(_still_waiting(waiting, wave))
+            release(superseded)
         return reduce(DataFrame.union, logs)
 
     def _next_wave(self, waiting: DataFrame) -> DataFrame:

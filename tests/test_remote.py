@@ -117,19 +117,18 @@ def test_nothing_is_fetched_for_rejected_skipped_or_stored_rows(spark, tmp_path)
         assert tuples(store.read().select("file_name", "paper_id")) == [("Same.pdf", "a"), ("Z.pdf", "d")]
 
 
-def test_a_name_with_many_failing_rows_is_worked_off_in_waves(spark):
+def test_a_name_with_many_failing_rows_is_worked_off_in_waves(spark, tmp_path):
     def late_success(request: Request) -> Response:
         return Response(200, None, PDF + request.url.encode()) if request.url in ("50", "70") else unavailable(request)
 
     rows = [(row, "p", str(row), "hot.pdf" if row < 90 else "hopeless.pdf") for row in range(100)]
     tasks = frame(spark, "row_idx BIGINT, paper_id STRING, url STRING, file_name STRING", rows)
-    stored = []
-    network = Network([Fetcher(late_success)], wave_turns=10)
-    attempts = network.fetch(tasks, lambda files: stored.extend(tuples(files.select("file_name", "payload"))))
+    store = PdfStore(spark, str(tmp_path))
+    attempts = Network([Fetcher(late_success)], wave_turns=10).fetch(tasks, store.add)
     outcomes = settle_tasks(tasks, attempts)
     expected = ["failed"] * 50 + ["fetched"] + ["skipped"] * 39 + ["failed"] * 10
     assert_rows(outcomes.select("row_idx", "outcome"), enumerate(expected))
-    assert stored == [("hot.pdf", PDF + b"50")]
+    assert tuples(store.read().select("file_name", "payload")) == [("hot.pdf", PDF + b"50")]
 
 
 def test_the_log_of_a_crowded_name_is_exactly_the_calls_made(spark, tmp_path):
