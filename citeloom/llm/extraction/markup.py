@@ -6,7 +6,7 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s>])(.*?)(?:</\1\s*>|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
       | <[!?][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -46,8 +46,9 @@ class Element:
 
 @dataclass
 class Markup:
-    """The ``elements`` of a page, parents first, and its ``blocks``, each a list of texts with their elements."""
+    """A page's ``title``, its ``elements``, parents first, and its ``blocks`` of texts with their elements."""
 
+    title: str = ""
     elements: list[Element] = field(default_factory=list)
     blocks: list[list[tuple[str, Element]]] = field(default_factory=lambda: [[]])
     _open: list[Element] = field(default_factory=list)
@@ -62,8 +63,10 @@ class Markup:
             if found.start() > done:
                 page.blocks[-1].append((_decoded(html[done : found.start()]), page._open[-1]))
             done = found.end()
-            _, is_end, tag, attributes = found.groups()
-            if is_end:
+            raw_tag, raw_text, is_end, tag, attributes = found.groups()
+            if raw_tag and raw_tag.lower() == "title":
+                page.title = page.title or " ".join(_decoded(raw_text.partition(">")[2]).split())
+            elif is_end:
                 page._end(tag.lower())
             elif tag:
                 page._start(tag.lower(), attributes)

@@ -14,7 +14,8 @@ _CONTAINERS = frozenset("body main article section div td center form".split())
 _LISTS = frozenset("ul ol dl".split())
 
 _SHARE_FOR_PARENT = 0.6
-_CONTENT_BONUS, _ARTICLE_BONUS, _HEADLINE_BONUS = 1.2, 2.0, 1.5
+_CONTENT_BONUS, _ARTICLE_BONUS, _HEADLINE_BONUS = 1.2, 2.0, 3.0
+_LEAST_HEADLINE_WORDS = 3
 _BLOCKS_AFTER_HEADLINE = 3
 _LINK_SHARE_OF_MENUS = 0.7
 
@@ -23,7 +24,8 @@ _LINK_SHARE_OF_MENUS = 0.7
 class Container:
     """A container or list. ``path`` is a checksum of the tags and generalised names from the root down to it.
 
-    It is titled if it holds the block after a headline. ``blocks`` counts only its own.
+    It is titled if it holds the block after a headline. ``blocks`` counts only its own, and ``own_score`` is
+    what those and the mere parts of its text add to ``score``.
     """
 
     element: Element
@@ -34,6 +36,7 @@ class Container:
     is_titled: bool = False
     blocks: int = 0
     score: float = 0.0
+    own_score: float = 0.0
     characters: int = 0
     link_characters: int = 0
     checksum: int = 0
@@ -41,7 +44,7 @@ class Container:
     @property
     def merit(self) -> float:
         """The score with its bonuses."""
-        return self.score * self.bonus * (_HEADLINE_BONUS if self.is_titled else 1)
+        return (self.score + _HEADLINE_BONUS * self.is_titled * self.own_score) * self.bonus
 
 
 class _Block(NamedTuple):
@@ -65,6 +68,7 @@ class Page:
                 links = min(len(text), sum(len(text.strip()) for text, element in pieces if element.in_link))
                 if holder.tag in HEADINGS or holder not in in_header:
                     self._add(_Block(text, holder.tag, homes[holder]), 0 if holder.tag == "h1" else links)
+        self._mark_titled(markup.title)
         self._pass_scores_up()
 
     def best(self, winning_paths: Sequence[int] = ()) -> Container:
@@ -143,13 +147,19 @@ class Page:
         home.blocks += 1
         home.characters += len(block.text)
         home.link_characters += link_characters
-        home.score += max(0, len(block.text) - 2 * link_characters)
+        home.score = home.own_score = home.score + max(0, len(block.text) - 2 * link_characters)
         home.checksum = zlib.crc32(block.text.encode(), home.checksum)
 
+    def _mark_titled(self, title: str) -> None:
+        """Headlines are the headings that make up most of the page's title, or else the longer top headings."""
+        headings = [(place, block) for place, block in enumerate(self.blocks) if block.tag in HEADINGS]
+        echoes = [place for place, it in headings if 2 * len(it.text) > len(title) and it.text in title]
+        tops = [place for place, it in headings if it.tag == "h1" and len(it.text.split()) >= _LEAST_HEADLINE_WORDS]
+        for place in echoes or tops:
+            self.blocks[place : place + 2][-1].container.is_titled = True
+
     def _pass_scores_up(self) -> None:
         """A parent gets a share of each child's score. From a mere part of its text, it gets all, and the title."""
-        for place in (place for place, block in enumerate(self.blocks) if block.tag == "h1"):
-            self.blocks[place : place + 2][-1].container.is_titled = True
         filled = [it for it in self.containers if it.blocks]
         namesakes = Counter((it.parent, it.path) for it in filled)
         layouts = {it.parent for it in filled if it.blocks > 1} | {it.parent.parent for it in filled if it.parent}
@@ -157,8 +167,9 @@ class Page:
             parent = child.parent
             is_paragraph = parent not in layouts and parent.element.tag not in ("", "body")
             is_section = namesakes[parent, child.path] > 1 and (child.is_named or is_paragraph)
-            is_part = is_section or child.element.tag in _LISTS
+            is_part = is_section or child.element.tag in _LISTS or parent.element.tag == "article"
             parent.score += child.score * (1 if is_part else _SHARE_FOR_PARENT)
+            parent.own_score += is_part * child.own_score
             parent.is_titled |= is_part and child.is_titled
             parent.characters += child.characters
             parent.link_characters += child.link_characters
@@ -173,7 +184,7 @@ def _bonus(tag: str, role: Role) -> float:
 
 def _wrappers(markup: Markup) -> set[Element]:
     """Elements around the main element, or around a headline and most of the text, are never furniture."""
-    sizes, marks = Counter(), {"main": set(), "h1": set()}
+    sizes, marks = Counter(), {"main": set(), "article": set(), "h1": set()}
     for text, element in (piece for block in markup.blocks for piece in block):
         sizes[element] += len(text.strip())
     for element in reversed(markup.elements[1:]):
@@ -181,4 +192,5 @@ def _wrappers(markup: Markup) -> set[Element]:
         for tag, marked in marks.items():
             if element.tag == tag or element in marked:
                 marked.add(element.parent)
-    return marks["main"] | {it for it in marks["h1"] if 2 * sizes[it] > sizes[markup.elements[0]]}
+    large = (it for it in marks["h1"] if 2 * sizes[it] > sizes[markup.elements[0]])
+    return marks["main"] | {it for it in large if it.tag in _CONTAINERS or it in marks["article"]}
