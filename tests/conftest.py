@@ -26,6 +26,12 @@ AT_SCALE = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+# The tables are small, so compiling for peak speed would take longer than it saves.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every file and folder that it makes.
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -37,10 +43,7 @@ def spark(tmp_path_factory):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
             "spark.driver.memory": "4g",
-            # The tables are small, so compiling for peak speed would take longer than it saves.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "20",
