@@ -148,5 +148,8 @@ def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()
 def format_chats(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Fold a log and render it. A conversation without any final message, like an empty log, gives no row."""
+    """Fold a log and render it. A conversation without any final message, like an empty log, gives no row.
+
+    Empty messages stay as turns, and no text is cut. :func:`fold_events` settles nulls, ties and repeated rows.
+    """
     return render_messages(fold_events(events, turns_per_part), template)

@@ -43,7 +43,9 @@ def find_contamination(
     - ``matches``, the longest verbatim runs, each with its ``length`` and the number of words before it in
       the document (``start``) and in one item that has it (``item_id``, ``item_start``).
 
-    A null or empty document or item has no words and matches nothing. Texts are read whole.
+    A null or empty document or item has no words and matches nothing. Texts are read whole, and
+    repeated items count once. Each row, repeated or not, gives one row; no documents give none, and no items
+    no match. Other columns pass through unless an output has their name.
     """
 
     def search(items: pa.Table) -> Column:

@@ -27,7 +27,7 @@ def group_near_duplicates(
     Words are runs of non-space characters with A-Z in lower case. A text with fewer words than a shingle
     has one shingle, and a null or empty one has none and links with nothing. Rows that repeat a key are one
     document, with the links of all their texts. A row with a null key is kept, unlinked. No other column is
-    read or returned.
+    read or returned. Texts are read whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     sketches = materialize(with_fields(texts, minhash.sketch("text")).drop("text"))

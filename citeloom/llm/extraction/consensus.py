@@ -63,7 +63,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", **
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by newlines. A page that has none of its host's winning paths, or no host, goes by its own scores; ties
     go to the first container. A null or empty page gives the empty text. Pages are read whole, however long,
-    deep or broken. ``voting`` takes the options of :func:`vote_on_paths`.
+    deep or broken. Each row, repeated or not, votes and gives one row, and an empty table none. Other columns
+    pass through, but one named ``text`` is replaced. ``voting`` takes the options of :func:`vote_on_paths`.
     """
     layout = spare_name()
     placed = look_up(pages, vote_on_paths(pages, url=url, html=html, **voting), layout, host=url_parts(url)["host"])

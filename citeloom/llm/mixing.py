@@ -60,7 +60,8 @@ def plan_mix(
     times its source, and what that cuts off goes to the others. Each source gets within half a document of
     its target, and reruns agree however the rows are partitioned. A null source is a source of its own, a
     null size is 0, and a source without size or weight gets nothing. Rows that repeat a key, or whose key
-    is null, are taken or left together.
+    is null, are taken or left together, and even a huge document is never cut. An empty table gives no
+    rows. Other columns pass through unless an output has their name.
     """
     position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _HASH_BITS)
     sized = materialize(

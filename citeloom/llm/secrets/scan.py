@@ -20,7 +20,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, t
     """Add ``secrets``, each match's ``kind``, ``start`` and exclusive ``end`` in code points.
 
     They are ordered by start, and ties by the order of the rules. Matches of different kinds may overlap.
-    A null or empty text has none, and a text of any length is read whole.
+    A null or empty text has none, and a text of any length is read whole. Each row, repeated or not, gives
+    one row, and an empty table none. Other columns pass through, but one named ``secrets`` is replaced.
     """
     scanner = _Scanner(rules)
 

@@ -53,7 +53,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add ``n_bytes`` of UTF-8, ``n_tokens``, and ``n_whole``, the tokens that needed no merging.
 
     No begin or end token is added, a special string inside a text is one token, and no text is cut short.
-    A null or empty text has 0 of each. The job is one scan without a shuffle.
+    A null or empty text has 0 of each. Each row, repeated or not, gives one row, and an empty table none.
+    Other columns pass through unless an output has their name. The job is one scan without a shuffle.
     """
     count = block_function(_Counter(vocabulary).count, "n_bytes LONG, n_tokens LONG, n_whole LONG", _BLOCK_BYTES)
     return with_fields(docs, count(text))

@@ -104,7 +104,9 @@ def judge_urls(
 
     The longest fitting rule decides; among equally long ones, that with the longer host, then the first.
     Without one, a URL is blocked if its template, learned from the labels ``bad``, is rejected. A URL
-    without a host, such as a null one, has neither rule nor template and is allowed.
+    without a host, such as a null one, has neither rule nor template and is allowed. URLs of any length are
+    read whole. Each row, repeated or not, gives one row, and an empty table none. Other columns pass through
+    unless an output has their name.
     """
     templates, found = learn_templates(pages, bad, params, url), spare_name()
     host, path = F.col("host"), F.col("path")

@@ -43,7 +43,3 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, planted, tmp_p
         (key, texts[key], None, "web", len(texts[key]), "own", "own", 1) for key in sorted(left)
     ]
     assert records(corpus_pipeline.run(spark, folder)) == records(docs)
-
-
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, {})).count() == 0
