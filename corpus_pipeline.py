@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All of them
+read texts whole, give no rows for no rows, and leave other columns as they are, whatever their names.
+Repeated rows share their fate, except that only one of them outlasts deduplication.
 """
 
 import argparse
@@ -42,7 +44,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. A null source is a source."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    This adds ``copy``, which counts a document's repeats. A null source is a source, and a null text has no words.
+    """
     configure(spark)
     return mix_sources(docs, word_count(), cycled_weights(*SOURCE_WEIGHTS))
 
