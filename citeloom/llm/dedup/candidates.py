@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrays import computed_once
 from citeloom.llm.dedup.sketches import MinHash
 from citeloom.operators.skew import attach
-from citeloom.workspace import materialize, materialize_lookup, release
+from citeloom.workspace import materialize, release
+
+_BITMAP_WORDS = [f"word_{number}" for number in range(16)]
 
 
 def bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it shares, with the bucket's size as ``crowd``."""
     placed = signatures.select("node", F.explode(minhash.buckets("signature")).alias("bucket"))
-    shared = materialize_lookup(placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
+    shared = materialize(placed.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
     members = materialize(placed.join(shared, "bucket"))
     release(shared)
     return members
@@ -38,47 +40,75 @@ def unsettled_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def bridging_pairs(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """All pairs of ``node``, ``root`` and ``text`` rows that could link two components, by prefix filtering.
+    """The pairs of ``node``, ``root`` and ``text`` rows that could link two components. None is missed.
 
-    Shingles found in only one component cannot be shared by such a pair. A document's others are ordered
-    from rare to common, and a pair meets at the first one that it shares, where enough must be ``left`` on
-    both sides. This is exact, so it needs no cap. A document is matched with a summary of each other
-    component before that component's members, so that no pair within a component is ever formed.
+    This is prefix filtering: a pair meets at the rarest shingle that it shares, where enough must be ``left``
+    on both sides. Two things keep a crowd from turning into all its pairs. The members of a shingle's largest
+    component never meet each other. And the join itself turns away pairs whose parity bitmaps differ too
+    much, as each differing bit proves an unshared shingle (Sandes et al., "Bitmap Filter", 2020).
     """
-    percent = minhash.percent
-    entries = texts.select("node", "root", computed_once(minhash.shingles("text")).alias("shingles")).select(
-        "node", "root", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+
+    def suffices(overlap: Column, one_size: Column, other_size: Column) -> Column:
+        return overlap * (100 + minhash.percent) >= (one_size + other_size) * minhash.percent
+
+    prefixes = _prefixes(texts, minhash)
+    prefixes = prefixes.withColumn("can_be_smaller", suffices(F.col("left"), F.col("size"), F.col("size")))
+    entries = prefixes.join(_contested_shingles(prefixes), "shingle")
+    in_largest, entry = F.col("root") == F.col("largest"), F.struct("node", "root", "size", "count", "left", "bitmap")
+    sides = F.array(F.when(F.col("smaller_in_rest"), False), F.when(F.col("smaller_in_largest") & ~in_largest, True))
+    larger = entries.select("shingle", F.explode(F.array_compact(sides)).alias("in_largest"), entry.alias("one"))
+    smaller = entries.where("can_be_smaller").select("shingle", in_largest.alias("in_largest"), entry.alias("other"))
+
+    one, other = F.col("one"), F.col("other")
+    unshared = sum(F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word])) for word in _BITMAP_WORDS)
+    may_link = (
+        F.when(other["size"] == one["size"], other["node"] < one["node"]).otherwise(other["size"] < one["size"])
+        & (one["root"] != other["root"])
+        & suffices(F.least(one["left"], other["left"]), one["size"], other["size"])
+        & suffices((one["count"] + other["count"] - unshared) / 2, one["size"], other["size"])
     )
-    crossing = materialize_lookup(
+    pairs = larger.join(smaller, ["shingle", "in_largest"]).where(may_link)
+    return pairs.select(one["node"].alias("node"), other["node"].alias("other")).distinct()
+
+
+def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document's rarest shingles among the ``count`` that it could share with another component."""
+    version = F.xxhash64("text").alias("version")
+    sets = texts.select("node", "root", version, computed_once(minhash.shingles("text")).alias("shingles"))
+    size = F.size("shingles").cast("long").alias("size")
+    entries = sets.select("*", size).select("node", "root", "version", "size", F.explode("shingles").alias("shingle"))
+    crossing = materialize(
         entries.groupBy("shingle")
         .agg(F.count("*").alias("frequency"), (F.min("root") < F.max("root")).alias("crosses"))
         .where("crosses")
         .drop("crosses")
     )
-    usable = F.size("shared") - F.ceil(F.col("size") * percent / 100) + 1
-    prefixes = materialize(
+    bit, word_no = F.expr("shiftleft(1L, int(shingle & 63))"), F.shiftrightunsigned("shingle", 6) % len(_BITMAP_WORDS)
+    parities = (F.bit_xor(F.when(word_no == no, bit).otherwise(0)).alias(word) for no, word in enumerate(_BITMAP_WORDS))
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
+    usable = F.size("shared") - F.ceil(F.col("size") * minhash.percent / 100) + 1
+    profiles = materialize(
         entries.join(crossing, "shingle")
-        .groupBy("node", "root", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shared"))
+        .groupBy("node", "root", "size", "version")
+        .agg(rarest_first.alias("shared"), F.count("*").alias("count"), F.struct(*parities).alias("bitmap"))
         .where(usable > 0)
-        .select("*", F.size("shared").alias("count"), F.posexplode(F.slice("shared", 1, usable)).alias("at", "shingle"))
-        .select("shingle", "node", "root", "size", (F.col("count") - F.col("at")).cast("long").alias("left"))
+        .withColumn("shared", F.slice("shared", 1, usable))
     )
     release(crossing)
+    placed = profiles.select("*", F.posexplode("shared").alias("at", "shingle"))
+    return placed.withColumn("left", F.col("count") - F.col("at"))
 
-    def overlap_suffices(overlap: Column, one_size: Column, other_size: Column) -> Column:
-        return overlap * (100 + percent) >= (one_size + other_size) * percent
 
-    smaller = prefixes.where(overlap_suffices(F.col("left"), F.col("size"), F.col("size"))).toDF(
-        "shingle", "other", "other_root", "other_size", "other_left"
-    )
-    summaries = smaller.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
+def _contested_shingles(prefixes: DataFrame) -> DataFrame:
+    """The shingles in the prefixes of several components, and where the smaller document of a pair may be."""
+    parties = prefixes.groupBy("shingle", "root").agg(
+        F.count("*").alias("members"), F.max("can_be_smaller").alias("has_smaller")
     )
-    may_link = (F.col("other_size") <= F.col("size")) & overlap_suffices(
-        F.least("left", "other_left"), F.col("size"), F.col("other_size")
+    largest = F.max(F.struct("members", "root", "has_smaller"))
+    summaries = parties.groupBy("shingle").agg(
+        largest["root"].alias("largest"),
+        largest["has_smaller"].alias("smaller_in_largest"),
+        (F.count_if("has_smaller") > largest["has_smaller"].cast("int")).alias("smaller_in_rest"),
+        ((F.count("*") > 1) & F.max("has_smaller")).alias("is_contested"),
     )
-    is_foreign = F.col("root") != F.col("other_root")
-    prospects = attach(prefixes, summaries, ["shingle"], "inner").where(may_link & is_foreign)
-    pairs = attach(prospects.drop("other_size", "other_left"), smaller, ["shingle", "other_root"], "inner")
-    return pairs.where(may_link).select("node", "other").distinct()
+    return materialize(summaries.where("is_contested").drop("is_contested"))

@@ -76,6 +76,17 @@ def test_bridging_loses_no_link_and_pairs_nothing_within_a_component(spark):
     assert all((a - b) % 3 for a, b in pairs)
 
 
+def test_a_family_just_below_the_threshold_does_not_become_all_its_pairs(spark):
+    draw, base = random.Random(0), prose(1, 150).split()
+    edits = [draw.sample(range(150), 4) for _ in range(400)]
+    texts = [" ".join(f"{key}" if at in own else word for at, word in enumerate(base)) for key, own in enumerate(edits)]
+    rows = frame(spark, "node LONG, root LONG, text STRING", [(key, key, text) for key, text in enumerate(texts)])
+    pairs = {tuple(sorted(pair)) for pair in tuples(bridging_pairs(rows, MinHash()))}
+    links = set(true_links(dict(enumerate(map(shingles, texts)))))
+    assert links <= pairs
+    assert len(pairs) <= 2 * len(texts)
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
     draw = random.Random(0)
     chain = draw.sample(range(-150, 150), 300)
