@@ -7,6 +7,7 @@ is done and which rule is named, never which documents stay. Nothing is shuffled
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from citeloom.functions.arrays import let
 from citeloom.llm.columns import WORD, text_of, with_fields
 
-REPEAT_WINDOW = 8
+_WINDOW_DOUBLINGS = 3
+REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
 DEFAULT_SAMPLE_ROWS = 2_000
 
 
@@ -30,34 +32,44 @@ def _characters(text: Column, character_class: str) -> Column:
     return F.length(F.array_join(F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0), ""))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, built by doubling. The last few are null."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        following = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for doubling in range(_WINDOW_DOUBLINGS):
+        hashes = let(hashes, partial(doubled, width=2**doubling))
+    return hashes
+
+
 def _repeat_words(words: Column) -> Column:
-    """The words inside windows that occur more than once. Hashes clear most texts; the others are sorted."""
+    """The words inside windows that occur more than once.
+
+    Hashes clear most texts. In the others, each window is spelled out before its start, and sorting those
+    strings puts equal windows side by side.
+    """
     count = F.size(words) - REPEAT_WINDOW + 1
 
-    def windows(items: Column) -> Column:
-        return F.arrays_zip(*(F.slice(items, shift + 1, count) for shift in range(REPEAT_WINDOW)))
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)), start)
 
-    def repeated_starts(in_order: Column) -> Column:
-        def is_repeated(entry: Column, place: Column) -> Column:
-            neighbours = (F.get(in_order, place + side) for side in (-1, 1))
-            before, after = ((it["hash"] == entry["hash"]) & (it["window"] == entry["window"]) for it in neighbours)
-            return before | after
+    def repeated_starts(entries: Column) -> Column:
+        def with_twin(windows: Column) -> Column:
+            return F.filter(entries, lambda _, at: windows[at].isin(F.get(windows, at - 1), F.get(windows, at + 1)))
 
-        return F.sort_array(F.filter(in_order, is_repeated)["start"])
+        repeated = let(F.transform(entries, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW)), with_twin)
+        return F.sort_array(F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int")))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def from_hashes(hashes: Column) -> Column:
-        entries = F.transform(
-            windows(words),
-            lambda window, start: F.struct(hashes[start].alias("hash"), window.alias("window"), start.alias("start")),
-        )
-        return F.when(_repeats(hashes) > 0, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
-
-    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), windows)
-    return F.when(count > 1, let(F.transform(hashed, lambda window: F.xxhash64(window)), from_hashes)).otherwise(0)
+    entries = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), spelled))
+    is_clear = _repeats(F.slice(_window_hashes(words), 1, count)) == 0
+    return F.when(count < 2, 0).when(is_clear, 0).otherwise(let(let(entries, repeated_starts), covered))
 
 
 # What rules can ask about a text, each a function of the text and its words.
