@@ -16,9 +16,10 @@ from citeloom.llm.toxicity.network import Weights, sigmoid, window_logits
 class ToxicityParams:
     """The size of the network and of its training.
 
-    Training uses a sample of whole labelled texts that is bounded by ``sample_bytes``, a third of it for
-    toxic ones. Hashed tables have ``2**embedding_bits`` and ``2**evidence_bits`` rows, which bounds the model.
-    Evidence is smoothed by ``prior_texts`` imagined texts, and embeddings learn slowly, or they would memorise.
+    Training uses a sample of whole labelled texts: at most ``sample_rows`` of each kind and ``sample_bytes`` in
+    all, a third of that for toxic ones. Hashed tables have ``2**embedding_bits`` and ``2**evidence_bits`` rows,
+    which bounds the model. Evidence is smoothed by ``prior_texts`` imagined texts, and embeddings learn slowly,
+    or they would memorise.
     """
 
     window: int = 48
@@ -27,6 +28,7 @@ class ToxicityParams:
     units: int = 8
     embedding_bits: int = 16
     evidence_bits: int = 18
+    sample_rows: int = 10_000
     sample_bytes: int = 24 << 20
     folds: int = 5
     steps: int = 300

@@ -20,7 +20,7 @@ from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.model import ToxicityModel, ToxicityParams, highest_of_each
 from citeloom.llm.toxicity.network import Weights, gradients, initial_weights, window_logits
 from citeloom.llm.words import ALPHANUMERIC, GOLDEN, Words, scramble
-from citeloom.workspace import materialize_lookup, release
+from citeloom.workspace import materialize, materialize_lookup, release
 
 _ROW_BYTES = 64
 
@@ -40,10 +40,11 @@ def train_toxicity(
     Reruns agree however the rows are partitioned.
     """
     known = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") > 0).alias("toxic")).dropna()
-    known = materialize_lookup(known.groupBy("key").agg(F.max("toxic").alias("toxic")))
+    drawn = materialize_lookup(_bounded_keys(known, params))
     texts = docs.select(F.col(key).alias("key"), F.make_valid_utf8(text_of(text)).alias("text"))
-    sample = _bounded_sample(texts.join(known, "key").drop("key"), params)
-    release(known)
+    labelled = materialize(texts.join(drawn, "key").drop("key"))
+    sample = _bounded_sample(labelled, params)
+    release(drawn, labelled)
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), params)
 
 
@@ -84,6 +85,14 @@ def _attend_to_evidence(weights: Weights) -> None:
     weights["heads"][:, 0], weights["bias"][:] = 2, -2
 
 
+def _bounded_keys(known: DataFrame, params: ToxicityParams) -> DataFrame:
+    """The first keys of each kind by hash. They are few enough to broadcast, so the corpus is not shuffled."""
+    settled = known.groupBy("key").agg(F.max("toxic").alias("toxic"))
+    by_hash = [F.xxhash64(F.lit(params.seed), "key"), "key"]
+    clean, toxic = (settled.where(F.col("toxic") == kind).orderBy(*by_hash) for kind in (False, True))
+    return clean.limit(params.sample_rows).union(toxic.limit(params.sample_rows))
+
+
 def _bounded_sample(labelled: DataFrame, params: ToxicityParams) -> pa.Table:
     """Distinct whole texts in the order of their hash, as many of each kind as fit its share of the bytes.
 

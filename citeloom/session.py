@@ -9,6 +9,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows of one key compress so well that Spark's own factor of five lets a hot partition pass as normal.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A batch of texts is held several times over, in the JVM and in Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams that must never count a row twice remember more keys than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

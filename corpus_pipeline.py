@@ -40,6 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked. ``n_chars`` follows where the text changes."""
+    configure(spark)
     return redact_secrets(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
