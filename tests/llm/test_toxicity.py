@@ -2,10 +2,13 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citeloom.llm.blocks import TextBlock
 from citeloom.llm.queries import toxicity_scores
@@ -83,6 +86,27 @@ def test_a_bounded_sample_gives_the_same_model_under_any_partitioning(labelled):
     assert all(np.array_equal(one.weights[name], other.weights[name]) for name in one.weights)
 
 
+def test_the_sample_holds_no_more_than_its_rows_of_a_kind(spark):
+    docs = corpus(spark, [prose(number, 5) for number in range(20)])
+    only_clean = frame(spark, LABELS, [(number, 0) for number in range(20)])
+    model = train_toxicity(docs, only_clean, replace(SMALL, sample_rows=8))
+    # The smoothed toxic share of n clean texts is 1 / (n + 2).
+    assert {row["score"] for row in records(score_toxicity(docs, model))} == {0.1}
+
+
+def test_held_out_labels_leave_the_scores_unchanged(spark, labelled, tmp_path):
+    docs, labels = labelled
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+
+    def scores(name: str, given: DataFrame) -> list[dict]:
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        given.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return records(toxicity_scores(spark, f"{tmp_path}/{name}"))
+
+    assert scores("true", labels) == scores("flipped", flipped)
+
+
 def test_without_both_kinds_of_label_every_text_gets_the_prior(spark):
     docs, nothing = corpus(spark, ["one", "two"]), corpus(spark, [])
     only_clean = train_toxicity(docs, frame(spark, LABELS, [(0, 0), (1, 0)]), SMALL)
