@@ -1,4 +1,4 @@
-"""Exact token counts for byte-level BPE tokenizers, without merging what is known to be one token."""
+"""Exact token counts for byte-level BPE and SentencePiece, without merging what is known to be one token."""
 
 from citeloom.llm.tokens.counting import Vocabulary, count_tokens
 

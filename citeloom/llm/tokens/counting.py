@@ -5,56 +5,56 @@ entry is merged once beforehand. Pre-tokens that equal a proven entry count 1, a
 others are merged.
 """
 
-import codecs
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, models, pre_tokenizers
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from citeloom.errors import InputError
 from citeloom.llm.blocks import SEPARATOR, TextBlock, block_function, byte_strings
 from citeloom.llm.columns import with_fields
-from citeloom.llm.tokens.pretokens import Splitter
+from citeloom.llm.tokens.schemes import ByteLevel, Scheme, SentencePieces
 
 _BLOCK_BYTES = 2 << 20
 _REMEMBERED_MERGES = 600_000
 
-# Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer, and the byte strings that it encodes as exactly one token."""
+    """A tokenizer, the ``scheme`` that it follows, and the byte strings that it encodes as exactly one token."""
 
-    tokenizer: Tokenizer
+    tokenizer: Tokenizer | SentencePieceProcessor
+    scheme: Scheme
     whole_tokens: pa.Array
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        """Read a ``tokenizer.json`` file, which only the submitting machine needs."""
-        return cls.prove(Tokenizer.from_file(path))
+        """Read a byte-level ``tokenizer.json`` or a SentencePiece ``.model``. Only the submitting machine needs it."""
+        is_model = path.endswith(".model")
+        return cls.prove(SentencePieceProcessor(model_file=path) if is_model else Tokenizer.from_file(path))
 
     @classmethod
-    def prove(cls, tokenizer: Tokenizer) -> "Vocabulary":
-        """Merge every entry from its bytes, and keep those that come out whole."""
-        _require_plain_byte_level(tokenizer)
-        model, byte_of = tokenizer.model, {letter: byte for byte, letter in enumerate(_SPELLING)}
-        entries = sorted(filter(set(_SPELLING).issuperset, tokenizer.get_vocab(with_added_tokens=False)))
-        whole = [bytes(map(byte_of.get, entry)) for entry in entries if len(model.tokenize(entry)) == 1]
-        return cls(tokenizer, pa.array(whole, pa.large_binary()))
+    def prove(cls, tokenizer: Tokenizer | SentencePieceProcessor) -> "Vocabulary":
+        """Merge every entry from its bytes, and keep those that come out whole.
+
+        Raises:
+            InputError: If the tokenizer is of a kind for which the counts would not be exact.
+        """
+        scheme = ByteLevel(tokenizer) if isinstance(tokenizer, Tokenizer) else SentencePieces(tokenizer)
+        whole = [entry for entry in scheme.entries() if scheme.merged_length(entry) == 1]
+        return cls(tokenizer, scheme, pa.array(whole, pa.large_binary()))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` of UTF-8, ``n_tokens``, and ``n_whole``, the tokens that needed no merging.
 
-    No begin or end token is added, a special string inside a text is one token, and no text is cut short.
-    A null or empty text has 0 of each. Each row, repeated or not, gives one row, and an empty table none.
-    Other columns pass through unless an output has their name. The job is one scan without a shuffle.
+    No begin or end token is added, special strings inside a text count as the tokenizer's library has them by
+    default, and no text is cut short. A null or empty text has 0 of each. Each row, repeated or not, gives one
+    row, and an empty table none. Other columns pass through unless an output has their name. The job is one
+    scan without a shuffle.
     """
     count = block_function(_Counter(vocabulary).count, "n_bytes LONG, n_tokens LONG, n_whole LONG", _BLOCK_BYTES)
     return with_fields(docs, count(text))
@@ -63,53 +63,31 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 class _Merges(dict):
     """The number of tokens of each pre-token, merged when it is first asked for."""
 
-    def __init__(self, model: models.BPE):
+    def __init__(self, scheme: Scheme):
         super().__init__()
-        self.model = model
+        self.scheme = scheme
 
     def __missing__(self, piece: bytes) -> int:
-        count = self[piece] = len(self.model.tokenize(codecs.charmap_decode(piece, "strict", _SPELLING)[0]))
+        count = self[piece] = self.scheme.merged_length(piece)
         return count
 
 
 class _Counter:
     def __init__(self, vocabulary: Vocabulary):
-        tokenizer = vocabulary.tokenizer
-        specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self.specials = "|".join("".join(f"\\x{byte:02x}" for byte in text.encode()) for text in reversed(specials))
         self.whole = pa.concat_arrays([vocabulary.whole_tokens, pa.array([bytes([SEPARATOR])], pa.large_binary())])
-        self.splitter, self.merges = Splitter(tokenizer.pre_tokenizer), _Merges(tokenizer.model)
+        self.scheme, self.merges = vocabulary.scheme, _Merges(vocabulary.scheme)
 
     def count(self, block: TextBlock) -> dict:
-        plain = self._without_specials(block)
-        cuts = self.splitter.offsets(plain.data)
-        pieces = byte_strings(plain.data, cuts).dictionary_encode()
+        prepared, cuts = self.scheme.split(block)
+        pieces = byte_strings(prepared.data, cuts).dictionary_encode()
         is_whole = pc.is_in(pieces.dictionary, self.whole).to_numpy(zero_copy_only=False)
         if len(self.merges) > _REMEMBERED_MERGES:
             self.merges.clear()
         tokens = np.ones(len(is_whole), np.int64)
         tokens[~is_whole] = [self.merges[piece] for piece in pieces.dictionary.filter(~is_whole).to_numpy(False)]
-        kinds, firsts = pieces.indices.to_numpy(), np.searchsorted(cuts, plain.offsets[:-1])
+        kinds, firsts = pieces.indices.to_numpy(), np.searchsorted(cuts, prepared.offsets[:-1])
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values[kinds], firsts, dtype=np.int64) - 1
 
         return {"n_bytes": np.diff(block.offsets) - 1, "n_tokens": per_text(tokens), "n_whole": per_text(is_whole)}
-
-    def _without_specials(self, block: TextBlock) -> TextBlock:
-        """Turn each special string into a separator, which also counts 1 and ends the text before it."""
-        if not self.specials:
-            return block
-        texts = pc.binary_slice(byte_strings(block.data, block.offsets), 0, -1)
-        return TextBlock.of(pc.replace_substring_regex(texts, self.specials, bytes([SEPARATOR])))
-
-
-def _require_plain_byte_level(tokenizer: Tokenizer) -> None:
-    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    if not isinstance(model, models.BPE) or not isinstance(splitter, pre_tokenizers.ByteLevel):
-        raise InputError("Only byte-level BPE tokenizers are supported.")
-    if tokenizer.normalizer or model.dropout or splitter.add_prefix_space or not splitter.use_regex:
-        raise InputError("The tokenizer must use the standard split, without normalizer, dropout or prefix space.")
-    if any(token.lstrip or token.rstrip or token.single_word for token in added):
-        raise InputError("Special tokens must not depend on the text around them.")

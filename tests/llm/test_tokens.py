@@ -28,20 +28,34 @@ def library_counts(tokenizer: Tokenizer, texts: list[str | None]) -> list[tuple[
     return [(len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for text in filled]
 
 
-def test_counts_equal_the_library_on_hard_texts(spark, vocabulary):
+def hard_texts(pieces: list[str]) -> list[str | None]:
     draw = random.Random(0)
     any_character = [chr(code) for code in draw.sample(range(0x32000), 4000) if not 0xD800 <= code < 0xE000]
-    texts = [
+    return [
         *ODD_TEXTS,
-        *("".join(draw.choices(PIECES, k=draw.randint(1, 25))) for _ in range(5000)),
-        *("".join(draw.choices(PIECES * 100 + any_character, k=30)) for _ in range(500)),
+        *("".join(draw.choices(pieces, k=draw.randint(1, 25))) for _ in range(5000)),
+        *("".join(draw.choices(pieces * 100 + any_character, k=30)) for _ in range(500)),
         prose(0, 100_000),
         "x" * 50_000 + " " * 5000,
     ]
+
+
+def test_counts_equal_the_library_on_hard_texts(spark, vocabulary):
+    texts = hard_texts(PIECES)
     counted = records(count_tokens(corpus(spark, texts), vocabulary))
     assert [(row["n_bytes"], row["n_tokens"]) for row in counted] == library_counts(vocabulary.tokenizer, texts)
 
 
+def test_sentencepiece_counts_equal_the_library(spark, corpus_dir):
+    pieces = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    supplied = [row["text"] for row in read_rows(corpus_dir, "documents")]
+    texts = ["the end", *hard_texts([*PIECES, "\u2581", "<s>", "</s>", "<unk>", "<0x41>"]), *supplied]
+    counted = records(count_tokens(corpus(spark, texts), pieces))
+    expected = [(len((text or "").encode()), len(pieces.tokenizer.encode(text or ""))) for text in texts]
+    assert [(row["n_bytes"], row["n_tokens"]) for row in counted] == expected
+    assert counted[0]["n_whole"] == 2
+
+
 def test_counts_of_the_supplied_documents(spark, corpus_dir, vocabulary):
     texts = [row["text"] for row in sorted(read_rows(corpus_dir, "documents"), key=lambda row: row["doc_id"])]
     expected = [(size, count, count > 512) for size, count in library_counts(vocabulary.tokenizer, texts)]
