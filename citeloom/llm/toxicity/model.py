@@ -1,9 +1,12 @@
 """The trained classifier, and scoring a corpus with it."""
 
-from dataclasses import dataclass
+import io
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.llm.blocks import TextBlock, block_function
 from citeloom.llm.columns import with_fields
@@ -47,6 +50,21 @@ class ToxicityModel:
     weights: Weights
     evidence: Evidence
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder on any file system that Spark reaches, as plain arrays without code."""
+        arrays = io.BytesIO()
+        np.savez_compressed(arrays, **self.weights, hashes=self.evidence.hashes, ratios=self.evidence.values)
+        row = pa.table({"params": [json.dumps(asdict(self.params))], "arrays": [arrays.getvalue()]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what :meth:`save` wrote. The model gives exactly the same scores."""
+        row = spark.read.parquet(path).first()
+        arrays = dict(np.load(io.BytesIO(row["arrays"])))
+        evidence = Evidence(arrays.pop("hashes"), arrays.pop("ratios"))
+        return cls(ToxicityParams(**json.loads(row["params"])), arrays, evidence)
+
     def vectors(self, words: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
         """Per word: its embedding, the mean embedding of its n-grams, its evidence and that of its strongest n-gram."""
         embeddings, firsts = self.weights["embeddings"], gram_offsets[:-1]
@@ -76,6 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``score``, from 0 to 1, and ``worst_window``, the number of words before the most toxic window.
 
     The score is the highest of all overlapping windows of the whole text, and depends on nothing but the
-    text. A null or empty text is scored as one empty window. The job is one scan without a shuffle.
+    text. Ties go to the first window, and a null or empty text is scored as one empty window. Each row,
+    repeated or not, gives one row, and an empty table none. Other columns pass through unless an output has
+    their name. The job is one scan without a shuffle.
     """
     return with_fields(docs, block_function(model.score, "score DOUBLE, worst_window LONG")(text))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.blocks import TextBlock
 from citeloom.llm.queries import toxicity_scores
-from citeloom.llm.toxicity import ToxicityParams, score_toxicity, train_toxicity
+from citeloom.llm.toxicity import ToxicityModel, ToxicityParams, score_toxicity, train_toxicity
 from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.network import gradients, initial_weights, window_logits
 from tests.llm.support import ODD_TEXTS, corpus, prose, records
@@ -78,6 +78,14 @@ def test_scores_depend_on_the_text_alone(spark, model):
     assert all(0 <= score < 0.7 for score in scores)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, labelled, model, tmp_path):
+    docs, _ = labelled
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert loaded.params == SMALL
+    assert records(score_toxicity(docs, loaded)) == records(score_toxicity(docs, model))
+
+
 def test_a_bounded_sample_gives_the_same_model_under_any_partitioning(labelled):
     docs, labels = labelled
     params = ToxicityParams(steps=5, sample_bytes=30_000, evidence_bits=16, embedding_bits=8)
