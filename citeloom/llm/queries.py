@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.llm.chat import ChatTemplate, part_of
+from citeloom.llm.chat import ChatTemplate, events_from_turns, format_chats, part_of
 from citeloom.llm.columns import look_up, with_fields
 from citeloom.llm.decontamination import find_contamination
 from citeloom.llm.dedup import group_near_duplicates
@@ -64,6 +64,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask, a long one in several parts."""
+    return format_chats(events_from_turns(load_corpus_table(spark, data_dir, "conversations")))
+
+
 def chat_digests(events: DataFrame, formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read the formatted conversations of a log back, as counts and digests of their turns and trained text.
 
