@@ -178,7 +178,9 @@ def judge_quality(
     """Add ``kept``, and ``rejected_by``, the name of the first rule in the cascade that objects.
 
     The ``MEASURES`` named in ``report`` are computed for every document, added as columns and reused by the
-    rules. A null or empty text measures 0 throughout and so has too few words. Texts are read whole.
+    rules. A null or empty text measures 0 throughout and so has too few words. Texts are read whole. Each
+    row, repeated or not, gives one row, and an empty table none. Other columns pass through unless an output
+    has their name.
     """
     order = profile_rules(docs, rules, text, sample_rows).best_order() if rules else []
 

@@ -42,7 +42,8 @@ def redact_secrets(
     """Replace each secret in ``text`` by ``mask``, keeping what introduces it, such as ``password=``.
 
     Secrets that overlap or touch get one mask. A text without secrets stays as it is, even if null. Where
-    a text changes, the column named by ``length`` gets its new number of code points.
+    a text changes, the column named by ``length`` gets its new number of code points. Texts are read whole.
+    Each row, repeated or not, gives one row with the same columns, and an empty table none.
     """
     scanner = _Scanner(rules)
 
