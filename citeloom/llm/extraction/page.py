@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -63,7 +63,7 @@ class Page:
         homes, in_header = self._find_containers(markup)
         for pieces in markup.blocks:
             pieces = [(text, element) for text, element in pieces if element in homes]
-            if text := " ".join("".join(text for text, _ in pieces).split()):
+            if text := _joined(pieces):
                 holder = pieces[0][1].holder
                 links = min(len(text), sum(len(text.strip()) for text, element in pieces if element.in_link))
                 if holder.tag in HEADINGS or holder not in in_header:
@@ -153,7 +153,7 @@ class Page:
     def _mark_titled(self, title: str) -> None:
         """Headlines are the headings that make up most of the page's title, or else the longer top headings."""
         headings = [(place, block) for place, block in enumerate(self.blocks) if block.tag in HEADINGS]
-        echoes = [place for place, it in headings if 2 * len(it.text) > len(title) and it.text in title]
+        echoes = [place for place, it in headings if _echoes(it.text, title)]
         tops = [place for place, it in headings if it.tag == "h1" and len(it.text.split()) >= _LEAST_HEADLINE_WORDS]
         for place in echoes or tops:
             self.blocks[place : place + 2][-1].container.is_titled = True
@@ -182,15 +182,37 @@ def _bonus(tag: str, role: Role) -> float:
     return _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS if role.is_content else 1.0
 
 
+def _joined(pieces: Sequence[tuple[str, Element]]) -> str:
+    return " ".join("".join(text for text, _ in pieces).split())
+
+
+def _echoes(heading: str, title: str) -> bool:
+    return 2 * len(heading) > len(title) and heading in title
+
+
 def _wrappers(markup: Markup) -> set[Element]:
-    """Elements around the main element, or around a headline and most of the text, are never furniture."""
-    sizes, marks = Counter(), {"main": set(), "article": set(), "h1": set()}
+    """The elements that are never furniture, whatever their names.
+
+    They are those around the main element, those around a headline and most of the text, and an article
+    around a heading that echoes the page's title.
+    """
+    sizes = Counter()
     for text, element in (piece for block in markup.blocks for piece in block):
         sizes[element] += len(text.strip())
     for element in reversed(markup.elements[1:]):
         sizes[element.parent] += sizes[element]
-        for tag, marked in marks.items():
-            if element.tag == tag or element in marked:
-                marked.add(element.parent)
-    large = (it for it in marks["h1"] if 2 * sizes[it] > sizes[markup.elements[0]])
-    return marks["main"] | {it for it in large if it.tag in _CONTAINERS or it in marks["article"]}
+    main, article, top = (_around(it for it in markup.elements if it.tag == tag) for tag in ("main", "article", "h1"))
+    headings = (pieces for pieces in markup.blocks if pieces and pieces[0][1].holder.tag in HEADINGS)
+    titled = _around(pieces[0][1].holder for pieces in headings if _echoes(_joined(pieces), markup.title))
+    large = (it for it in top | titled if 2 * sizes[it] > sizes[markup.elements[0]])
+    layouts = {it for it in large if it.tag in _CONTAINERS or it in article}
+    return main | layouts | {it for it in titled if it.tag == "article"}
+
+
+def _around(elements: Iterable[Element]) -> set[Element]:
+    """All ancestors of ``elements``, each visited once."""
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
