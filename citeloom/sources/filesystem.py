@@ -54,6 +54,8 @@ def holds_only(spark: SparkSession, path: str, files: str, folders: str, depth:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file at or below ``path`` is added, removed or rewritten. No file is opened."""
     file_system, location = _locate(spark, path)
+    if (status := file_system.getFileStatus(location)).isFile():
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     checksum = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     # Spark's listing leaves out empty and hidden files, which the totals include.
