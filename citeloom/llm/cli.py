@@ -19,6 +19,9 @@ JOBS = {
     "duplicates": queries.near_duplicate_groups,
     "leaks": queries.contamination_report,
     "tokens": queries.token_counts,
+    "simhash": queries.simhash_groups,
+    "codes": queries.vector_codes,
+    "whiten": queries.whitened_embeddings,
 }
 
 

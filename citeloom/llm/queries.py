@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.llm.chat import ChatTemplate, events_from_turns, format_chats, part_of
+from citeloom.llm.codes import encode_vectors, train_codebooks
 from citeloom.llm.columns import look_up, with_fields
 from citeloom.llm.decontamination import find_contamination
 from citeloom.llm.dedup import group_near_duplicates
@@ -14,15 +15,21 @@ from citeloom.llm.mixing import cycled_weights, plan_mix, word_count
 from citeloom.llm.quality import BASE_RULES, judge_quality
 from citeloom.llm.secrets import BASE_RULES as BASE_SECRETS
 from citeloom.llm.secrets import scan_secrets
+from citeloom.llm.simhash import group_by_simhash
 from citeloom.llm.tables import load_corpus_table
 from citeloom.llm.tokens import Vocabulary, count_tokens
 from citeloom.llm.toxicity import score_toxicity, train_toxicity
 from citeloom.llm.urls import ALLOW, BLOCK, UrlRule, has_unsafe_word, judge_urls
+from citeloom.llm.vectors import on_grid, usable_vectors
+from citeloom.llm.whitening import fit_whitening, identity_error, whiten
 from citeloom.workspace import materialize, materialize_lookup
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.7
 TOKEN_LIMIT = 512
+WHITENED_COMPONENTS = 32
+# Embeddings are whitened as stored on this integer grid.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -148,3 +155,48 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     vocabulary = Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     counted = count_tokens(load_corpus_table(spark, data_dir, "documents"), vocabulary)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of close fingerprints."""
+    groups = group_by_simhash(load_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, with the summed error of its label."""
+    vectors = usable_vectors(load_corpus_table(spark, data_dir, "embeddings"))
+    codebooks = train_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    labels = materialize_lookup(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return look_up(coded, labels, "totals", label=F.col("label")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "totals.label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's whitened value on each leading component.
+
+    ``deviation`` is a vector's squared distance from the mean, times ``n`` squared. It is exact, and null where
+    a long cannot hold it.
+    """
+    usable = usable_vectors(load_corpus_table(spark, data_dir, "embeddings"))
+    vectors = materialize(usable.select("vec_id", on_grid("embedding", GRID_STEPS, GRID_ORIGIN).alias("embedding")))
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    count, sums = F.lit(model.count).cast("long"), F.lit(model.sums).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda value, total: F.try_subtract(F.try_multiply(count, value), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whiten(vectors.withColumn("deviation", deviation), model)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )

@@ -6,5 +6,5 @@ from citeloom.session import configure
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``benchmark``, ``labels`` or ``conversations`` from a data folder."""
+    """Read ``documents``, ``pages``, ``benchmark``, ``labels``, ``conversations`` or ``embeddings``."""
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")

@@ -1,17 +1,23 @@
 """Small corpora for the tests. All their text is made up."""
 
+import math
 import random
 import re
 import string
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import final_plan, frame
+from tests.support import arrow_table, final_plan, frame
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï\u00a0cödé 😀 İ K \x00 \x1c\u2028 end", "a " * 40]
 
+EMBEDDINGS = "vec_id LONG, embedding ARRAY<FLOAT>, label INT"
+BAD_VECTORS = [None, [], [None], [math.nan], [math.inf], [-math.inf]]
+
 
 def prose(seed: int, words: int) -> str:
     """Words that hardly ever repeat."""
@@ -29,6 +35,17 @@ def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id LONG, text STRING", enumerate(texts))
 
 
+def write_embeddings(folder: Path, rows: Iterable[tuple]) -> str:
+    """Make a data folder with an embeddings table."""
+    pq.write_table(arrow_table(EMBEDDINGS, rows), folder / "embeddings.parquet")
+    return str(folder)
+
+
+def is_usable(vector: list | None) -> bool:
+    """Whether a vector has components, all of them finite."""
+    return bool(vector) and all(value is not None and math.isfinite(value) for value in vector)
+
+
 def records(result: DataFrame, *order: str) -> list[dict]:
     """A result's rows as dicts, sorted by the given columns or else by the first."""
     return result.toArrow().sort_by([(name, "ascending") for name in order or result.columns[:1]]).to_pylist()
