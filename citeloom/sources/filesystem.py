@@ -27,8 +27,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many names in a folder match a glob. The names stay in the JVM."""
+    """How many names in a folder match a glob; none if it does not exist. The names stay in the JVM."""
     file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0
     return len(file_system.listStatus(location, _hadoop(spark).GlobFilter(pattern)))
 
 
@@ -51,6 +53,12 @@ def holds_only(spark: SparkSession, path: str, files: str, folders: str, depth:
     return False
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file at or below ``path`` is added, removed or rewritten. No file is opened."""
     file_system, location = _locate(spark, path)
@@ -77,7 +85,7 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller has made itself."""
+    """Remove a file or folder that the caller has made itself."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 

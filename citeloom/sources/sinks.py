@@ -22,7 +22,7 @@ JSON_OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:m
 
 # On a local disk, Hadoop would put a checksum file beside each output and refuse to read that output
 # once somebody has edited it. Other file systems are not affected.
-_WITHOUT_CHECKSUM_FILES = {
+WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
@@ -97,7 +97,7 @@ class GroupFiles:
 
     def _writer(self, rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
         writer = _arranged(rows, columns, self.layout, order).write.mode("append")
-        return writer.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*self.layout)
+        return writer.options(**WITHOUT_CHECKSUM_FILES).partitionBy(*self.layout)
 
 
 def append_log_line(spark: SparkSession, path: str, line: str) -> None:
@@ -126,7 +126,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """
     if not filesystem.holds_only(rows.sparkSession, path, _OUTPUT_FILES, "*=*", _PARTITION_LEVELS):
         raise InputError(f"{path} holds something that is not an earlier output. It was left untouched.")
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_WITHOUT_CHECKSUM_FILES)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **WITHOUT_CHECKSUM_FILES)
 
 
 def _group_writer(
