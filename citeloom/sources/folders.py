@@ -5,6 +5,7 @@ matter: an empty result page ends a harvest, and a title such as "[Review] ..."
 with a leading underscore. Paths are local or any URI that ``pyarrow.fs`` opens.
 """
 
+import math
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -16,10 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.operators.batches import describe_error, map_rows
+from citeloom.operators.skew import running_total
 from citeloom.session import parallel_tasks
 from citeloom.sources import filesystem
-from citeloom.workspace import materialize, materialize_measured
+from citeloom.workspace import materialize, materialize_measured, release
 
+TASK_BYTES_SETTING = "spark.citeloom.fileTaskBytes"
+DEFAULT_TASK_BYTES = 128 * 1024 * 1024
+# Opening a file takes about as long as reading this much, which also limits the number of tiny files in a task.
+_OPENING_COST_BYTES = 16 * 1024
+
+_FILES = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP"
 _LISTING = "file_path STRING, is_folder BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP"
 _URI_ROOT = re.compile(r"[a-z][a-z0-9+.-]*://[^/]*")
 
@@ -35,7 +43,8 @@ def absolute(spark: SparkSession, path: str) -> str:
 def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None = None) -> DataFrame:
     """The distinct files at or below ``roots``, with ``file_path``, ``size_bytes`` and ``modified_at``.
 
-    Each level of the tree is one job, so the folders of a level are listed in parallel.
+    Each level of the tree is one job, so the folders of a level are listed in parallel. A mounted folder's names
+    are passed on as they are read, and all tasks share the work of asking for sizes and times.
     """
     tasks = parallel_tasks(spark)
     paths = pa.array([absolute(spark, root) for root in roots], pa.string())
@@ -43,18 +52,33 @@ def list_files(spark: SparkSession, roots: Sequence[str], max_depth: int | None
     levels: list[DataFrame] = []
     has_more = True
     while has_more and len(levels) != max_depth:
-        listing = map_rows(pending.select("file_path").repartition(tasks, "file_path"), _entries, _LISTING)
+        listing = map_rows(pending.select("file_path").repartition(tasks, "file_path"), folder_entries, _LISTING)
         level, found = materialize_measured(listing, folders=F.count_if("is_folder"))
         levels.append(level)
         pending, has_more = level.where("is_folder"), found["folders"] > 0
-    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
-    return files.drop("is_folder").distinct()
+    names = reduce(DataFrame.union, levels).where(~F.col("is_folder")).repartition(tasks, "file_path")
+    files = materialize(map_rows(names.dropDuplicates(["file_path"]), _with_status, _FILES))
+    release(*levels)
+    return files
 
 
 def read_payloads(files: DataFrame) -> DataFrame:
-    """``file_path``, ``modified_at`` and the bytes, as ``payload``, of each listed file."""
-    tasks = parallel_tasks(files.sparkSession)
-    wanted = files.select("file_path", "modified_at").repartition(tasks, "file_path")
+    """Like :func:`open_files`, in tasks of about equal bytes.
+
+    A task reads no more than ``spark.citeloom.fileTaskBytes`` and one further file, however sizes are skewed.
+    """
+    spark, cost = files.sparkSession, F.col("size_bytes") + _OPENING_COST_BYTES
+    total = files.agg(F.sum(cost)).first()[0] or 1
+    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    task_bytes = min(limit, math.ceil(total / parallel_tasks(spark)))
+    placed = running_total(files.select("file_path", "size_bytes", "modified_at"), [], ["file_path"], cost, "so_far")
+    task_no = F.floor((F.col("so_far") - cost) / task_bytes).cast("int")
+    return open_files(placed.repartitionById(math.ceil(total / task_bytes), task_no))
+
+
+def open_files(files: DataFrame) -> DataFrame:
+    """``file_path``, ``modified_at`` and the bytes, as ``payload``, of each listed file. Works on streams too."""
+    wanted = files.select("file_path", "modified_at")
     return map_rows(wanted, _contents, "file_path STRING, modified_at TIMESTAMP, payload BINARY")
 
 
@@ -83,7 +107,8 @@ def _write_each(folder: str, rows: Iterator[dict]) -> Iterator[tuple]:
         yield name, problem
 
 
-def _entries(rows: Iterator[dict]) -> Iterator[tuple]:
+def folder_entries(rows: Iterator[dict]) -> Iterator[tuple]:
+    """What is in each ``file_path``, or the file itself. Size and time are null where they would cost a call each."""
     connect = cache(fs.FileSystem.from_uri)
     for row in rows:
         path = row["file_path"]
@@ -91,11 +116,23 @@ def _entries(rows: Iterator[dict]) -> Iterator[tuple]:
         info = file_system.get_file_info(inner_path)
         if info.is_file:
             yield path, False, info.size, info.mtime
+        elif info.type == fs.FileType.Directory and isinstance(file_system, fs.LocalFileSystem):
+            with os.scandir(inner_path) as children:
+                yield from ((f"{path.rstrip('/')}/{child.name}", not child.is_file(), None, None) for child in children)
         elif info.type == fs.FileType.Directory:
             for child in file_system.get_file_info(fs.FileSelector(inner_path)):
                 yield f"{path.rstrip('/')}/{child.base_name}", not child.is_file, child.size, child.mtime
 
 
+def _with_status(rows: Iterator[dict]) -> Iterator[tuple]:
+    mounted = fs.LocalFileSystem()
+    for row in rows:
+        if row["size_bytes"] is not None:
+            yield row["file_path"], row["size_bytes"], row["modified_at"]
+        elif (info := mounted.get_file_info(row["file_path"])).is_file:
+            yield row["file_path"], info.size, info.mtime
+
+
 def _contents(rows: Iterator[dict]) -> Iterator[tuple]:
     connect = cache(fs.FileSystem.from_uri)
     for row in rows:
