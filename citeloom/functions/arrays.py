@@ -31,3 +31,17 @@ def items_from(items: Column, skipped: Column, count: Column) -> Column:
     Inside a lambda, Spark's ``slice`` first copies the whole array.
     """
     return F.transform(F.array_repeat(skipped, count), lambda start, offset: F.get(items, start + offset))
+
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of integers, as a long."""
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def last_per_key(items: Column, key: str) -> Column:
+    """Of structs whose first field is ``key``, the greatest one for each key, in the order of the keys."""
+
+    def lasts(in_order: Column) -> Column:
+        return F.filter(in_order, lambda item, index: ~item[key].eqNullSafe(F.get(in_order, index + 1)[key]))
+
+    return let(F.sort_array(items), lasts)

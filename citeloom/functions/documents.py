@@ -12,6 +12,7 @@ SMALL_BODY_BYTES = 1024
 
 # Endings of converted documents, longest first.
 TEI_SUFFIXES = (".grobid.tei.xml", ".tei.xml", ".xml")
+XML_NAME_PATTERN = r"(?i)\.xml\z"
 
 _TEI_SUFFIX = rf"(?i:{'|'.join(map(re.escape, TEI_SUFFIXES))})\z"
 _ORIGIN = r"\A([A-Za-z][A-Za-z0-9+.\-]*://)([^/?#]+)"
@@ -45,6 +46,11 @@ def url_origin(url: Column) -> Column:
     return F.concat(F.lower(extract(url, _ORIGIN, 1)), F.regexp_extract(url, _ORIGIN, 2))
 
 
+def url_host(url: Column) -> Column:
+    """The lower-cased host of a URL, whatever its scheme, user and port; empty if it has none."""
+    return F.lower(F.regexp_replace(F.regexp_extract(url, _ORIGIN, 2), r"\A.*@|:[0-9]*\z", ""))
+
+
 def origin_label(url: Column) -> Column:
     """The origin under which reports count a URL, ``(none)`` if it has none."""
     return F.coalesce(url_origin(url), F.lit("(none)"))
@@ -55,9 +61,14 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def path_below(path: Column, folder: str) -> Column:
+    """A path inside ``folder``, relative to it."""
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
+
+
 def is_xml_path(path: Column) -> Column:
     """Whether a path ends in ``.xml``, in any case."""
-    return path.rlike(r"(?i)\.xml\z")
+    return path.rlike(XML_NAME_PATTERN)
 
 
 def swap_suffix(path: Column, suffix: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrays import array_sum, last_per_key
 from citeloom.functions.identifiers import resolve_author_id
 from citeloom.functions.lists import join_list
 from citeloom.operators.hits import batch_ids
@@ -67,6 +68,24 @@ def with_hindex_stats(papers: DataFrame, authors: DataFrame) -> DataFrame:
     )
 
 
+def rate_bylines(entries: DataFrame, authors: DataFrame) -> DataFrame:
+    """For each byline entry whose author has a record in ``authors``, the paper with that one of its ``ratings``."""
+    rated = attach(entries, authors.select("author_id", "record_seq", "h_index"), ["author_id"], "inner")
+    return rated.select("paper_id", F.array(F.struct("byline_no", "record_seq", "h_index")).alias("ratings"))
+
+
+def merge_ratings(rows: DataFrame) -> DataFrame:
+    """Each paper with the latest of its ``ratings`` per byline entry, and the :func:`hindex_stats` that they give."""
+    ratings = last_per_key(F.flatten(F.collect_list("ratings")), "byline_no")
+    known = F.array_compact("ratings.h_index")
+    stats = {
+        "authors_rated": F.size(known),
+        "authors_hindex_list": F.when(F.size(known) > 0, join_list(known.cast("array<string>"))),
+        "mean_author_hindex": F.try_divide(array_sum(known), F.size(known)),
+    }
+    return rows.groupBy("paper_id").agg(ratings.alias("ratings")).withColumns(stats)
+
+
 def measure_authors(papers: DataFrame, authors: DataFrame) -> DataFrame:
     """Each author's papers, citations and h-index within ``papers``, next to the reported h-index.
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.dates import utc_text
 from citeloom.functions.lists import join_list
-from citeloom.functions.numbers import sum_or_zero
-from citeloom.operators.pages import HARVEST, MERGED_FILE_TEMPLATE, PAGE_FILE_TEMPLATE, mark_page_chain
+from citeloom.operators.pages import HARVEST, MERGED_FILE_TEMPLATE, PAGE_FILE_TEMPLATE
 from citeloom.operators.skew import attach, with_neighbours
 from citeloom.workspace import materialize
 
@@ -87,26 +86,6 @@ def unified_ledgers(ledgers: DataFrame) -> DataFrame:
     )
 
 
-def harvest_progress(pages: DataFrame) -> DataFrame:
-    """How far each harvest has come, judged by the pages that have landed so far."""
-    in_chain = F.col("in_chain")
-    last_page_no = F.max(F.when(in_chain, F.col("page_no")))
-    ends_well = F.bool_and(F.when(in_chain & ~F.col("has_token"), F.col("page_kind") == "ok"))
-    state = F.when(ends_well.isNull(), "running").when(ends_well, "finished").otherwise("failed")
-    return (
-        mark_page_chain(pages)
-        .groupBy(*HARVEST)
-        .agg(
-            F.count("*").alias("pages_landed"),
-            F.count_if(in_chain).alias("chain_pages"),
-            sum_or_zero(F.when(in_chain, F.col("hits"))).alias("hits_retrieved"),
-            last_page_no.alias("last_page_no"),
-            (last_page_no - F.count_if(in_chain)).alias("missing_pages"),
-            state.alias("harvest_state"),
-        )
-    )
-
-
 def compare_harvests(chain: DataFrame, hits: DataFrame) -> DataFrame:
     """For each harvest, the papers added, dropped and first seen relative to its search's earlier ones.
 

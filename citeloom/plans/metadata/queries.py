@@ -10,8 +10,8 @@ from citeloom.operators import authors, citations, lookups, records
 from citeloom.operators.hits import clean_hits, is_precise, paper_id_batches
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem
+from citeloom.sources.keyed import KeyedTable
 from citeloom.sources.sinks import append_json_lines
-from citeloom.sources.store import StoredTable
 from citeloom.sources.tables import load_table
 from citeloom.streaming.feeds import rising_increments, watch_folder
 from citeloom.streaming.records import load_current_authors, load_current_papers, load_paper_fields
@@ -177,7 +177,7 @@ def _load_log(
     data_dir: str,
     output_dir: str | None,
     name: str,
-    load: Callable[[DataFrame, str], StoredTable],
+    load: Callable[[DataFrame, str], KeyedTable],
 ) -> DataFrame:
     """Append what a JSON Lines log lacks of an archived one part by part, load each, and read the table."""
     output_dir = output_dir or fresh_folder(spark, name)
@@ -187,5 +187,4 @@ def _load_log(
     for increment in rising_increments(archive, "record_seq"):
         append_json_lines(increment, log_dir)
         table = load(watch_folder(spark, log_dir, archive.schema, file_format="json"), output_dir)
-    table.compact()
     return table.read()

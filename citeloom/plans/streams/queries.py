@@ -1,15 +1,29 @@
-"""Backfills: an archived table is streamed through an incremental job, and its table is returned."""
+"""Incremental jobs on a data folder. Raw pages and TEI files are watched where they land, and tables are replayed.
+
+With the same ``output_dir``, a later call works off only what is new.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators.records import current_authors, current_papers
-from citeloom.sources.tables import load_table
+from citeloom.sources.tables import load_table, table_path
 from citeloom.streaming import pages, traffic
 from citeloom.streaming.feeds import backfill
 from citeloom.streaming.records import track_hindexes
-from citeloom.streaming.texts import track_texts
+from citeloom.streaming.texts import track_texts, watch_tei_files
 from citeloom.workspace import fresh_folder
 
+_FILE_WATCHERS = {"search_pages": pages.watch_page_files, "tei_files": watch_tei_files}
+
+# Rows of a table that are equal in these columns are copies.
+_ROW_KEYS = {
+    "search_pages": ["run_id", "file_name"],
+    "author_records": ["record_seq"],
+    "fetch_responses": ["url", "fetcher", "attempt"],
+    "lookup_calls": ["call_id"],
+    "tei_files": ["file_path", "modified_at"],
+}
+
 
 def stream_search_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The hits of every page, appended exactly once as the pages land."""
@@ -18,7 +32,7 @@ def stream_search_hits(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_harvest_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A live ledger of every harvest, whatever the order in which its pages land."""
-    return pages.track_harvests(*_feed(spark, data_dir, output_dir, "search_pages"))
+    return pages.track_harvests(*_feed(spark, data_dir, output_dir, "search_pages", every_file=True))
 
 
 def stream_new_papers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,10 +71,14 @@ def stream_throttle_bursts(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_fulltext(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One text per file name, in which a newer conversion replaces an older one."""
-    return track_texts(*_feed(spark, data_dir, output_dir, "tei_files"))
+    return track_texts(*_feed(spark, data_dir, output_dir, "tei_files", every_file=True))
 
 
-def _feed(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> tuple[DataFrame, str]:
-    """A table as a stream, and the folder for the job that reads it."""
-    output_dir = output_dir or fresh_folder(spark, "stream")
-    return backfill(load_table(spark, data_dir, name), f"{output_dir}/landing"), output_dir
+def _feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, every_file: bool = False
+) -> tuple[DataFrame, str]:
+    """A table as a stream, and the folder for the job that reads it. ``every_file`` adds empty and hidden ones."""
+    output_dir, path = output_dir or fresh_folder(spark, "stream"), table_path(spark, data_dir, name)
+    if name in _FILE_WATCHERS and path and not path.endswith(".parquet"):
+        return _FILE_WATCHERS[name](spark, path, f"{output_dir}/notices" if every_file else None), output_dir
+    return backfill(load_table(spark, data_dir, name), f"{output_dir}/landing", _ROW_KEYS[name]), output_dir

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.errors import InputError
-from citeloom.functions.documents import base_name
+from citeloom.functions.documents import base_name, path_below
 from citeloom.functions.json_values import json_record
 from citeloom.functions.text import WHITE_SPACE, empty_to_null, extract
 from citeloom.operators.hits import CANONICAL_CELLS, ENTERED_CELLS
@@ -52,10 +52,15 @@ _AROUND_HEADER = WHITE_SPACE + "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The result pages below ``folder``. A file that is not UTF-8 counts as empty, hence unreadable."""
+    """The result pages below ``folder``."""
+    pages = list_files(spark, [folder]).where(base_name(F.col("file_path")).rlike(PAGE_FILE_PATTERN))
+    return as_search_pages(read_payloads(pages))
+
+
+def as_search_pages(files: DataFrame) -> DataFrame:
+    """Whole files as result pages. One that is not UTF-8 counts as empty, hence unreadable. Works on streams too."""
     path = F.col("file_path")
-    pages = list_files(spark, [folder]).where(base_name(path).rlike(PAGE_FILE_PATTERN))
-    return read_payloads(pages).select(
+    return files.select(
         _run_id(path),
         base_name(path).alias("file_name"),
         _search_id(path, F.when(base_name(path).startswith("broad"), 1).otherwise(2)),
@@ -151,7 +156,7 @@ def scan_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_file_tree(spark: SparkSession, folder: str) -> DataFrame:
     """All files below ``folder``, with paths relative to it."""
-    relative_path = F.substr("file_path", F.lit(len(absolute(spark, folder)) + 2))
+    relative_path = path_below(F.col("file_path"), absolute(spark, folder))
     return read_payloads(list_files(spark, [folder])).withColumn("file_path", relative_path)
 
 

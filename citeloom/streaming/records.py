@@ -6,66 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators import records
-from citeloom.operators.authors import byline_entries, hindex_stats
-from citeloom.operators.skew import attach, first_per_group
-from citeloom.sources.store import StoredTable
-from citeloom.streaming.buckets import BUCKET, clustered, in_buckets_of, with_bucket
-from citeloom.streaming.feeds import as_revision, batch_label, drain, drain_into_table, latest_revision
+from citeloom.operators.authors import byline_entries, merge_ratings, rate_bylines
+from citeloom.sources.keyed import KeyedTable
+from citeloom.streaming.feeds import drain, drain_into_keyed_table
 from citeloom.workspace import materialize, release
 
 _latest_paper = partial(records.latest_record_per_key, key="paper_id")
 _latest_author = partial(records.latest_record_per_key, key="author_id")
 
 
-def load_current_papers(log: DataFrame, folder: str) -> StoredTable:
+def load_current_papers(log: DataFrame, folder: str) -> KeyedTable:
     """Keep the last record of each paper, whole."""
-    return drain_into_table(records.identify_papers(log), folder, _latest_paper)
+    return drain_into_keyed_table(records.identify_papers(log), folder, ["paper_id"], _latest_paper)
 
 
-def load_current_authors(log: DataFrame, folder: str) -> StoredTable:
+def load_current_authors(log: DataFrame, folder: str) -> KeyedTable:
     """Keep the last record of each author, whole."""
-    return drain_into_table(records.identify_authors(log), folder, _latest_author)
+    return drain_into_keyed_table(records.identify_authors(log), folder, ["author_id"], _latest_author)
 
 
-def load_paper_fields(log: DataFrame, folder: str) -> StoredTable:
+def load_paper_fields(log: DataFrame, folder: str) -> KeyedTable:
     """Keep the best known value of each paper's fields; read them with ``records.field_values``."""
-    return drain_into_table(records.field_updates(log), folder, records.merge_field_updates)
+    return drain_into_keyed_table(records.field_updates(log), folder, ["paper_id"], records.merge_field_updates)
 
 
 def track_hindexes(author_log: DataFrame, papers: DataFrame, folder: str) -> DataFrame:
     """Keep the h-index list and mean of the current ``papers``, redoing those whose authors arrive.
 
-    A batch reads only the buckets of its authors, of their papers, and of those papers' other authors.
+    A paper's row remembers which record rated each of its authors, so a batch needs only its own authors' byline
+    entries. Those are stored by author once, and again only if the bylines of ``papers`` have changed.
     """
     spark = papers.sparkSession
-    identified = records.identify_authors(author_log).select("author_id", "record_seq", "h_index")
-    arrivals = with_bucket(identified, "author_id")
-    authors = StoredTable(spark, f"{folder}/authors", arrivals.schema, _latest_in_bucket)
-    bylines = materialize(clustered(with_bucket(papers.select("paper_id", "authors"), "paper_id")))
-    by_author = materialize(clustered(with_bucket(byline_entries(bylines), "author_id")))
-
-    def rate(some: DataFrame, known: DataFrame, revision: int) -> DataFrame:
-        rated = some.select("paper_id").join(hindex_stats(byline_entries(some), known), "paper_id", "left")
-        return as_revision(rated.fillna(0, ["authors_rated"]), revision)
-
-    table = StoredTable(spark, f"{folder}/table", rate(bylines, authors.read(), -1).schema, latest_revision("paper_id"))
-    table.append(rate(bylines.join(table.read(), "paper_id", "left_anti"), authors.read(), -1))
-
-    def update(batch: DataFrame, batch_no: int) -> None:
-        label = batch_label(batch_no)
-        authors.upsert(batch, label)
-        arrived = authors.read_commit(label)
-        entries = attach(by_author.where(in_buckets_of(arrived, "author_id")), arrived, ["author_id"], "left_semi")
-        touched = materialize(bylines.where(in_buckets_of(entries, "paper_id")).join(entries, "paper_id", "left_semi"))
-        known = authors.read().where(in_buckets_of(byline_entries(touched), "author_id"))
-        table.append(rate(touched, known, batch_no), label)
-        release(touched)
+    arrivals = records.identify_authors(author_log).select("author_id", "record_seq", "h_index")
+    checksum = papers.agg(F.bit_xor(F.xxhash64("paper_id", "authors"))).first()[0]
+    entries = byline_entries(papers).withColumn("checksum", F.lit(checksum).cast("bigint"))
+    authors = KeyedTable(spark, f"{folder}/authors", arrivals.schema, ["author_id"], _latest_author)
+    by_author = KeyedTable(spark, f"{folder}/bylines", entries.schema, ["author_id"])
+    rated = merge_ratings(rate_bylines(entries, authors.read()).unionByName(papers.select("paper_id"), True))
+    table = KeyedTable(spark, f"{folder}/table", rated.schema, ["paper_id"], merge_ratings)
+    if by_author.read().select("checksum").first() != (checksum,):
+        table.replace(rated)
+        by_author.replace(entries)
+
+    def update(batch: DataFrame, _batch_no: int) -> None:
+        arrived = materialize(_latest_author(batch))
+        authors.upsert(arrived)
+        table.upsert(merge_ratings(rate_bylines(by_author.read_near(arrived), arrived)))
+        release(arrived)
 
     drain(arrivals, folder, update)
-    release(bylines, by_author)
-    return table.read().drop("revision")
-
-
-def _latest_in_bucket(authors: DataFrame) -> DataFrame:
-    """Grouping by the bucket as well lets a filter on it pass through the merge, and sorts the result by it."""
-    return first_per_group(authors, [BUCKET, "author_id"], [F.desc("record_seq")])
+    return table.read().drop("ratings")
