@@ -6,25 +6,26 @@ such folders belong to run 0, whose broad search is number 1 and whose precise s
 
 import csv
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 from glob import has_magic
-from itertools import takewhile, zip_longest
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.errors import InputError
+from citeloom.functions.arrays import let
 from citeloom.functions.documents import base_name, path_below
 from citeloom.functions.json_values import json_record
-from citeloom.functions.text import WHITE_SPACE, empty_to_null, extract
+from citeloom.functions.text import WHITE_SPACE, extract
 from citeloom.operators.hits import CANONICAL_CELLS, ENTERED_CELLS
 from citeloom.operators.pages import PAGE_FILE_PATTERN
 from citeloom.operators.skew import attach, number_rows, running_total
 from citeloom.operators.tei.discovery import select_inputs
 from citeloom.sources import filesystem, schemas
+from citeloom.sources.csv_records import scan_records
 from citeloom.sources.folders import absolute, list_files, read_payloads
 from citeloom.sources.sinks import CSV_OPTIONS
-from citeloom.workspace import materialize, materialize_lookup
+from citeloom.workspace import frees_intermediates, materialize, materialize_lookup
 
 # The headers under which a file may have each column; the first one that it has is used.
 _HIT_HEADERS = {
@@ -95,10 +96,8 @@ def scan_hits_csv(spark: SparkSession, folder: str) -> DataFrame:
         canonical = [name for name in ("publication_types", "fields_of_study") if name in cells]
         return [*_columns(cells, _HIT_HEADERS), F.lit(canonical).cast("array<string>").alias(CANONICAL_CELLS)]
 
-    hits = _read_csv_by_header(spark, folder, pick, _HIT_FILE).select(
-        _run_id(path), F.upper(extract(path, _HIT_FILE)).alias("search_mode"), "*"
-    )
-    return _in_source_order(hits, "hit_id", first=1)
+    keys = F.col("record_no").alias("hit_id"), _run_id(path), F.upper(extract(path, _HIT_FILE)).alias("search_mode")
+    return _read_csv_by_header(spark, folder, pick, _HIT_FILE).select(*keys, "*").drop("file_path", "record_no")
 
 
 def scan_paper_log(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +139,8 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     _require(spark, path)
     if not path.rstrip("/").lower().endswith(".parquet"):
-        return _in_source_order(_read_csv_by_header(spark, path, pick), "row_idx", first=0)
+        rows = _read_csv_by_header(spark, path, pick)
+        return rows.select((F.col("record_no") - 1).alias("row_idx"), "*").drop("file_path", "record_no")
     table = spark.read.parquet(path)
     cells = {name.strip(_AROUND_HEADER): table[f"`{name}`"] for name in table.columns}
     if "row_idx" in cells:
@@ -182,69 +182,38 @@ def _scan_service_log(spark: SparkSession, path: str, service_schema: str, field
     return _in_source_order(records, "record_seq", first=1).select("record_seq", "fetched_at", "record.*")
 
 
+@frees_intermediates
 def _read_csv_by_header(
     spark: SparkSession, path: str, pick: Callable[[Mapping[str, Column]], list[Column]], path_pattern: str = ""
 ) -> DataFrame:
-    """The data rows of CSV files, with their position and the columns that ``pick`` finds under each header.
+    """The data rows of CSV files, with ``file_path``, ``record_no`` and what ``pick`` finds under each header.
 
     Spark's reader would apply one file's header to all by position, and hand-edited files differ. So
     cells are read by position, and each row is joined to the header of its file. Only the distinct headers
     are collected.
     """
     _require(spark, path)
-    files = materialize_lookup(_first_lines(spark, path, path_pattern))
-    layouts = files.select("header", "line_end").distinct().collect()
-    if not layouts:
+    records = scan_records(spark, path, path_pattern)
+    files = materialize_lookup(records.where("is_header").select("file_path", F.col("text").alias("header")))
+    headers = [row.header for row in files.select("header").distinct().collect()]
+    if not headers:
         raise InputError(f"{path} has no rows in any of the expected CSV files.")
-    names = {header: _header_names(header) for header, _ in layouts}
-    slots = [f"cell_{index}" for index in range(max(map(len, names.values())))]
-
-    def picked(header: str, line_end: str) -> Column:
-        cells = _without_return(slots) if line_end == "\r\n" else list(map(F.col, slots))
-        own_cells = {name: cells[names[header].index(name)] for name in names[header]}
-        return F.when((F.col("header") == header) & (F.col("line_end") == line_end), F.struct(*pick(own_cells)))
-
-    def scan(separator: str) -> DataFrame:
-        # Left to detect the line ends, the reader would also rewrite those inside quoted cells.
-        rows = spark.read.schema(", ".join(f"{slot} STRING" for slot in slots)).csv(
-            path, header=True, multiLine=True, recursiveFileLookup=True, lineSep=separator, **CSV_OPTIONS
-        )
-        is_blank_line = F.col(slots[0]).isNotNull() & (F.concat_ws(",", *slots) == "\r")
-        wanted = F.col("_metadata.file_path").rlike(path_pattern) & ~is_blank_line
-        own_files = files.where(F.col("line_end").endswith(separator))
-        placed = rows.where(wanted).select(*_source_position(), "*").join(own_files, "file_path")
-        chosen = placed.withColumn("picked", F.coalesce(*(picked(*layout) for layout in layouts)))
-        return chosen.select("file_path", "block_start", "line", "picked.*")
-
-    return reduce(DataFrame.union, map(scan, sorted({line_end[-1] for _, line_end in layouts})))
-
-
-def _first_lines(spark: SparkSession, path: str, path_pattern: str) -> DataFrame:
-    """Each file's ``header``, and the ``line_end`` that follows it."""
-    file_path, first = F.col("_metadata.file_path"), F.min_by("value", "line")
-    line_end = F.when(first.rlike(r"(?s)\r."), "\r").when(first.endswith("\r"), "\r\n").otherwise("\n")
-    return (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(file_path.rlike(path_pattern) & (F.col("_metadata.file_block_start") == 0))
-        .select(file_path, F.monotonically_increasing_id().alias("line"), "value")
-        .where(F.col("value") != "")
-        .groupBy("file_path")
-        .agg(F.substring_index(first, "\r", 1).alias("header"), line_end.alias("line_end"))
-    )
 
+    def picked(header: str) -> Column:
+        names = _header_names(header)
+        slots = ", ".join(f"cell_{index} STRING" for index in range(len(names)))
 
-def _header_names(header: str) -> list[str]:
-    return [name.strip(_AROUND_HEADER) for name in next(csv.reader([header.lstrip(_AROUND_HEADER) or " "]))]
+        def by_name(cells: Column) -> Column:
+            return F.struct(*pick({name: cells[f"cell_{names.index(name)}"] for name in names}))
 
+        return F.when(F.col("header") == header, let(F.from_csv("text", slots, CSV_OPTIONS), by_name))
 
-def _without_return(slots: Sequence[str]) -> list[Column]:
-    """The cells of a line that was cut at its newline, without the carriage return that ends the last one."""
+    rows = records.where(~F.col("is_header")).join(files, "file_path")
+    return materialize(rows.select("file_path", "record_no", F.inline(F.array(F.coalesce(*map(picked, headers))))))
 
-    def cell(slot: str, following: str | None) -> Column:
-        is_last = F.col(following).isNull() if following else F.lit(True)
-        return F.when(is_last, empty_to_null(F.regexp_replace(slot, r"\r\z", ""))).otherwise(F.col(slot))
 
-    return [cell(*pair) for pair in zip_longest(slots, slots[1:])]
+def _header_names(header: str) -> list[str]:
+    return [name.strip(_AROUND_HEADER) for name in next(csv.reader([header.lstrip(_AROUND_HEADER) or " "]))]
 
 
 def _columns(cells: Mapping[str, Column], headers: Mapping[str, Sequence[str]]) -> list[Column]:
