@@ -53,9 +53,17 @@ def is_lone_prefix(term: Column) -> Column:
     return term["is_prefix"] & (F.size(term["words"]) == 1)
 
 
-def lookup_key(term: Column) -> Column:
-    """The start of a token that every text matching the term has; null for a term without words."""
-    return F.substring(F.get(term["words"], 0), 1, KEY_LENGTH)
+def lookup_keys(term: Column) -> Column:
+    """Starts of tokens, each of which every text matching the term has.
+
+    A short prefix that follows other words is left out, as it would cost every text keys of one more length.
+    """
+    words = term["words"]
+
+    def is_usable(word: Column, index: Column) -> Column:
+        return ~term["is_prefix"] | (index == 0) | (index < F.size(words) - 1) | (F.length(word) >= KEY_LENGTH)
+
+    return F.transform(F.filter(words, is_usable), lambda word: F.substring(word, 1, KEY_LENGTH))
 
 
 def text_keys(text: Column, prefix_lengths: Iterable[int]) -> Column:

@@ -1,7 +1,7 @@
 """Running a table of saved searches against a table of documents.
 
 Searches are not tried on every document. Each is filed under a few keys, one of which any match must
-have: the starts of its first group's terms, or its fields of study. Documents meet searches in
+have: the starts of its rarest group's words, or its fields of study. Documents meet searches in
 an equi-join on those keys, and only the pairs that meet are checked in full. A pair that meets under
 several keys is kept under the first one only, so no shuffle is needed to remove repeats.
 """
@@ -20,7 +20,9 @@ from citeloom.functions.dates import derive_year
 from citeloom.functions.lists import join_list
 from citeloom.functions.reuse import built_once
 from citeloom.functions.text import tokens
+from citeloom.operators.anchors import with_anchors
 from citeloom.operators.skew import attach
+from citeloom.workspace import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.citeloom.searchBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -89,23 +91,33 @@ def match_queries(
     Rows have the columns of the document and of the prepared search, ``terms_matched``, and in
     ``matches`` a flag for each term of each group.
     """
-    anchors = F.col("groups")[0]
-    anchor_keys = F.array_distinct(F.array_compact(F.transform(anchors, terms.lookup_key)))
-    index = prepare_searches(searches).withColumn("key", F.explode(anchor_keys))
-    has_lone_prefix = F.exists(anchors, lambda term: terms.is_lone_prefix(term) & _is_filed_here(term))
-    prefix_lengths = F.collect_set(F.when(has_lone_prefix, F.length("key")))
-    fits_broadcast, lengths = index.agg(_fits_broadcast(index), prefix_lengths).first()
-
-    tokenized = documents.withColumn("spaced_text", terms.spaced(*text_columns))
-    pairs = _meet(tokenized, id_column, terms.text_keys(F.col("spaced_text"), lengths), index, fits_broadcast)
+    pairs = candidate_pairs(documents, id_column, text_columns, searches)
     return (
         (pairs if condition is None else pairs.where(condition))
         .withColumn("matches", _matches_at_first_meeting())
         .withColumn("terms_matched", terms.count_matches(F.flatten("matches")))
-        .drop("key", "spaced_text")
+        .drop("key", "anchor", "spaced_text")
     )
 
 
+def candidate_pairs(
+    documents: DataFrame, id_column: str, text_columns: Sequence[str], searches: DataFrame
+) -> DataFrame:
+    """Each document with each search that is anchored on one of its keys, once per such ``key``.
+
+    ``documents`` are counted and sampled first, so store them if they are costly.
+    """
+    text = terms.spaced(*text_columns)
+    index = with_anchors(prepare_searches(searches), documents, text)
+    index = index.withColumn("key", F.explode(F.array_distinct(F.array_compact("anchor.keys"))))
+    anchor_terms = F.get("groups", "anchor.group_no")
+    is_prefix = F.exists(anchor_terms, lambda term: terms.is_lone_prefix(term) & (term["words"] == F.array("key")))
+    prefix_lengths = F.collect_set(F.when(is_prefix, F.length("key")))
+    index, found = materialize_measured(index, fits_broadcast=_fits_broadcast(index), prefix_lengths=prefix_lengths)
+    keys = terms.text_keys(F.col("spaced_text"), found["prefix_lengths"])
+    return _meet(documents.withColumn("spaced_text", text), id_column, keys, index, found["fits_broadcast"])
+
+
 def run_searches(corpus: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per search and paper that passes both its filters and its query."""
     return match_queries(corpus, "paper_id", ["title", "abstract"], searches, _passes_own_facets())
@@ -187,8 +199,8 @@ def _matches_at_first_meeting() -> Column:
     """A generator of a pair's term flags, if they satisfy the query and its first match is filed here."""
 
     def counts_here(matches: Column) -> Column:
-        first_matching = F.get(F.col("groups")[0], F.array_position(matches[0], True).cast("int") - 1)
-        return terms.satisfies_query(matches) & _is_filed_here(first_matching)
+        first_matching = F.array_position(F.get(matches, "anchor.group_no"), True).cast("int") - 1
+        return terms.satisfies_query(matches) & (F.get("anchor.keys", first_matching) == F.col("key"))
 
     return keep_if(terms.term_matches(F.col("groups"), F.col("spaced_text")), counts_here)
 
@@ -208,10 +220,6 @@ def _fits_broadcast(index: DataFrame) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*index.columns)))) <= limit, F.lit(True))
 
 
-def _is_filed_here(term: Column) -> Column:
-    return terms.lookup_key(term) == F.col("key")
-
-
 def _passes_own_facets() -> Column:
     return _passes_facets(F.col("years"), F.col("fields"), F.col("types"))
 

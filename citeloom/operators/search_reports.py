@@ -8,6 +8,7 @@ from citeloom.functions.arrays import let
 from citeloom.functions.dates import derive_year
 from citeloom.functions.numbers import sum_or_zero
 from citeloom.operators.search import match_queries, prepare_searches
+from citeloom.workspace import materialize
 
 _TERM = ["search_id", "group_no", "term_no"]
 
@@ -69,5 +70,5 @@ def match_full_texts(texts: DataFrame, searches: DataFrame) -> DataFrame:
         terms.spaced("title", "abstract"),
         lambda front: terms.satisfies_query(terms.term_matches(F.col("groups"), front)),
     )
-    hits = match_queries(texts, "file_path", ["text"], searches)
+    hits = match_queries(materialize(texts), "file_path", ["text"], searches)
     return hits.select("search_id", "file_path", "terms_matched", front_matches.alias("front_matches"))
