@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.jobs.search import run_standing_searches, run_stored_searches
 from citeloom.operators import search, search_reports
+from citeloom.operators.suggestions import suggest_terms
 from citeloom.sources.tables import load_table, load_texts
 from citeloom.workspace import fresh_folder
 
@@ -48,6 +49,11 @@ def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reports.term_yield(search.run_searches(corpus, searches), searches)
 
 
+def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words and phrases that best mark each saved search's hits and also occur in papers it misses."""
+    return suggest_terms(*_corpus_and_searches(spark, data_dir))
+
+
 def publication_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's hits per publication year, with running total, growth and share."""
     return search_reports.yearly_trends(search.run_searches(*_corpus_and_searches(spark, data_dir)))

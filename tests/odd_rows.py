@@ -59,6 +59,7 @@ PAPER_CORPUS = [
     ("p6", "intrusion intrusion detection detection intrusion", "(Lee [4], 2020)\x1c", None, None, None, None, None),
     ("p7", None, None, 2024, "", [], ["Medicine", ""], None),
     ("p8", "a x x b c", "nonintrusion detection, größe 2", 2023, "n.d.", ["review"], [" Medicine"], 2),
+    ("p9", "Odd detection, so to say", None, None, None, None, None, None),
 ]
 
 _ODD_HIT = {
@@ -215,6 +216,8 @@ REFERENCE_LISTS = [
     ("x1", [cites("x3")], None),
     ("y1", [cites("p8")], None),
     ("y2", None, None),
+    ("y3", [cites("z1"), cites("Z2"), cites("y4")], None),
+    ("y4", [], [cites("Z2"), cites("z1"), cites("z1"), cites("y4")]),
 ]
 
 LOOKUP_CALLS = [
