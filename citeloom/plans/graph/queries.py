@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import graph
 from citeloom.operators.citations import missed_papers
+from citeloom.operators.cocitation import closest_partners
 from citeloom.operators.funnel import count_studies
 from citeloom.operators.hits import clean_hits
 from citeloom.operators.records import current_papers, describe_papers
@@ -24,6 +25,11 @@ def citation_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(load_table(spark, data_dir, "reference_lists"))
 
 
+def co_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten papers most closely cited together with each cited paper: related work that shares no search words."""
+    return closest_partners(load_table(spark, data_dir, "reference_lists"))
+
+
 def missed_cited_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten papers that each run's hits cite most but its searches did not find."""
     tables = (load_table(spark, data_dir, name) for name in ("hit_rows", "reference_lists", "paper_corpus"))

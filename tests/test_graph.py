@@ -6,12 +6,13 @@ from itertools import pairwise
 
 import pytest
 
+from citeloom.operators.cocitation import closest_partners
 from citeloom.operators.graph import connected_components, snowball
 from citeloom.plans.graph import queries
 from citeloom.sources.schemas import REFERENCE_LISTS
 from tests.brute_force import tokens
 from tests.odd_rows import cites
-from tests.support import assert_rows, frame, read_rows, stated_result, tuples
+from tests.support import assert_rows, frame, read_rows, stated_result, tuples, write_tables
 
 
 def citation_links(data_dir: str) -> set[tuple[str, str]]:
@@ -107,3 +108,21 @@ def test_components_of_long_chains_and_a_hub(spark):
     found = connected_components(frame(spark, "node INT, root INT", [(max(link), min(link)) for link in links]))
     roots = {node: min(group) for node, group in components(range(900), links).items()}
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_tiles_masks_and_equal_lists_change_no_co_citation(spark, tmp_path):
+    rng = random.Random(2)
+    cited = [["hub", *map(str, rng.sample(range(60), rng.randint(0, 14)))] for _ in range(120)]
+    rows = [(str(paper), list(map(cites, own)), None) for paper, own in enumerate(cited + cited[:9])]
+    expected = stated_result(write_tables(tmp_path, reference_lists=rows), "co_cited_papers")
+    assert sum(len(own) > 4 for own in cited) > 63
+    assert_rows(closest_partners(frame(spark, REFERENCE_LISTS, rows), tile_papers=4), expected)
+
+
+def test_a_list_that_cites_every_paper_counts_without_being_paired(spark):
+    papers = 100_000
+    rows = [(f"by {paper}", [cites(str(paper)), cites(str(paper + 1))], None) for paper in range(0, papers, 2)]
+    rows.append(("survey", [cites(str(paper)) for paper in range(papers)], None))
+    partners = closest_partners(frame(spark, REFERENCE_LISTS, rows))
+    gist = partners.selectExpr("int(paper_id) ^ int(partner_id) AS apart", "partner_rank", "co_citations", "strength")
+    assert tuples(gist.groupBy(gist.columns).count()) == [(1, 1, 2, 1.0, papers)]
