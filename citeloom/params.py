@@ -30,6 +30,9 @@ class SelectionParams:
             so that a ranking can be reproduced.
         shortlist_size: Papers kept per run.
         batch_size: Most ids in one call to the metadata service.
+        attempt_limit: The attempts after which a request to an unavailable service fails.
+        retry_wait: Seconds to wait before another attempt.
+        timeout: Seconds to wait for an answer.
     """
 
     weights: Mapping[str, float] = field(default_factory=DEFAULT_WEIGHTS.copy)
@@ -38,6 +41,9 @@ class SelectionParams:
     as_of: date = date(2027, 1, 1)
     shortlist_size: int = 20
     batch_size: int = 100
+    attempt_limit: int = 3
+    retry_wait: float = 3.5
+    timeout: float = 30.0
 
     def __post_init__(self) -> None:
         if set(self.weights) != set(METRICS):
@@ -46,23 +52,33 @@ class SelectionParams:
             raise InputError("Quantiles must lie between 0 and 1, the low one first.")
         if min(self.shortlist_size, self.batch_size) < 1:
             raise InputError("Shortlist size and batch size must be positive.")
+        if self.retry_wait < 0 or self.timeout <= 0:
+            raise InputError("The retry wait must not be negative, and the timeout must be positive.")
 
     @classmethod
     def from_json(cls, text: str) -> "SelectionParams":
         """Read a parameter file. Missing keys keep their defaults and unknown keys are ignored.
 
-        The keys are ``weights``, ``q05``, ``q95``, ``as_of``, ``shortlist_size`` and ``batch_size``.
-        The last may also stand in a section of its own, with the other settings of the metadata service.
+        The keys are ``weights``, ``q05``, ``q95``, ``as_of`` and ``shortlist_size``, and for the metadata service
+        ``batch_size``, ``max_retries``, ``retry_sleep_seconds`` and ``timeout_seconds``. Those four may also stand
+        in a section of their own.
         """
         given, default = json.loads(text), cls()
         sections = [given, *(value for value in given.values() if isinstance(value, dict))]
+
+        def of_service(key: str, otherwise: float) -> float:
+            return next((section[key] for section in sections if key in section), otherwise)
+
         return cls(
             weights={**default.weights, **given.get("weights", {})},
             low_quantile=given.get("q05", default.low_quantile),
             high_quantile=given.get("q95", default.high_quantile),
             as_of=date.fromisoformat(given.get("as_of", default.as_of.isoformat())),
             shortlist_size=given.get("shortlist_size", default.shortlist_size),
-            batch_size=next((it["batch_size"] for it in sections if "batch_size" in it), default.batch_size),
+            batch_size=of_service("batch_size", default.batch_size),
+            attempt_limit=of_service("max_retries", default.attempt_limit),
+            retry_wait=of_service("retry_sleep_seconds", default.retry_wait),
+            timeout=of_service("timeout_seconds", default.timeout),
         )
 
 

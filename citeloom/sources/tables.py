@@ -1,11 +1,13 @@
 """A data folder: the input tables of a review, each as Parquet or as the raw files it stands for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citeloom.errors import InputError
+from citeloom.operators.hits import ENTERED_CELLS
 from citeloom.session import configure
 from citeloom.sources import files, filesystem, schemas
 
@@ -14,13 +16,14 @@ class _Table(NamedTuple):
     schema: str
     raw_name: str | None = None
     read_raw: Callable[[SparkSession, str], DataFrame] | None = None
+    optional_columns: Sequence[str] = ()
 
 
 TABLES = {
     "saved_searches": _Table(schemas.SAVED_SEARCHES, "searches", files.scan_search_configs),
     "paper_corpus": _Table(schemas.PAPER_CORPUS),
     "search_pages": _Table(schemas.SEARCH_PAGES, "pages", files.scan_page_files),
-    "hit_rows": _Table(schemas.HIT_ROWS, "hits", files.scan_hits_csv),
+    "hit_rows": _Table(schemas.HIT_ROWS, "hits", files.scan_hits_csv, tuple(ENTERED_CELLS)),
     "paper_records": _Table(schemas.PAPER_RECORDS, "papers.jsonl", files.scan_paper_log),
     "author_records": _Table(schemas.AUTHOR_RECORDS, "authors.jsonl", files.scan_author_log),
     "reference_lists": _Table(schemas.REFERENCE_LISTS, "references", files.scan_reference_files),
@@ -40,12 +43,19 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table from its :func:`table_path`."""
+    """Read a table from its :func:`table_path`. Those of its optional columns that any file has come as text."""
     configure(spark)
     table, path = TABLES[name], table_path(spark, data_dir, name)
     if path is None:
         raise InputError(f"{data_dir} has no {' or '.join(_entry_names(name))}.")
-    return spark.read.schema(table.schema).parquet(path) if path.endswith(".parquet") else table.read_raw(spark, path)
+    if not path.endswith(".parquet"):
+        return table.read_raw(spark, path)
+    declared = spark.read.schema(table.schema).parquet(path)
+    if not table.optional_columns or not filesystem.size_of(spark, path):
+        return declared
+    extras = [it for it in spark.read.parquet(path, mergeSchema=True).schema if it.name in table.optional_columns]
+    widened = spark.read.schema(StructType([*declared.schema, *extras])).parquet(path)
+    return widened.select(*declared.columns, *(widened[extra.name].cast("string") for extra in extras))
 
 
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

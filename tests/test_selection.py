@@ -4,11 +4,13 @@ import json
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from citeloom.errors import InputError
 from citeloom.jobs.selection import run_selection
 from citeloom.operators.enrichment import DATASET_COLUMNS, SHEET_COLUMNS, conform_sheet
+from citeloom.operators.hits import ENTERED_CELLS
 from citeloom.params import DEFAULT_WEIGHTS, METRICS, SelectionParams
 from citeloom.plans.metadata.queries import canonical_external_ids
 from citeloom.plans.selection import queries
@@ -129,3 +131,25 @@ def test_hand_entered_values_stay_unless_a_usable_one_is_fetched(spark, tmp_path
 
 def test_the_batch_size_may_stand_with_the_service_settings():
     assert SelectionParams.from_json('{"service": {"batch_size": 7}}').batch_size == 7
+
+
+def test_retry_settings_come_from_the_parameter_file():
+    service = {"max_retries": 5, "retry_sleep_seconds": 0.5, "timeout_seconds": 9}
+    params = SelectionParams.from_json(json.dumps({"service": service}))
+    assert (params.attempt_limit, params.retry_wait, params.timeout) == (5, 0.5, 9)
+
+
+@pytest.mark.parametrize("kind", ["csv", "text", "typed"])
+def test_all_ten_entered_cells_pass_the_select_stage(spark, tmp_path, kind):
+    entered = dict(zip(ENTERED_CELLS, [5, '{"Hand": 1}', True, "u1", "1-3", 3, 7, 1999, "2; 3", 2.5], strict=True))
+    data_dir = write_tables(tmp_path, paper_records=[], author_records=[], reference_lists=[])
+    if kind == "csv":
+        lines = [["paperId", *entered], ["p1", *map(str, entered.values())], ["p2"]]
+        write_files(tmp_path, {"hits/broad.csv": "\n".join(map(",".join, lines))})
+    else:
+        cells = {name: value if kind == "typed" else str(value) for name, value in entered.items()}
+        for number, extras in ((1, cells), (2, {})):
+            hit = {"hit_id": number, "run_id": 0, "search_mode": "BROAD", "paper_id": f"p{number}", **extras}
+            pq.write_to_dataset(pa.Table.from_pylist([hit]), tmp_path / "hit_rows.parquet")
+    dataset = queries.build_paper_set(spark, data_dir)
+    assert_rows(dataset.select("paperId", *entered), [("p1", *entered.values()), ("p2", *[None] * 10)])
