@@ -1,5 +1,6 @@
 """The download stage: from a manifest to stored PDFs, an attempt log and a failure report."""
 
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from citeloom.operators import fetching
 from citeloom.operators.batches import in_instalments
 from citeloom.operators.manifest import download_tasks, filled_names, validate_rows
 from citeloom.operators.skew import attach
-from citeloom.sources import sinks
+from citeloom.sources import filesystem, sinks
 from citeloom.sources.files import scan_manifest
 from citeloom.sources.store import StoredTable
 from citeloom.workspace import materialize
@@ -45,9 +46,13 @@ class PdfStore:
         Further columns, and rows without ``size_bytes``, are kept for the caller and are no part of the store.
         """
         table = StoredTable(self.spark, self._path)
-        table.append(fetched)
+        table.append(fetched.withColumn("wave_id", F.lit(uuid.uuid4().hex)))
         return table.read_commit(table.last_label)
 
+    def attempts(self) -> DataFrame:
+        """The attempts that were added together with the files."""
+        return fetching.kept_attempts(StoredTable(self.spark, self._path, fetching.KEPT_SCHEMA).read())
+
     def filled_names(self) -> DataFrame:
         """The names that need no download."""
         return filled_names(self._entries())
@@ -97,19 +102,36 @@ def run_downloads(
     skipped and failed rows are tried anew.
     """
     validated = check_manifest(scan_manifest(store.spark, manifest) if isinstance(manifest, str) else manifest)
-    parts = download_in_instalments(download_tasks(validated), store, network, instalments)
+    parts = download_in_instalments(download_tasks(validated), store, report_dir, network, instalments)
     outcomes, attempts = (reduce(DataFrame.unionByName, frames) for frames in zip(*parts))
     outcomes = fetching.with_rejected_rows(outcomes, validated)
-    attempts.write.mode("append").parquet(f"{report_dir}/attempts")
     sinks.write_failures(fetching.collect_failures(outcomes), report_dir)
     return Downloads(outcomes, attempts)
 
 
 def download_in_instalments(
-    tasks: DataFrame, store: PdfStore, network: fetching.AnyNetwork, instalments: int
+    tasks: DataFrame, store: PdfStore, report_dir: str, network: fetching.AnyNetwork, instalments: int
 ) -> Iterator[Downloads]:
-    """Work through all tasks in parts, storing each before the next, so that a stop loses one at most."""
+    """Work through all tasks in parts. Each wave is stored and logged before the next, so a stop loses one at most.
+
+    A wave's attempts are stored in one commit with its files. What a stop has kept from the log is added first.
+    """
+    log_path = f"{report_dir}/attempts"
+
+    def log(attempts: DataFrame) -> None:
+        fetching.attempt_log(attempts).write.mode("append").parquet(log_path)
+
+    def keep(wave: DataFrame) -> DataFrame:
+        stored = store.add(wave)
+        log(fetching.kept_attempts(stored))
+        return stored
+
+    unlogged = store.attempts()
+    if filesystem.exists(store.spark, log_path):
+        logged = store.spark.read.schema("wave_id STRING, row_idx BIGINT, fetcher INT, attempt INT").parquet(log_path)
+        unlogged = unlogged.join(logged, logged.columns, "left_anti")
+    if not unlogged.isEmpty():
+        log(unlogged)
     for part in in_instalments(tasks, "file_name", instalments):
-        pending = attach(part, store.filled_names(), ["file_name"], "left_anti")
-        attempts = network.fetch(pending, store.add)
+        attempts = network.fetch(attach(part, store.filled_names(), ["file_name"], "left_anti"), keep)
         yield Downloads(materialize(fetching.settle_tasks(part, attempts)), fetching.attempt_log(attempts))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeloom.workspace import fresh_folder, materialize, release
+from citeloom.session import parallel_tasks
+from citeloom.workspace import fresh_folder, materialize, materialize_counted, release
 
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 32 * 1024 * 1024
@@ -51,18 +53,59 @@ def in_short_tasks(
     Every task commits its own output, so a lost executor repeats only the calls of its running tasks. With
     ``connections``, tasks run in waves of that many, which limits the load on a service but not their number.
     """
-    dealt = rows.repartition(max(tasks, 1))
     if connections is None or tasks <= connections:
-        return materialize(work(dealt))
-    staged = materialize(dealt.withColumn("wave", F.floor(F.spark_partition_id() / connections)), folders_by="wave")
+        return materialize(work(rows.repartition(max(tasks, 1))))
     path = fresh_folder(rows.sparkSession, "results")
-    for wave in range(math.ceil(tasks / connections)):
-        results = work(staged.where(F.col("wave") == wave).drop("wave").repartition(connections))
+    for wave in _dealt_into_waves(rows, tasks, connections):
+        results = work(wave)
         results.write.mode("append").parquet(path)
-    release(staged)
     return rows.sparkSession.read.schema(results.schema).parquet(path)
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How requests to a service are cut into waves. A wave is what a job stores at once, and what a stop may cost.
+
+    Attributes:
+        connections: The most tasks in a wave; by default, enough to keep every core busy.
+        task_rows: The requests that a task works through.
+        min_waves: The fewest waves, given that many requests.
+    """
+
+    connections: int | None = None
+    task_rows: int = 50
+    min_waves: int = 1
+
+    def waves(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """All ``rows``, computed once, as tables with a partition per task. Use each before taking the next."""
+        stored, count = materialize_counted(rows)
+        tasks = max(math.ceil(count / self.task_rows), min(count, (self.connections or 1) * self.min_waves))
+        width = min(self.connections or parallel_tasks(rows.sparkSession), max(1, tasks // self.min_waves))
+        try:
+            yield from _dealt_into_waves(stored, tasks, width)
+        finally:
+            release(stored)
+
+
+def _dealt_into_waves(rows: DataFrame, tasks: int, width: int) -> Iterator[DataFrame]:
+    if tasks > width:
+        numbered = rows.repartition(tasks).withColumn("wave", F.floor(F.spark_partition_id() / width))
+        for wave in stored_waves(numbered, math.ceil(tasks / width)):
+            yield wave.repartition(width)
+    elif tasks:
+        yield rows.repartition(tasks)
+
+
+def stored_waves(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The rows of each ``wave`` from 0 on. They are stored first, so that a wave reads only its own."""
+    staged = materialize(rows, folders_by="wave")
+    try:
+        for number in range(count):
+            yield staged.where(F.col("wave") == number).drop("wave")
+    finally:
+        release(staged)
+
+
 def in_instalments(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """All rows as ``count`` parts of about equal size, with each key in exactly one part."""
     if count <= 1:

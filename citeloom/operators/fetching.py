@@ -6,8 +6,8 @@ is fetched for a row that ends up skipped, and the attempts returned are exactly
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
+from functools import partial
+from itertools import count, groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from citeloom.functions.documents import PDF_SIGNATURE, SMALL_BODY_BYTES, size_bytes
 from citeloom.operators.batches import describe_error, map_rows
 from citeloom.operators.manifest import with_request_headers
+from citeloom.operators.quotas import next_turns, waves_by_host
 from citeloom.operators.responses import DEFAULT_RULES, RESPONSE, FetchRule, Step, attempt_steps, is_step, winning_step
-from citeloom.operators.skew import attach, top_per_group
+from citeloom.operators.skew import attach
 from citeloom.session import parallel_tasks
-from citeloom.workspace import materialize, materialize_counted, materialize_lookup, release
+from citeloom.workspace import fresh_folder, materialize, materialize_counted, materialize_lookup, release
 
 # Why a download failed: with the URL if nothing came, with the file name if no PDF came.
 NOTHING_FETCHED = "download failed (all retries) for "
@@ -35,6 +36,7 @@ _ATTEMPT_SCHEMA = """
     row_idx BIGINT, paper_id STRING, url STRING, file_name STRING, turn BIGINT, fetcher INT, attempt INT,
     answered BOOLEAN, http_status INT, content_type STRING, error_text STRING, size_bytes BIGINT,
     succeeded BOOLEAN, is_last BOOLEAN, takes_any_body BOOLEAN, payload BINARY"""
+KEPT_SCHEMA = f"{_ATTEMPT_SCHEMA}, body_bytes BIGINT, wave_id STRING"
 
 
 class Request(NamedTuple):
@@ -75,13 +77,17 @@ class Network:
         contexts: An optional table of ``url`` and ``context``, one row per URL, whose value the
             fetchers get with each request, such as a cookie.
         wave_turns: How many rows of one name a task works through. A name that outlasts them goes on in
-            the next wave, so that no task grows without bound.
+            a later wave, so that no task grows without bound.
+        per_host: How many tasks fetch from one host at a time.
+        task_rows: How many rows a task works through, not counting further turns of its last name.
     """
 
     fetchers: Sequence[Fetcher]
     connections: int | None = None
     contexts: DataFrame | None = None
     wave_turns: int = 100
+    per_host: int = 2
+    task_rows: int = 100
 
     def fetch(self, tasks: DataFrame, keep: Keep) -> DataFrame:
         """Fetch ``tasks`` now, hand the PDFs to ``keep``, and return one row per attempt.
@@ -89,24 +95,26 @@ class Network:
         Each wave is kept whole, attempts and PDFs in one commit, before anything reads it. So no later step
         repeats a download, and no PDF is written twice.
         """
-        waiting, logs, remaining = tasks.select(*_TASK), [], True
-        sizes = {"body_bytes": F.col("size_bytes"), "size_bytes": F.when(F.col("succeeded"), F.col("size_bytes"))}
-        while remaining:
-            wave = keep(self._next_wave(waiting).withColumns(sizes))
-            logs.append(wave.drop("payload", "size_bytes").withColumnRenamed("body_bytes", "size_bytes"))
-            superseded, remaining = waiting, not wave.where(F.col("turn") == self.wave_turns).isEmpty()
-            if remaining:
-                waiting, remaining = materialize_counted(_still_waiting(waiting, wave))
+        spark, waiting = tasks.sparkSession, materialize(tasks.select(*_TASK))
+        folder = fresh_folder(spark, "attempts")
+        for number in count():
+            for wave in self._waves(waiting):
+                attempts = kept_attempts(keep(_to_be_kept(wave, has_file=F.col("succeeded"))))
+                attempts.write.mode("append").parquet(f"{folder}/{number}")
+            reader, superseded = spark.read.schema(attempts.schema), waiting
+            waiting, remaining = materialize_counted(_still_waiting(waiting, reader.parquet(f"{folder}/{number}")))
             release(superseded)
-        return reduce(DataFrame.union, logs)
+            if not remaining:
+                release(waiting)
+                return reader.parquet(folder, recursiveFileLookup=True)
 
-    def _next_wave(self, waiting: DataFrame) -> DataFrame:
-        tries = with_request_headers(top_per_group(waiting, ["file_name"], ["row_idx"], self.wave_turns, "turn"))
+    def _waves(self, waiting: DataFrame) -> Iterator[DataFrame]:
+        tries = with_request_headers(next_turns(waiting, self.wave_turns))
         if self.contexts is not None:
             tries = attach(tries, self.contexts, ["url"])
         connections = self.connections or parallel_tasks(waiting.sparkSession)
-        lanes = tries.repartition(connections, "file_name").sortWithinPartitions("file_name", "turn")
-        return map_rows(lanes, partial(_work_lanes, tuple(self.fetchers)), _ATTEMPT_SCHEMA)
+        for lanes in waves_by_host(tries, connections, self.per_host, self.task_rows):
+            yield map_rows(lanes, partial(_work_lanes, tuple(self.fetchers)), _ATTEMPT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -124,9 +132,10 @@ class RecordedNetwork:
         attempts = materialize(self.replay(tasks))
         wins = materialize_lookup(attempts.where("succeeded").select(*RESPONSE, "file_name", "paper_id", "size_bytes"))
         bodies = self.responses.where(winning_step(self.rules).isNotNull())
-        keep(bodies.join(wins, RESPONSE).select(*_FILE).dropDuplicates(["file_name"]))
-        release(wins)
-        return attempts
+        files = bodies.join(wins, RESPONSE).select(*_FILE).dropDuplicates(["file_name"])
+        wave = keep(_to_be_kept(attempts, has_file=F.lit(False)).unionByName(files, allowMissingColumns=True))
+        release(attempts, wins)
+        return kept_attempts(wave)
 
     def replay(self, tasks: DataFrame) -> DataFrame:
         """The attempts that ``tasks`` would make."""
@@ -158,6 +167,17 @@ class RecordedNetwork:
 AnyNetwork = Network | RecordedNetwork
 
 
+def _to_be_kept(attempts: DataFrame, has_file: Column) -> DataFrame:
+    size = F.col("size_bytes")
+    return attempts.withColumns({"body_bytes": size, "size_bytes": F.when(has_file, size)})
+
+
+def kept_attempts(waves: DataFrame) -> DataFrame:
+    """The attempts among rows that a network has handed over to be kept."""
+    attempts = waves.where(F.col("row_idx").isNotNull())
+    return attempts.drop("payload", "size_bytes").withColumnRenamed("body_bytes", "size_bytes")
+
+
 def _still_waiting(waiting: DataFrame, attempts: DataFrame) -> DataFrame:
     progress = attempts.groupBy("file_name").agg(F.bool_or("succeeded").alias("won"), F.max("row_idx").alias("tried"))
     unsettled = attach(waiting, progress.where(~F.col("won")), ["file_name"], "inner")
@@ -219,8 +239,8 @@ def settle_tasks(tasks: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def attempt_log(attempts: DataFrame) -> DataFrame:
-    """The attempts as they are logged."""
-    return attempts.select("row_idx", "fetcher", "attempt", "url", *_RESULT)
+    """The attempts as they are logged. ``wave_id`` tells the tries of one row in different runs apart."""
+    return attempts.select("row_idx", "fetcher", "attempt", "url", *_RESULT, "wave_id")
 
 
 def with_rejected_rows(outcomes: DataFrame, validated: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def fetch_with_fallbacks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network | None = None
 ) -> DataFrame:
     """Run the download stage and give every attempt that it made, by each fetcher in turn."""
-    return _download(spark, data_dir, output_dir, network).attempts
+    return _download(spark, data_dir, output_dir, network).attempts.drop("wave_id")
 
 
 def resume_downloads(
@@ -58,7 +58,7 @@ def resume_downloads(
     network = network or RecordedNetwork(load_table(spark, data_dir, "fetch_responses"))
     store = PdfStore(spark, f"{output_dir}/store")
     store.adopt(load_table(spark, data_dir, "stored_pdfs"))
-    next(download_in_instalments(_tasks(spark, data_dir), store, network, instalments=2))
+    next(download_in_instalments(_tasks(spark, data_dir), store, f"{output_dir}/reports", network, instalments=2))
 
     reopened = PdfStore(spark, f"{output_dir}/store")
     run_downloads(load_table(spark, data_dir, "manifest_rows"), reopened, f"{output_dir}/reports", network)
