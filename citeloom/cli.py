@@ -17,7 +17,10 @@ from citeloom.jobs.convert import run_conversion, tei_store
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
 from citeloom.jobs.parse import run_extraction
+from citeloom.jobs.requests import run_requests
 from citeloom.jobs.review import run_review
+from citeloom.operators.batches import Pace
+from citeloom.operators.calls import Service
 from citeloom.operators.conversion import remote_converter
 from citeloom.operators.fetching import Fetcher, Network
 from citeloom.operators.lookups import remote_lookup
@@ -27,11 +30,11 @@ from citeloom.operators.tei.discovery import ROOT_FOLDER
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.plans.catalog import all_queries
 from citeloom.session import build_session
-from citeloom.sources import schemas
 from citeloom.sources.datasets import export_datasets
 from citeloom.sources.files import scan_pdf_folder
 from citeloom.sources.folders import export_files
 from citeloom.sources.http import HttpClient
+from citeloom.sources.metadata import ENDPOINTS
 from citeloom.sources.tables import load_table
 
 BAD_INPUT_STATUS = 2
@@ -71,19 +74,23 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch the papers, authors and cited works that the hits need into the data folder."""
-    client, remote = HttpClient(), partial(remote_lookup, connections=options.connections)
-    service = MetadataService(
-        remote(partial(client.post_ids, options.paper_url), schemas.SERVICE_PAPER, schemas.PAPER_FIELDS),
-        remote(partial(client.post_ids, options.author_url), schemas.SERVICE_AUTHOR, schemas.AUTHOR_FIELDS),
-        remote(partial(client.get_each, options.references_url), schemas.SERVICE_REFERENCES, schemas.REFERENCE_FIELDS),
-    )
-    fetch_metadata(load_table(spark, options.data_dir, "hit_rows"), service, options.data_dir).show()
+    """Fetch each run's papers, authors and cited works into the data folder, and log every call."""
+    params, hits = _params(options), load_table(spark, options.data_dir, "hit_rows")
+    client = HttpClient(timeout=params.timeout, wait=params.retry_wait)
+    urls = dict(zip(ENDPOINTS, (options.paper_url, options.author_url, options.references_url)))
+    if options.missing_only:
+        asks = map(partial, (client.post_ids, client.post_ids, client.get_each), urls.values())
+        lookups = (remote_lookup(ask, *spec[1:], options.connections) for ask, spec in zip(asks, ENDPOINTS.values()))
+        fetch_metadata(hits, MetadataService(*lookups), options.data_dir, params).show()
+    else:
+        service = Service(partial(client.ask, urls), Pace(options.connections))
+        log = run_requests(hits, service, options.data_dir, params, options.retry_failed)
+        log.groupBy("endpoint", "outcome").count().show()
 
 
 def _select(spark: SparkSession, options: argparse.Namespace) -> None:
     """Enrich the hits and write datasets, screening sheets and a manifest of the best papers."""
-    params = SelectionParams.from_json(options.params.read_text("utf-8")) if options.params else DEFAULT_PARAMS
+    params = _params(options)
     dataset = selection.run_selection(spark, options.data_dir, options.output_dir, params)
     if options.export:
         export_datasets(dataset, f"{options.output_dir}/export", options.export)
@@ -94,7 +101,8 @@ def _select(spark: SparkSession, options: argparse.Namespace) -> None:
 def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the PDFs that a manifest lists and the store lacks."""
     quick, patient = HttpClient(timeout=2), HttpClient(timeout=30)
-    network = Network(list(map(Fetcher, (quick.fetch, patient.fetch), DEFAULT_RULES)), options.connections)
+    fetchers = list(map(Fetcher, (quick.fetch, patient.fetch), DEFAULT_RULES))
+    network = Network(fetchers, options.connections, per_host=options.per_host)
     existing = scan_pdf_folder(spark, options.existing) if options.existing else None
     store = PdfStore(spark, f"{options.output_dir}/store", existing)
     downloads = run_downloads(options.manifest, store, f"{options.output_dir}/reports", network, options.instalments)
@@ -160,18 +168,20 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_collect, "data_dir", "output_dir")
 
-    lookup = add(_lookup, "data_dir")
+    lookup, select = add(_lookup, "data_dir"), add(_select, "data_dir", "output_dir")
+    for stage in (lookup, select):
+        stage.add_argument("--params", type=Path, help="JSON parameter file")
     lookup.add_argument("--paper-url", required=True, help="batch endpoint for papers")
     lookup.add_argument("--author-url", required=True, help="batch endpoint for authors")
     lookup.add_argument("--references-url", required=True, help="endpoint for one paper's cited works, with {id}")
     lookup.add_argument("--connections", type=int, default=8, help="requests at a time")
-
-    select = add(_select, "data_dir", "output_dir")
-    select.add_argument("--params", type=Path, help="JSON parameter file")
+    lookup.add_argument("--retry-failed", action="store_true", help="try the requests again that failed before")
+    lookup.add_argument("--missing-only", action="store_true", help="ask once for each unknown id; no call log")
     select.add_argument("--export", choices=["csv", "parquet"], help="also write each run's dataset on its own")
 
     download = add(_download, "manifest", "output_dir", flags=["--as-files"])
     download.add_argument("--existing", help="folder of PDFs that need no download")
+    download.add_argument("--per-host", type=int, default=2, help="requests to one host at a time")
     for remote in (download, add(_convert, "url", "output_dir")):
         remote.add_argument("--connections", type=int, default=8, help="requests at a time")
         remote.add_argument("--instalments", type=int, default=1, help="parts to store one after the other")
@@ -183,5 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _params(options: argparse.Namespace) -> SelectionParams:
+    return SelectionParams.from_json(options.params.read_text("utf-8")) if options.params else DEFAULT_PARAMS
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

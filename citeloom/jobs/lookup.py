@@ -1,7 +1,7 @@
 """Fetching the metadata that hits need, and keeping an audit copy of the answers."""
 
-import uuid
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from citeloom.operators.authors import distinct_author_ids
 from citeloom.operators.citations import newest_cited_year, reference_years
 from citeloom.operators.hits import RUN_PAPER, batch_ids, first_hits, hit_order, identified
-from citeloom.operators.lookups import Lookup
+from citeloom.operators.lookups import Lookup, RemoteLookup
 from citeloom.operators.records import current_papers, identify_authors, identify_papers
 from citeloom.operators.skew import attach, first_per_group, number_rows
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem, sinks
+from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
 from citeloom.sources.store import StoredTable, empty_table
-from citeloom.sources.tables import TABLES, load_table, table_path
-from citeloom.workspace import materialize
+from citeloom.sources.tables import TABLES
+from citeloom.workspace import materialize, release
 
 
 class MetadataService(NamedTuple):
@@ -29,10 +30,38 @@ class MetadataService(NamedTuple):
 
 
 def run_lookups(batches: DataFrame, lookup: Lookup, audit_log: str) -> DataFrame:
-    """Ask ``lookup`` once for every batch, append the answers to a JSON Lines log and return them."""
-    answers = materialize(lookup(batches))
-    sinks.append_json_lines(answers, audit_log)
-    return answers
+    """The answers of a :func:`lookup_pass`."""
+    with lookup_pass(batches, lookup, audit_log) as answers:
+        return answers
+
+
+@contextmanager
+def lookup_pass(batches: DataFrame, lookup: Lookup, audit_log: str) -> Iterator[DataFrame]:
+    """Ask ``lookup`` once for every batch, append the answers to a JSON Lines log and give them to the block.
+
+    A remote lookup's answers are logged wave by wave. Its pass is finished when the block is. Until then,
+    the same call takes what the pass has logged and asks only for the other batches.
+    """
+    if not isinstance(lookup, RemoteLookup):
+        answers = materialize(lookup(batches))
+        sinks.append_json_lines(answers, audit_log)
+        yield answers
+        return
+    spark, batches = batches.sparkSession, materialize(batches.withColumn("ids_digest", F.xxhash64("ids")))
+    keys, schema = batches.drop("ids").columns, lookup(batches).schema
+    name = f"pass{filesystem.count_children(spark, audit_log, '_finished-*')}"
+
+    def logged() -> DataFrame:
+        if not filesystem.exists(spark, audit_log):
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).json(audit_log, pathGlobFilter=f"part-{name}-*")
+
+    for wave in lookup.pace.waves(batches.join(logged(), keys, "left_anti")):
+        sinks.append_json_lines(lookup(wave), audit_log, f"part-{name}")
+    answers = materialize(logged().join(batches, keys, "left_semi").dropDuplicates([*keys, "slot"]).drop("ids_digest"))
+    release(batches)
+    yield answers
+    filesystem.create_marker(spark, f"{audit_log}/_finished-{name}")
 
 
 def fetch_metadata(
@@ -41,42 +70,31 @@ def fetch_metadata(
     """Add to the tables in ``data_dir`` the papers, authors and cited works that ``hits`` need and they lack.
 
     An id is asked for once, however many runs hold it, and not at all if a table or its raw files have it.
-    Failed ids stay missing, so running again asks for just those. Returns the ids requested, found and
-    failed at each endpoint.
+    Failed ids stay missing, so running again asks for just those. A stop costs the running wave at most.
+    Returns the ids requested, found and failed at each endpoint.
     """
     spark = hits.sparkSession
 
     def stored(name: str) -> DataFrame:
-        return _growing_table(spark, data_dir, name)
+        return growing_table(spark, data_dir, name)
 
-    def ask(endpoint: str, wanted: DataFrame, known: DataFrame) -> DataFrame:
+    def fetch(endpoint: str, wanted: DataFrame, known: DataFrame) -> DataFrame:
         [id_column] = wanted.columns
         missing = materialize(wanted.join(known.select(id_column).distinct(), id_column, "left_anti"))
         batches = batch_ids(missing, id_column, [], [id_column], params.batch_size)
-        answers = run_lookups(batches, getattr(service, endpoint), f"{data_dir}/answers/{endpoint}.jsonl")
-        return answers.withColumn("endpoint", F.lit(endpoint))
-
-    def extend_log(name: str, answers: DataFrame) -> None:
-        log = stored(name)
-        last_seq = log.agg(F.max("record_seq")).first()[0] or 0
-        numbered = number_rows(answers.where(F.col("record").isNotNull()), [], ["batch_no", "slot"], "place")
-        records = numbered.select("place", "record.*").withColumns(
-            {"record_seq": F.col("place") + last_seq, "fetched_at": F.current_timestamp()}
-        )
-        records.to(log.schema).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+        with lookup_pass(batches, getattr(service, endpoint), f"{data_dir}/answers/{endpoint}.jsonl") as answers:
+            if endpoint == "references":
+                add_reference_lists(answers, data_dir)
+            else:
+                add_records(answers.withColumn("fetched_at", F.now()), data_dir, ENDPOINTS[endpoint].table)
+        release(missing)
+        return _tally(answers.withColumn("endpoint", F.lit(endpoint)))
 
     paper_ids = identified(hits).select("paper_id").distinct()
-    papers = ask("paper", paper_ids, identify_papers(stored("paper_records")))
-    extend_log("paper_records", papers)
+    papers = fetch("paper", paper_ids, identify_papers(stored("paper_records")))
     bylines = current_papers(stored("paper_records")).join(paper_ids, "paper_id", "left_semi")
-    authors = ask("author", distinct_author_ids(bylines), identify_authors(stored("author_records")))
-    extend_log("author_records", authors)
-    lists = ask("references", paper_ids, stored("reference_lists"))
-    found_lists = lists.where(F.col("record").isNotNull()).select(
-        F.col("requested_id").alias("paper_id"), "record.data_items", "record.reference_items"
-    )
-    found_lists.write.mode("append").parquet(f"{data_dir}/reference_lists.parquet")
-    return reduce(DataFrame.union, map(_tally, (papers, authors, lists)))
+    authors = fetch("author", distinct_author_ids(bylines), identify_authors(stored("author_records")))
+    return papers.union(authors).union(fetch("references", paper_ids, stored("reference_lists")))
 
 
 def fetch_reference_lists(hits: DataFrame, lookup: Lookup, output_dir: str) -> DataFrame:
@@ -88,7 +106,9 @@ def fetch_reference_lists(hits: DataFrame, lookup: Lookup, output_dir: str) -> D
     """
     numbered = number_rows(identified(hits), ["run_id"], hit_order(), "place")
     requests = numbered.select("run_id", (F.col("place") - 1).alias("batch_no"), F.array("paper_id").alias("ids"))
-    answers = materialize(lookup(requests).withColumnRenamed("requested_id", "paper_id"))
+    is_remote = isinstance(lookup, RemoteLookup)
+    answers = run_lookups(requests, lookup, f"{output_dir}/lists.jsonl") if is_remote else materialize(lookup(requests))
+    answers = answers.withColumnRenamed("requested_id", "paper_id")
     failures = answers.where(~F.col("ok")).select(*RUN_PAPER, F.col("batch_no").alias("request_no"), "error_text")
     sinks.append_json_lines(failures, f"{output_dir}/failures.jsonl")
 
@@ -117,21 +137,6 @@ def reference_store(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/reference_lists", f"{TABLES['reference_lists'].schema}, answer STRING")
 
 
-def _growing_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that answers are appended to as Parquet, which would hide its raw files.
-
-    So these are carried over first. The copy gets its name only once it is complete, and they stay as they are.
-    """
-    found, path = table_path(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    if found is None:
-        return empty_table(spark, TABLES[name].schema)
-    if found != path:
-        unfinished = f"{path}-{uuid.uuid4().hex}"
-        load_table(spark, data_dir, name).write.parquet(unfinished)
-        filesystem.rename(spark, unfinished, path)
-    return load_table(spark, data_dir, name)
-
-
 def _tally(answers: DataFrame) -> DataFrame:
     return answers.groupBy("endpoint").agg(
         F.count("*").alias("requested"), F.count("record").alias("found"), F.count_if(~F.col("ok")).alias("failed")

@@ -15,11 +15,11 @@ def _author_id(entry: Column) -> Column:
     return resolve_author_id(entry["author_id"], entry["author"]["author_id"])
 
 
-def byline_entries(papers: DataFrame) -> DataFrame:
-    """``paper_id``, ``byline_no`` and ``author_id`` of every byline entry that has an id."""
+def byline_entries(papers: DataFrame, key: str = "paper_id") -> DataFrame:
+    """The ``key``, ``byline_no`` and ``author_id`` of every byline entry that has an id."""
     return (
-        papers.select("paper_id", F.posexplode("authors").alias("byline_no", "entry"))
-        .select("paper_id", "byline_no", _author_id(F.col("entry")).alias("author_id"))
+        papers.select(key, F.posexplode("authors").alias("byline_no", "entry"))
+        .select(key, "byline_no", _author_id(F.col("entry")).alias("author_id"))
         .where(F.col("author_id").isNotNull())
     )
 

@@ -6,17 +6,17 @@ answers keep the batch's other columns and have one row per id: its ``slot`` fro
 """
 
 import json
-import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.dates import utc_day
 from citeloom.functions.json_values import json_record
-from citeloom.operators.batches import describe_error, in_short_tasks, map_rows
+from citeloom.operators.batches import Pace, describe_error, map_rows
 from citeloom.operators.skew import attach
-from citeloom.workspace import materialize_counted, release
 
 Lookup = Callable[[DataFrame], DataFrame]
 BatchCall = Callable[[list[str]], Sequence[dict | Exception | None]]
@@ -29,13 +29,28 @@ HTTP_THROTTLED = 429
 ESSENTIAL_ENDPOINTS = ("paper", "author")
 
 
+@dataclass(frozen=True)
+class RemoteLookup:
+    """A lookup that calls a service. The jobs hand it a wave at a time, and log each before the next."""
+
+    call: BatchCall
+    answer_schema: str
+    record_schema: str
+    pace: Pace
+
+    def __call__(self, batches: DataFrame) -> DataFrame:
+        columns = "slot INT, requested_id STRING, ok BOOLEAN, error_text STRING, answer STRING"
+        answers = map_rows(batches, partial(_ask, self.call), f"{batches.drop('ids').schema.toDDL()}, {columns}")
+        return answers.withColumn("record", json_record(F.col("answer"), self.answer_schema, self.record_schema))
+
+
 def remote_lookup(
     call: BatchCall,
     answer_schema: str,
     record_schema: str,
     connections: int | None = None,
     batches_per_task: int = 50,
-) -> Lookup:
+) -> RemoteLookup:
     """A lookup that runs ``call`` on the executors, in short tasks and at most ``connections`` at a time.
 
     ``call`` takes a batch's ids and returns, in the same order, a JSON-like dict, None or an error for
@@ -43,32 +58,24 @@ def remote_lookup(
     Records are read by ``answer_schema`` and take the field names of ``record_schema``; the whole JSON
     is kept as ``answer``.
     """
+    return RemoteLookup(call, answer_schema, record_schema, Pace(connections, batches_per_task))
 
-    def outcome(answer: dict | Exception | None) -> tuple:
-        if isinstance(answer, Exception):
-            return False, describe_error(answer), None
-        return True, None, None if answer is None else json.dumps(answer)
-
-    def ask(batches: Iterator[dict]) -> Iterator[tuple]:
-        for batch in batches:
-            ids = batch.pop("ids")
-            try:
-                outcomes = [outcome(answer) for _, answer in zip(ids, call(ids), strict=True)]
-            except Exception as failure:
-                outcomes = [outcome(failure)] * len(ids)
-            for slot, (requested_id, result) in enumerate(zip(ids, outcomes), start=1):
-                yield *batch.values(), slot, requested_id, *result
 
-    def lookup(batches: DataFrame) -> DataFrame:
-        columns = "slot INT, requested_id STRING, ok BOOLEAN, error_text STRING, answer STRING"
-        schema = f"{batches.drop('ids').schema.toDDL()}, {columns}"
-        stored, count = materialize_counted(batches)
-        tasks = max(math.ceil(count / batches_per_task), min(count, connections or 1))
-        answers = in_short_tasks(stored, tasks, lambda some: map_rows(some, ask, schema), connections)
-        release(stored)
-        return answers.withColumn("record", json_record(F.col("answer"), answer_schema, record_schema))
+def _ask(call: BatchCall, batches: Iterator[dict]) -> Iterator[tuple]:
+    for batch in batches:
+        ids = batch.pop("ids")
+        try:
+            outcomes = [_outcome(answer) for _, answer in zip(ids, call(ids), strict=True)]
+        except Exception as failure:
+            outcomes = [_outcome(failure)] * len(ids)
+        for slot, (requested_id, result) in enumerate(zip(ids, outcomes), start=1):
+            yield *batch.values(), slot, requested_id, *result
 
-    return lookup
+
+def _outcome(answer: dict | Exception | None) -> tuple:
+    if isinstance(answer, Exception):
+        return False, describe_error(answer), None
+    return True, None, None if answer is None else json.dumps(answer)
 
 
 def table_lookup(records: DataFrame, id_column: str) -> Lookup:

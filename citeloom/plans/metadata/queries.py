@@ -1,12 +1,16 @@
 """Looking up metadata, keeping it current and deriving facts from it."""
 
 from collections.abc import Callable
+from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.jobs.lookup import MetadataService, fetch_metadata, fetch_reference_lists, run_lookups
+from citeloom.jobs.requests import request_waves, run_requests, service_of_tables
 from citeloom.operators import authors, citations, lookups, records
+from citeloom.operators.calls import Service
 from citeloom.operators.hits import clean_hits, is_precise, paper_id_batches
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem
@@ -90,6 +94,26 @@ def lookup_reference_lists(
     return fetch_reference_lists(hits, lookup, output_dir or fresh_folder(spark, "lookup"))
 
 
+def log_lookup_calls(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    params: SelectionParams = DEFAULT_PARAMS,
+    service: Service | None = None,
+) -> DataFrame:
+    """Make every run's requests with retries, across a stop after the first wave, and give the log of all calls.
+
+    By default, the recorded logs stand in for the service.
+    """
+    hits, output_dir = load_table(spark, data_dir, "hit_rows"), output_dir or fresh_folder(spark, "lookup")
+    service = service or service_of_tables(spark, data_dir)
+    in_halves = replace(service, pace=replace(service.pace, min_waves=2))
+    with closing(request_waves(hits, in_halves, output_dir, params)) as waves:
+        next(waves, None)
+    log = run_requests(hits, service, output_dir, params)
+    return log.select(*lookups.REQUEST, "attempt", "id_count", "http_status", "outcome")
+
+
 def lookup_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load, retries, throttling and lost requests for each endpoint of the metadata service."""
     return lookups.retry_report(load_table(spark, data_dir, "lookup_calls"))

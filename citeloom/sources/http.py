@@ -5,15 +5,19 @@ import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from http.client import HTTPException
 from urllib import request as urllib_request
 from urllib.error import HTTPError
 from urllib.parse import quote
 
+from citeloom.operators.calls import Call, Reply
 from citeloom.operators.fetching import Request, Response
 
 # Statuses that say "not now" rather than "no".
 RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
+_JSON = {"Content-Type": "application/json"}
+
 
 @dataclass(frozen=True)
 class HttpClient:
@@ -40,10 +44,19 @@ class HttpClient:
         headers = {"Accept": "application/pdf, */*", "Origin": request.origin, "Referer": request.referer}
         return self._send(request.url, None, {name: value for name, value in headers.items() if value})
 
+    def ask(self, urls: Mapping[str, str], call: Call) -> Reply:
+        """One call to the URL of its endpoint; use it in a ``Service``. A URL with ``{id}`` takes a single id."""
+        url = urls[call.endpoint]
+        if "{id}" in url:
+            status, _, body, _ = self._send(url.replace("{id}", quote(call.ids[0], safe="")), None, {})
+            return Reply(status, [json.loads(body)] if status == 200 else ())
+        status, _, body, _ = self._send(url, json.dumps({"ids": call.ids}).encode(), _JSON)
+        return Reply(status, json.loads(body) if status == 200 else ())
+
     def post_ids(self, url: str, ids: list[str]) -> list[dict | None]:
         """Ask a batch endpoint for the records of ``ids``."""
         body = json.dumps({"ids": ids}).encode()
-        return json.loads(self._call(url, body, {"Content-Type": "application/json"}).payload)
+        return json.loads(self._call(url, body, _JSON).payload)
 
     def get_each(self, url_template: str, ids: list[str]) -> list[dict | Exception | None]:
         """Ask for each id at the URL with that id for ``{id}``. An unknown id gives None, and a bad one its error."""
@@ -78,7 +91,7 @@ class HttpClient:
             time.sleep(self.wait * number)
             try:
                 response = self._send(url, body, headers)
-            except OSError as error:
+            except (OSError, HTTPException) as error:
                 problem = str(error)
                 continue
             if response.http_status in accepted:

@@ -15,12 +15,12 @@ HIT_ROWS = """
     publication_date STRING, pub_year STRING, publication_types STRING, fields_of_study STRING,
     influential_citation_count STRING, doi STRING, abstract STRING, references_pages STRING"""
 
-PAPER_FIELDS = """
+BYLINE = "authors ARRAY<STRUCT<author_id STRING, author STRUCT<author_id STRING>>>"
+PAPER_FIELDS = f"""
     paper_id STRING, paper STRUCT<paper_id STRING>, title STRING, abstract STRING, pub_year INT,
     publication_date STRING, external_ids STRING, is_open_access BOOLEAN,
     open_access_pdf STRUCT<url STRING>, journal STRUCT<journal_name STRING, pages STRING>,
-    reference_count BIGINT, citation_count BIGINT,
-    authors ARRAY<STRUCT<author_id STRING, author STRUCT<author_id STRING>>>"""
+    reference_count BIGINT, citation_count BIGINT, {BYLINE}"""
 PAPER_RECORDS = f"record_seq BIGINT, fetched_at TIMESTAMP, {PAPER_FIELDS}"
 
 AUTHOR_FIELDS = "author_id STRING, author STRUCT<author_id STRING>, author_name STRING, h_index INT"
@@ -49,12 +49,12 @@ CONVERTER_RESPONSES = """
 
 # The same records as the metadata service spells them. The fields are in the same order as above,
 # so a cast renames them. ``externalIds`` has open keys and is kept as raw JSON text.
-SERVICE_PAPER = """
+SERVICE_BYLINE = "authors ARRAY<STRUCT<authorId STRING, author STRUCT<authorId STRING>>>"
+SERVICE_PAPER = f"""
     paperId STRING, paper STRUCT<paperId STRING>, title STRING, abstract STRING, year INT,
     publicationDate STRING, externalIds STRING, isOpenAccess BOOLEAN,
     openAccessPdf STRUCT<url STRING>, journal STRUCT<name STRING, pages STRING>,
-    referenceCount BIGINT, citationCount BIGINT,
-    authors ARRAY<STRUCT<authorId STRING, author STRUCT<authorId STRING>>>"""
+    referenceCount BIGINT, citationCount BIGINT, {SERVICE_BYLINE}"""
 
 SERVICE_AUTHOR = "authorId STRING, author STRUCT<authorId STRING>, name STRING, hIndex INT"
 

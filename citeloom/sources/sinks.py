@@ -63,9 +63,9 @@ def write_parquet(
     _group_writer(rows, path, columns, per, order).parquet(path)
 
 
-def append_json_lines(rows: DataFrame, path: str) -> None:
+def append_json_lines(rows: DataFrame, path: str, file_prefix: str = "part") -> None:
     """Add rows to a JSON Lines log, as new files."""
-    rows.write.mode("append").json(path, **JSON_OPTIONS)
+    rows.write.mode("append").option("mapreduce.output.basename", file_prefix).json(path, **JSON_OPTIONS)
 
 
 class GroupFiles:

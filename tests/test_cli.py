@@ -3,10 +3,11 @@
 import json
 
 from citeloom import cli
+from citeloom.operators.calls import Reply
 from citeloom.operators.fetching import Response
 from citeloom.plans.catalog import all_queries
 from tests.odd_rows import PDF, page, tei
-from tests.support import read_csv, write_files
+from tests.support import read_csv, read_json, read_rows, tuples, write_files
 
 
 class OfflineClient:
@@ -22,6 +23,10 @@ class OfflineClient:
     def get_each(self, _url, ids):
         return [{"data": [{"year": 2019}, {"year": 2031}]} for _ in ids]
 
+    def ask(self, urls, call):
+        answer = self.get_each if call.endpoint == "references" else self.post_ids
+        return Reply(200, answer(urls[call.endpoint], call.ids))
+
     def fetch(self, _request):
         return Response(200, None, PDF)
 
@@ -29,7 +34,7 @@ class OfflineClient:
         return [tei("<p>Full text [3].</p>") for _ in pdfs]
 
 
-def test_a_review_from_landed_pages_to_text_files(tmp_path, monkeypatch):
+def test_a_review_from_landed_pages_to_text_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "HttpClient", OfflineClient)
     hit = {"paperId": "p1", "title": "[A] title", "publicationDate": "2024-01-02"}
     files = {"searches/broad.json": json.dumps({"mode": "BROAD", "query": "a"}), "pages/broad-bulk-p01.json": page(hit)}
@@ -48,6 +53,17 @@ def test_a_review_from_landed_pages_to_text_files(tmp_path, monkeypatch):
     assert [len(row) for row in read_csv(tmp_path / "export/run_id=0")] == [23, 23]
     assert (tmp_path / "pdfs/_A__title.pdf").read_bytes() == PDF
     assert (tmp_path / "txt/_A__title.txt").read_text() == "Full text ."
+    assert tuples(all_queries()["gate_enrichment"](spark, folder).select("paperId", "enriched")) == [("p1", True)]
+
+
+def test_both_kinds_of_lookup_take_their_batch_size_from_the_parameter_file(tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpClient", OfflineClient)
+    folder = write_files(tmp_path, {"hits/broad.csv": "paperId\np1\np2\np3", "params.json": '{"batch_size": 2}'})
+    urls = ["--paper-url", "papers", "--author-url", "authors", "--references-url", "{id}"]
+    for kind in (["--missing-only"], []):
+        assert cli.main(["lookup", folder, *urls, "--params", f"{folder}/params.json", *kind]) == 0
+    assert sorted(row["batch_no"] for row in read_json(tmp_path / "answers/paper.jsonl")) == [0, 0, 1]
+    assert sorted(row["id_count"] for row in read_rows(folder, "lookup_calls") if row["endpoint"] == "paper") == [1, 2]
 
 
 def test_named_queries_are_listed_and_run(spark, odd_folder, tmp_path, capsys):
