@@ -27,8 +27,8 @@ def vote_on_paths(
     """Per ``host``, its ``winning`` paths with the most votes first, and its ``fixed`` paths.
 
     A path wins with the votes of ``min_pages`` pages and ``min_share`` of the host. A path inside the main
-    container is fixed, and so part of the site's template, if it has the same text on most of the host's
-    pages while the articles around it differ. Pages without a host or without prose do not vote.
+    container is fixed if it has the same text on most of the host's pages while the articles around it differ.
+    That alone drops nothing from an article. Pages without a host or without prose do not vote.
     """
     sides = pages.select(url_parts(url)["host"].alias("host"), _markup(html).alias("html")).where(F.col("host") != "")
     ballot = F.arrow_udf(_ballots, "ARRAY<STRUCT<path LONG, checksum LONG>>")("html")

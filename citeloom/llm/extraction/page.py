@@ -1,22 +1,25 @@
 """Scoring the containers of one page, and taking the text of one of them."""
 
+import re
 import zlib
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from citeloom.llm.extraction.markup import Element, Markup
-from citeloom.llm.extraction.roles import HEADINGS, Role, role_of
+from citeloom.llm.extraction.roles import HEADINGS, Naming, Role, name_words, role_of
 
 _CONTAINERS = frozenset("body main article section div td center form".split())
 _LISTS = frozenset("ul ol dl".split())
+_WHOLE_PAGE = frozenset(["", "body"])
+_COMMENTS_HEADING = re.compile(r"[0-9]+ (?:comments?|repl(?:y|ies))|leave a (?:comment|reply)", re.IGNORECASE)
 
-_SHARE_FOR_PARENT = 0.6
+_SHARE_FOR_PARENT, _SHARE_IF_DOUBTFUL = 0.6, 0.1
 _CONTENT_BONUS, _ARTICLE_BONUS, _HEADLINE_BONUS = 1.2, 2.0, 3.0
 _LEAST_HEADLINE_WORDS = 3
-_BLOCKS_AFTER_HEADLINE = 3
+_LEAST_LEAD_WORDS = 8
 _LINK_SHARE_OF_MENUS = 0.7
 
 
@@ -25,7 +28,8 @@ class Container:
     """A container or list. ``path`` is a checksum of the tags and generalised names from the root down to it.
 
     It is titled if it holds the block after a headline. ``blocks`` counts only its own, and ``own_score`` is
-    what those and the mere parts of its text add to ``score``.
+    what those and the mere parts of its text add to ``score``. It is doubtful if its name may be that of
+    furniture, which lowers the ``weight`` of all text in it. ``tags`` are those of the blocks at any depth.
     """
 
     element: Element
@@ -33,7 +37,12 @@ class Container:
     path: int
     bonus: float
     is_named: bool = False
+    is_doubtful: bool = False
+    in_article: bool = False
+    weight: float = 1.0
     is_titled: bool = False
+    is_comments: bool = False
+    tags: frozenset[str] = frozenset()
     blocks: int = 0
     score: float = 0.0
     own_score: float = 0.0
@@ -46,6 +55,16 @@ class Container:
         """The score with its bonuses."""
         return (self.score + _HEADLINE_BONUS * self.is_titled * self.own_score) * self.bonus
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether its text is mostly links."""
+        return self.link_characters > _LINK_SHARE_OF_MENUS * self.characters
+
+    @property
+    def reads_as_section(self) -> bool:
+        """Whether it is built like a part of an article, with a heading or, despite its name, a paragraph."""
+        return not self.is_menu and bool(self.tags & HEADINGS or (self.is_doubtful and "p" in self.tags))
+
 
 class _Block(NamedTuple):
     text: str
@@ -60,15 +79,17 @@ class Page:
         markup = Markup.read(html)
         self.containers: list[Container] = []
         self.blocks: list[_Block] = []
-        homes, in_header = self._find_containers(markup)
+        homes, in_header, named_inline = self._find_containers(markup)
         for pieces in markup.blocks:
             pieces = [(text, element) for text, element in pieces if element in homes]
-            if text := _joined(pieces):
-                holder = pieces[0][1].holder
+            # Inline furniture goes only where it is the whole block. Within a sentence, every word stays.
+            if any(text.strip() for text, element in pieces if element not in named_inline):
+                text, holder = _joined(pieces), pieces[0][1].holder
                 links = min(len(text), sum(len(text.strip()) for text, element in pieces if element.in_link))
-                if holder.tag in HEADINGS or holder not in in_header:
+                if holder not in in_header or holder.tag in HEADINGS or _is_lead(text, holder.tag):
                     self._add(_Block(text, holder.tag, homes[holder]), 0 if holder.tag == "h1" else links)
-        self._mark_titled(markup.title)
+        self.title = markup.title
+        self._mark_titled()
         self._pass_scores_up()
 
     def best(self, winning_paths: Sequence[int] = ()) -> Container:
@@ -80,80 +101,128 @@ class Page:
         choices = [max(group, key=lambda it: it.merit) for group in groups if group]
         return max(choices, key=lambda it: it.is_titled)
 
-    def inside(self, main: Container, fixed_paths: Collection[int] = ()) -> list[Container]:
-        """``main`` and the containers in it, without link lists and those on ``fixed_paths``."""
+    def text(self, winning_paths: Sequence[int] = (), fixed_paths: Collection[int] = ()) -> str:
+        """The blocks of the :meth:`best` container that are no furniture, after its headline and lead."""
+        main = self.best(winning_paths)
+        places = self._places(self._without_furniture(main, fixed_paths))
+        headline = self._headline(places)
+        if headline is not None and self.blocks[headline].container.path not in fixed_paths:
+            wrapper = _common_ancestor(self.blocks[headline].container, main)
+            around = () if wrapper.element.tag in _WHOLE_PAGE else self._inside(wrapper, partial(_signs, fixed_paths))
+            places = [headline, *(place for place in self._places(around) if headline < place < places[0]), *places]
+        return "\n".join(self.blocks[place].text for place in places)
+
+    def ballot(self) -> list[tuple[int, int]]:
+        """The path and checksum of the best container, and then of the lesser parts that its text could take in."""
+        main, *inner = containers = self._inside(self.best(), lambda _: False)
+        seen = {(it.path, it.checksum) for it in inner if 0 < 2 * it.characters < main.characters}
+        if (place := self._headline(self._places(containers))) is not None:
+            seen.add((self.blocks[place].container.path, zlib.crc32(self.blocks[place].text.encode())))
+        return [(main.path, main.checksum), *sorted(seen)] if main.score else []
+
+    def _without_furniture(self, main: Container, fixed_paths: Collection[int]) -> list[Container]:
+        """``main`` and the containers in it, less those with two :func:`_signs` of furniture.
+
+        One sign is enough only before or after all plain text, and only where no markup vouches for an article.
+        """
+        plain = self._places(self._inside(main, partial(_signs, fixed_paths)))
+        amid = _with_ancestors(block.container for block in self.blocks[plain[0] : plain[-1] + 1]) if plain else None
+
+        def is_furniture(it: Container) -> bool:
+            is_marginal = amid is not None and it not in amid and not it.in_article and not it.reads_as_section
+            return _signs(fixed_paths, it) + is_marginal >= 2
+
+        return self._inside(main, is_furniture)
+
+    def _inside(self, main: Container, goes: Callable[[Container], int]) -> list[Container]:
         kept = {main: None}
         for it in self.containers:
-            is_menu = it.link_characters > _LINK_SHARE_OF_MENUS * it.characters
-            if it.parent in kept and not is_menu and it.path not in fixed_paths:
+            if it.parent in kept and not goes(it):
                 kept[it] = None
         return list(kept)
 
-    def headline(self, containers: Collection[Container]) -> _Block | None:
-        """The headline that stands just before the text of ``containers``, unless they have their own."""
-        places = self._places(containers)
-        if not places or self.blocks[places[0]].tag in HEADINGS or any(self.blocks[at].tag == "h1" for at in places):
+    def _headline(self, places: Sequence[int]) -> int | None:
+        """The last top heading before some blocks that lack their own, unless the title has it as the site's name."""
+        tags = [self.blocks[place].tag for place in places]
+        if not tags or "h1" in tags:
             return None
-        before = self.blocks[max(0, places[0] - _BLOCKS_AFTER_HEADLINE) : places[0]]
-        return next((block for block in reversed(before) if block.tag == "h1"), None)
-
-    def text(self, winning_paths: Sequence[int] = (), fixed_paths: Collection[int] = ()) -> str:
-        """The blocks of the :meth:`best` container, after its :meth:`headline`."""
-        containers = self.inside(self.best(winning_paths), fixed_paths)
-        headline = self.headline(containers)
-        lead = [headline.text] if headline and headline.container.path not in fixed_paths else []
-        return "\n".join(lead + [self.blocks[place].text for place in self._places(containers)])
-
-    def ballot(self) -> list[tuple[int, int]]:
-        """The path and checksum of the best container, and then of the lesser parts that its text would take in."""
-        main, *inner = containers = self.inside(self.best())
-        seen = [(it.path, it.checksum) for it in inner if 0 < 2 * it.characters < main.characters]
-        if headline := self.headline(containers):
-            seen.append((headline.container.path, zlib.crc32(headline.text.encode())))
-        return [(main.path, main.checksum), *seen] if main.score else []
+        place = next((at for at in reversed(range(places[0])) if self.blocks[at].tag == "h1"), None)
+        if place is None or _echoes(self.blocks[place].text, self.title):
+            return place
+        wrapper = _common_ancestor(self.blocks[place].container, self.blocks[places[0]].container)
+        stands_apart = wrapper.element.tag in _WHOLE_PAGE
+        names_site = self.title.endswith(self.blocks[place].text)
+        return None if names_site or (stands_apart and tags[0] in HEADINGS) else place
 
     def _places(self, containers: Collection[Container]) -> list[int]:
         kept = set(containers)
         return [place for place, block in enumerate(self.blocks) if block.container in kept]
 
-    def _find_containers(self, markup: Markup) -> tuple[dict[Element, Container], set[Element]]:
-        """The nearest container of every element that is not furniture, and the elements in an article's header.
+    def _find_containers(self, markup: Markup) -> tuple[dict[Element, Container], set[Element], set[Element]]:
+        """The nearest container of every element that is not plainly furniture.
 
-        Of such a header, only the headings count. Any other header is furniture.
+        With it come the elements in an article's header, any other header being furniture, and those in an inline
+        element that is named as furniture.
         """
         root, wrappers, known_role = markup.elements[0], _wrappers(markup), cache(role_of)
+        openings = cache(partial(_opening_headings, markup))
         self.containers.append(Container(root, None, 0, 1.0))
-        homes, in_article, in_header = {root: self.containers[0]}, set(), set()
+        homes = {root: self.containers[0]}
+        in_article, in_header, named_inline, with_columns = set(), set(), set(), set()
         for element in markup.elements[1:]:
             if (home := homes.get(element.parent)) is None:
                 continue
             role = known_role(element.tag, "" if element.parent.holder.tag == "pre" else element.attributes)
             if role.is_article or element.parent in in_article:
                 in_article.add(element)
-            if (role.is_furniture or (role.is_header and element not in in_article)) and element not in wrappers:
+            is_anchor = role.id_naming and role.subject and role.subject <= openings().get(element, frozenset())
+            naming = role.class_naming if is_anchor else max(role.class_naming, role.id_naming)
+            if element in wrappers:
+                naming = Naming.NEUTRAL
+            elif role.is_furniture or (role.is_header and element not in in_article):
+                continue
+            elif element.tag in ("td", "th"):
+                # A cell is named after its column, unless the table lays out the page.
+                is_data = element.tag == "th" or element in in_article or home in with_columns
+                naming = Naming.NEUTRAL if is_data else min(naming, Naming.DOUBTFUL)
+                with_columns |= {home} if is_data else set()
+            is_inline, is_doubtful = element.holder is not element, naming == Naming.DOUBTFUL
+            if naming == Naming.FURNITURE and not is_inline:
                 continue
+            if naming == Naming.FURNITURE or element.parent in named_inline:
+                named_inline.add(element)
             if (role.is_header and element not in wrappers) or element.parent in in_header:
                 in_header.add(element)
-            if element.tag in _CONTAINERS or element.tag in _LISTS:
-                is_named = bool(role.name) or element.tag == "section"
-                path = zlib.crc32(f"/{element.tag}.{role.name}".encode(), home.path)
-                self.containers.append(home := Container(element, home, path, _bonus(element.tag, role), is_named))
+            if element.tag in _CONTAINERS or element.tag in _LISTS or (is_doubtful and not is_inline):
+                home = Container(
+                    element,
+                    home,
+                    zlib.crc32(f"/{element.tag}.{role.name}".encode(), home.path),
+                    _bonus(element.tag, role),
+                    is_named=bool(role.name) or element.tag == "section",
+                    is_doubtful=is_doubtful,
+                    in_article=element.parent in in_article,
+                    weight=_SHARE_IF_DOUBTFUL if is_doubtful else home.weight,
+                )
+                self.containers.append(home)
             homes[element] = home
-        return homes, in_header
+        return homes, in_header, named_inline
 
     def _add(self, block: _Block, link_characters: int) -> None:
         self.blocks.append(block)
         home = block.container
+        home.is_comments |= not home.blocks and block.tag in HEADINGS and bool(_COMMENTS_HEADING.fullmatch(block.text))
         home.blocks += 1
+        home.tags |= {block.tag}
         home.characters += len(block.text)
         home.link_characters += link_characters
-        home.score = home.own_score = home.score + max(0, len(block.text) - 2 * link_characters)
+        home.score = home.own_score = home.score + home.weight * max(0, len(block.text) - 2 * link_characters)
         home.checksum = zlib.crc32(block.text.encode(), home.checksum)
 
-    def _mark_titled(self, title: str) -> None:
+    def _mark_titled(self) -> None:
         """Headlines are the headings that make up most of the page's title, or else the longer top headings."""
         headings = [(place, block) for place, block in enumerate(self.blocks) if block.tag in HEADINGS]
-        echoes = [place for place, it in headings if _echoes(it.text, title)]
+        echoes = [place for place, it in headings if _echoes(it.text, self.title)]
         tops = [place for place, it in headings if it.tag == "h1" and len(it.text.split()) >= _LEAST_HEADLINE_WORDS]
         for place in echoes or tops:
             self.blocks[place : place + 2][-1].container.is_titled = True
@@ -165,19 +234,54 @@ class Page:
         layouts = {it.parent for it in filled if it.blocks > 1} | {it.parent.parent for it in filled if it.parent}
         for child in reversed(self.containers[1:]):
             parent = child.parent
-            is_paragraph = parent not in layouts and parent.element.tag not in ("", "body")
+            is_paragraph = parent not in layouts and parent.element.tag not in _WHOLE_PAGE
             is_section = namesakes[parent, child.path] > 1 and (child.is_named or is_paragraph)
             is_part = is_section or child.element.tag in _LISTS or parent.element.tag == "article"
             parent.score += child.score * (1 if is_part else _SHARE_FOR_PARENT)
             parent.own_score += is_part * child.own_score
             parent.is_titled |= is_part and child.is_titled
+            parent.tags |= child.tags
             parent.characters += child.characters
             parent.link_characters += child.link_characters
             parent.checksum ^= child.checksum
 
 
+def _signs(fixed_paths: Collection[int], it: Container) -> int:
+    """A doubtful name, mostly links and one text all over the host are a sign each. Being headed as comments is two."""
+    return it.is_doubtful + it.is_menu + (it.path in fixed_paths) + 2 * it.is_comments
+
+
+def _is_lead(text: str, tag: str) -> bool:
+    """Whether a block in an article's header is a sentence, and not a mere name or date."""
+    return (tag == "p" and text.endswith((".", "!", "?"))) or len(text.split()) >= _LEAST_LEAD_WORDS
+
+
+def _common_ancestor(one: Container, other: Container) -> Container:
+    above = _with_ancestors([one])
+    while other not in above:
+        other = other.parent
+    return other
+
+
+def _with_ancestors(containers: Iterable[Container]) -> set[Container]:
+    own = set(containers)
+    return own | _around(own)
+
+
+def _opening_headings(markup: Markup) -> dict[Element, frozenset[str]]:
+    """For each element with text, the words of its first block if that is a heading."""
+    openings = {}
+    for pieces in markup.blocks:
+        if text := _joined(pieces):
+            element = pieces[0][1].holder
+            words = name_words(text) if element.tag in HEADINGS else frozenset()
+            while element and element not in openings:
+                openings[element], element = words, element.parent
+    return openings
+
+
 def _bonus(tag: str, role: Role) -> float:
-    if tag in _LISTS:
+    if tag not in _CONTAINERS:
         return 0.0
     return _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS if role.is_content else 1.0
 
@@ -209,7 +313,7 @@ def _wrappers(markup: Markup) -> set[Element]:
     return main | layouts | {it for it in titled if it.tag == "article"}
 
 
-def _around(elements: Iterable[Element]) -> set[Element]:
+def _around(elements: Iterable[Element | Container]) -> set:
     """All ancestors of ``elements``, each visited once."""
     found = set()
     for element in elements:

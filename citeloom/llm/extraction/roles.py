@@ -1,19 +1,28 @@
 """What a tag and its attributes say about an element's part in the page."""
 
 import re
+from enum import IntEnum
 from typing import NamedTuple
 
-# Tags, roles and words in class names and ids that mark what is around an article, and the article itself.
+# Tags, and words in roles, class names and ids, that mark what is around an article. The doubtful words are
+# also the subjects of ordinary sections. Layout words say nothing about a subject.
 _FURNITURE_TAGS = frozenset("nav aside footer form menu dialog template button select svg object video audio".split())
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search
-    masthead topbar banner footer contentinfo copyright sidebar complementary widget related recommended tags
-    notice cookie cookies consent alert dialog popup modal newsletter subscribe signup login share social byline
+    """nav navbar breadcrumb breadcrumbs pagination pager toolbar masthead topbar footer contentinfo sidebar widget
+    cookie cookies popup newsletter subscribe signup byline
     ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo
-    comment comments reply replies responses""".split()
+    comment comments commentlist disqus""".split()
+)
+_DOUBTFUL_WORDS = frozenset(
+    """navigation menu search banner copyright complementary related recommended tags
+    notice consent alert dialog modal login share social reply replies respond responses""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"main", "content"}
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    """articles posts stories site page section area block box bar panel container wrapper list links item items
+    buttons icons tools form top bottom left right inner outer inline""".split()
+)
 _NEVER_FURNITURE = frozenset("html body main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -24,11 +33,25 @@ _STATE = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _SERIAL = re.compile(r"(?<=[-_])(?=[a-f]*[0-9])[0-9a-f]++\b|(?<![0-9])[0-9]{3,}+\b")
 
 
+class Naming(IntEnum):
+    """How much a name sounds like furniture, which is what surrounds an article."""
+
+    NEUTRAL = 0
+    DOUBTFUL = 1
+    FURNITURE = 2
+
+
 class Role(NamedTuple):
-    """``name`` is the generalised classes, or else the id. Furniture is what surrounds an article."""
+    """``name`` is the generalised classes, or else the id. An element ``is_furniture`` by its tag or if hidden.
+
+    ``subject`` is the words of an id that may have been made from a heading, such as ``cookie-dough``.
+    """
 
     name: str
     is_furniture: bool
+    class_naming: Naming
+    id_naming: Naming
+    subject: frozenset[str]
     is_header: bool
     is_article: bool
     is_content: bool
@@ -39,14 +62,34 @@ def role_of(tag: str, attributes: str) -> Role:
     given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     classes = sorted(name for name in given.get("class", "").split() if not _STATE.match(name))
     own_id = "" if tag in HEADINGS else given.get("id", "")
-    labels = " ".join([*classes, own_id, given.get("role", ""), given.get("itemprop", "")])
-    words = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
+    id_words, *labels = map(name_words, [own_id, given.get("role", ""), given.get("itemprop", ""), *classes])
+    words, can_go = id_words.union([tag], *labels), tag not in _NEVER_FURNITURE
     is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
     return Role(
         name=_SERIAL.sub("#", " ".join(classes) or ("" if tag == "section" else own_id)),
-        is_furniture=is_furniture and tag not in _NEVER_FURNITURE,
-        is_header="header" in words and tag not in _NEVER_FURNITURE | HEADINGS,
-        is_article=tag == "main" or (bool(words & _ARTICLE_WORDS) and tag not in _NEVER_FURNITURE),
+        is_furniture=can_go and (is_hidden or tag in _FURNITURE_TAGS),
+        class_naming=max(map(_naming, labels)) if can_go else Naming.NEUTRAL,
+        id_naming=_naming(id_words) if can_go else Naming.NEUTRAL,
+        subject=id_words if _names_a_subject(id_words) else frozenset(),
+        is_header="header" in words and tag in ("header", "div", "section", "table"),
+        is_article=tag == "main" or (can_go and bool(words & _ARTICLE_WORDS)),
         is_content=bool(words & _CONTENT_WORDS),
     )
+
+
+def name_words(name: str) -> frozenset[str]:
+    """The lower-cased words of a name or a heading."""
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _naming(words: frozenset[str]) -> Naming:
+    """``related-posts`` is furniture, and ``related-work`` merely doubtful."""
+    if words & _FURNITURE_WORDS:
+        return Naming.FURNITURE
+    if words & _DOUBTFUL_WORDS:
+        return Naming.DOUBTFUL if _names_a_subject(words) else Naming.FURNITURE
+    return Naming.NEUTRAL
+
+
+def _names_a_subject(words: frozenset[str]) -> bool:
+    return bool(words - _FURNITURE_WORDS - _DOUBTFUL_WORDS - _LAYOUT_WORDS)
