@@ -14,15 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrays import last_per_key
 from citeloom.llm.blocks import TextBlock, block_function, ranges
 from citeloom.llm.columns import look_up, spare_name, text_of, with_fields
-from citeloom.llm.decontamination.suffix_array import Found, SuffixArray
+from citeloom.llm.decontamination.suffix_array import LEAD_WORDS, Found, SuffixArray, lead_slots
 from citeloom.llm.words import ALPHANUMERIC, Words
 from citeloom.operators.skew import running_total
 from citeloom.workspace import materialize, materialize_lookup, release
 
-_SCHEMA = """n_words LONG, item_ids ARRAY<STRING>,
-    matches ARRAY<STRUCT<start LONG, length LONG, item_id STRING, item_start LONG>>"""
+_MATCHES = "ARRAY<STRUCT<start LONG, length LONG, item_id STRING, item_start LONG>>"
+_SCHEMA = f"n_words LONG, item_ids ARRAY<STRING>, matches {_MATCHES}"
 
 
 def find_contamination(
@@ -31,7 +32,7 @@ def find_contamination(
     window: int = 10,
     text: str = "text",
     shard_bytes: int = 4 << 20,
-    item_block_bytes: int = 8 << 20,
+    item_block_bytes: int = 48 << 20,
 ) -> DataFrame:
     """Add what each document shares with the ``item_id`` and ``text`` rows of ``benchmark``.
 
@@ -41,7 +42,7 @@ def find_contamination(
     - ``n_words``; ``n_hit``, the words inside any match; and ``contaminated``, whether there are any;
     - ``item_ids``, the distinct ids of all matched items, as sorted strings, with a null id as ``""``;
     - ``matches``, the longest verbatim runs, each with its ``length`` and the number of words before it in
-      the document (``start``) and in one item that has it (``item_id``, ``item_start``).
+      the document (``start``) and in the last item that has it (``item_id``, ``item_start``).
 
     A null or empty document or item has no words and matches nothing. Texts are read whole, and
     repeated items count once. Each row, repeated or not, gives one row; no documents give none, and no items
@@ -93,9 +94,21 @@ def _with_further_matches(found: DataFrame, key: Column, further: DataFrame) ->
     names, more = ("item_ids", "matches"), spare_name()
     gathered = further.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
     united = {name: F.coalesce(F.sort_array(F.array_union(name, F.col(more)[name])), name) for name in names}
+    united["matches"] = _longest_runs(united["matches"])
     return look_up(found, materialize_lookup(gathered), more, digest=key).withColumns(united).drop(more)
 
 
+def _longest_runs(matches: Column) -> Column:
+    """The matches that lie inside no other."""
+
+    def add(kept: Column, match: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        is_inside = match["start"] + match["length"] <= last["start"] + last["length"]
+        return F.when(is_inside, kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(last_per_key(matches, "start"), F.array().cast(_MATCHES), add)
+
+
 def _covered_words(matches: Column) -> Column:
     def add(covered: Column, match: Column) -> Column:
         end = F.greatest(covered["end"], match["start"] + match["length"])
@@ -117,7 +130,9 @@ class _Items:
         self.words, self.offsets = words.spaced(numbered.indices.to_numpy() + 1, gap=1)
         least = np.clip(words.counts, 1, window)
         suffixes = words.counts - least + 1
-        self.starts, self.least = ranges(self.offsets[:-1], suffixes), np.repeat(least, suffixes)
+        self.starts = ranges(self.offsets[:-1], suffixes).astype(np.int32)
+        self.least = np.repeat(least.astype(np.min_scalar_type(window)), suffixes)
+        self.leads = lead_slots(self.words)[self.starts]
 
     def find_in(self, shard: TextBlock) -> dict:
         """Search one shard. A word that no item has can be in no match, so it ends suffixes as a text's end does."""
@@ -125,7 +140,9 @@ class _Items:
         numbers = pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy() + 1
         spaced, offsets = words.spaced(numbers, gap=1)
         suffixes = SuffixArray(spaced)
-        windows, longest = suffixes.search(self.words, self.starts, self.least)
+        goes_on = np.flatnonzero(suffixes.may_begin_with(self.leads) | (self.least < LEAD_WORDS))
+        starts, least = (column[goes_on].astype(np.int64) for column in (self.starts, self.least))
+        windows, longest = suffixes.search(self.words, starts, least)
         return {
             "n_words": words.counts,
             "item_ids": self._item_ids(windows, suffixes.order, offsets),
@@ -140,7 +157,9 @@ class _Items:
         return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(offsets))), self.ids.take(items))
 
     def _matches(self, longest: Found, order: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        best = np.full(len(order), -1, np.int32)
+        owners = _owners(self.offsets, longest.query)
+        by_merit = np.lexsort([longest.query - self.offsets[owners], self.id_numbers[owners], longest.length])
+        longest, best = Found(*(column[by_merit] for column in longest)), np.full(len(order), -1, np.int32)
         for index, (low, high) in enumerate(zip(longest.low.tolist(), longest.high.tolist())):
             best[low:high] = index
         slots = np.flatnonzero(best >= 0)

@@ -4,6 +4,20 @@ from typing import NamedTuple
 
 import numpy as np
 
+from citeloom.llm.words import GOLDEN
+
+# A search starts from a table of the suffixes' leading words, which ends most searches in one step.
+LEAD_WORDS = 4
+_LEAD_BITS = 24
+
+
+def lead_slots(words: np.ndarray) -> np.ndarray:
+    """For each suffix of ``words``, the place of its leading words in that table."""
+    padded, slots = np.append(words, np.zeros(LEAD_WORDS, words.dtype)).astype(np.uint32), 0
+    for place in range(LEAD_WORDS):
+        slots = (slots + padded[place : place + len(words)]) * np.uint32(GOLDEN >> 32)
+    return slots >> (32 - _LEAD_BITS)
+
 
 class Found(NamedTuple):
     """The first ``length`` words of the query suffix at ``query`` begin the suffixes ``order[low:high]``."""
@@ -21,6 +35,12 @@ class SuffixArray:
         self.words = words
         self.order = _sort_suffixes(words)
 
+    def may_begin_with(self, slots: np.ndarray) -> np.ndarray:
+        """For some :func:`lead_slots`, whether a suffix here has that slot. If not, none has those words."""
+        is_taken = np.zeros(1 << _LEAD_BITS, bool)
+        is_taken[lead_slots(self.words)[self.order]] = True
+        return is_taken[slots]
+
     def search(self, queries: np.ndarray, starts: np.ndarray, least: np.ndarray) -> tuple[Found, Found]:
         """Look up the suffixes of ``queries`` at ``starts``, narrowing each one's range word by word.
 
@@ -32,8 +52,11 @@ class SuffixArray:
         low, high, depth = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
         while len(starts):
             wanted = queries[starts + depth]
-            new_low = self._first_at_least(wanted, low, high, depth)
-            new_high = self._first_at_least(wanted + 1, new_low, high, depth)
+            if depth:
+                new_low = self._first_at_least(wanted, low, high, depth)
+                new_high = self._first_at_least(wanted + 1, new_low, high, depth)
+            else:
+                new_low, new_high = np.searchsorted(self.words[self.order], [wanted, wanted + 1])
             left = np.where(wanted > 0, new_high - new_low, 0)
             found, counts = np.stack([starts, low, high, np.full_like(starts, depth)]), depth >= least
             first.append(found[:, depth == least])

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -37,6 +38,21 @@ def brute_force(texts: list, items: list, window: int = 10) -> list[tuple[int, i
     return results
 
 
+def runs(text: str | None, items: list, window: int) -> list[tuple]:
+    """The longest run from each word on, found by trying every place in every item, less those inside another."""
+    words, found = words_of(text, WORD), []
+    for start in range(len(words)):
+        shared = [
+            (start, length, "" if item is None else str(item), place)
+            for item, own in ((item, words_of(wording, WORD)) for item, wording in items)
+            for place in range(len(own))
+            if (length := len(commonprefix([words[start:], own[place:]]))) >= min(window, len(own))
+        ]
+        if shared and (not found or sum(max(shared)[:2]) > sum(found[-1][:2])):
+            found.append(max(shared))
+    return found
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 900]), max_size=60))
 def test_suffixes_are_sorted(numbers):
@@ -56,6 +72,7 @@ def test_hits_equal_brute_force_on_a_tiny_alphabet(spark, options):
     texts = [*ODD_TEXTS, *(text(60) for _ in range(200))]
     found = records(find_contamination(corpus(spark, texts), frame(spark, ITEMS, items * 2), window=6, **options))
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == brute_force(texts, items, 6)
+    assert [[tuple(it.values()) for it in row["matches"]] for row in found] == [runs(text, items, 6) for text in texts]
 
 
 def test_longest_matches_are_located_in_very_long_texts(spark):
