@@ -7,6 +7,7 @@ automaton, the subset construction makes that deterministic, and Moore's refinem
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from re import _parser as syntax
 
 import numpy as np
@@ -33,7 +34,7 @@ class Automaton:
 
         The bytes are dealt into lanes that advance together, each on the guess that it begins in the start
         state. Where the lane before it ended in another state, a lane is walked again until both walks
-        meet, which in prose takes a few bytes.
+        meet, which in prose takes a few bytes. Where they never do, a plain walk goes on through the following lanes.
         """
         classes = np.frombuffer((data + bytes(-len(data) % _LANE_BYTES)).translate(self.byte_classes), np.uint8)
         steps = np.ascontiguousarray(classes.reshape(-1, _LANE_BYTES).T)
@@ -41,18 +42,28 @@ class Automaton:
         states = np.zeros((_LANE_BYTES + 1, steps.shape[1]), np.int32)
         for place, step in enumerate(steps):
             table.take(states[place] * width + step, out=states[place + 1], mode="clip")
-        while len(lanes := np.flatnonzero(states[0, 1:] != states[-1, :-1]) + 1):
-            states[0, lanes] = current = states[-1, lanes - 1]
-            for place, step in enumerate(steps, 1):
-                current = table[current * width + step[lanes]]
-                differs = current != states[place, lanes]
-                lanes, current = lanes[differs], current[differs]
-                if not len(lanes):
-                    break
-                states[place, lanes] = current
+        lanes = _unsettled_lanes(states)
+        states[0, lanes] = current = states[-1, lanes - 1]
+        for place, step in enumerate(steps, 1):
+            current = table[current * width + step[lanes]]
+            differs = current != states[place, lanes]
+            lanes, current = lanes[differs], current[differs]
+            if not len(lanes):
+                break
+            states[place, lanes] = current
+        moves = memoryview(table)
+        for lane in _unsettled_lanes(states):
+            while lane < states.shape[1] and states[0, lane] != (first := int(states[-1, lane - 1])):
+                walk = accumulate(steps[:, lane].tolist(), lambda at, step: moves[at * width + step], initial=first)
+                states[:, lane], lane = list(walk), lane + 1
         return states[1:].T.ravel()[: len(data)]
 
 
+def _unsettled_lanes(states: np.ndarray) -> np.ndarray:
+    """The lanes that do not begin in the state in which the lane before them ends."""
+    return np.flatnonzero(states[0, 1:] != states[-1, :-1]) + 1
+
+
 def matcher(patterns: Sequence[str]) -> Automaton:
     """The automaton that, from the start of a match, accepts wherever the match may end."""
     return _minimise(_determinise(_Graph(patterns, backwards=False), restart=False))

@@ -47,6 +47,7 @@ def test_spans_equal_those_of_separate_expressions(spark):
         "token=secret = abcdefghij",
         prose(0, 300_000) + " é passwd: 'abcdefgh'",
         "AKIA" + "Z" * 3000 + " " + "f" * 100_000,
+        "made://up:" + "g" * 5000 + "@host and " + "g" * 5000 + "@",
     ]
     found = [[tuple(span.values()) for span in row["secrets"]] for row in records(scan_secrets(corpus(spark, texts)))]
     assert found == list(map(spans_of, texts))
