@@ -6,18 +6,21 @@ others are merged.
 """
 
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from citeloom.llm.blocks import SEPARATOR, TextBlock, block_function, byte_strings
 from citeloom.llm.columns import with_fields
 from citeloom.llm.tokens.schemes import ByteLevel, Scheme, SentencePieces
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 _BLOCK_BYTES = 2 << 20
 _REMEMBERED_MERGES = 600_000
 
@@ -26,18 +29,22 @@ _REMEMBERED_MERGES = 600_000
 class Vocabulary:
     """A tokenizer, the ``scheme`` that it follows, and the byte strings that it encodes as exactly one token."""
 
-    tokenizer: Tokenizer | SentencePieceProcessor
+    tokenizer: "Tokenizer | SentencePieceProcessor"
     scheme: Scheme
     whole_tokens: pa.Array
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """Read a byte-level ``tokenizer.json`` or a SentencePiece ``.model``. Only the submitting machine needs it."""
-        is_model = path.endswith(".model")
-        return cls.prove(SentencePieceProcessor(model_file=path) if is_model else Tokenizer.from_file(path))
+        if not path.endswith(".model"):
+            return cls.prove(Tokenizer.from_file(path))
+        # Only this kind of file needs the package.
+        from sentencepiece import SentencePieceProcessor
+
+        return cls.prove(SentencePieceProcessor(model_file=path))
 
     @classmethod
-    def prove(cls, tokenizer: Tokenizer | SentencePieceProcessor) -> "Vocabulary":
+    def prove(cls, tokenizer: "Tokenizer | SentencePieceProcessor") -> "Vocabulary":
         """Merge every entry from its bytes, and keep those that come out whole.
 
         Raises:

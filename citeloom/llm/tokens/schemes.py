@@ -1,18 +1,20 @@
 """What counting needs to know of each kind of tokenizer: its entries, its pre-tokens and how it merges one."""
 
 import codecs
-from typing import Protocol
+from typing import TYPE_CHECKING, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from citeloom.errors import InputError
 from citeloom.llm.blocks import SEPARATOR, TextBlock, byte_strings
 from citeloom.llm.tokens.pretokens import Splitter
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 # Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
@@ -73,7 +75,7 @@ class SentencePieces:
     to the next, and a word with all the spaces before it is a pre-token.
     """
 
-    def __init__(self, processor: SentencePieceProcessor):
+    def __init__(self, processor: "SentencePieceProcessor"):
         self.processor = processor
         pieces = self._pieces()
         if _SPACE_MARK not in pieces or any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
