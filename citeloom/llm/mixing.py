@@ -27,6 +27,11 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(text_of(text), F.lit(WORD)).cast("long")
 
 
+def stand_in_key(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Column:
+    """What tells rows with a null ``key`` apart: their ``text``. It is null for all other rows."""
+    return F.when(F.col(key).isNull(), F.col(text)) if text in docs.columns else F.lit(None).cast("string")
+
+
 def listed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """The given weight for each listed source, and ``default`` for any other."""
     choices = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
@@ -53,17 +58,18 @@ def plan_mix(
     key: str = "doc_id",
     source: str = "source",
     seed: int = 0,
+    text: str = "text",
 ) -> DataFrame:
     """Add ``source_size`` and, with one entry per budget, the source's ``targets`` and the row's ``copies``.
 
     A budget is a share of the total ``size``. Sources divide it by weight; no target exceeds ``max_passes``
     times its source, and what that cuts off goes to the others. Each source gets within half a document of
     its target, and reruns agree however the rows are partitioned. A null source is a source of its own, a
-    null size is 0, and a source without size or weight gets nothing. Rows that repeat a key, or whose key
-    is null, are taken or left together, and even a huge document is never cut. An empty table gives no
-    rows. Other columns pass through unless an output has their name.
+    null size is 0, and a source without size or weight gets nothing. Rows that repeat a key are taken or
+    left together. Rows with a null key go by their ``text``, if there is that column. Even a huge document is
+    never cut. An empty table gives no rows. Other columns pass through unless an output has their name.
     """
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _HASH_BITS)
+    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, stand_in_key(docs, key, text)), 64 - _HASH_BITS)
     sized = materialize(
         docs.select(
             F.col(source).alias("source"), position.alias("position"), F.coalesce(size, F.lit(0)).alias("size")
@@ -88,8 +94,9 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, size: Column, weighting: Weighting, budget: float = 1.0, **options) -> DataFrame:
     """The mix itself: each row as often as :func:`plan_mix` takes it, with ``copy`` counting from 1."""
-    key, source = F.col(options.pop("key", "doc_id")), F.col(options.pop("source", "source"))
-    packed = docs.select(F.struct("*"), key, source, size).toDF("document", "doc_id", "source", "size")
+    key, source = options.pop("key", "doc_id"), options.pop("source", "source")
+    packed = docs.select(F.struct("*"), key, source, size, stand_in_key(docs, key, options.pop("text", "text")))
+    packed = packed.toDF("document", "doc_id", "source", "size", "text")
     planned = plan_mix(packed, F.col("size"), weighting, [budget], **options).where(F.col("copies")[0] > 0)
     repeated = planned.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")[0])).alias("copy"))
     return repeated.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")

@@ -73,3 +73,8 @@ def test_nulls_repeated_rows_long_texts_clashing_columns_and_empty_tables(spark)
     mixed = mix_sources(frame(spark, schema, rows), word_count(), listed_weights({None: 1, "empty": 1}))
     assert [tuple(row.values()) for row in records(mixed, "copy")] == [(*rows[0], copy) for copy in (1, 1, 2, 2, 3, 3)]
     assert mix_sources(frame(spark, schema, []), word_count(), cycled_weights(1, 2)).count() == 0
+
+
+def test_documents_without_a_key_are_taken_one_by_one(spark):
+    docs = frame(spark, "doc_id LONG, source STRING, text STRING", [(None, "a", prose(seed, 8)) for seed in range(100)])
+    assert mix_sources(docs, word_count(), cycled_weights(1), budget=0.5).count() == 50
