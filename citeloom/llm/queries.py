@@ -11,7 +11,8 @@ from citeloom.llm.columns import look_up, with_fields
 from citeloom.llm.decontamination import find_contamination
 from citeloom.llm.dedup import group_near_duplicates
 from citeloom.llm.extraction import extract_main_text
-from citeloom.llm.mixing import cycled_weights, plan_mix, word_count
+from citeloom.llm.mixing import cycled_weights, plan_mix, stand_in_key, word_count
+from citeloom.llm.page_labels import label_by_quality
 from citeloom.llm.quality import BASE_RULES, judge_quality
 from citeloom.llm.secrets import BASE_RULES as BASE_SECRETS
 from citeloom.llm.secrets import scan_secrets
@@ -19,7 +20,7 @@ from citeloom.llm.simhash import group_by_simhash
 from citeloom.llm.tables import load_corpus_table
 from citeloom.llm.tokens import Vocabulary, count_tokens
 from citeloom.llm.toxicity import score_toxicity, train_toxicity
-from citeloom.llm.urls import ALLOW, BLOCK, UrlRule, has_unsafe_word, judge_urls
+from citeloom.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from citeloom.llm.vectors import on_grid, usable_vectors
 from citeloom.llm.whitening import fit_whitening, identity_error, whiten
 from citeloom.workspace import materialize, materialize_lookup
@@ -106,7 +107,7 @@ def chat_digests(events: DataFrame, formatted: DataFrame, template: ChatTemplate
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, its source's size and target, and the words that the mix takes of it."""
     docs = load_corpus_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), stand_in_key(docs).alias("text")))
     return plan_mix(sized, F.col("size"), cycled_weights(*SOURCE_WEIGHTS)).select(
         "doc_id",
         "size",
@@ -117,13 +118,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the standing rules or else by templates learned from weak labels."""
-    judged = judge_urls(load_corpus_table(spark, data_dir, "pages"), URL_RULES, has_unsafe_word("url"))
+    """Allow or block every page's URL, by the standing rules or else by templates learned from the pages' quality."""
+    pages = load_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    judged = judge_urls(materialize(label_by_quality(pages)), URL_RULES, F.col("bad"))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, from a model that has not seen the labels of the held-out third."""
+    """Every document's toxicity, from a model that has not seen the labels of the held-out third.
+
+    A document with a null id is scored too. It is in no third, so its ``held_out`` is null.
+    """
     docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return score_toxicity(docs, train_toxicity(docs, labels.where(~held_out))).select(

@@ -8,16 +8,18 @@ The tree is grown on counts per host and path shape, so a hot host is summed bef
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.columns import look_up, spare_name, text_of, with_fields
 from citeloom.operators.skew import attach
-from citeloom.workspace import frees_intermediates, materialize, materialize_lookup, materialize_measured, release
+from citeloom.workspace import frees_intermediates, materialize, materialize_lookup, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 WILDCARD = "*"
+_COUNTS = ("urls", "labels", "bad")
 
 # Segments that vary by their form alone, and what stands for them. The order matters.
 _VARIABLE_FORMS = (
@@ -53,14 +55,13 @@ class TreeParams:
 
     A branch with ``min_labels`` labels stays apart from its siblings if its share of bad ones is over
     ``z_score`` standard errors from theirs. With fewer labels it stays apart if it has ``min_urls`` URLs. A
-    template stands for everything below its ``depth`` segments. Its purity is its share of bad labels after
-    adding ``prior_bad`` bad and ``prior_good`` good ones, and it is rejected from ``min_purity`` on.
+    template's purity is its share of bad labels after adding ``prior_bad`` bad and ``prior_good`` good ones,
+    and it is rejected from ``min_purity`` on.
     """
 
     min_labels: int = 3
     z_score: float = 2.0
     min_urls: int = 10
-    depth: int = 8
     prior_bad: float = 0.5
     prior_good: float = 1.0
     min_purity: float = 0.8
@@ -86,11 +87,17 @@ def learn_templates(urls: DataFrame, bad: Column, params: TreeParams = TreeParam
     parsed = with_fields(urls.select(F.col(url).alias("url"), bad.alias("bad")), url_parts("url"))
     counts = F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad")
     shapes = parsed.where(F.col("host") != "").groupBy("host", _shape(F.col("path")).alias("shape")).agg(*counts)
-    depth = F.max(F.size(F.split("shape", "/")))
-    leaves, measured = materialize_measured(shapes.withColumn("template", F.lit("")), depth=depth)
-    for level in range(min(params.depth, measured["depth"] or 0)):
-        superseded, leaves = leaves, materialize(_grow(leaves, level, params))
-        release(superseded)
+    segments = F.regexp_extract_all("shape", F.lit("[^/]+"), 0)
+    root = F.when(F.col("shape") == "", "/").otherwise("")
+    growing = shapes.withColumns({"leaf": F.monotonically_increasing_id(), "template": root, "rest": segments})
+    is_open, finished = F.size("rest") > 0, []
+    while True:
+        grown, found = materialize_measured(growing, open=F.count_if(is_open))
+        finished.append(grown.where(~is_open))
+        if not found["open"]:
+            break
+        growing = _grow(grown.where(is_open), params)
+    leaves = reduce(DataFrame.union, finished)
     purity = (F.sum("bad") + params.prior_bad) / (F.sum("labels") + params.prior_bad + params.prior_good)
     purities = leaves.groupBy("host", "template").agg(purity.alias("purity"))
     rated = attach(leaves, purities, ["host", "template"])
@@ -140,19 +147,35 @@ def _shape(path: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(path, F.lit("[^/]+"), 0), generalised), "/")
 
 
-def _grow(leaves: DataFrame, level: int, params: TreeParams) -> DataFrame:
-    """Extend every template by one segment. Branches merged here share their subtrees from now on."""
-    parent, counts = ["host", "template"], ("urls", "labels", "bad")
-    stepped = leaves.withColumn("segment", F.get(F.split("shape", "/"), level))
-    branches = (
-        stepped.where(F.col("segment") != "").groupBy(*parent, "segment").agg(*(F.sum(it).alias(it) for it in counts))
+def _grow(leaves: DataFrame, params: TreeParams) -> DataFrame:
+    """Extend every template by the ``rest`` of its path, up to and including its node's next fork.
+
+    Until a fork, a node's paths stay together. So all its further levels can be judged at once, and the number
+    of passes is that of the forks on a path, however deep it is.
+    """
+    node, level = ["host", "node"], ["host", "node", "level"]
+    placed = leaves.withColumn("node", F.xxhash64("template"))
+    steps = placed.select("leaf", *node, *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = steps.groupBy(*level, "segment").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    pooled = branches.groupBy(*level).agg(
+        F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"), (F.count("*") > 1).alias("forks")
     )
-    pooled = branches.groupBy(*parent).agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
-    share, rest = F.try_divide("all_bad", "all_labels"), 1 - F.try_divide("labels", "all_labels")
+    apart = materialize(attach(branches, pooled, level).where(_stays_apart(params)).select(*level, "segment", "forks"))
+    step = F.when(F.col("forks").isNull(), WILDCARD).otherwise(F.col("segment")).alias("step")
+    spelled = attach(steps, apart, [*level, "segment"]).groupBy("leaf")
+    spelled = spelled.agg(F.sort_array(F.collect_list(F.struct("level", step)))["step"].alias("steps"))
+    forks = apart.where("forks").groupBy(*node).agg(F.min("level").alias("fork"))
+    taken = F.coalesce(F.col("fork") + 1, F.size("rest"))
+    extended = {
+        "template": F.concat_ws("/", "template", F.slice("steps", 1, taken)),
+        "rest": F.slice("rest", taken + 1, F.size("rest")),
+    }
+    return attach(placed.join(spelled, "leaf"), forks, node).withColumns(extended).select(*leaves.columns)
+
+
+def _stays_apart(params: TreeParams) -> Column:
+    """Whether a branch keeps its own segment. The others are merged, and share their subtrees from there on."""
+    share, others = F.try_divide("all_bad", "all_labels"), 1 - F.try_divide("labels", "all_labels")
     deviation = F.abs(F.col("bad") - F.col("labels") * share)
-    differs = (rest > 0) & (deviation > params.z_score * F.sqrt(F.col("labels") * share * (1 - share) * rest))
-    stays_apart = F.when(F.col("labels") >= params.min_labels, differs).otherwise(F.col("urls") >= params.min_urls)
-    apart = attach(branches, pooled, parent).where(stays_apart).select(*parent, "segment", F.lit(True).alias("apart"))
-    step = F.when(F.col("apart") | (F.col("segment") == ""), F.col("segment")).when(F.col("segment") != "", WILDCARD)
-    grown = attach(stepped, apart, [*parent, "segment"]).withColumn("template", F.concat_ws("/", "template", step))
-    return grown.select(*leaves.columns)
+    differs = (others > 0) & (deviation > params.z_score * F.sqrt(F.col("labels") * share * (1 - share) * others))
+    return F.when(F.col("labels") >= params.min_labels, differs).otherwise(F.col("urls") >= params.min_urls)

@@ -1,5 +1,10 @@
 """URL rules and learned path templates. All hosts are made up."""
 
+import math
+import random
+from collections import defaultdict
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +13,7 @@ from citeloom.llm.statements import corpus_statement
 from citeloom.llm.urls import has_unsafe_word, judge_urls
 from citeloom.workspace import LOOKUP_BYTES_SETTING
 from tests.llm.support import assert_native, prose, records
-from tests.support import assert_table, frame, run_sql, settings
+from tests.support import arrow_table, assert_rows, assert_table, frame, run_sql, settings
 
 
 def test_rules_on_the_supplied_pages(spark, corpus_dir):
@@ -72,3 +77,58 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     judged = records(judge_urls(pages, [], has_unsafe_word("url")))
     assert [(row["host"], row["shape"], row["verdict"]) for row in judged] == [("casino.example", 2, "block")] * 5
     assert judge_urls(frame(spark, schema, []), URL_RULES, has_unsafe_word("url")).count() == 0
+
+
+def plain_tree(rows: list[tuple], template: str = "", level: int = 0) -> list[tuple]:
+    """The number, template and purity of a host's rows of number, segments and label, one level at a time."""
+
+    def labels(some: list[tuple]) -> list[bool]:
+        return [bad for _, _, bad in some if bad is not None]
+
+    ended, deeper = ([row for row in rows if (len(row[1]) > level) == goes_on] for goes_on in (False, True))
+    purity = (sum(labels(ended)) + 0.5) / (len(labels(ended)) + 1.5)
+    found, pooled, children = [(row[0], template or "/", purity) for row in ended], labels(deeper), defaultdict(list)
+    for segment in {row[1][level] for row in deeper}:
+        branch = [row for row in deeper if row[1][level] == segment]
+        own, is_apart = labels(branch), len(branch) >= 10
+        if len(own) >= 3:
+            share, others = sum(pooled) / len(pooled), 1 - len(own) / len(pooled)
+            error = math.sqrt(len(own) * share * (1 - share) * others)
+            is_apart = others > 0 and abs(sum(own) - len(own) * share) > 2 * error
+        children[segment if is_apart else "*"] += branch
+    return found + [it for step, some in children.items() for it in plain_tree(some, f"{template}/{step}", level + 1)]
+
+
+def test_templates_equal_a_plain_recursive_tree_on_random_hosts(spark):
+    draw, hosts = random.Random(0), defaultdict(list)
+    for number in range(3000):
+        host, segments = draw.choice([0, 0, 0, *range(8)]), draw.choices("xxxxyz", k=draw.randint(0, 12))
+        is_bad = draw.random() < (0.9 if segments[host : host + 4 : 3] == ["x", "y"] else 0.1)
+        hosts[host].append((number, segments, is_bad if draw.random() < host / 7 + 0.02 else None))
+    rows = [(no, f"http://h{host}/{'/'.join(path)}", bad) for host, own in hosts.items() for no, path, bad in own]
+    judged = judge_urls(frame(spark, "number INT, url STRING, bad BOOLEAN", rows), [], F.col("bad"))
+    assert_rows(judged.select("number", "template", "purity"), [it for own in hosts.values() for it in plain_tree(own)])
+
+
+@pytest.mark.parametrize("depth", [8, 3000])
+def test_urls_that_differ_only_far_down_their_paths_are_told_apart(spark, depth):
+    kinds = {"junk": True, "fine": False}
+    rows = [(f"http://a.example{'/x' * depth}/{kind}/{n}", bad) for kind, bad in kinds.items() for n in range(50)]
+    judged = judge_urls(frame(spark, "url STRING, bad BOOLEAN", rows), [], F.col("bad"))
+    assert_rows(judged.groupBy("bad", "verdict").count(), [(True, "block", 50), (False, "allow", 50)])
+
+
+def test_junk_pages_get_the_unfetched_urls_of_their_template_blocked(spark, tmp_path):
+    draw, rows = random.Random(1), []
+    for number in range(1200):
+        host, section = number % 4, draw.choice(["news", "tags", "shop", "wiki"])
+        in_junk_section = section == ["tags", "shop", "tags", None][host]
+        is_junk = draw.random() < (0.97 if in_junk_section else 0.02)
+        text = "Buy &amp; save $$$ " * 30 if is_junk else f"{prose(number, 60)} caf&eacute;"
+        page = f"<script>{'a &lt; b && ' * 99}</script><nav>{'Home | ' * 99}</nav><p class=x>{text}</p>"
+        url = f"http://h{host}.example/{section}/{prose(number, 1)}"
+        rows.append((number, url, page if number % 3 else None, in_junk_section))
+    table = arrow_table("page_id LONG, url STRING, html STRING, in_junk_section BOOLEAN", rows)
+    pq.write_table(table, tmp_path / "pages.parquet")
+    blocked = {row["page_id"] for row in records(url_verdicts(spark, str(tmp_path)))[::3] if row["verdict"] == "block"}
+    assert blocked == {number for number, _, _, in_junk_section in rows[::3] if in_junk_section}
