@@ -2,14 +2,15 @@
 
 import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from citeloom.llm.chat import ChatTemplate, events_from_turns, fold_events, format_chats
-from citeloom.llm.queries import chat_digests
+from citeloom.llm.queries import chat_digests, chat_texts
 from tests.llm.support import ODD_TEXTS, assert_native, prose, records
-from tests.support import final_plan, frame
+from tests.support import assert_rows, final_plan, frame, read_rows
 
 EVENTS = "conv_id LONG, turn LONG, seq LONG, kind STRING, role STRING, text STRING"
 TURNS = "conv_id LONG, turn LONG, role STRING, text STRING"
@@ -81,6 +82,19 @@ def test_digests_join_the_parts_of_a_long_conversation(spark):
     assert digests["loss_sha256"] == hashlib.sha256("".join(row[3] for row in rows[1::2]).encode()).hexdigest()
 
 
+def test_the_supplied_conversations_read_back_as_their_rows(spark, corpus_dir):
+    rows, turns, expected = read_rows(corpus_dir, "conversations"), defaultdict(list), []
+    for row in sorted(rows, key=lambda it: (it["turn"] is None, it["turn"], it["role"] or "", it["text"] or "")):
+        turns[row["conv_id"]].append((row["role"] or "", row["text"] or ""))
+    for conv_id, own in turns.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        lines_digest, trained_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+        expected.append((conv_id, len(own), lines_digest, len(trained), trained_digest))
+    events = events_from_turns(frame(spark, TURNS, rows))
+    assert_rows(chat_digests(events, chat_texts(spark, corpus_dir)).drop("formatted_chars"), expected)
+
+
 def test_an_empty_log_gives_no_rows_and_a_bad_template_is_refused(spark):
     assert format_chats(frame(spark, EVENTS, [])).count() == 0
     with pytest.raises(ValueError):

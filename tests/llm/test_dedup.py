@@ -102,3 +102,9 @@ def test_null_keys_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = frame(spark, "doc_id LONG, text STRING, node INT, kept BOOLEAN", rows)
     assert [tuple(row.values()) for row in records(drop_near_duplicates(docs))] == rows[:1] + rows[3:]
     assert group_near_duplicates(corpus(spark, [])).count() == 0
+
+
+def test_one_key_with_two_texts_joins_the_groups_of_both(spark):
+    one, other = prose(0, 30), prose(1, 24)
+    docs = frame(spark, "doc_id LONG, text STRING", [(5, one), (5, other), (2, f"{one} end"), (7, f"{other} end")])
+    assert_rows(group_near_duplicates(docs).drop("kept"), [(5, 26, 2), (5, 20, 2), (2, 27, 2), (7, 21, 2)])

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from citeloom.llm.quality import DEFAULT_RULES, Rule, RuleProfile, filter_quality, judge_quality, profile_rules
 from citeloom.llm.queries import quality_report
 from citeloom.llm.statements import corpus_statement
-from tests.llm.support import ODD_TEXTS, assert_native, corpus, prose, records, words_of
+from tests.llm.support import ODD_TEXTS, assert_native, corpus, prose, records
 from tests.support import assert_table, final_plan, frame, read_rows, run_sql
 
 
 def repeat_words(text: str | None) -> int:
-    words = words_of(text)
+    words = (text or "").encode().split()
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
     return len({start + shift for start, window in enumerate(windows) if counts[window] > 1 for shift in range(8)})
@@ -42,6 +42,20 @@ def test_repeated_windows_equal_brute_force(spark):
     assert [row["n_repeat_words"] for row in judged] == list(map(repeat_words, texts))
 
 
+def test_base_measures_equal_plain_counts(spark):
+    draw, pieces = random.Random(1), ["a ", "A ", "é😀\t", "#<", "\u00a0", "\n", "\r\n", "\x0b\n"]
+    texts = [*ODD_TEXTS, "a " * 8 + "A " * 8, *("".join(draw.choices(pieces, k=40)) for _ in range(300))]
+
+    def measures(text: str) -> tuple:
+        words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
+        symbols, repeats = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return len(words), len(b"".join(words).decode()), symbols, repeats, repeat_words(text)
+
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = records(judge_quality(corpus(spark, texts), [], report=names))
+    assert [tuple(map(row.get, names)) for row in judged] == [measures(text or "") for text in texts]
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     words = prose(0, 60).split()
     texts = {

@@ -16,6 +16,7 @@ QUERIES = [
     queries.secret_report,
     queries.page_texts,
     queries.quality_report,
+    queries.chat_texts,
     queries.source_mix,
     queries.url_verdicts,
     queries.toxicity_scores,
@@ -27,7 +28,7 @@ QUERIES = [
     queries.whitened_embeddings,
     corpus_pipeline.run,
 ]
-DROP_NULL_ROWS = [queries.vector_codes, queries.whitened_embeddings, corpus_pipeline.run]
+OF_NULL_ROWS = {queries.chat_texts: 1, queries.vector_codes: 0, queries.whitened_embeddings: 0, corpus_pipeline.run: 0}
 SOURCES = "".join(path.read_text() for path in Path(queries.__file__).parent.rglob("*.py"))
 NAMES_IN_USE = sorted({*re.findall(r'"([a-z_][a-z0-9_]*)"', SOURCES), "_key_hash", "_block", "col", "pos"})
 
@@ -47,7 +48,7 @@ CHANGES = {"plain": lambda it: it, "clashing": with_clashing_columns, "null": al
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
     made = {case: tmp_path_factory.mktemp(case) for case in CHANGES}
-    for name in ("documents", "pages", "benchmark", "labels", "embeddings"):
+    for name in ("documents", "pages", "benchmark", "labels", "conversations", "embeddings"):
         table = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")[:ROWS]
         for case, change in CHANGES.items():
             pq.write_table(change(table), made[case] / f"{name}.parquet")
@@ -59,7 +60,7 @@ def test_odd_tables(spark, folders, side_by_side, query):
     def check(query) -> None:
         plain = query(spark, folders["plain"]).toArrow()
         assert_rows(query(spark, folders["clashing"]).select(*plain.column_names), plain)
-        assert query(spark, folders["null"]).toArrow().num_rows == (0 if query in DROP_NULL_ROWS else 3)
+        assert query(spark, folders["null"]).toArrow().num_rows == OF_NULL_ROWS.get(query, 3)
         assert query(spark, folders["empty"]).toArrow().num_rows == 0
 
     side_by_side(check, query=query)

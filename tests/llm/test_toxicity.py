@@ -57,6 +57,37 @@ def test_gradients_equal_finite_differences():
             values[place] -= 1e-6
 
 
+def plain_logit(weights: dict, inputs: np.ndarray) -> float:
+    """One window, word by word, with the two directions' states joined and pooled before the output layer."""
+
+    def states(side: int, words: np.ndarray):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for word in words:
+            given = [word @ weights["input"][side, gate] + weights["gate_bias"][side, gate, 0] for gate in range(3)]
+            recalled = [state @ weights["recurrent"][side, gate] for gate in range(3)]
+            reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in range(2))
+            yield (state := (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2]))
+
+    joined = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+    query, output = np.vstack(weights["heads"]).T
+    attention = np.exp(joined @ query)
+    return (attention / attention.sum()) @ joined @ output + weights["bias"][0]
+
+
+def test_scores_equal_a_plain_pass_over_every_window(spark, model):
+    texts = ["", "one", prose(902, 48), prose(903, 49), f"{prose(904, 130)} zbadja {prose(905, 7)}"]
+    expected = []
+    for text in texts:
+        spelled = Spelled.of(TextBlock.of(pa.array([text])))
+        *vectors, padding = model.vectors(spelled.words, spelled.grams, spelled.gram_offsets)
+        vector_of = dict(zip(dict.fromkeys(text.split()), vectors, strict=True))
+        inputs = np.array([*map(vector_of.get, text.split()), *[padding] * 48])
+        starts = range(0, max(len(text.split()) - 8, 1), 40)
+        expected.append(1 / (1 + np.exp(-max(plain_logit(model.weights, inputs[at : at + 48]) for at in starts))))
+    scored = records(score_toxicity(corpus(spark, texts), model))
+    assert [row["score"] for row in scored] == pytest.approx(expected, abs=1e-5)
+
+
 def test_windows_overlap_and_cover_every_word():
     spelled = Spelled.of(TextBlock.of(pa.array(["a b c d e f g", "", "a b c d"])))
     windows, offsets = spelled.windows(size=4, stride=2)
