@@ -142,7 +142,7 @@ class Page:
         return list(kept)
 
     def _headline(self, places: Sequence[int]) -> int | None:
-        """The last top heading before some blocks that lack their own, unless the title has it as the site's name."""
+        """The last top heading before some blocks that lack their own, unless it stands apart like a site's name."""
         tags = [self.blocks[place].tag for place in places]
         if not tags or "h1" in tags:
             return None
@@ -152,7 +152,7 @@ class Page:
         wrapper = _common_ancestor(self.blocks[place].container, self.blocks[places[0]].container)
         stands_apart = wrapper.element.tag in _WHOLE_PAGE
         names_site = self.title.endswith(self.blocks[place].text)
-        return None if names_site or (stands_apart and tags[0] in HEADINGS) else place
+        return None if stands_apart and (names_site or tags[0] in HEADINGS) else place
 
     def _places(self, containers: Collection[Container]) -> list[int]:
         kept = set(containers)
