@@ -1,14 +1,18 @@
 """Which pairs of documents are worth comparing, without ever listing the pairs of a bucket."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import computed_once
 from citeloom.llm.dedup.sketches import MinHash
 from citeloom.operators.skew import attach
-from citeloom.workspace import materialize, release
+from citeloom.workspace import materialize, materialize_measured, release
 
 _BITMAP_WORDS = [f"word_{number}" for number in range(16)]
+_TILE = ["shingle", "with_largest", "larger_tile", "smaller_tile"]
+_TILE_ROWS = 4096
 
 
 def bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
@@ -39,13 +43,15 @@ def unsettled_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
     return attach(crowded, mixed, ["bucket"], "inner").select("node", "root").distinct()
 
 
-def bridging_pairs(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def bridging_pairs(texts: DataFrame, minhash: MinHash, tile_rows: int = _TILE_ROWS) -> DataFrame:
     """The pairs of ``node``, ``root`` and ``text`` rows that could link two components. None is missed.
 
     This is prefix filtering: a pair meets at the rarest shingle that it shares, where enough must be ``left``
     on both sides. Two things keep a crowd from turning into all its pairs. The members of a shingle's largest
     component never meet each other. And the join itself turns away pairs whose parity bitmaps differ too
     much, as each differing bit proves an unshared shingle (Sandes et al., "Bitmap Filter", 2020).
+
+    The two sides of a crowded shingle are cut into tiles of about ``tile_rows``, which go to different tasks.
     """
 
     def suffices(overlap: Column, one_size: Column, other_size: Column) -> Column:
@@ -53,22 +59,38 @@ def bridging_pairs(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     prefixes = _prefixes(texts, minhash)
     prefixes = prefixes.withColumn("can_be_smaller", suffices(F.col("left"), F.col("size"), F.col("size")))
-    entries = prefixes.join(_contested_shingles(prefixes), "shingle")
-    in_largest, entry = F.col("root") == F.col("largest"), F.struct("node", "root", "size", "count", "left", "bitmap")
-    sides = F.array(F.when(F.col("smaller_in_rest"), False), F.when(F.col("smaller_in_largest") & ~in_largest, True))
-    larger = entries.select("shingle", F.explode(F.array_compact(sides)).alias("in_largest"), entry.alias("one"))
-    smaller = entries.where("can_be_smaller").select("shingle", in_largest.alias("in_largest"), entry.alias("other"))
-
-    one, other = F.col("one"), F.col("other")
-    unshared = sum(F.bit_count(one["bitmap"][word].bitwiseXOR(other["bitmap"][word])) for word in _BITMAP_WORDS)
+    contested, tiles = _contested_shingles(prefixes, tile_rows)
+    # Two documents can link only if they differ in no more shingles than their slacks add up to.
+    slack = F.col("count") * (100 + minhash.percent) - 2 * F.col("size") * minhash.percent
+    fields = ["node", "root", "size", "left", "slack", *_BITMAP_WORDS]
+    entries = prefixes.join(contested, "shingle").withColumn("slack", slack).select("*", "bitmap.*")
+    in_largest = F.col("root") == F.col("largest")
+    larger = _tiled(entries.where(~(F.col("with_largest") & in_largest)), "larger", "smaller").select(*_TILE, *fields)
+    smaller = _tiled(entries.where("can_be_smaller").where(F.col("with_largest") == in_largest), "smaller", "larger")
+    smaller = smaller.select(*_TILE, *(F.col(name).alias(f"other_{name}") for name in fields))
+    if tiles:
+        # Tiles are small in bytes and long in work, so adaptive execution must not merge them again.
+        larger, smaller = (side.repartition(2 * tiles, *_TILE) for side in (larger, smaller))
+
+    def bitmaps_agree(words: Sequence[str]) -> Column:
+        unshared = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in words)
+        return unshared * (100 + minhash.percent) <= F.col("slack") + F.col("other_slack")
+
+    size, other_size = F.col("size"), F.col("other_size")
     may_link = (
-        F.when(other["size"] == one["size"], other["node"] < one["node"]).otherwise(other["size"] < one["size"])
-        & (one["root"] != other["root"])
-        & suffices(F.least(one["left"], other["left"]), one["size"], other["size"])
-        & suffices((one["count"] + other["count"] - unshared) / 2, one["size"], other["size"])
+        bitmaps_agree(_BITMAP_WORDS)
+        & F.when(other_size == size, F.col("other_node") < F.col("node")).otherwise(other_size < size)
+        & (F.col("root") != F.col("other_root"))
+        & suffices(F.least("left", "other_left"), size, other_size)
     )
-    pairs = larger.join(smaller, ["shingle", "in_largest"]).where(may_link)
-    return pairs.select(one["node"].alias("node"), other["node"].alias("other")).distinct()
+    pairs = larger.join(smaller, _TILE).where(bitmaps_agree(_BITMAP_WORDS[:4]) & may_link)
+    return pairs.select("node", F.col("other_node").alias("other")).distinct()
+
+
+def _tiled(entries: DataFrame, own: str, opposite: str) -> DataFrame:
+    """Each entry in one tile of its ``own`` side, once for each tile of the ``opposite`` side."""
+    placed = entries.withColumn(f"{own}_tile", F.pmod(F.xxhash64("node"), F.col(f"{own}_tiles")))
+    return placed.withColumn(f"{opposite}_tile", F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_tiles") - 1)))
 
 
 def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -99,16 +121,30 @@ def _prefixes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return placed.withColumn("left", F.col("count") - F.col("at"))
 
 
-def _contested_shingles(prefixes: DataFrame) -> DataFrame:
-    """The shingles in the prefixes of several components, and where the smaller document of a pair may be."""
+def _contested_shingles(prefixes: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """The meetings at shingles in the prefixes of several components, and how many full tiles they make in all.
+
+    In a meeting ``with_largest``, the smaller document is in the shingle's ``largest`` component and the larger
+    one is not. In the other meeting, the smaller one is outside it.
+    """
     parties = prefixes.groupBy("shingle", "root").agg(
-        F.count("*").alias("members"), F.max("can_be_smaller").alias("has_smaller")
+        F.count("*").alias("members"), F.count_if("can_be_smaller").alias("smaller")
+    )
+    totals = parties.groupBy("shingle").agg(
+        F.max(F.struct("members", "root", "smaller")).alias("top"),
+        *(F.sum(name).alias(name) for name in ("members", "smaller")),
     )
-    largest = F.max(F.struct("members", "root", "has_smaller"))
-    summaries = parties.groupBy("shingle").agg(
-        largest["root"].alias("largest"),
-        largest["has_smaller"].alias("smaller_in_largest"),
-        (F.count_if("has_smaller") > largest["has_smaller"].cast("int")).alias("smaller_in_rest"),
-        ((F.count("*") > 1) & F.max("has_smaller")).alias("is_contested"),
+    members, top, with_largest = F.col("members"), F.col("top"), F.col("with_largest")
+    larger = F.when(with_largest, members - top["members"]).otherwise(members) / tile_rows
+    smaller = F.when(with_largest, top["smaller"]).otherwise(F.col("smaller") - top["smaller"]) / tile_rows
+    both_kinds = totals.where(members > top["members"]).withColumn("with_largest", F.explode(F.lit([False, True])))
+    meetings = both_kinds.where(smaller > 0).select(
+        "shingle",
+        with_largest,
+        top["root"].alias("largest"),
+        F.ceil(larger).alias("larger_tiles"),
+        F.ceil(smaller).alias("smaller_tiles"),
+        (larger * smaller).alias("area"),
     )
-    return materialize(summaries.where("is_contested").drop("is_contested"))
+    stored, found = materialize_measured(meetings, area=F.sum("area"))
+    return stored, int(found["area"] or 0)

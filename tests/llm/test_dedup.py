@@ -67,10 +67,11 @@ def test_groups_of_the_supplied_documents(spark, corpus_dir):
     assert_rows(near_duplicate_groups(spark, corpus_dir), brute_force(texts))
 
 
-def test_bridging_loses_no_link_and_pairs_nothing_within_a_component(spark):
+@pytest.mark.parametrize("tiles", [{}, {"tile_rows": 60}])
+def test_bridging_loses_no_link_and_pairs_nothing_within_a_component(spark, tiles):
     texts = dict(enumerate(crowded_texts()))
     rows = frame(spark, "node LONG, root LONG, text STRING", [(key, key % 3, text) for key, text in texts.items()])
-    pairs = {tuple(sorted(pair)) for pair in tuples(bridging_pairs(rows, MinHash()))}
+    pairs = {tuple(sorted(pair)) for pair in tuples(bridging_pairs(rows, MinHash(), **tiles))}
     links = {(a, b) for a, b in true_links({key: shingles(text) for key, text in texts.items()}) if (a - b) % 3}
     assert links and links <= pairs
     assert all((a - b) % 3 for a, b in pairs)
