@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.arrays import computed_once
 from citeloom.llm.columns import text_of
 from citeloom.llm.quality import judge_quality
 
@@ -28,7 +27,7 @@ def rough_text(html: Column | str) -> Column:
 
 def label_by_quality(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace each whole page by ``bad``: whether the quality rules reject its text. A null page gets no label."""
-    packed = pages.select(F.struct("*").alias("page"), computed_once(rough_text(html)).alias("text"))
+    packed = pages.select(F.struct("*").alias("page"), rough_text(html).alias("text"))
     bad = F.when(F.col("page")[html].isNotNull(), ~F.col("kept"))
     labelled = judge_quality(packed).select(F.col("page").withField("bad", bad).dropFields(html).alias("page"))
     return labelled.select("page.*")

@@ -17,6 +17,7 @@ from citeloom.llm.columns import WORD, text_of, with_fields
 
 _WINDOW_DOUBLINGS = 3
 REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
+_FEW_TWINS = 32
 DEFAULT_SAMPLE_ROWS = 2_000
 
 
@@ -49,7 +50,7 @@ def _repeat_words(words: Column) -> Column:
     """The words inside windows that occur more than once.
 
     Hashes clear most texts. In the others, each window is spelled out before its start, and sorting those
-    strings puts equal windows side by side.
+    strings puts equal windows side by side. Where only a few hashes recur, only their windows are spelled out.
     """
     count = F.size(words) - REPEAT_WINDOW + 1
 
@@ -67,9 +68,18 @@ def _repeat_words(words: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), spelled))
-    is_clear = _repeats(F.slice(_window_hashes(words), 1, count)) == 0
-    return F.when(count < 2, 0).when(is_clear, 0).otherwise(let(let(entries, repeated_starts), covered))
+    def of_hashes(hashes: Column) -> Column:
+        def of_twins(twins: Column) -> Column:
+            def may_repeat(start: Column) -> Column:
+                return (F.size(twins) > _FEW_TWINS) | F.array_contains(twins, hashes[start])
+
+            entries = F.sort_array(F.transform(F.filter(F.sequence(F.lit(0), count - 1), may_repeat), spelled))
+            return let(let(entries, repeated_starts), covered)
+
+        twins = let(F.sort_array(hashes), lambda it: F.filter(it, lambda own, at: own == F.get(it, at + 1)))
+        return F.when(_repeats(hashes) == 0, 0).otherwise(let(twins, of_twins))
+
+    return F.when(count < 2, 0).otherwise(let(F.slice(_window_hashes(words), 1, count), of_hashes))
 
 
 # What rules can ask about a text, each a function of the text and its words.
