@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citeloom.session import parallel_tasks
 from citeloom.sources import filesystem
 from citeloom.sources.sinks import WITHOUT_CHECKSUM_FILES, replacing_writer
 from citeloom.sources.store import empty_table
@@ -100,8 +101,11 @@ class KeyedTable:
         """Overwrite those of ``shards`` that have staged rows or, given 0, the whole table."""
         count = shards or self._shards_for(filesystem.size_of(self.spark, staged))
         placed = self._scan([staged]).withColumns({"shards": F.lit(count), "shard": self._shard(count)})
-        # Unlike repartitioning, this spreads the shard of a key with very many rows over several tasks.
-        placed = placed.hint("rebalance", "shard")
+        if self._merge:
+            placed = placed.repartitionById(min(count, parallel_tasks(self.spark)), F.col("shard").cast("int"))
+        else:
+            # A key may then have very many rows, and this spreads its shard over several tasks.
+            placed = placed.hint("rebalance", "shard")
         dynamic = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WITHOUT_CHECKSUM_FILES)
         (dynamic if shards else replacing_writer(placed, self._rows)).partitionBy("shards", "shard").parquet(self._rows)
 
