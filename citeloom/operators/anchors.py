@@ -4,15 +4,19 @@ A match has a term of every group, and every word of that term. So any one group
 word can stand for each of its terms. The choice decides only how many pairs are checked, never a result.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions import search_terms as terms
-from citeloom.functions.arrays import array_sum, let
+from citeloom.functions.arrays import array_sum, computed_once, let
 from citeloom.functions.reuse import built_once
 
 # Frequencies are estimated on this many documents, or on this share if that is more.
 _SAMPLE_ROWS, _SAMPLE_SHARE = 1000, 0.001
+# All keys beyond this many count as equally rare.
+_COMMON_KEYS = 10_000
 
 
 def with_anchors(searches: DataFrame, documents: DataFrame, text: Column) -> DataFrame:
@@ -20,21 +24,17 @@ def with_anchors(searches: DataFrame, documents: DataFrame, text: Column) -> Dat
 
     ``text`` is a document's spaced tokens. A term without words has a null key. The order of groups has no effect.
     """
-    share = min(1.0, max(_SAMPLE_SHARE, _SAMPLE_ROWS / max(documents.count(), 1)))
-    all_keys = terms.text_keys(text, range(1, terms.KEY_LENGTH))
-    frequencies = documents.sample(share, seed=0).select(F.explode(all_keys).alias("key")).groupBy("key").count()
-    known = (
-        searches.select("search_id", F.explode(_possible_keys()).alias("key"))
-        .join(frequencies, "key")
-        .groupBy("search_id")
-        .agg(F.map_from_entries(F.collect_set(F.struct("key", "count"))).alias("frequencies"))
-    )
-    return searches.join(known, "search_id", "left").select(*searches.columns, _rarest_group().alias("anchor"))
+    frequencies = computed_once(F.from_json(F.lit(json.dumps(common_keys(documents, text))), "MAP<STRING, BIGINT>"))
+    return searches.withColumn("frequencies", frequencies).withColumn("anchor", _rarest_group()).drop("frequencies")
 
 
-@built_once
-def _possible_keys() -> Column:
-    return F.array_distinct(F.flatten(F.transform(F.flatten("groups"), terms.lookup_keys)))
+def common_keys(documents: DataFrame, text: Column) -> dict[str, int]:
+    """The commonest keys of any length, with the number of sampled documents that have each."""
+    share = min(1.0, max(_SAMPLE_SHARE, _SAMPLE_ROWS / max(documents.count(), 1)))
+    keys = F.explode(terms.text_keys(F.col("text"), range(1, terms.KEY_LENGTH)))
+    sample = documents.sample(share, seed=0).select(computed_once(text).alias("text"))
+    counts = sample.select(keys.alias("key")).groupBy("key").count()
+    return dict(counts.orderBy(F.desc("count"), "key").limit(_COMMON_KEYS).collect())
 
 
 @built_once
