@@ -47,21 +47,22 @@ def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_hits(load_table(spark, data_dir, "hit_rows"))
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the fetched metadata says about each paper."""
-    tables = (load_table(spark, data_dir, name) for name in ("paper_records", "author_records", "reference_lists"))
-    return enrichment.paper_facts(*tables)
+def read_facts(hits: DataFrame, data_dir: str) -> DataFrame:
+    """What the fetched metadata says about each paper of ``hits``."""
+    names = ("paper_records", "author_records", "reference_lists")
+    return enrichment.paper_facts(hits, *(load_table(hits.sparkSession, data_dir, name) for name in names))
 
 
 def paper_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23-column dataset of every run, with one row per hit."""
-    enriched = enrichment.enrich_hits(read_hits(spark, data_dir), read_facts(spark, data_dir))
+    hits = read_hits(spark, data_dir)
+    enriched = enrichment.enrich_hits(hits, read_facts(hits, data_dir))
     return enrichment.conform_dataset(with_sheet_names(enriched))
 
 
 def export_enriched(hit_rows: DataFrame, data_dir: str, export_dir: str, file_format: str = "csv") -> DataFrame:
     """Enrich hits that may already hold dataset columns from the metadata in ``data_dir``, and export each run."""
-    enriched = enrichment.enrich_hits(clean_hits(hit_rows), read_facts(hit_rows.sparkSession, data_dir))
+    enriched = enrichment.enrich_hits(clean_hits(hit_rows), read_facts(hit_rows, data_dir))
     dataset = materialize(enrichment.conform_dataset(with_sheet_names(enriched), ["hit_id", "run_id"]))
     export_datasets(dataset, export_dir, file_format)
     return dataset
@@ -69,7 +70,8 @@ def export_enriched(hit_rows: DataFrame, data_dir: str, export_dir: str, file_fo
 
 def paper_metrics(spark: SparkSession, data_dir: str, params: SelectionParams = DEFAULT_PARAMS) -> DataFrame:
     """The selection metrics of every run's papers."""
-    papers = enrichment.enrich_first_hits(read_hits(spark, data_dir), read_facts(spark, data_dir))
+    hits = read_hits(spark, data_dir)
+    papers = enrichment.enrich_first_hits(hits, read_facts(hits, data_dir))
     return scoring.compute_metrics(papers, params)
 
 

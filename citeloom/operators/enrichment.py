@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from citeloom.operators.authors import with_hindex_stats
 from citeloom.operators.citations import cited_years, newest_cited_year
 from citeloom.operators.hits import ENTERED_CELLS, ROW_NUMBER, first_hits, hit_places
-from citeloom.operators.records import current_authors, current_papers, describe_papers
+from citeloom.operators.records import current_authors, describe_papers, identify_papers, latest_record_per_key
 from citeloom.operators.skew import attach
+from citeloom.workspace import materialize_lookup
 
 # The columns of an exported dataset, in order. The screening sheet has the first 21.
 DATASET_TYPES = {
@@ -43,9 +44,14 @@ SHEET_COLUMNS = DATASET_COLUMNS[:21]
 _FETCHED_COLUMNS = (*(name for name in ENTERED_CELLS if name != "_max_cited_year"), "abstract", "doi")
 
 
-def paper_facts(paper_log: DataFrame, author_log: DataFrame, lists: DataFrame) -> DataFrame:
-    """Everything known about each paper that has a record, worked out once however many runs hold it."""
-    papers = with_hindex_stats(describe_papers(current_papers(paper_log)), current_authors(author_log))
+def paper_facts(hits: DataFrame, paper_log: DataFrame, author_log: DataFrame, lists: DataFrame) -> DataFrame:
+    """Everything known about each paper of ``hits`` that has a record, worked out once however many runs hold it.
+
+    While the hits' ids fit a broadcast, the logs' other papers are dropped in the scan.
+    """
+    wanted = materialize_lookup(hits.select("paper_id").distinct())
+    records, lists = (rows.join(wanted, "paper_id", "left_semi") for rows in (identify_papers(paper_log), lists))
+    papers = with_hindex_stats(describe_papers(latest_record_per_key(records, "paper_id")), current_authors(author_log))
     return papers.join(cited_years(lists), "paper_id", "left").select(
         "paper_id",
         *(F.col(name).alias(f"fetched_{name}") for name in _FETCHED_COLUMNS),

@@ -77,9 +77,10 @@ def export_review_sheet(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def gate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich only the runs whose paper and author lookups all succeeded, and flag the others."""
+    hits = selection.read_hits(spark, data_dir)
     gated = enrichment.enrich_complete_runs(
-        selection.read_hits(spark, data_dir),
-        selection.read_facts(spark, data_dir),
+        hits,
+        selection.read_facts(hits, data_dir),
         failed_runs(load_table(spark, data_dir, "lookup_calls")),
     )
     return with_sheet_names(gated).select(
@@ -155,4 +156,5 @@ def shortlist_manifest(
 
 
 def _enriched_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment.enrich_hits(selection.read_hits(spark, data_dir), selection.read_facts(spark, data_dir))
+    hits = selection.read_hits(spark, data_dir)
+    return enrichment.enrich_hits(hits, selection.read_facts(hits, data_dir))
