@@ -29,6 +29,7 @@ from citeloom.operators.skew import first_per_group
 from citeloom.operators.tei.discovery import ROOT_FOLDER
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.plans.catalog import all_queries
+from citeloom.plans.streams.queries import stream_harvest_progress, stream_search_hits
 from citeloom.session import build_session
 from citeloom.sources.datasets import export_datasets
 from citeloom.sources.files import scan_pdf_folder
@@ -73,6 +74,12 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     run_collection(pages, searches, *folders).drop("mode_ledgers").show(truncate=40)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the hits of the pages that have landed since the last call, and show how far each harvest has come."""
+    stream_search_hits(spark, options.data_dir, f"{options.output_dir}/live_hits")
+    stream_harvest_progress(spark, options.data_dir, f"{options.output_dir}/progress").show()
+
+
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch each run's papers, authors and cited works into the data folder, and log every call."""
     params, hits = _params(options), load_table(spark, options.data_dir, "hit_rows")
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="new folder for the whole result")
 
     add(_collect, "data_dir", "output_dir")
+    add(_follow, "data_dir", "output_dir")
 
     lookup, select = add(_lookup, "data_dir"), add(_select, "data_dir", "output_dir")
     for stage in (lookup, select):

@@ -40,6 +40,7 @@ def test_a_review_from_landed_pages_to_text_files(spark, tmp_path, monkeypatch):
     files = {"searches/broad.json": json.dumps({"mode": "BROAD", "query": "a"}), "pages/broad-bulk-p01.json": page(hit)}
     folder = write_files(tmp_path, files)
     commands = [
+        ["follow", folder, folder],
         ["collect", folder, folder],
         ["lookup", folder, "--paper-url", "papers", "--author-url", "authors", "--references-url", "{id}"],
         ["select", folder, folder, "--export", "csv"],
