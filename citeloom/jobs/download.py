@@ -119,7 +119,7 @@ def download_in_instalments(
     log_path = f"{report_dir}/attempts"
 
     def log(attempts: DataFrame) -> None:
-        fetching.attempt_log(attempts).write.mode("append").parquet(log_path)
+        sinks.appending_writer(fetching.attempt_log(attempts)).parquet(log_path)
 
     def keep(wave: DataFrame) -> DataFrame:
         stored = store.add(wave)

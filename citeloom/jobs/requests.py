@@ -15,6 +15,7 @@ from citeloom.operators.skew import attach, first_per_group
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem
 from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
+from citeloom.sources.sinks import appending_writer
 from citeloom.sources.store import empty_table
 from citeloom.sources.tables import load_table
 from citeloom.workspace import materialize, release
@@ -44,8 +45,8 @@ def request_waves(
 ) -> Iterator[str]:
     """Ask for each run's papers, then their authors, then their cited works. Yields the endpoint of each stored wave.
 
-    A wave's calls and answers go to ``lookup_calls`` in ``data_dir`` in one write, before the next wave begins.
-    That log is the job's only state, so after a stop just the running wave is asked again. When an endpoint is
+    Each task adds its calls and their answers to ``lookup_calls`` in ``data_dir`` as one file. That log is the
+    job's only state, so after a stop just the requests of the running tasks are made again. When an endpoint is
     done, its table in ``data_dir`` gets the answers that it lacks.
 
     A failed request cancels the later endpoints of its run, and nothing else. It stays failed on a later call,
@@ -69,7 +70,7 @@ def request_waves(
     for endpoint in ENDPOINTS:
         requests = calls.open_requests(batches[endpoint](), endpoint, log(), retry_failed)
         for wave in service.pace.waves(service.prepare(requests, endpoint) if service.prepare else requests):
-            calls.make_calls(wave, service, params).write.mode("append").parquet(_log_path(data_dir))
+            appending_writer(calls.make_calls(wave, service, params)).parquet(_log_path(data_dir))
             yield endpoint
         _add_answers(log(), endpoint, data_dir)
         superseded, runs = runs, materialize(runs.join(calls.runs_failed_at(log(), endpoint), "run_id", "left_anti"))

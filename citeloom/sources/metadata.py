@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.skew import number_rows
 from citeloom.sources import filesystem, schemas
+from citeloom.sources.sinks import appending_writer
 from citeloom.sources.store import empty_table
 from citeloom.sources.tables import TABLES, load_table, table_path
 
@@ -50,7 +51,7 @@ def add_records(answers: DataFrame, data_dir: str, name: str) -> None:
     numbered = number_rows(answers.where(F.col("record").isNotNull()), [], ["requested_id"], "place")
     fields = (F.col("record")[field].alias(field) for field in log.drop("record_seq", "fetched_at").columns)
     records = numbered.select((F.col("place") + last_seq).alias("record_seq"), "fetched_at", *fields)
-    records.to(log.schema).write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    appending_writer(records.to(log.schema)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def add_reference_lists(answers: DataFrame, data_dir: str) -> None:
@@ -59,4 +60,4 @@ def add_reference_lists(answers: DataFrame, data_dir: str) -> None:
     lists = answers.where(F.col("record").isNotNull()).select(
         F.col("requested_id").alias("paper_id"), "record.data_items", "record.reference_items"
     )
-    lists.join(known, "paper_id", "left_anti").write.mode("append").parquet(f"{data_dir}/reference_lists.parquet")
+    appending_writer(lists.join(known, "paper_id", "left_anti")).parquet(f"{data_dir}/reference_lists.parquet")

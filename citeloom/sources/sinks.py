@@ -63,9 +63,17 @@ def write_parquet(
     _group_writer(rows, path, columns, per, order).parquet(path)
 
 
+def appending_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for jobs that add what a table lacks, in which each task's file counts as soon as the task is done.
+
+    A stop then keeps the work of finished tasks, and leaves none of it hidden for a later write to add twice.
+    """
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+
+
 def append_json_lines(rows: DataFrame, path: str, file_prefix: str = "part") -> None:
     """Add rows to a JSON Lines log, as new files."""
-    rows.write.mode("append").option("mapreduce.output.basename", file_prefix).json(path, **JSON_OPTIONS)
+    appending_writer(rows).option("mapreduce.output.basename", file_prefix).json(path, **JSON_OPTIONS)
 
 
 class GroupFiles:

@@ -4,6 +4,7 @@ The services, their answers and the stops are made up for the tests. No test tou
 """
 
 import os
+import time
 from collections import Counter, defaultdict
 from contextlib import closing
 from functools import partial
@@ -88,6 +89,25 @@ def test_a_call_log_across_stops_is_the_calls_made_and_feeds_the_select_stage(sp
     check(run_requests(*job, retry_failed=True), [(2, True, 2001, 3.0)])
 
 
+def test_a_task_that_dies_costs_no_call_of_the_other_tasks(spark, tmp_path):
+    def send(call: Call) -> Reply:
+        if call.request_no == 1 and not (tmp_path / "restarted").exists():
+            deadline = time.monotonic() + 30
+            while len(list(tmp_path.glob("lookup_calls.parquet/part-*"))) < 2 and time.monotonic() < deadline:
+                time.sleep(0.05)
+            os._exit(1)
+        note(tmp_path / "calls", call.request_no)
+        return Reply(404)
+
+    hits = frame(spark, schemas.HIT_ROWS, [{"hit_id": no, "run_id": 1, "paper_id": "p"} for no in range(4)])
+    job = hits, Service(send, Pace(connections=2)), str(tmp_path), PARAMS
+    with pytest.raises(Exception, match="worker exited"):
+        run_requests(*job)
+    (tmp_path / "restarted").touch()
+    assert tuples(run_requests(*job).select("request_no", "outcome")) == [(0, "failed"), (1, "failed")]
+    assert (tmp_path / "calls").read_text().split() == ["0", "1"]
+
+
 def test_a_lookup_that_dies_in_its_fifth_batch_asks_only_for_that_one_again(spark, tmp_path):
     def papers(ids: list[str]) -> list[dict]:
         if len((tmp_path / "calls").read_text().split()) == 4 and not (tmp_path / "restarted").exists():
