@@ -49,8 +49,8 @@ def add_records(answers: DataFrame, data_dir: str, name: str) -> None:
     log = growing_table(answers.sparkSession, data_dir, name)
     last_seq = log.agg(F.max("record_seq")).first()[0] or 0
     numbered = number_rows(answers.where(F.col("record").isNotNull()), [], ["requested_id"], "place")
-    fields = (F.col("record")[field].alias(field) for field in log.drop("record_seq", "fetched_at").columns)
-    records = numbered.select((F.col("place") + last_seq).alias("record_seq"), "fetched_at", *fields)
+    record = F.col("record").withField("record_seq", F.col("place") + last_seq)
+    records = numbered.select(record.withField("fetched_at", F.col("fetched_at")).alias("record")).select("record.*")
     appending_writer(records.to(log.schema)).parquet(f"{data_dir}/{name}.parquet")
 
 
