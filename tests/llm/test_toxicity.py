@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.blocks import TextBlock
 from citeloom.llm.queries import toxicity_scores
-from citeloom.llm.toxicity import ToxicityModel, ToxicityParams, score_toxicity, train_toxicity
+from citeloom.llm.toxicity import ToxicityModel, ToxicityParams, score_toxicity, train_toxicity, training
 from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.network import gradients, initial_weights, window_logits
 from tests.llm.support import ODD_TEXTS, corpus, prose, records
@@ -163,3 +163,17 @@ def test_held_out_accuracy_on_the_supplied_documents(spark):
     hits = held_out.count((1, 1))
     # About one in fifteen texts labelled toxic is junk in which no abusive word is left.
     assert 2 * hits / (2 * hits + held_out.count((0, 1)) + held_out.count((1, 0))) >= 0.9
+
+
+def test_the_network_also_learns_with_all_evidence_zeroed(monkeypatch):
+    counted = training.log_ratios
+    monkeypatch.setattr(training, "log_ratios", lambda *given: 0 * counted(*given))
+    folder = data_folder("sf0.1")
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
+    rows = [row for row in read_rows(folder, "documents") if row["doc_id"] in labels]
+    texts, toxic = pa.array([row["text"] for row in rows]), np.array([labels[row["doc_id"]] == 1 for row in rows])
+    held_out = np.arange(len(rows)) % 3 == 1
+    fitted = training.fit(texts.filter(~held_out), toxic[~held_out], ToxicityParams())
+    scores, is_toxic = fitted.score(TextBlock.of(texts.filter(held_out)))["score"], toxic[held_out]
+    assert not fitted.evidence.values.any()
+    assert (scores[is_toxic, None] > scores[~is_toxic]).mean() > 0.9
