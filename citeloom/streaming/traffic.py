@@ -7,21 +7,24 @@ from citeloom.functions.dates import period_no
 from citeloom.operators import responses
 from citeloom.operators.lookups import HTTP_THROTTLED, REQUEST
 from citeloom.operators.skew import attach
-from citeloom.streaming.feeds import drain_into_table, without_repeats
+from citeloom.streaming.feeds import drain_into_keyed_table, drain_into_totals, without_repeats
 
 BURST_GAP_SECONDS = 60
 
 
 def track_url_outcomes(attempts: DataFrame, folder: str) -> DataFrame:
     """Keep each URL's outcome. A success that arrives late but was attempted earlier takes over."""
-    table = drain_into_table(responses.url_evidence(attempts), folder, responses.merge_url_evidence)
+    table = drain_into_keyed_table(responses.url_evidence(attempts), folder, ["url"], responses.merge_url_evidence)
     return responses.judge_urls(table.read())
 
 
 def track_origin_errors(attempts: DataFrame, folder: str) -> DataFrame:
-    """Keep counts of attempts and errors per origin and hour. Repeated rows count once, ever."""
+    """Keep counts of attempts and errors per origin and hour. Repeated rows count once, ever.
+
+    The counts are sharded by hour, so a batch rewrites the shards of its own hours, however many origins it has.
+    """
     signals = without_repeats(responses.response_signals(attempts))
-    return drain_into_table(signals, folder, responses.sum_hourly_signals).read()
+    return drain_into_totals(signals, folder, ["hour_start"], responses.sum_hourly_signals)
 
 
 def track_throttle_bursts(calls: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +42,8 @@ def track_throttle_bursts(calls: DataFrame, folder: str) -> DataFrame:
         F.col("called_at").alias("last_at"),
         F.lit(1).cast("bigint").alias("calls"),
     )
-    table = drain_into_table(slots, folder, lambda rows: rows.groupBy(*REQUEST, "slot").agg(*_span()))
-    return _chain_slots(table.read())
+    totals = drain_into_totals(slots, folder, ["slot"], lambda rows: rows.groupBy(*REQUEST, "slot").agg(*_span()))
+    return _chain_slots(totals)
 
 
 def _span() -> list[Column]:
