@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeloom.errors import InputError
 from citeloom.jobs import selection
 from citeloom.jobs.collect import run_collection
-from citeloom.jobs.convert import run_conversion, tei_store
+from citeloom.jobs.convert import TeiStore, run_conversion
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
 from citeloom.jobs.parse import run_extraction
@@ -139,7 +139,7 @@ def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
         remove_citations=options.remove_citations,
         fallback=not options.no_fallback,
         recover=options.recover,
-        archive=None if options.inputs else tei_store(spark, options.output_dir).read(),
+        archive=None if options.inputs else TeiStore(spark, options.output_dir).read(),
     )
     texts.groupBy("status").count().show()
     if options.as_files:

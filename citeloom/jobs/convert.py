@@ -1,5 +1,6 @@
 """The convert stage: from stored PDFs to TEI files."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,41 +8,54 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.documents import base_name, is_xml_path, size_bytes, swap_suffix
 from citeloom.operators.batches import in_instalments
-from citeloom.operators.conversion import Converter, convert_documents
-from citeloom.operators.skew import first_per_group
+from citeloom.operators.conversion import Converter, convert_distinct, inspect_files, reuse_conversions, tei_path
+from citeloom.operators.skew import attach, first_per_group
 from citeloom.sources import sinks
-from citeloom.sources.store import StoredTable
+from citeloom.sources.growing import GrowingTable
 from citeloom.workspace import materialize, materialize_lookup, release
 
+_RESULTS = (
+    "file_name STRING, sha256 STRING, file_path STRING, modified_at TIMESTAMP, "
+    "tei_bytes BIGINT, payload BINARY, error_text STRING"
+)
 
-def tei_store(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The converted documents in ``output_dir``, which the parse stage takes as its archive."""
-    schema = "file_name STRING, file_path STRING, modified_at TIMESTAMP, tei_bytes BIGINT, payload BINARY"
-    return StoredTable(spark, f"{output_dir}/converted", schema)
+
+class TeiStore:
+    """What the converter made of each PDF, with the ``sha256`` of that PDF, in ``converted`` of an output folder."""
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._results = GrowingTable(spark, f"{output_dir}/converted", _RESULTS)
+
+    def add(self, waves: Iterable[DataFrame]) -> DataFrame:
+        """Store a converter's results task by task, failures included, and return them as stored."""
+        details = {
+            "file_path": tei_path(F.col("file_name")),
+            "modified_at": F.current_timestamp(),
+            "tei_bytes": size_bytes(F.col("payload")),
+        }
+        return self._results.append_by_task(wave.withColumns(details) for wave in waves)
+
+    def read(self) -> DataFrame:
+        """The converted documents, which the parse stage takes as its archive."""
+        return self._results.read().where(F.col("error_text").isNull()).drop("error_text")
 
 
 def run_conversion(
     pdfs: DataFrame, converter: Converter, output_dir: str, instalments: int = 1, existing: DataFrame | None = None
 ) -> DataFrame:
-    """Convert the PDFs that have no TEI in :func:`tei_store` or in the tree ``existing``.
+    """Convert the PDFs that have no TEI in the :class:`TeiStore` or in the tree ``existing``.
 
-    Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones replace
-    ``failures.csv`` and are tried again by the next run. Each instalment is stored before the next begins,
-    so a stop loses one at most.
+    Returns one row per PDF, with ``status`` converted, skipped or failed. Failed ones replace ``failures.csv``
+    and are tried again by the next run. Each task's documents are stored as it ends, so a stop costs only the
+    running tasks. Bytes that were converted once, under any name, are never sent again. The PDFs to send are
+    staged in the shared folder, one of ``instalments`` at a time.
     """
-    store = tei_store(pdfs.sparkSession, output_dir)
-    finished = materialize_lookup(_finished(store.read(), existing))
+    store = TeiStore(pdfs.sparkSession, output_dir)
+    finished = materialize_lookup(_finished(store.read().drop("sha256"), existing))
     has_failed = F.col("error_text").isNotNull()
 
-    def convert_and_store(part: DataFrame) -> DataFrame:
-        results = materialize(convert_documents(part, converter).withColumn("tei_bytes", size_bytes(F.col("payload"))))
-        store.append(results.where(~has_failed).withColumn("modified_at", F.current_timestamp()))
-        report = materialize(results.drop("payload"))
-        release(results)
-        return report
-
-    pending = pdfs.join(finished, "file_name", "left_anti")
-    results = reduce(DataFrame.union, map(convert_and_store, in_instalments(pending, "file_name", instalments)))
+    parts = in_instalments(pdfs.join(finished, "file_name", "left_anti"), "file_name", instalments)
+    results = reduce(DataFrame.union, (_convert_and_store(part, converter, store) for part in parts))
     sinks.write_csv(results.where(has_failed), f"{output_dir}/failures.csv", ["file_name", "error_text"])
 
     handled = results.withColumn("status", F.when(has_failed, "failed").otherwise("converted"))
@@ -50,6 +64,27 @@ def run_conversion(
     return report.select("file_name", "status", "file_path", "tei_bytes", "error_text")
 
 
+def _convert_and_store(pdfs: DataFrame, converter: Converter, store: TeiStore) -> DataFrame:
+    """Give all ``pdfs`` their TEI, and return each one's ``file_path`` with its ``tei_bytes`` or ``error_text``."""
+    files = materialize(inspect_files(pdfs))
+    sound = files.where(F.col("defect").isNull())
+    unknown = attach(sound, store.read().select("sha256").distinct(), ["sha256"], "left_anti")
+    answers = store.add(convert_distinct(pdfs, unknown, converter))
+    store.add(reuse_conversions(sound.join(answers, "file_name", "left_anti"), store.read()))
+
+    sized = files.join(store.read().select("file_name", "tei_bytes"), "file_name", "left")
+    report = materialize(
+        attach(sized, answers.select("sha256", "error_text"), ["sha256"]).select(
+            "file_name",
+            tei_path(F.col("file_name")).alias("file_path"),
+            "tei_bytes",
+            F.coalesce("defect", "error_text").alias("error_text"),
+        )
+    )
+    release(files)
+    return report
+
+
 def _finished(stored: DataFrame, existing: DataFrame | None) -> DataFrame:
     """The name of each PDF that has a TEI file with content, and the newest such file."""
     if existing is not None:

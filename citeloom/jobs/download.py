@@ -16,8 +16,8 @@ from citeloom.operators.manifest import download_tasks, filled_names, validate_r
 from citeloom.operators.skew import attach
 from citeloom.sources import filesystem, sinks
 from citeloom.sources.files import scan_manifest
-from citeloom.sources.store import StoredTable
-from citeloom.workspace import materialize
+from citeloom.sources.growing import GrowingTable
+from citeloom.workspace import materialize, materialize_lookup, release
 
 _FILES = "file_name STRING, paper_id STRING, size_bytes BIGINT, payload BINARY"
 
@@ -33,25 +33,30 @@ class PdfStore:
 
     def __init__(self, spark: SparkSession, path: str, existing: DataFrame | None = None) -> None:
         self.spark = spark
-        self._path = path
+        self._files = GrowingTable(spark, path, _FILES)
+        self._waves = GrowingTable(spark, path, fetching.KEPT_SCHEMA)
         self._existing = existing
 
     def adopt(self, files: DataFrame) -> None:
-        """Copy a download folder into a new store. Doing so again changes nothing."""
-        StoredTable(self.spark, self._path).append(self._as_stored(files), "adopted")
+        """Copy the files of a download folder whose names the store lacks. Doing so again changes nothing."""
+        if self._own_files().isEmpty():
+            self._files.append(self._as_stored(files))
+            return
+        missing = materialize_lookup(files.select("file_name").join(self._own_files(), "file_name", "left_anti"))
+        if not missing.isEmpty():
+            self._files.append(self._as_stored(files).join(missing, "file_name", "left_semi"))
+        release(missing)
 
     def add(self, fetched: DataFrame) -> DataFrame:
-        """Add fetched files, all of them or none, and return them as stored.
+        """Add fetched files in one commit, and return them as stored.
 
         Further columns, and rows without ``size_bytes``, are kept for the caller and are no part of the store.
         """
-        table = StoredTable(self.spark, self._path)
-        table.append(fetched.withColumn("wave_id", F.lit(uuid.uuid4().hex)))
-        return table.read_commit(table.last_label)
+        return self._waves.append(fetched.withColumn("wave_id", F.lit(uuid.uuid4().hex)))
 
     def attempts(self) -> DataFrame:
         """The attempts that were added together with the files."""
-        return fetching.kept_attempts(StoredTable(self.spark, self._path, fetching.KEPT_SCHEMA).read())
+        return fetching.kept_attempts(self._waves.read())
 
     def filled_names(self) -> DataFrame:
         """The names that need no download."""
@@ -63,8 +68,11 @@ class PdfStore:
         still_empty = entries.where("size_bytes = 0").join(self.filled_names(), "file_name", "left_anti")
         return entries.where("size_bytes > 0").unionByName(still_empty)
 
+    def _own_files(self) -> DataFrame:
+        return self._files.read().where(F.col("size_bytes").isNotNull())
+
     def _entries(self) -> DataFrame:
-        own = StoredTable(self.spark, self._path, _FILES).read().where(F.col("size_bytes").isNotNull())
+        own = self._own_files()
         return own if self._existing is None else own.unionByName(self._as_stored(self._existing))
 
     @staticmethod

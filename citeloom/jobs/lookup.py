@@ -15,8 +15,9 @@ from citeloom.operators.records import current_papers, identify_authors, identif
 from citeloom.operators.skew import attach, first_per_group, number_rows
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem, sinks
+from citeloom.sources.growing import GrowingTable
 from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
-from citeloom.sources.store import StoredTable, empty_table
+from citeloom.sources.store import empty_table
 from citeloom.sources.tables import TABLES
 from citeloom.workspace import materialize, release
 
@@ -132,9 +133,9 @@ def fetch_reference_lists(hits: DataFrame, lookup: Lookup, output_dir: str) -> D
     )
 
 
-def reference_store(spark: SparkSession, output_dir: str) -> StoredTable:
+def reference_store(spark: SparkSession, output_dir: str) -> GrowingTable:
     """The lists that :func:`fetch_reference_lists` has found, each with its whole JSON ``answer``."""
-    return StoredTable(spark, f"{output_dir}/reference_lists", f"{TABLES['reference_lists'].schema}, answer STRING")
+    return GrowingTable(spark, f"{output_dir}/reference_lists", f"{TABLES['reference_lists'].schema}, answer STRING")
 
 
 def _tally(answers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from citeloom.session import parallel_tasks
-from citeloom.workspace import fresh_folder, materialize, materialize_counted, release
+from citeloom.workspace import materialize, materialize_counted, release
 
 _BATCH_ROWS = 1024
 _BATCH_BYTES = 32 * 1024 * 1024
@@ -45,23 +45,6 @@ def map_rows(
     return rows.mapInArrow(run, struct)
 
 
-def in_short_tasks(
-    rows: DataFrame, tasks: int, work: Callable[[DataFrame], DataFrame], connections: int | None = None
-) -> DataFrame:
-    """Deal ``rows`` into ``tasks`` tasks, apply ``work`` to them now, and return its stored result.
-
-    Every task commits its own output, so a lost executor repeats only the calls of its running tasks. With
-    ``connections``, tasks run in waves of that many, which limits the load on a service but not their number.
-    """
-    if connections is None or tasks <= connections:
-        return materialize(work(rows.repartition(max(tasks, 1))))
-    path = fresh_folder(rows.sparkSession, "results")
-    for wave in _dealt_into_waves(rows, tasks, connections):
-        results = work(wave)
-        results.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(results.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class Pace:
     """How requests to a service are cut into waves. A wave is what a job stores at once, and what a stop may cost.
@@ -79,13 +62,17 @@ class Pace:
     def waves(self, rows: DataFrame) -> Iterator[DataFrame]:
         """All ``rows``, computed once, as tables with a partition per task. Use each before taking the next."""
         stored, count = materialize_counted(rows)
-        tasks = max(math.ceil(count / self.task_rows), min(count, (self.connections or 1) * self.min_waves))
-        width = min(self.connections or parallel_tasks(rows.sparkSession), max(1, tasks // self.min_waves))
         try:
-            yield from _dealt_into_waves(stored, tasks, width)
+            yield from self.deal(stored, count)
         finally:
             release(stored)
 
+    def deal(self, rows: DataFrame, count: int) -> Iterator[DataFrame]:
+        """Like :meth:`waves`, for rows whose ``count`` is known, which spares storing them to count them."""
+        tasks = max(math.ceil(count / self.task_rows), min(count, (self.connections or 1) * self.min_waves))
+        width = min(self.connections or parallel_tasks(rows.sparkSession), max(1, tasks // self.min_waves))
+        return _dealt_into_waves(rows, tasks, width)
+
 
 def _dealt_into_waves(rows: DataFrame, tasks: int, width: int) -> Iterator[DataFrame]:
     if tasks > width:

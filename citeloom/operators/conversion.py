@@ -1,6 +1,5 @@
 """Converting PDFs to TEI XML through a replaceable converter."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -9,21 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.documents import content_digest, is_pdf, size_bytes, swap_suffix
-from citeloom.operators.batches import describe_error, in_short_tasks, map_rows
+from citeloom.operators.batches import Pace, describe_error, map_rows
 from citeloom.operators.lookups import HTTP_OK
 from citeloom.operators.skew import attach, first_per_group
-from citeloom.workspace import materialize, materialize_lookup
+from citeloom.workspace import materialize_lookup, release
 
 # Takes the bytes of some PDFs and returns, for each, its TEI or the error that it caused.
 BatchCall = Callable[[Sequence[bytes]], Sequence[bytes | Exception]]
 
-# Takes distinct PDFs, as ``sha256`` and ``payload``, and their number. Returns each ``sha256`` with its
-# TEI as ``payload`` or with an ``error_text``.
-Converter = Callable[[DataFrame, int], DataFrame]
+# Takes distinct PDFs, as ``file_name``, ``sha256`` and ``payload``, and their number. Yields them in waves, each
+# with its TEI as ``payload`` or with an ``error_text``. A wave is converted when it is written.
+Converter = Callable[[DataFrame, int], Iterator[DataFrame]]
 
 BATCH_SIZE = 100
 HTTP_BUSY = 503
 
+_PDF = ["file_name", "sha256"]
+
 
 def tei_path(file_name: Column) -> Column:
     """Where the conversion of a PDF goes."""
@@ -32,11 +33,11 @@ def tei_path(file_name: Column) -> Column:
 
 def remote_converter(call: BatchCall, batch_size: int = BATCH_SIZE, connections: int | None = None) -> Converter:
     """A converter that runs ``call`` on the executors, a batch to a task and at most ``connections`` at a time."""
-    step, schema = partial(_convert_in_batches, call, batch_size), "sha256 STRING, payload BINARY, error_text STRING"
+    step, pace = partial(_convert_in_batches, call, batch_size), Pace(connections, batch_size)
 
-    def convert(pdfs: DataFrame, count: int) -> DataFrame:
-        tasks = max(math.ceil(count / batch_size), min(count, connections or 1))
-        return in_short_tasks(pdfs, tasks, lambda some: map_rows(some, step, schema), connections)
+    def convert(pdfs: DataFrame, count: int) -> Iterator[DataFrame]:
+        for wave in pace.deal(pdfs, count):
+            yield map_rows(wave, step, "file_name STRING, sha256 STRING, payload BINARY, error_text STRING")
 
     return convert
 
@@ -51,45 +52,54 @@ def recorded_converter(responses: DataFrame, tries: int = 8) -> Converter:
         .when(F.coalesce(size_bytes(payload), F.lit(0)) == 0, "empty conversion")
     )
 
-    def convert(pdfs: DataFrame, _count: int) -> DataFrame:
+    def convert(pdfs: DataFrame, _count: int) -> Iterator[DataFrame]:
         made = responses.where(F.col("attempt").between(1, tries)).withColumnRenamed("pdf_sha256", "sha256")
         deciding_first = [F.when(is_final, F.col("attempt")).asc_nulls_last(), F.desc("attempt")]
-        answers = pdfs.select("sha256").join(first_per_group(made, ["sha256"], deciding_first), "sha256", "left")
-        return answers.select("sha256", F.when(error.isNull(), payload).alias("payload"), error.alias("error_text"))
+        answers = pdfs.select(*_PDF).join(first_per_group(made, ["sha256"], deciding_first), "sha256", "left")
+        yield answers.select(*_PDF, F.when(error.isNull(), payload).alias("payload"), error.alias("error_text"))
 
     return convert
 
 
-def convert_documents(pdfs: DataFrame, converter: Converter) -> DataFrame:
-    """One row per file, with its TEI as ``payload`` or with an ``error_text``.
-
-    Conversion takes seconds per document, so files that are no PDF are not sent, and equal bytes
-    under several names are sent once. Those are picked by their digests, without moving a body.
-    """
+def inspect_files(pdfs: DataFrame) -> DataFrame:
+    """Each ``file_name`` with the ``sha256`` of its bytes, and the ``defect`` that keeps it from being sent."""
     payload = F.col("payload")
     defect = F.when(size_bytes(payload) == 0, "empty file").when(~is_pdf(payload), "not a PDF")
-    files = materialize(pdfs.select("file_name", content_digest(payload).alias("sha256"), defect.alias("defect")))
-    sound = files.where(F.col("defect").isNull())
-    picked = materialize_lookup(sound.groupBy("sha256").agg(F.min("file_name").alias("file_name")))
-    results = converter(pdfs.join(picked, "file_name").select("sha256", payload), picked.count())
-    return attach(files, results, ["sha256"]).select(
-        "file_name",
-        tei_path(F.col("file_name")).alias("file_path"),
-        payload,
-        F.coalesce("defect", "error_text").alias("error_text"),
-    )
+    return pdfs.select("file_name", content_digest(payload).alias("sha256"), defect.alias("defect"))
+
+
+def convert_distinct(pdfs: DataFrame, wanted: DataFrame, converter: Converter) -> Iterator[DataFrame]:
+    """The waves that convert each ``sha256`` of the ``wanted`` files, under the first of its names.
+
+    Conversion takes seconds per document, so equal bytes are sent once. They are picked by their digests,
+    without moving a body.
+    """
+    picked = materialize_lookup(wanted.groupBy("sha256").agg(F.min("file_name").alias("file_name")))
+    yield from converter(pdfs.select("file_name", "payload").join(picked, "file_name"), picked.count())
+    release(picked)
+
+
+def reuse_conversions(wanted: DataFrame, converted: DataFrame) -> Iterator[DataFrame]:
+    """One wave, or none, that gives ``wanted`` files the TEI of a ``converted`` one with the same ``sha256``."""
+    equal = converted.select(*_PDF).join(wanted.select("sha256").distinct(), "sha256", "left_semi")
+    picked = materialize_lookup(equal.groupBy("sha256").agg(F.min("file_name").alias("file_name")))
+    if not picked.isEmpty():
+        originals = converted.join(picked, _PDF, "left_semi").select("sha256", "payload")
+        copies = attach(wanted.select(*_PDF), originals, ["sha256"], "inner")
+        yield copies.withColumn("error_text", F.lit(None).cast("string"))
+    release(picked)
 
 
-def _convert_in_batches(converter: Converter, batch_size: int, rows: Iterator[dict]) -> Iterator[tuple]:
+def _convert_in_batches(converter: BatchCall, batch_size: int, rows: Iterator[dict]) -> Iterator[tuple]:
     while batch := list(islice(rows, batch_size)):
         for row, result in zip(batch, _convert(converter, [row["payload"] for row in batch])):
             if isinstance(result, Exception):
-                yield row["sha256"], None, describe_error(result)
+                yield row["file_name"], row["sha256"], None, describe_error(result)
             else:
-                yield row["sha256"], result or None, None if result else "empty conversion"
+                yield row["file_name"], row["sha256"], result or None, None if result else "empty conversion"
 
 
-def _convert(converter: Converter, pdfs: Sequence[bytes]) -> list[bytes | Exception]:
+def _convert(converter: BatchCall, pdfs: Sequence[bytes]) -> list[bytes | Exception]:
     """Convert a batch. If it fails as a whole, halve it, so that one bad PDF takes no others along."""
     try:
         return [result for _, result in zip(pdfs, converter(pdfs), strict=True)]

@@ -13,7 +13,7 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import TaskContext
 
-from citeloom.jobs.convert import run_conversion, tei_store
+from citeloom.jobs.convert import TeiStore, run_conversion
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata, reference_store, run_lookups
 from citeloom.operators.conversion import remote_converter
@@ -286,7 +286,7 @@ def test_conversion_skips_finished_files_and_isolates_a_bad_one(spark, tmp_path)
         assert tuples(finished) == [("a.tei.xml", status), ("copy.tei.xml", status)]
         assert sorted(read_csv(tmp_path / "failures.csv")[1:]) == failures
     assert (tmp_path / "calls").read_text().split() == ["2", "1", "1", "1"]
-    assert tei_store(spark, str(tmp_path)).read().count() == 2
+    assert TeiStore(spark, str(tmp_path)).read().count() == 2
 
 
 def test_conversion_in_instalments_covers_every_file_in_bounded_batches(spark, tmp_path):
@@ -296,8 +296,8 @@ def test_conversion_in_instalments_covers_every_file_in_bounded_batches(spark, t
 
     pdfs = frame(spark, schemas.STORED_PDFS, [(f"{number}.pdf", at(0), PDF + b"%d" % number) for number in range(20)])
     run_conversion(pdfs, remote_converter(converter, batch_size=3, connections=1), str(tmp_path), instalments=2)
-    store = tei_store(spark, str(tmp_path))
-    assert (store.version, max((tmp_path / "calls").read_text().split())) == (2, "3")
+    store, loads = TeiStore(spark, str(tmp_path)), list(tmp_path.glob("converted/load=*"))
+    assert (len(loads), max((tmp_path / "calls").read_text().split())) == (2, "3")
     assert_rows(store.read().select("file_name", "payload"), [(f"{n}.pdf", b"%d" % n) for n in range(20)])
 
 

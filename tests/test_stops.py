@@ -1,4 +1,4 @@
-"""Lookups and downloads across a stop, and the load that they put on a service.
+"""Lookups, downloads and conversions across a stop, and the load that they put on a service.
 
 The services, their answers and the stops are made up for the tests. No test touches a network.
 """
@@ -15,12 +15,14 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from citeloom.jobs.convert import TeiStore, run_conversion
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
 from citeloom.jobs.requests import read_call_log, request_waves, run_requests
 from citeloom.operators import fetching
 from citeloom.operators.batches import Pace
 from citeloom.operators.calls import Call, Reply, Service
+from citeloom.operators.conversion import remote_converter
 from citeloom.operators.fetching import Fetcher, Network, Request, Response
 from citeloom.operators.lookups import remote_lookup
 from citeloom.operators.responses import FetchRule
@@ -29,9 +31,10 @@ from citeloom.plans.downloads.queries import resume_downloads
 from citeloom.plans.metadata.queries import lookup_retry_report
 from citeloom.plans.selection.queries import gate_enrichment
 from citeloom.sources import schemas
+from citeloom.sources.growing import GrowingTable
 from citeloom.sources.http import HttpClient
 from citeloom.sources.tables import load_table
-from tests.odd_rows import PDF
+from tests.odd_rows import PDF, at
 from tests.support import assert_rows, frame, read_json, tuples, write_tables
 from tests.test_remote import note, scripted_client
 
@@ -196,3 +199,56 @@ def test_attempts_that_a_stop_kept_from_the_log_are_added_on_restart(spark, tmp_
 def test_a_resumed_run_logs_a_success_for_every_fetched_file(spark, data_dir, tmp_path):
     fetched = resume_downloads(spark, data_dir, str(tmp_path)).where("source = 'fetched'").count()
     assert spark.read.parquet(str(tmp_path / "reports/attempts")).where("succeeded").count() == fetched > 0
+
+
+def pdf_files(spark, **endings: bytes):
+    return frame(spark, schemas.STORED_PDFS, [(f"{name}.pdf", at(0), PDF + end) for name, end in endings.items()])
+
+
+def test_a_conversion_that_dies_in_its_third_batch_sends_no_pdf_twice(spark, tmp_path):
+    def convert(pdfs: list[bytes]) -> list[bytes]:
+        if len((tmp_path / "calls").read_text().splitlines()) == 2 and not (tmp_path / "restarted").exists():
+            os._exit(1)
+        endings = [pdf.removeprefix(PDF) for pdf in pdfs]
+        note(tmp_path / "calls", b" ".join(endings).decode())
+        return endings
+
+    endings = {f"{kind}{number}": b"%d" % number for number in range(8) for kind in ("first", "second")}
+    job = pdf_files(spark, **endings), remote_converter(convert, batch_size=2, connections=1), str(tmp_path)
+    store = TeiStore(spark, str(tmp_path))
+    (tmp_path / "calls").touch()
+    with pytest.raises(Exception, match="worker exited"):
+        run_conversion(*job)
+    assert store.read().count() == len((tmp_path / "calls").read_text().split()) > 0
+    (tmp_path / "restarted").touch()
+    assert tuples(run_conversion(*job).groupBy("tei_bytes", "error_text").count()) == [(1, None, 16)]
+    assert sorted((tmp_path / "calls").read_text().split()) == list("01234567")
+    assert_rows(store.read().select("file_path", "payload"), [(f"{key}.tei.xml", end) for key, end in endings.items()])
+
+
+def test_bytes_converted_earlier_under_another_name_are_not_sent(spark, tmp_path):
+    def convert(pdfs: list[bytes]) -> list[bytes]:
+        note(tmp_path / "calls", len(pdfs))
+        return [pdf.removeprefix(PDF) for pdf in pdfs]
+
+    for name in ("preprint", "renamed"):
+        report = run_conversion(pdf_files(spark, **{name: b"text"}), remote_converter(convert), str(tmp_path))
+        assert tuples(report) == [(f"{name}.pdf", "converted", f"{name}.tei.xml", 4, None)]
+    assert (tmp_path / "calls").read_text().split() == ["1"]
+
+
+def test_a_half_adopted_folder_is_completed_and_any_parquet_reader_finds_it(spark, tmp_path):
+    store, whole = PdfStore(spark, str(tmp_path)), pdf_files(spark, a=b"1", b=b"2")
+    for files in (whole.where("file_name = 'a.pdf'"), whole, whole):
+        store.adopt(files)
+    for stored in (store.read(), spark.read.parquet(str(tmp_path))):
+        assert_rows(stored.select("file_name", "payload"), whole.drop("modified_at"))
+
+
+def test_a_failed_load_adds_nothing_and_a_later_one_changes_no_earlier_read(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), "id BIGINT")
+    with pytest.raises(Exception, match="disk gone"):
+        table.append(spark.range(100).where("id < 99 OR raise_error('disk gone')"))
+    table.append(spark.range(3))
+    earlier = table.read()
+    assert (table.append(spark.range(5)).count(), earlier.count(), table.read().count()) == (5, 3, 8)
