@@ -48,16 +48,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folders_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folders_by: str | None = None, batch_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that table.
 
     This cuts the lineage. Later steps read only the columns they need, Spark knows the true size
     when it picks a join, and losing an executor repeats neither costly work nor remote calls.
-    With ``folders_by``, a filter on that column opens only the files that it needs.
+    With ``folders_by``, a filter on that column opens only the files that it needs. For very large rows,
+    ``batch_bytes`` bounds the row groups, and with them what a task reads at once.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=folders_by)
+    options = {"parquet.block.size": batch_bytes} if batch_bytes else {}
+    rows.write.options(**options).parquet(path, partitionBy=folders_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _own_tables[stored] = path
     _made_in_step.get([]).append(path)
