@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.codes.codebooks import Codebooks, CodeParams
 from citeloom.llm.codes.trie import PartTrie, distinct_parts
-from citeloom.llm.vectors import as_matrix, as_vectors
+from citeloom.llm.vectors import as_matrix
 from citeloom.workspace import materialize, release
 
 _BLOCK_COMPONENTS = 1 << 20
+_ROW_COMPONENTS = 1 << 15
+_BATCH_BYTES = 16 << 20
 
 
 def train_codebooks(
@@ -37,8 +39,8 @@ def train_codebooks(
     if not seeds:
         return Codebooks(np.zeros((params.parts, 0, 0), np.int64), params)
     entries = params.cut(np.array([seed.vector for seed in seeds]))
-    leaves = vectors.select("vector").mapInArrow(partial(_leaves, params), "position INT, weight INT, part ARRAY<INT>")
-    leaves = materialize(leaves)
+    leaves = vectors.select("vector").mapInArrow(partial(_leaves, params), "position INT, leaves BINARY")
+    leaves = materialize(leaves, batch_bytes=_BATCH_BYTES)
     for _ in range(params.rounds):
         entries, before = _moved_entries(leaves, entries), entries
         if np.array_equal(entries, before):
@@ -48,12 +50,17 @@ def train_codebooks(
 
 
 def _leaves(params: CodeParams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct parts of each block and position, in lexicographic order, with how often each occurs."""
+    """The distinct parts of each block and position, in lexicographic order, with how often each occurs.
+
+    A row holds a few thousand neighbouring leaves as bytes, so that a round converts no single value.
+    """
     for vectors in _blocks(batches):
         for position, parts in enumerate(params.cut(vectors)):
-            distinct, leaves = distinct_parts(parts.astype(np.int32))
-            positions, weights = np.full(len(distinct), position, np.int32), np.bincount(leaves).astype(np.int32)
-            yield pa.record_batch({"position": positions, "weight": weights, "part": as_vectors(distinct)})
+            distinct, leaves = distinct_parts(parts)
+            weighted = np.vstack([np.bincount(leaves), distinct.T]).astype("<i4")
+            step = max(1, _ROW_COMPONENTS // distinct.shape[1])
+            runs = [weighted[:, start : start + step].tobytes() for start in range(0, len(distinct), step)]
+            yield pa.record_batch({"position": np.full(len(runs), position, np.int32), "leaves": runs})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -81,20 +88,19 @@ def _moved_entries(leaves: DataFrame, entries: np.ndarray) -> np.ndarray:
 def _tally(entries: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each component of each entry in use, the weighted sum and the weight of the leaves nearest to it."""
     totals, weights = np.zeros(entries.shape, np.int64), np.zeros(entries.shape, np.int64)
-    for position, parts, counts in _sorted_runs(batches):
+    for position, parts, counts in _sorted_runs(batches, entries.shape[2]):
         nearest, _ = PartTrie.of(parts).nearest(entries[position])
-        order = np.argsort(nearest.astype(np.uint8), kind="stable")
+        order = np.argsort(nearest, kind="stable")
         used, firsts = np.unique(nearest[order], return_index=True)
-        totals[position, used] += np.add.reduceat((parts * counts)[order], firsts)
-        weights[position, used] += np.add.reduceat(counts[order], firsts)
+        totals[position, used] += np.add.reduceat((parts.T * counts).take(order, axis=1), firsts, axis=1).T
+        weights[position, used] += np.add.reduceat(counts[order], firsts)[:, None]
     cells = np.flatnonzero(weights)
     yield pa.record_batch({"cell": cells, "total": totals.flat[cells], "weight": weights.flat[cells]})
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The stored leaves of each batch and position, with their weights as a column."""
+def _sorted_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The position, the parts and their weights in each row that :func:`_leaves` made."""
     for batch in batches:
-        positions, parts = batch["position"].to_numpy(), as_matrix(batch["part"])
-        weights = batch["weight"].to_numpy().astype(np.int64)[:, None]
-        for position in np.unique(positions):
-            yield position, parts[positions == position], weights[positions == position]
+        for position, run in zip(batch["position"].to_pylist(), batch["leaves"]):
+            weighted = np.frombuffer(run.as_py(), "<i4").reshape(width + 1, -1)
+            yield position, weighted[1:].T, weighted[0].astype(np.int64)

@@ -6,17 +6,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-_NODES_AT_ONCE = 2048
+_NODES_AT_ONCE = 4096
 
 
 def distinct_parts(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of ``parts`` in lexicographic order, and which of them each row is."""
-    order = np.lexsort(parts.T[::-1])
-    in_order, is_new = parts[order], np.ones(len(parts), bool)
-    is_new[1:] = (in_order[1:] != in_order[:-1]).any(axis=1)
+    # Keys of two bytes are sorted by radix, and most components span no more than that.
+    keys = np.subtract(parts.T, parts.min(), dtype=np.int64)
+    keys = keys.astype(np.min_scalar_type(keys.max()), order="C")
+    order, is_new = np.lexsort(keys[::-1]), np.ones(len(parts), bool)
+    in_order = keys.take(order, axis=1)
+    is_new[1:] = (in_order[:, 1:] != in_order[:, :-1]).any(axis=0)
     leaves = np.empty(len(parts), np.int64)
     leaves[order] = np.cumsum(is_new) - 1
-    return in_order[is_new], leaves
+    return parts[order[is_new]], leaves
 
 
 class Level(NamedTuple):
@@ -35,36 +38,57 @@ class PartTrie:
     @classmethod
     def of(cls, parts: np.ndarray) -> "PartTrie":
         """The trie of :func:`distinct_parts`. Several such runs, one after the other, give a leaf per row too."""
-        opens_node = np.ones(parts.shape, bool)
-        opens_node[1:, :-1] = np.logical_or.accumulate(parts[1:, :-1] != parts[:-1, :-1], axis=1)
         levels, node_above = [], np.zeros(len(parts), np.int64)
-        for values, opens in zip(parts.T, opens_node.T):
-            levels.append(Level(values[opens], node_above[opens]))
-            node_above = np.cumsum(opens) - 1
-        return cls(levels)
+        opens_node = np.arange(len(parts)) == 0
+        for values in parts.T[:-1]:
+            opens_node[1:] |= values[1:] != values[:-1]
+            levels.append(Level(values[opens_node], node_above[opens_node]))
+            node_above = np.cumsum(opens_node) - 1
+        return cls([*levels, Level(parts[:, -1], node_above)])
 
     def nearest(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's nearest row of ``entries``, the lower one at a tie, and its squared distance to it."""
-        reached = [(distances.argmin(axis=1), distances.min(axis=1)) for distances in self.walk(entries)]
-        indexes, errors = map(np.concatenate, zip(*reached))
-        return indexes, errors
+        """Each leaf's nearest of up to 256 ``entries``, the lower one at a tie, and its squared distance to it."""
+        last = len(entries) - 1
+        falling, indexes, errors = np.arange(last, -1, -1).astype(np.uint8)[:, None], [], []
+        for distances in self.walk(entries):
+            errors.append(distances.min(axis=0))
+            # This is argmin over the entries, which numpy would work out leaf by leaf.
+            indexes.append(last - (falling * (distances == errors[-1])).max(axis=0))
+        return np.concatenate(indexes), np.concatenate(errors)
 
     def walk(self, entries: np.ndarray, nodes_at_once: int = _NODES_AT_ONCE) -> Iterator[np.ndarray]:
-        """The squared distances from the leaves, in order, to all ``entries``.
+        """The squared distances of runs of leaves, in order, with a row for each of ``entries``.
 
         The walk is depth first and takes a run of neighbouring nodes per step. A node adds one dimension to
         the distances of its parent, and only the runs on the path to the current one are held.
         """
-        stack = [(0, 0, len(self.levels[0].values), 0, np.zeros((1, len(entries)), np.int64))]
+        entries = entries.astype(self._distance_type(entries))
+        stack = [(0, 0, len(self.levels[0].values), 0, np.zeros((len(entries), 1), entries.dtype))]
         while stack:
             depth, first, end, first_above, above = stack.pop()
             stop = min(end, first + nodes_at_once)
             if stop < end:
                 stack.append((depth, stop, end, first_above, above))
             values, parents = (column[first:stop] for column in self.levels[depth])
-            distances = above[parents - first_above] + (values[:, None] - entries[:, depth]) ** 2
+            distances = values.astype(entries.dtype) - entries[:, depth, None]
+            distances *= distances
+            distances += _columns(above, parents - first_above)
             if depth + 1 == len(self.levels):
                 yield distances
             else:
                 children = np.searchsorted(self.levels[depth + 1].parents, [first, stop])
                 stack.append((depth + 1, *children, first, distances))
+
+    def _distance_type(self, entries: np.ndarray) -> type:
+        """The narrowest integers that hold every distance exactly."""
+        sides = [entries, *(level.values for level in self.levels)]
+        span = int(max(side.max() for side in sides)) - int(min(side.min() for side in sides))
+        largest = max(len(self.levels) * span**2, int(np.abs(entries).max()) + span)
+        return np.int32 if largest <= np.iinfo(np.int32).max else np.int64
+
+
+def _columns(above: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Each node's column of its parent's distances. Where no node has a sibling, nothing needs copying."""
+    if parents[-1] - parents[0] == len(parents) - 1:
+        return above[:, parents[0] : parents[-1] + 1]
+    return above.take(parents, axis=1)

@@ -56,13 +56,18 @@ def coarse_rows(count: int, dimension: int = 16) -> list[tuple]:
     arrays(np.int64, st.tuples(st.integers(1, 40), st.just(3)), elements=st.integers(-2, 2)),
     arrays(np.int64, (5, 3), elements=st.integers(-3, 3)),
     st.integers(1, 8),
+    st.sampled_from([1, 100, 5350, 5351, 20_000, 10**8]),
+    st.sampled_from([0, -(2**31), 2**40]),
 )
-def test_a_walk_gives_every_leaf_its_distances(parts, entries, nodes_at_once):
+def test_a_walk_gives_every_leaf_its_distances(parts, entries, nodes_at_once, scale, shift):
+    parts, entries = scale * parts + shift, scale * entries + shift
     distinct, leaves = distinct_parts(parts)
     assert distinct.tolist() == [list(part) for part in sorted(set(map(tuple, parts)))]
     trie = PartTrie.of(distinct)
-    distances = np.concatenate(list(trie.walk(entries, nodes_at_once)))
+    distances = np.hstack(list(trie.walk(entries, nodes_at_once))).T
     assert (distances[leaves] == ((parts[:, None] - entries) ** 2).sum(axis=2)).all()
+    indexes, errors = trie.nearest(entries)
+    assert list(zip(errors, indexes)) == [nearest(part, entries.tolist()) for part in distinct.tolist()]
     prefixes = [{tuple(part[: depth + 1]) for part in parts} for depth in range(3)]
     assert [len(level.values) for level in trie.levels] == list(map(len, prefixes))
 
