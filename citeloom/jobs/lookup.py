@@ -17,7 +17,7 @@ from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem, sinks
 from citeloom.sources.growing import GrowingTable
 from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
-from citeloom.sources.store import empty_table
+from citeloom.sources.schemas import empty_table
 from citeloom.sources.tables import TABLES
 from citeloom.workspace import materialize, release
 

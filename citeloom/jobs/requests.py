@@ -15,8 +15,8 @@ from citeloom.operators.skew import attach, first_per_group
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem
 from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
+from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import appending_writer
-from citeloom.sources.store import empty_table
 from citeloom.sources.tables import load_table
 from citeloom.workspace import materialize, release
 

@@ -1,6 +1,7 @@
 """A whole review in one go: collect, select, download and parse, and the funnel that results."""
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cache, partial
 
@@ -14,7 +15,7 @@ from citeloom.operators.pages import HARVEST, HIT_FIELDS
 from citeloom.operators.records import current_papers
 from citeloom.operators.responses import url_outcomes
 from citeloom.sources import filesystem
-from citeloom.sources.store import StoredTable
+from citeloom.sources.sinks import replacing_writer
 from citeloom.sources.tables import load_table, load_texts, table_path
 
 
@@ -47,20 +48,23 @@ def run_review(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
 
 
 class _Stages:
-    """Stage outputs whose commit labels say which state of each input, a table or a stage, they were made from."""
+    """Stage outputs, each marked when finished with the state of every input, a table or a stage, that made it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str) -> None:
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
         self.versions: dict[str, str] = {}
 
     def run(self, name: str, inputs: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
-        output = StoredTable(self.spark, f"{self.output_dir}/{name}")
+        path = f"{self.output_dir}/{name}"
         states = [self.versions.get(source) or self._table_state(source) for source in inputs]
-        made_from = output.last_label.split("-")[1:]
-        if not output.version or any(now and now != then for now, then in zip(states, made_from)):
-            output.replace(compute(), "-".join(map(str, [output.version, *states])))
-        self.versions[name] = str(output.version)
-        return output.read()
+        marks = (child for child in filesystem.child_names(self.spark, path) if child.startswith("_version-"))
+        _, version, *made_from = next(marks, "-").split("-")
+        if not version or any(now and now != then for now, then in zip(states, made_from)):
+            version = uuid.uuid4().hex[:16]
+            replacing_writer(compute(), path).parquet(path)
+            filesystem.create_marker(self.spark, "-".join(map(str, [f"{path}/_version", version, *states])))
+        self.versions[name] = version
+        return self.spark.read.parquet(path)
 
     def _table_state(self, name: str) -> str | None:
         path = table_path(self.spark, self.data_dir, name)

@@ -7,7 +7,7 @@ from citeloom.operators.enrichment import DATASET_COLUMNS, DATASET_TYPES
 from citeloom.operators.hits import ROW_NUMBER
 from citeloom.operators.skew import attach
 from citeloom.sources import sinks
-from citeloom.sources.store import StoredTable
+from citeloom.sources.growing import GrowingTable
 
 
 class Datasets:
@@ -15,22 +15,22 @@ class Datasets:
 
     Most runs are a few dozen rows, so a folder for each would mean millions of tiny files. They share
     one Parquet table, sorted by run within each file, and :meth:`export` gives files per run on demand.
+    A write costs only its own rows, and a reader takes each run's latest ``revision``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         columns = ", ".join(f"{name} {kind}" for name, kind in DATASET_TYPES.items())
-        self._table = StoredTable(spark, path, f"run_id bigint, {columns}, revision bigint", _latest_of_each_run)
+        self._table = GrowingTable(spark, path, f"run_id bigint, {columns}, revision bigint")
 
     def replace_runs(self, dataset: DataFrame) -> DataFrame:
-        """Store the runs in ``dataset``, all at once, and return their rows as stored."""
-        revision = self._table.version
+        """Store the runs in ``dataset`` in one commit, and return their rows as stored."""
+        revision = (self._table.read().agg(F.max("revision")).first()[0] or 0) + 1
         rows = dataset.sortWithinPartitions("run_id", ROW_NUMBER).withColumn("revision", F.lit(revision).cast("bigint"))
-        self._table.append(rows, f"revision-{revision}")
-        return self._table.read_commit(f"revision-{revision}").drop("revision")
+        return self._table.append(rows).drop("revision")
 
     def read(self) -> DataFrame:
         """All runs, with ``run_id`` before the 23 columns."""
-        return self._table.read().select("run_id", *DATASET_COLUMNS)
+        return _latest_of_each_run(self._table.read()).select("run_id", *DATASET_COLUMNS)
 
     def read_run(self, run_id: int) -> DataFrame:
         """One run's 23 columns."""

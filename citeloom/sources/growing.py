@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from citeloom.sources import filesystem
+from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import appending_writer
-from citeloom.sources.store import empty_table
 
 
 class GrowingTable:

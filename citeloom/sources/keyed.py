@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from citeloom.session import parallel_tasks
 from citeloom.sources import filesystem
+from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import WITHOUT_CHECKSUM_FILES, replacing_writer
-from citeloom.sources.store import empty_table
 
 SHARD_BYTES_SETTING = "spark.citeloom.shardBytes"
 DEFAULT_SHARD_BYTES = 128 * 1024 * 1024

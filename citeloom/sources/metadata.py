@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.skew import number_rows
 from citeloom.sources import filesystem, schemas
+from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import appending_writer
-from citeloom.sources.store import empty_table
 from citeloom.sources.tables import TABLES, load_table, table_path
 
 

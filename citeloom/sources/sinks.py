@@ -27,7 +27,7 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
-_OUTPUT_FILES = "{part-*,_replaced-*,_SUCCESS,_temporary,.spark-staging-*}"
+_OUTPUT_FILES = "{part-*,_replaced-*,_version-*,_SUCCESS,_temporary,.spark-staging-*}"
 _PARTITION_LEVELS = 2
 
 HIT_COLUMNS = (

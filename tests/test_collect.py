@@ -137,7 +137,9 @@ def test_a_stopped_review_goes_on_without_redoing_finished_stages(spark, odd_fol
 def test_a_review_redoes_just_the_stages_whose_inputs_changed(spark, odd_folder, tmp_path):
     data_dir = write_tables(tmp_path / "data", **odd_rows.TABLES | {"paper_records": []})
     run_review(spark, data_dir, str(tmp_path / "out"))
+    before = set(tmp_path.glob("out/*/part-*"))
     write_tables(tmp_path / "data", paper_records=odd_rows.PAPER_RECORDS)
     assert_rows(run_review(spark, data_dir, str(tmp_path / "out")), expected_funnel(odd_folder))
-    runs = {stage.name: len(list(stage.glob("data/*"))) for stage in (tmp_path / "out").iterdir()}
-    assert runs == {"pages": 1, "hits": 1, "texts": 1, "papers": 2, "downloads": 2, "funnel": 2}
+    after = set(tmp_path.glob("out/*/part-*"))
+    assert {path.parent.name for path in after & before} == {"pages", "hits", "texts"}
+    assert {path.parent.name for path in after - before} == {"papers", "downloads", "funnel"}

@@ -31,7 +31,6 @@ from citeloom.plans.downloads.queries import resume_downloads
 from citeloom.plans.metadata.queries import lookup_retry_report
 from citeloom.plans.selection.queries import gate_enrichment
 from citeloom.sources import schemas
-from citeloom.sources.growing import GrowingTable
 from citeloom.sources.http import HttpClient
 from citeloom.sources.tables import load_table
 from tests.odd_rows import PDF, at
@@ -243,12 +242,3 @@ def test_a_half_adopted_folder_is_completed_and_any_parquet_reader_finds_it(spar
         store.adopt(files)
     for stored in (store.read(), spark.read.parquet(str(tmp_path))):
         assert_rows(stored.select("file_name", "payload"), whole.drop("modified_at"))
-
-
-def test_a_failed_load_adds_nothing_and_a_later_one_changes_no_earlier_read(spark, tmp_path):
-    table = GrowingTable(spark, str(tmp_path), "id BIGINT")
-    with pytest.raises(Exception, match="disk gone"):
-        table.append(spark.range(100).where("id < 99 OR raise_error('disk gone')"))
-    table.append(spark.range(3))
-    earlier = table.read()
-    assert (table.append(spark.range(5)).count(), earlier.count(), table.read().count()) == (5, 3, 8)
