@@ -2,15 +2,16 @@
 
 import hashlib
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.errors import InputError
 from citeloom.llm.codes.trie import PartTrie, distinct_parts
 from citeloom.llm.columns import with_fields
+from citeloom.llm.model_files import load_model, save_model
 from citeloom.llm.vectors import matrix_function
 
 _LARGEST_LONG = 2**63 - 1
@@ -62,6 +63,16 @@ class Codebooks:
         """The SHA-256 of all components, in decimal and joined by commas. Codes mean nothing under another."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new folder. Stored codes can be decoded only with them."""
+        save_model(spark, path, asdict(self.params), entries=self.entries)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """Read what :meth:`save` wrote."""
+        params, arrays = load_model(spark, path)
+        return cls(arrays["entries"], CodeParams(**params))
+
 
 def encode_vectors(rows: DataFrame, codebooks: Codebooks, vector: str = "embedding") -> DataFrame:
     """Add each vector's ``code``, the index of the nearest entry as one byte per part, and its ``error``.

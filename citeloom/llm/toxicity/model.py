@@ -1,15 +1,13 @@
 """The trained classifier, and scoring a corpus with it."""
 
-import io
-import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.llm.blocks import TextBlock, block_function
 from citeloom.llm.columns import with_fields
+from citeloom.llm.model_files import load_model, save_model
 from citeloom.llm.toxicity.evidence import Evidence
 from citeloom.llm.toxicity.inputs import Spelled
 from citeloom.llm.toxicity.network import Weights, sigmoid, window_logits
@@ -52,18 +50,15 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder on any file system that Spark reaches, as plain arrays without code."""
-        arrays = io.BytesIO()
-        np.savez_compressed(arrays, **self.weights, hashes=self.evidence.hashes, ratios=self.evidence.values)
-        row = pa.table({"params": [json.dumps(asdict(self.params))], "arrays": [arrays.getvalue()]})
-        spark.createDataFrame(row).write.parquet(path)
+        evidence = {"hashes": self.evidence.hashes, "ratios": self.evidence.values}
+        save_model(spark, path, asdict(self.params), **self.weights, **evidence)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         """Read what :meth:`save` wrote. The model gives exactly the same scores."""
-        row = spark.read.parquet(path).first()
-        arrays = dict(np.load(io.BytesIO(row["arrays"])))
+        params, arrays = load_model(spark, path)
         evidence = Evidence(arrays.pop("hashes"), arrays.pop("ratios"))
-        return cls(ToxicityParams(**json.loads(row["params"])), arrays, evidence)
+        return cls(ToxicityParams(**params), arrays, evidence)
 
     def vectors(self, words: np.ndarray, grams: np.ndarray, gram_offsets: np.ndarray) -> np.ndarray:
         """Per word: its embedding, the mean embedding of its n-grams, its evidence and that of its strongest n-gram."""

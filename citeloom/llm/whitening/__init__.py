@@ -1,5 +1,5 @@
 """Whitening vectors: projecting them on their principal components, each scaled to unit variance."""
 
-from citeloom.llm.whitening.model import Whitening, fit_whitening, identity_error, whiten
+from citeloom.llm.whitening.model import Whitening, fit_whitening, identity_error, unwhiten, whiten
 
-__all__ = ["Whitening", "fit_whitening", "identity_error", "whiten"]
+__all__ = ["Whitening", "fit_whitening", "identity_error", "unwhiten", "whiten"]

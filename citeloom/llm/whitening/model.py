@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.llm.columns import with_fields
+from citeloom.llm.model_files import load_model, save_model
 from citeloom.llm.vectors import matrix_function
 from citeloom.llm.whitening.moments import centred_scatter, column_sums
 from citeloom.llm.whitening.spectrum import spectrum
@@ -43,6 +44,21 @@ class Whitening:
         """The rows of a matrix, whitened."""
         return (vectors - self.origin - self.offset) @ (self.components / np.sqrt(self.variances))
 
+    def restore(self, whitened: np.ndarray) -> np.ndarray:
+        """The vectors in the components' span around the mean that :meth:`project` takes to the rows of a matrix."""
+        return whitened @ (self.components * np.sqrt(self.variances)).T + self.offset + self.origin
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later vectors and search queries get the same coordinates."""
+        arrays = {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+        save_model(spark, path, {name: value for name, value in vars(self).items() if name not in arrays}, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read what :meth:`save` wrote."""
+        totals, arrays = load_model(spark, path)
+        return cls(**totals, **arrays)
+
 
 def fit_whitening(rows: DataFrame, components: int | None = None, vector: str = "embedding") -> Whitening:
     """Find the leading ``components`` of all ``rows``, which come from :func:`citeloom.llm.vectors.usable_vectors`.
@@ -67,6 +83,12 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
     return with_fields(rows, projection(vector))
 
 
+def unwhiten(rows: DataFrame, model: Whitening, whitened: str = "whitened") -> DataFrame:
+    """Add ``restored``: each whitened vector back in its own space, but for the components that were left out."""
+    inverse = matrix_function(lambda vectors: {"restored": model.restore(vectors)}, "restored ARRAY<DOUBLE>")
+    return with_fields(rows, inverse(whitened))
+
+
 def identity_error(rows: DataFrame, model: Whitening, vector: str = "embedding") -> float:
     """The greatest amount by which the covariance of the whitened ``rows`` misses the identity; 0 without components.
 

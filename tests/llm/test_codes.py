@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from citeloom.errors import InputError
-from citeloom.llm.codes import CodeParams, decode_vectors, encode_vectors, train_codebooks
+from citeloom.llm.codes import Codebooks, CodeParams, decode_vectors, encode_vectors, train_codebooks
 from citeloom.llm.codes.trie import PartTrie, distinct_parts
 from citeloom.llm.queries import vector_codes
 from citeloom.llm.vectors import usable_vectors
@@ -103,6 +103,20 @@ def test_the_error_is_the_distance_to_the_decoded_vector(spark):
         assert (len(row["code"]), row["error"]) == (4, gaps @ gaps)
 
 
+def test_saved_codebooks_code_and_decode_later_vectors_alike(spark, tmp_path):
+    codebooks = train_codebooks(frame(spark, EMBEDDINGS, coarse_rows(40)), CodeParams(parts=4, entries=5, rounds=1))
+    codebooks.save(spark, str(tmp_path / "codebooks"))
+    loaded, later = Codebooks.load(spark, str(tmp_path / "codebooks")), frame(spark, EMBEDDINGS, coarse_rows(30))
+    assert (loaded.digest(), loaded.params) == (codebooks.digest(), codebooks.params)
+    assert_rows(*(decode_vectors(encode_vectors(later, books), books) for books in (loaded, codebooks)))
+
+
+def test_the_last_of_256_entries_can_be_the_nearest():
+    entries = np.arange(256)[:, None] * [2, 0]
+    indexes, errors = PartTrie.of(np.array([[0, 0], [509, 0], [600, 1]])).nearest(entries)
+    assert (indexes.tolist(), errors.tolist()) == ([0, 254, 255], [0, 1, 90**2 + 1])
+
+
 def test_vectors_of_another_length_are_not_usable(spark):
     rows = frame(spark, "embedding ARRAY<DOUBLE>", zip([[], [], [], [1.0], [1.0, 2.0], [3.0, 4.0], [1.0, 2.0, 3.0]]))
     assert_rows(usable_vectors(rows), [([1.0, 2.0],), ([3.0, 4.0],)])

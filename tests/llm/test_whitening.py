@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from citeloom.llm.queries import whitened_embeddings
-from citeloom.llm.whitening import fit_whitening, identity_error, whiten
+from citeloom.llm.whitening import Whitening, fit_whitening, identity_error, unwhiten, whiten
 from citeloom.llm.whitening.spectrum import pivoted_cholesky, spectrum
 from tests.llm.support import BAD_VECTORS, is_usable, records, write_embeddings
-from tests.support import final_plan, frame, read_rows
+from tests.support import assert_rows, final_plan, frame, read_rows
 
 
 def vectors_of(spark, matrix: np.ndarray):
@@ -103,3 +103,22 @@ def test_whitening_shuffles_nothing_and_drift_shows_in_the_identity_error(spark)
     drifted = vectors_of(spark, 2 * matrix + 7)
     assert "Exchange" not in final_plan(whiten(drifted, model))
     assert identity_error(drifted, model) == pytest.approx(3)
+
+
+@pytest.mark.parametrize("components", [0, 2, 5])
+def test_unwhitening_loses_exactly_the_variance_left_out(spark, components):
+    matrix = np.random.default_rng(3).normal(size=(200, 5)) * [1, 2, 3, 4, 5] + 9
+    rows = vectors_of(spark, matrix)
+    model = fit_whitening(rows, components)
+    restored = np.array([row["restored"] for row in records(unwhiten(whiten(rows, model), model))])
+    left_out = np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[::-1][components:].sum()
+    assert ((restored - matrix) ** 2).sum(axis=1).mean() == pytest.approx(left_out, abs=1e-20, rel=1e-12)
+
+
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path):
+    first, later = np.random.default_rng(4).integers(99, size=(2, 50, 3)) + 2**62
+    model = fit_whitening(vectors_of(spark, first))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert (loaded.count, loaded.sums, list(loaded.explained)) == (model.count, model.sums, list(model.explained))
+    assert_rows(whiten(vectors_of(spark, later), loaded), whiten(vectors_of(spark, later), model))
