@@ -192,14 +192,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = usable_vectors(load_corpus_table(spark, data_dir, "embeddings"))
     vectors = materialize(usable.select("vec_id", on_grid("embedding", GRID_STEPS, GRID_ORIGIN).alias("embedding")))
     model = fit_whitening(vectors, WHITENED_COMPONENTS)
-    count, sums = F.lit(model.count).cast("long"), F.lit(model.sums).cast("array<long>")
-    gaps = F.zip_with("embedding", sums, lambda value, total: F.try_subtract(F.try_multiply(count, value), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    whitened = whiten(vectors.withColumn("deviation", deviation), model)
+    whitened = whiten(vectors, model, with_deviation=True)
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        count.alias("n"),
+        F.lit(model.count).cast("long").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),

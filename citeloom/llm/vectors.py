@@ -1,5 +1,6 @@
 """Columns of vectors: which rows have a usable one, and how they become numpy matrices."""
 
+import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
@@ -15,8 +16,9 @@ def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
 
     That is the commonest length of such vectors other than 0, and the greater one at a tie.
     """
-    length = F.array_size(vector)
-    finite = rows.where(F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf")) & (length > 0))
+    length, infinity = F.array_size(vector), F.lit(math.inf).cast("float")
+    # NaN sorts above infinity, and a search that finds nothing gives null where a component is null.
+    finite = rows.where((length > 0) & (F.array_max(vector) < infinity) & ~F.array_contains(vector, -infinity))
     lengths = finite.groupBy(length.alias("length")).count()
     return finite.where(length == lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0])
 
@@ -40,6 +42,7 @@ def matrix_function(step: Callable[[np.ndarray], Mapping[str, np.ndarray]], sche
     """Turn ``step`` into a function from a vector column to a struct column with ``schema``.
 
     ``step`` gets a batch of vectors as a matrix, and returns a number or a row of numbers per vector and field.
+    A masked number becomes null.
     """
     struct = StructType.fromDDL(schema)
     row_type = to_arrow_type(struct)

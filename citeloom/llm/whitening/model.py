@@ -44,6 +44,17 @@ class Whitening:
         """The rows of a matrix, whitened."""
         return (vectors - self.origin - self.offset) @ (self.components / np.sqrt(self.variances))
 
+    def deviations(self, vectors: np.ndarray) -> np.ndarray:
+        """The squared distances of integer rows from the mean, times ``count`` squared; masked beyond a long.
+
+        Integer arithmetic gives the last 64 bits of each, and a rounded estimate tells whether there are more.
+        """
+        near = vectors - self.origin
+        rests = np.array([total - self.count * int(start) for total, start in zip(self.sums, self.origin)])
+        gaps, rough_gaps = self.count * near - rests, float(self.count) * near - rests
+        last_bits = np.einsum("ij,ij->i", gaps, gaps)
+        return np.ma.array(last_bits, mask=(last_bits < 0) | (np.vecdot(rough_gaps, rough_gaps) > 1.5 * 2**63))
+
     def restore(self, whitened: np.ndarray) -> np.ndarray:
         """The vectors in the components' span around the mean that :meth:`project` takes to the rows of a matrix."""
         return whitened @ (self.components * np.sqrt(self.variances)).T + self.offset + self.origin
@@ -77,10 +88,18 @@ def fit_whitening(rows: DataFrame, components: int | None = None, vector: str =
     return Whitening(count, sums, origin, scatter.offset, eigenvectors[:, :components], variances, total_variance)
 
 
-def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
-    """Add ``whitened``: each vector minus the mean, projected on the components, over their standard deviations."""
-    projection = matrix_function(lambda vectors: {"whitened": model.project(vectors)}, "whitened ARRAY<DOUBLE>")
-    return with_fields(rows, projection(vector))
+def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", with_deviation: bool = False) -> DataFrame:
+    """Add ``whitened``: each vector minus the mean, projected on the components, over their standard deviations.
+
+    Integer vectors can get their exact ``deviation`` in the same pass; see :meth:`Whitening.deviations`.
+    """
+
+    def step(vectors: np.ndarray) -> dict:
+        whitened = {"whitened": model.project(vectors)}
+        return whitened | {"deviation": model.deviations(vectors)} if with_deviation else whitened
+
+    schema = "whitened ARRAY<DOUBLE>" + (", deviation LONG" if with_deviation else "")
+    return with_fields(rows, matrix_function(step, schema)(vector))
 
 
 def unwhiten(rows: DataFrame, model: Whitening, whitened: str = "whitened") -> DataFrame:
@@ -95,5 +114,5 @@ def identity_error(rows: DataFrame, model: Whitening, vector: str = "embedding")
     It is measured on the whitened vectors themselves. On the fitted rows it shows rounding, and on others drift.
     """
     size = len(model.variances)
-    scatter = centred_scatter(whiten(rows, model, vector), "whitened", np.zeros(size))
+    scatter = centred_scatter(rows, vector, np.zeros(size), model.project)
     return float(np.abs(scatter.matrix / max(scatter.count, 1) - np.eye(size)).max(initial=0))

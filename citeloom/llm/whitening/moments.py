@@ -1,6 +1,6 @@
 """The sums and the scatter matrix of a column of vectors. Each is one scan that shuffles only its totals."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from citeloom.llm.vectors import as_matrix
 
+_Mapping = Callable[[np.ndarray], np.ndarray]
+
 
 class Scatter(NamedTuple):
     """How ``count`` vectors spread around their mean, which lies at ``offset`` from the origin they were taken at."""
@@ -24,18 +26,35 @@ class Scatter(NamedTuple):
 def column_sums(rows: DataFrame, vector: str) -> tuple[int, list[int] | list[float]]:
     """The number of vectors and their sum in each dimension, which for integers is exact at any size."""
     is_exact = isinstance(rows.select(vector).schema[0].dataType.elementType, IntegralType)
-    total = F.sum(F.col("col").cast("decimal(28, 0)" if is_exact else "double"))
-    found = sorted(rows.select(F.posexplode(vector)).groupBy("pos").agg(F.count("*"), total).collect())
+    schema = f"dimension LONG, vectors LONG, total {'DECIMAL(38, 0)' if is_exact else 'DOUBLE'}"
+    sums = rows.select(vector).mapInArrow(partial(_sums, is_exact), schema)
+    found = sorted(sums.groupBy("dimension").sum("vectors", "total").collect())
     return (found[0][1] if found else 0), [int(total) if is_exact else total for _, _, total in found]
 
 
-def centred_scatter(rows: DataFrame, vector: str, origin: np.ndarray) -> Scatter:
-    """The scatter of the vectors around their mean, given an ``origin`` close to that mean.
+def _sums(is_exact: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's count and sums. Integers are added in halves of 32 bits, which cannot overflow within a batch."""
+    count, totals = 0, 0
+    for batch in batches:
+        vectors, count = as_matrix(batch.column(0)), count + len(batch)
+        if is_exact:
+            longs = vectors.astype(np.int64, copy=False)
+            high, low = (half.sum(axis=0).astype(object) for half in (longs >> 32, longs & 0xFFFFFFFF))
+            totals += (high << 32) + low
+        else:
+            totals += vectors.sum(axis=0, dtype=np.float64)
+    if count:
+        total = pa.array(totals, pa.decimal128(38) if is_exact else pa.float64())
+        yield pa.record_batch({"dimension": np.arange(len(total)), "vectors": [count] * len(total), "total": total})
+
+
+def centred_scatter(rows: DataFrame, vector: str, origin: np.ndarray, mapping: _Mapping = np.asarray) -> Scatter:
+    """The scatter of the vectors, or of what ``mapping`` makes of them, given an ``origin`` close to their mean.
 
     Vectors are centred on the origin before anything is multiplied. What little is left of the mean is
     summed alongside and taken off at the end, so no digits are lost to a mean that is large beside the spread.
     """
-    cells = rows.select(vector).mapInArrow(partial(_products, origin), "row LONG, col LONG, product DOUBLE")
+    cells = rows.select(vector).mapInArrow(partial(_products, origin, mapping), "row LONG, col LONG, product DOUBLE")
     summed = cells.groupBy("row", "col").agg(F.sum("product")).toArrow()
     row, col, product = (column.to_numpy() for column in summed.columns)
     products = np.zeros((len(origin) + 1, len(origin) + 1))
@@ -45,12 +64,12 @@ def centred_scatter(rows: DataFrame, vector: str, origin: np.ndarray) -> Scatter
     return Scatter(count, offset, products[:-1, :-1] - count * np.outer(offset, offset))
 
 
-def _products(origin: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _products(origin: np.ndarray, mapping: _Mapping, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sums of products. A last dimension of ones makes the plain sums and the count part of them."""
     products = np.zeros((len(origin) + 1, len(origin) + 1))
     for batch in batches:
         centred = np.ones((len(batch), len(origin) + 1))
-        centred[:, :-1] = as_matrix(batch.column(0)) - origin
+        centred[:, :-1] = mapping(as_matrix(batch.column(0))) - origin
         products += centred.T @ centred
     row, col = np.nonzero(np.triu(products))
     yield pa.record_batch({"row": row, "col": col, "product": products[row, col]})

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from citeloom.llm.queries import whitened_embeddings
+from citeloom.llm.vectors import usable_vectors
 from citeloom.llm.whitening import Whitening, fit_whitening, identity_error, unwhiten, whiten
 from citeloom.llm.whitening.spectrum import pivoted_cholesky, spectrum
 from tests.llm.support import BAD_VECTORS, is_usable, records, write_embeddings
@@ -97,6 +98,23 @@ def test_no_digits_are_lost_to_a_large_mean_or_to_unequal_scales(spark, kind):
     np.testing.assert_allclose(whitened.T @ whitened / len(matrix), np.eye(5), atol=1e-10)
 
 
+@pytest.mark.parametrize("gap", [0, 7, math.isqrt(2**63), math.isqrt(2**63) + 1, 2**32, 2**32 + 1, 2**61])
+def test_sums_and_deviations_are_exact_and_null_beyond_a_long(spark, gap):
+    rows = vectors_of(spark, np.array([[2**62, -(2**62) - 1], [2**62 + gap, -(2**62) - 1]])).coalesce(1)
+    model = fit_whitening(rows)
+    assert model.sums == [2**63 + gap, -(2**63) - 2]
+    expected = gap**2 if gap**2 < 2**63 else None
+    assert [row["deviation"] for row in records(whiten(rows, model, with_deviation=True))] == [expected] * 2
+
+
+@pytest.mark.parametrize(("kind", "extreme"), [("FLOAT", 3e38), ("DOUBLE", 1e308), ("LONG", 2**63 - 1)])
+def test_one_bad_component_anywhere_makes_a_vector_unusable(spark, kind, extreme):
+    bad_values = [None] if kind == "LONG" else [None, math.nan, math.inf, -math.inf]
+    spoilt = [[*[1] * place, bad, *[1] * (2 - place)] for bad in bad_values for place in range(3)]
+    rows = frame(spark, f"vec_id LONG, embedding ARRAY<{kind}>", enumerate([[extreme, 0, -extreme], None, [], *spoilt]))
+    assert_rows(usable_vectors(rows).select("vec_id"), [(0,)])
+
+
 def test_whitening_shuffles_nothing_and_drift_shows_in_the_identity_error(spark):
     matrix = np.random.default_rng(2).normal(size=(100, 3))
     model = fit_whitening(vectors_of(spark, matrix), 2)
