@@ -21,11 +21,11 @@ MIN_SHARDS, MAX_SHARDS = 2**4, 2**18
 class KeyedTable:
     """A table of current rows, with one writer at a time, that Spark's dynamic partition overwrite keeps up to date.
 
-    Rows lie in ``rows/shards=N/shard=K``, where any Parquet reader finds them. When shards outgrow
-    ``spark.citeloom.shardBytes``, the next load deals the table into more of them.
+    Rows lie in ``rows/shards=N/shard=K``, where any Parquet reader finds them. A load that would take the shards
+    beyond ``spark.citeloom.shardBytes`` deals the table into more of them.
 
     Overwriting a partition is not atomic. So the new content of the touched shards is first staged whole, and
-    opening the table finishes a load that was stopped after that.
+    any use of the table first finishes a load that stopped or failed after that.
 
     Args:
         spark: The session.
@@ -46,11 +46,7 @@ class KeyedTable:
     ) -> None:
         self.spark, self.schema, self.keys = spark, schema, keys
         self._merge, self._rows, self._staging = merge, f"{path}/rows", f"{path}/staged"
-        for name in filesystem.child_names(spark, self._staging):
-            staged = f"{self._staging}/{name}"
-            if filesystem.exists(spark, f"{staged}/_SUCCESS") and not filesystem.exists(spark, f"{staged}/_published"):
-                self._publish(staged, int(name.partition("-")[0]))
-                filesystem.create_marker(spark, f"{staged}/_published")
+        self._finish_stopped_loads()
 
     @property
     def shards(self) -> int:
@@ -60,41 +56,63 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows. Use the result before the next load, which replaces files."""
+        self._finish_stopped_loads()
         shards = self.shards
         return self._scan([f"{self._rows}/shards={shards}"] if shards else [])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The rows of just the shards in which the keys of ``rows`` lie."""
+        self._finish_stopped_loads()
         return self._scan(self._folders(self._touched(rows)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, inserting new keys. They are computed once."""
-        if not self.shards:
+        self._finish_stopped_loads()
+        shards = self.shards
+        if not shards:
             self.replace(self._merge(rows))
             return
         changes = rows.select(*self.schema.names).persist()
         try:
             touched = self._touched(changes)
-            folders = self._folders(touched)
-            # Hashing keeps shards alike, so one of them tells the size of all.
-            size = self.shards * sum(filesystem.size_of(self.spark, folder) for folder in folders[:1])
-            if self._shards_for(size) > 2 * self.shards:
-                self.replace(self._merge(self.read().union(changes)))
-            elif touched:
-                self._load(self._merge(self._scan(folders).union(changes)), self.shards)
+            if not touched:
+                return
+            staged = self._stage(self._merge(self._scan(self._folders(touched)).union(changes)), shards)
         finally:
             changes.unpersist()
+        if self._is_outgrown(shards, filesystem.size_of(self.spark, staged), len(touched)):
+            self._withdraw(staged)
+            self.replace(self._scan([staged, *self._folders(set(range(shards)) - set(touched))]))
+        else:
+            self._publish(staged, shards)
+        self._discard(staged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in as many shards as their size asks for."""
-        self._load(rows, 0)
+        self._finish_stopped_loads()
+        staged = self._stage(rows, 0)
+        self._publish(staged, 0)
+        self._discard(staged)
+
+    def _finish_stopped_loads(self) -> None:
+        for name in filesystem.child_names(self.spark, self._staging):
+            staged = f"{self._staging}/{name}"
+            is_whole = filesystem.exists(self.spark, f"{staged}/_SUCCESS")
+            if is_whole and not filesystem.exists(self.spark, f"{staged}/_published"):
+                self._publish(staged, int(name.partition("-")[0]))
+                filesystem.create_marker(self.spark, f"{staged}/_published")
 
-    def _load(self, rows: DataFrame, shards: int) -> None:
+    def _stage(self, rows: DataFrame, shards: int) -> str:
         staged = f"{self._staging}/{shards}-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.options(**WITHOUT_CHECKSUM_FILES).parquet(staged)
-        self._publish(staged, shards)
-        # The marker goes first, so that a half-removed folder is never taken for a whole load.
+        return staged
+
+    def _withdraw(self, staged: str) -> None:
+        """Keep the staged rows from ever being taken for a stopped load, as when they are half removed."""
         filesystem.remove(self.spark, f"{staged}/_SUCCESS")
+
+    def _discard(self, staged: str) -> None:
+        self._withdraw(staged)
         filesystem.remove(self.spark, staged)
 
     def _publish(self, staged: str, shards: int) -> None:
@@ -109,10 +127,19 @@ class KeyedTable:
         dynamic = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **WITHOUT_CHECKSUM_FILES)
         (dynamic if shards else replacing_writer(placed, self._rows)).partitionBy("shards", "shard").parquet(self._rows)
 
+    def _is_outgrown(self, shards: int, staged_bytes: int, touched: int) -> bool:
+        """Hashing keeps shards alike, so the whole table is measured only if the touched ones are too large."""
+        if shards == MAX_SHARDS or staged_bytes <= touched * self._shard_bytes:
+            return False
+        return staged_bytes + filesystem.size_of(self.spark, self._rows) > shards * self._shard_bytes
+
     def _shards_for(self, size_bytes: int) -> int:
         """A power of two that leaves each shard room to double."""
-        shard_bytes = int(self.spark.conf.get(SHARD_BYTES_SETTING, str(DEFAULT_SHARD_BYTES)))
-        return min(MAX_SHARDS, 2 ** math.ceil(math.log2(max(MIN_SHARDS, 2 * size_bytes / shard_bytes))))
+        return min(MAX_SHARDS, 2 ** math.ceil(math.log2(max(MIN_SHARDS, 2 * size_bytes / self._shard_bytes))))
+
+    @property
+    def _shard_bytes(self) -> int:
+        return int(self.spark.conf.get(SHARD_BYTES_SETTING, str(DEFAULT_SHARD_BYTES)))
 
     def _shard(self, shards: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(shards))
