@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from citeloom.jobs import selection
 from citeloom.jobs.collect import run_collection
 from citeloom.jobs.convert import TeiStore, run_conversion
 from citeloom.jobs.download import PdfStore, run_downloads
+from citeloom.jobs.follow import QUIET_SECONDS, keep_following
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
 from citeloom.jobs.parse import run_extraction
 from citeloom.jobs.requests import run_requests
@@ -29,7 +31,6 @@ from citeloom.operators.skew import first_per_group
 from citeloom.operators.tei.discovery import ROOT_FOLDER
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.plans.catalog import all_queries
-from citeloom.plans.streams.queries import stream_harvest_progress, stream_search_hits
 from citeloom.session import build_session
 from citeloom.sources.datasets import export_datasets
 from citeloom.sources.files import scan_pdf_folder
@@ -76,8 +77,10 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the hits of the pages that have landed since the last call, and show how far each harvest has come."""
-    stream_search_hits(spark, options.data_dir, f"{options.output_dir}/live_hits")
-    stream_harvest_progress(spark, options.data_dir, f"{options.output_dir}/progress").show()
+    folder = f"{options.output_dir}/live"
+    states = keep_following(spark, options.data_dir, folder, options.every or 0, options.quiet_seconds)
+    for state in islice(states, 1 if options.every is None else None):
+        state.progress.show()
 
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,7 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="new folder for the whole result")
 
     add(_collect, "data_dir", "output_dir")
-    add(_follow, "data_dir", "output_dir")
+
+    follow = add(_follow, "data_dir", "output_dir")
+    follow.add_argument("--every", type=float, metavar="SECONDS", help="look again this often, until stopped")
+    follow.add_argument("--quiet-seconds", type=float, default=QUIET_SECONDS, help="age at which a page is complete")
 
     lookup, select = add(_lookup, "data_dir"), add(_select, "data_dir", "output_dir")
     for stage in (lookup, select):
