@@ -112,7 +112,7 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the PDFs that a manifest lists and the store lacks."""
     quick, patient = HttpClient(timeout=2), HttpClient(timeout=30)
     fetchers = list(map(Fetcher, (quick.fetch, patient.fetch), DEFAULT_RULES))
-    network = Network(fetchers, options.connections, per_host=options.per_host)
+    network = Network(fetchers, options.connections, per_host=options.per_host, host_quotas=dict(options.quota))
     existing = scan_pdf_folder(spark, options.existing) if options.existing else None
     store = PdfStore(spark, f"{options.output_dir}/store", existing)
     downloads = run_downloads(options.manifest, store, f"{options.output_dir}/reports", network, options.instalments)
@@ -196,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     download = add(_download, "manifest", "output_dir", flags=["--as-files"])
     download.add_argument("--existing", help="folder of PDFs that need no download")
     download.add_argument("--per-host", type=int, default=2, help="requests to one host at a time")
+    download.add_argument("--quota", type=_quota, action="append", default=[], help="HOST=N, in place of --per-host")
     for remote in (download, add(_convert, "url", "output_dir")):
         remote.add_argument("--connections", type=int, default=8, help="requests at a time")
         remote.add_argument("--instalments", type=int, default=1, help="parts to store one after the other")
@@ -211,5 +212,10 @@ def _params(options: argparse.Namespace) -> SelectionParams:
     return SelectionParams.from_json(options.params.read_text("utf-8")) if options.params else DEFAULT_PARAMS
 
 
+def _quota(text: str) -> tuple[str, int]:
+    host, requests = text.split("=")
+    return host, int(requests)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

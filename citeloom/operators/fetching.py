@@ -4,8 +4,8 @@ Rows that share a file name take turns: a later one is tried only if all earlier
 is fetched for a row that ends up skipped, and the attempts returned are exactly the calls made.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import count, groupby
 from typing import Any, NamedTuple
@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.errors import InputError
 from citeloom.functions.documents import PDF_SIGNATURE, SMALL_BODY_BYTES, size_bytes
 from citeloom.operators.batches import describe_error, map_rows
 from citeloom.operators.manifest import with_request_headers
@@ -80,6 +81,7 @@ class Network:
             a later wave, so that no task grows without bound.
         per_host: How many tasks fetch from one host at a time.
         task_rows: How many rows a task works through, not counting further turns of its last name.
+        host_quotas: Hosts that allow more or fewer tasks than ``per_host``, by their whole name in any case.
     """
 
     fetchers: Sequence[Fetcher]
@@ -88,6 +90,11 @@ class Network:
     wave_turns: int = 100
     per_host: int = 2
     task_rows: int = 100
+    host_quotas: Mapping[str, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if min([self.per_host, *self.host_quotas.values()]) < 1:
+            raise InputError("Every host needs a quota of at least one request at a time.")
 
     def fetch(self, tasks: DataFrame, keep: Keep) -> DataFrame:
         """Fetch ``tasks`` now, hand the PDFs to ``keep``, and return one row per attempt.
@@ -113,7 +120,7 @@ class Network:
         if self.contexts is not None:
             tries = attach(tries, self.contexts, ["url"])
         connections = self.connections or parallel_tasks(waiting.sparkSession)
-        for lanes in waves_by_host(tries, connections, self.per_host, self.task_rows):
+        for lanes in waves_by_host(tries, connections, self.per_host, self.task_rows, self.host_quotas):
             yield map_rows(lanes, partial(_work_lanes, tuple(self.fetchers)), _ATTEMPT_SCHEMA)
 
 

@@ -5,7 +5,7 @@ cards. A host's tasks are neighbours in that line, so they end up spread evenly
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from citeloom.functions.documents import url_host
 from citeloom.operators.batches import stored_waves
 from citeloom.operators.skew import number_rows, top_per_group
-from citeloom.operators.skew.blocks import GroupSizes
 from citeloom.workspace import materialize, release
 
 
@@ -25,18 +24,22 @@ def next_turns(waiting: DataFrame, most: int) -> DataFrame:
     return turns.withColumn("stays", stays).where("stays").drop("stays")
 
 
-def waves_by_host(turns: DataFrame, connections: int, per_host: int, task_rows: int) -> Iterator[DataFrame]:
+def waves_by_host(
+    turns: DataFrame, connections: int, per_host: int, task_rows: int, host_quotas: Mapping[str, int]
+) -> Iterator[DataFrame]:
     """:func:`next_turns` as one or more waves, each with a partition per task, sorted by name and turn.
 
-    A wave has at most ``connections`` tasks, and at most ``per_host`` of them have rows of any one host. A task
-    has at most ``task_rows`` rows, and the remaining turns of its last name.
+    A wave has at most ``connections`` tasks, and no more of them have rows of any one host than its entry in
+    ``host_quotas``, or else ``per_host``. A task has at most ``task_rows`` rows, and the remaining turns of its
+    last name.
     """
     turns = materialize(turns)
-    hosts = GroupSizes.measure(turns, ["host"])
-    size = min(task_rows, max(1, math.ceil(hosts.total / connections), math.ceil(hosts.largest / per_host)))
-    tasks = max(1, math.ceil(hosts.total / size))
-    tasks_of_a_host = min(tasks, 1 + math.ceil((hosts.largest - 1) / size))
-    waves = max(math.ceil(tasks / connections), math.ceil(tasks_of_a_host / per_host))
+    total, largest = _largest_hosts(turns, per_host, host_quotas)
+    longest_line = max(rows / quota for quota, rows in [(connections, total), *largest.items()])
+    size = min(task_rows, max(1, math.ceil(longest_line)))
+    tasks = max(1, math.ceil(total / size))
+    spans = [(quota, min(tasks, 1 + math.ceil((rows - 1) / size))) for quota, rows in largest.items()]
+    waves = max(math.ceil(span / quota) for quota, span in [(connections, tasks), *spans])
 
     task_no = F.floor((F.col("place") - F.col("turn")) / size)
     dealt = number_rows(turns, [], ["host", "file_name", "turn"], "place").withColumns(
@@ -45,3 +48,11 @@ def waves_by_host(turns: DataFrame, connections: int, per_host: int, task_rows:
     for wave in stored_waves(dealt, waves):
         yield wave.repartitionById(math.ceil(tasks / waves), "connection").sortWithinPartitions("file_name", "turn")
     release(turns)
+
+
+def _largest_hosts(turns: DataFrame, per_host: int, host_quotas: Mapping[str, int]) -> tuple[int, dict[int, int]]:
+    """The number of rows, and for each quota in use the rows of the largest host that has it."""
+    listed = F.create_map(*(F.lit(part) for host, quota in host_quotas.items() for part in (host.lower(), quota)))
+    quota = F.coalesce(listed.cast("map<string, int>")[F.col("host")], F.lit(per_host))
+    found = turns.groupBy("host").count().groupBy(quota).agg(F.sum("count"), F.max("count")).collect()
+    return sum(rows for _, rows, _ in found), {quota: largest for quota, _, largest in found}

@@ -40,15 +40,16 @@ def test_a_review_from_landed_pages_to_text_files(spark, tmp_path, monkeypatch):
     files = {"searches/broad.json": json.dumps({"mode": "BROAD", "query": "a"}), "pages/broad-bulk-p01.json": page(hit)}
     folder = write_files(tmp_path, files)
     commands = [
-        ["follow", folder, folder],
+        ["follow", folder, folder, "--quiet-seconds", "0"],
         ["collect", folder, folder],
         ["lookup", folder, "--paper-url", "papers", "--author-url", "authors", "--references-url", "{id}"],
         ["select", folder, folder, "--export", "csv"],
-        ["download", f"{folder}/manifest.csv", folder, "--as-files"],
+        ["download", f"{folder}/manifest.csv", folder, "--as-files", "--quota", "a.example=1"],
         ["convert", "converter", folder],
         ["parse", folder, "--remove-citations", "--as-files"],
     ]
     assert [cli.main(command) for command in commands] == [0] * len(commands)
+    assert tuples(spark.read.parquet(f"{folder}/live/hits/table").select("paperId")) == [("p1",)]
     sheet = dict(zip(*read_csv(tmp_path / "sheet/run_id=0")))
     assert (sheet["paperId"], sheet["_max_cited_year"], sheet["mean_author_hindex"]) == ("p1", "2019", "4.0")
     assert [len(row) for row in read_csv(tmp_path / "export/run_id=0")] == [23, 23]
