@@ -50,7 +50,7 @@ def request_waves(
     done, its table in ``data_dir`` gets the answers that it lacks.
 
     A failed request cancels the later endpoints of its run, and nothing else. It stays failed on a later call,
-    unless that has ``retry_failed``.
+    unless that has ``retry_failed`` or the request's hits have been changed or taken out.
     """
     spark, runs = hits.sparkSession, materialize(hits.select("run_id").distinct())
 
@@ -68,12 +68,14 @@ def request_waves(
     if not filesystem.exists(spark, _log_path(data_dir)):
         empty_table(spark, calls.CALL_LOG).write.parquet(_log_path(data_dir))
     for endpoint in ENDPOINTS:
-        requests = calls.open_requests(batches[endpoint](), endpoint, log(), retry_failed)
+        wanted = batches[endpoint]()
+        requests = calls.open_requests(wanted, endpoint, log(), retry_failed)
         for wave in service.pace.waves(service.prepare(requests, endpoint) if service.prepare else requests):
             appending_writer(calls.make_calls(wave, service, params)).parquet(_log_path(data_dir))
             yield endpoint
         _add_answers(log(), endpoint, data_dir)
-        superseded, runs = runs, materialize(runs.join(calls.runs_failed_at(log(), endpoint), "run_id", "left_anti"))
+        failed = calls.failed_runs(wanted, endpoint, log())
+        superseded, runs = runs, materialize(runs.join(failed, "run_id", "left_anti"))
         release(superseded)
     release(runs)
 

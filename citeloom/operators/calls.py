@@ -114,9 +114,11 @@ def author_batches(log: DataFrame, size: int) -> DataFrame:
     return batch_ids(ids, "author_id", ["run_id"], ["author_id"], size)
 
 
-def runs_failed_at(log: DataFrame, endpoint: str) -> DataFrame:
-    """The runs with a request to ``endpoint`` whose last call failed."""
-    return _last_calls(log, endpoint).where(F.col("last.outcome") == FAILED).select("run_id").distinct()
+def failed_runs(batches: DataFrame, endpoint: str, log: DataFrame) -> DataFrame:
+    """The runs with one of ``batches`` whose last call failed. A request that a run no longer makes does not count."""
+    failed = _last_calls(log, endpoint).where(F.col("last.outcome") == FAILED)
+    wanted = batches.select("run_id", F.col("batch_no").alias("request_no"))
+    return failed.join(wanted, wanted.columns, "left_semi").select("run_id").distinct()
 
 
 def _last_calls(log: DataFrame, endpoint: str) -> DataFrame:
