@@ -26,7 +26,7 @@ class Datasets:
         """Store the runs in ``dataset`` in one commit, and return their rows as stored."""
         revision = (self._table.read().agg(F.max("revision")).first()[0] or 0) + 1
         rows = dataset.sortWithinPartitions("run_id", ROW_NUMBER).withColumn("revision", F.lit(revision).cast("bigint"))
-        return self._table.append(rows).drop("revision")
+        return self._table.append_at_once(rows).drop("revision")
 
     def read(self) -> DataFrame:
         """All runs, with ``run_id`` before the 23 columns."""

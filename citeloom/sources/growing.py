@@ -31,6 +31,16 @@ class GrowingTable:
         rows.to(self.schema).write.parquet(folder)
         return self._scan(folder)
 
+    def append_at_once(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, for rows that mean something only together.
+
+        Spark commits file by file. This load is hidden until that is over, and then appears by one renaming.
+        """
+        hidden, folder = f"{self._path}/_unfinished-{uuid.uuid4()}", self._new_folder()
+        rows.to(self.schema).write.parquet(hidden)
+        filesystem.rename(self.spark, hidden, folder)
+        return self._scan(folder)
+
     def append_by_task(self, waves: Iterable[DataFrame]) -> DataFrame:
         """Add one wave after the other and return them as stored. A stop keeps the rows of every finished task."""
         folder = self._new_folder()
