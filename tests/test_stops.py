@@ -14,7 +14,9 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
+from citeloom.errors import InputError
 from citeloom.jobs.convert import TeiStore, run_conversion
 from citeloom.jobs.download import PdfStore, run_downloads
 from citeloom.jobs.lookup import MetadataService, fetch_metadata
@@ -31,6 +33,7 @@ from citeloom.plans.downloads.queries import resume_downloads
 from citeloom.plans.metadata.queries import lookup_retry_report
 from citeloom.plans.selection.queries import gate_enrichment
 from citeloom.sources import schemas
+from citeloom.sources.datasets import Datasets
 from citeloom.sources.http import HttpClient
 from citeloom.sources.tables import load_table
 from tests.odd_rows import PDF, at
@@ -91,6 +94,37 @@ def test_a_call_log_across_stops_is_the_calls_made_and_feeds_the_select_stage(sp
     check(run_requests(*job, retry_failed=True), [(2, True, 2001, 3.0)])
 
 
+def test_a_run_goes_on_once_the_hits_of_its_failed_request_are_taken_out(spark, tmp_path):
+    def send(call: Call) -> Reply:
+        return Reply(400) if "bad" in call.ids else Reply(200, [answer(call, key) for key in call.ids])
+
+    rows = [{"hit_id": no, "run_id": 1, "paper_id": key} for no, key in enumerate(["a", "b", "bad"])]
+    for hits in (rows, rows[:2]):
+        log = run_requests(frame(spark, schemas.HIT_ROWS, hits), Service(send), str(tmp_path), PARAMS)
+    calls = [("author", "ok", 1), ("paper", "failed", 1), ("paper", "ok", 1), ("references", "ok", 2)]
+    assert tuples(log.groupBy("endpoint", "outcome").count()) == calls
+
+
+def test_a_dataset_stopped_amid_its_commit_leaves_the_earlier_revision_whole(spark, tmp_path, monkeypatch):
+    def stop_half_way(writer: DataFrameWriter, path: str) -> None:
+        writer.save(path, "parquet")
+        for uncommitted in (Path(path, "_SUCCESS"), max(Path(path).glob("part-*"))):
+            uncommitted.unlink()
+        raise KeyboardInterrupt
+
+    def revision(title: str):
+        return spark.range(1, 5, numPartitions=2).selectExpr("7L AS run_id", "id AS _prov_csv_row", f"'{title}' title")
+
+    datasets = Datasets(spark, str(tmp_path))
+    datasets.replace_runs(revision("first"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DataFrameWriter, "parquet", stop_half_way)
+        datasets.replace_runs(revision("stopped"))
+    assert tuples(datasets.read_run(7).groupBy("title").count()) == [("first", 4)]
+    datasets.replace_runs(revision("rerun"))
+    assert tuples(datasets.read_run(7).groupBy("title").count()) == [("rerun", 4)]
+
+
 def test_a_task_that_dies_costs_no_call_of_the_other_tasks(spark, tmp_path):
     def send(call: Call) -> Reply:
         if call.request_no == 1 and not (tmp_path / "restarted").exists():
@@ -175,6 +209,28 @@ def test_a_hot_host_is_spread_over_waves_of_short_tasks(spark, tmp_path):
     assert max(Counter((wave, task) for wave, task, _ in calls).values()) == 10
 
 
+def test_each_listed_host_keeps_to_its_own_quota(spark, tmp_path):
+    def fetch(request: Request) -> Response:
+        task = TaskContext.get()
+        note(tmp_path / "calls", f"{request.origin} {task.stageId()} {task.partitionId()}")
+        return Response(200, None, PDF)
+
+    hosts = ["archive"] * 160 + ["other"] * 20 + ["strict"] * 20
+    rows = [(row, f"p{row}", f"https://{host}.example/{row}", None) for row, host in enumerate(hosts)]
+    quotas = {"Archive.example": 6, "strict.example": 1, "absent.example": 1}
+    network = Network([Fetcher(fetch)], connections=8, task_rows=10, host_quotas=quotas)
+    store = PdfStore(spark, str(tmp_path / "store"))
+    run_downloads(frame(spark, schemas.MANIFEST_ROWS, rows), store, str(tmp_path), network)
+
+    calls, most = (tmp_path / "calls").read_text().splitlines(), Counter()
+    for (origin, _), tasks in Counter(tuple(call.split()[:2]) for call in set(calls)).items():
+        most[origin] = max(most[origin], tasks)
+    assert len(calls) == store.read().count() == len(rows)
+    assert most == {"https://archive.example": 6, "https://other.example": 1, "https://strict.example": 1}
+    with pytest.raises(InputError, match="at least one"):
+        Network([], host_quotas={"strict.example": 0})
+
+
 def test_attempts_that_a_stop_kept_from_the_log_are_added_on_restart(spark, tmp_path, monkeypatch):
     def fetch(request: Request) -> Response:
         note(tmp_path / "calls", request.url)
