@@ -34,9 +34,11 @@ def scan_records(spark: SparkSession, path: str, path_pattern: str = "") -> Data
     split_is_quoted = F.col("split_is_quoted")
     records_so_far = _records_so_far(split_is_quoted)
     is_part = _starts_quoted(split_is_quoted) | _ends_quoted(split_is_quoted)
+    # Any header is that early, and a scan for the headers can then skip nearly all pages of the stored lines.
+    is_early = (F.col("records_if_outside") <= 1) | (F.col("records_if_inside") <= 1)
     record = [
         "file_path",
-        (F.col("records_before") + records_so_far == 1).alias("is_header"),
+        (is_early & (F.col("records_before") + records_so_far == 1)).alias("is_header"),
         (F.col("shift") + records_so_far).alias("record_no"),
     ]
     in_order = F.sort_array(F.collect_list(F.struct("block_start", "line_no", "line")))["line"]
@@ -48,12 +50,13 @@ def scan_records(spark: SparkSession, path: str, path_pattern: str = "") -> Data
 def _judged_lines(spark: SparkSession, path: str, path_pattern: str) -> DataFrame:
     """Every ``line`` with its line end, and its state for either start of its split."""
     line, in_split = F.col("line"), Window.partitionBy(*_SPLIT).orderBy("line_no")
-    with_ends = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+    ended, has_inner_end = F.concat("value", F.lit("\n")), F.instr("value", "\r") < F.length("value")
+    with_ends = F.when(F.col("value").contains("\r") & has_inner_end, F.split(ended, r"(?<=\r)(?!\n)"))
     lines = (
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .where(F.col("_metadata.file_path").rlike(path_pattern))
         .select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"), "value")
-        .select(*_SPLIT, F.explode(with_ends).alias("line"))
+        .select(*_SPLIT, F.explode(with_ends.otherwise(F.array(ended))).alias("line"))
         .withColumns(
             {
                 "line_no": F.monotonically_increasing_id(),

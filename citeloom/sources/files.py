@@ -96,8 +96,8 @@ def scan_hits_csv(spark: SparkSession, folder: str) -> DataFrame:
         canonical = [name for name in ("publication_types", "fields_of_study") if name in cells]
         return [*_columns(cells, _HIT_HEADERS), F.lit(canonical).cast("array<string>").alias(CANONICAL_CELLS)]
 
-    keys = F.col("record_no").alias("hit_id"), _run_id(path), F.upper(extract(path, _HIT_FILE)).alias("search_mode")
-    return _read_csv_by_header(spark, folder, pick, _HIT_FILE).select(*keys, "*").drop("file_path", "record_no")
+    of_file = _run_id(path), F.upper(extract(path, _HIT_FILE)).alias("search_mode")
+    return _read_csv_by_header(spark, folder, pick, _HIT_FILE, of_file).withColumnRenamed("record_no", "hit_id")
 
 
 def scan_paper_log(spark: SparkSession, path: str) -> DataFrame:
@@ -140,7 +140,7 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
     _require(spark, path)
     if not path.rstrip("/").lower().endswith(".parquet"):
         rows = _read_csv_by_header(spark, path, pick)
-        return rows.select((F.col("record_no") - 1).alias("row_idx"), "*").drop("file_path", "record_no")
+        return rows.select((F.col("record_no") - 1).alias("row_idx"), "*").drop("record_no")
     table = spark.read.parquet(path)
     cells = {name.strip(_AROUND_HEADER): table[f"`{name}`"] for name in table.columns}
     if "row_idx" in cells:
@@ -184,9 +184,13 @@ def _scan_service_log(spark: SparkSession, path: str, service_schema: str, field
 
 @frees_intermediates
 def _read_csv_by_header(
-    spark: SparkSession, path: str, pick: Callable[[Mapping[str, Column]], list[Column]], path_pattern: str = ""
+    spark: SparkSession,
+    path: str,
+    pick: Callable[[Mapping[str, Column]], list[Column]],
+    path_pattern: str = "",
+    of_file: Sequence[Column] = (),
 ) -> DataFrame:
-    """The data rows of CSV files, with ``file_path``, ``record_no`` and what ``pick`` finds under each header.
+    """The data rows of CSV files: ``record_no``, what ``of_file`` makes of the ``file_path``, and what ``pick`` finds.
 
     Spark's reader would apply one file's header to all by position, and hand-edited files differ. So
     cells are read by position, and each row is joined to the header of its file. Only the distinct headers
@@ -194,7 +198,7 @@ def _read_csv_by_header(
     """
     _require(spark, path)
     records = scan_records(spark, path, path_pattern)
-    files = materialize_lookup(records.where("is_header").select("file_path", F.col("text").alias("header")))
+    files = materialize_lookup(records.where("is_header").select("file_path", F.col("text").alias("header"), *of_file))
     headers = [row.header for row in files.select("header").distinct().collect()]
     if not headers:
         raise InputError(f"{path} has no rows in any of the expected CSV files.")
@@ -209,7 +213,8 @@ def _read_csv_by_header(
         return F.when(F.col("header") == header, let(F.from_csv("text", slots, CSV_OPTIONS), by_name))
 
     rows = records.where(~F.col("is_header")).join(files, "file_path")
-    return materialize(rows.select("file_path", "record_no", F.inline(F.array(F.coalesce(*map(picked, headers))))))
+    shared = files.drop("file_path", "header").columns
+    return materialize(rows.select("record_no", *shared, F.inline(F.array(F.coalesce(*map(picked, headers))))))
 
 
 def _header_names(header: str) -> list[str]:
