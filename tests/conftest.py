@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from citeloom.operators.search import BROADCAST_BYTES_SETTING
 from citeloom.operators.skew.blocks import BLOCK_ROWS_SETTING
@@ -62,6 +63,11 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def without_partitioned_commits(monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("Groups are committed one by one."))
+
+
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
     session = spark.newSession()

@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -128,6 +129,26 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[dict]:
+    """A dict that gets the ``tasks``, the bytes ``shuffled`` and the ``memory`` of the costliest stage of a block."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = (context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag))
+    # Spark forgets skipped stages first.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in known]
+    totals["tasks"] = sum(stage.numCompleteTasks() for stage in stages)
+    totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["memory"] = max(stage.peakExecutionMemory() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
