@@ -22,3 +22,9 @@ def test_raw_hits_and_hit_tables_need_no_commit_per_harvest(spark, odd_folder, t
     by_tasks, by_commit = written_both_ways(queries.collect_search_hits, spark, odd_folder, tmp_path, monkeypatch)
     assert {folder.parts[0] for folder in by_tasks} == {"raw", "hits"}
     assert by_tasks == by_commit
+
+
+def test_ledgers_need_no_commit_per_run(spark, odd_folder, tmp_path, monkeypatch):
+    by_tasks, by_commit = written_both_ways(queries.collect_harvest_ledger, spark, odd_folder, tmp_path, monkeypatch)
+    assert {"file=ledger_broad.json", "file=harvest_ledger.json"} < {folder.name for folder in by_tasks}
+    assert by_tasks == by_commit
