@@ -4,7 +4,7 @@ Every iteration ends in a table in the shared folder, so plans stay short and a
 one iteration at most. A table is freed once the next has superseded it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import let
@@ -13,7 +13,7 @@ from citeloom.functions.text import tokens
 from citeloom.operators.citations import cited_ids
 from citeloom.operators.skew import attach
 from citeloom.session import parallel_tasks
-from citeloom.workspace import materialize, materialize_counted, materialize_measured, release
+from citeloom.workspace import materialize, materialize_counted, materialize_lookup, materialize_measured, release
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -23,6 +23,7 @@ MIN_TITLE_TOKENS = 4
 
 _LEVELS_PER_TABLE = 16
 _MIN_PAPERS_PER_TASK = 10_000
+_TARGETS_PER_ROW = 256
 
 
 def outgoing_links(lists: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
 
     Each has its least ``depth`` and the lowest id from which it is reached there. Both directions
     advance in the same jobs, and the search ends when a step finds no new paper.
+
+    Links are shuffled once and then stay where they are. A step moves its frontier and what that reaches,
+    and the papers visited so far only if it reaches too many for a broadcast.
     """
     node = ["direction", "paper_id"]
-    edges = materialize(outgoing_links(lists).select("paper_id", F.explode("cited").alias("cited")))
-    links = edges.select(
-        F.inline(F.array(_link("backward", "paper_id", "cited"), _link("forward", "cited", "paper_id")))
-    )
+    neighbours = _cached_neighbours(lists)
     frontier, found = materialize_counted(
         seeds.select(
             F.explode(F.lit(["backward", "forward"])).alias("direction"),
@@ -53,23 +54,45 @@ def snowball(seeds: DataFrame, lists: DataFrame) -> DataFrame:
     visited, levels, depth = frontier, [frontier], 0
     while found:
         depth += 1
-        reached = (
-            attach(links, frontier.select(*node), node, "inner")
+        reached = materialize_lookup(
+            neighbours.join(frontier.select(*node).hint("shuffle_hash"), node, "left_semi")
+            .select(*node, F.explode("targets").alias("target"))
             .groupBy("direction", "target")
             .agg(F.lit(depth).alias("depth"), F.min("paper_id").alias("via_paper_id"))
             .withColumnRenamed("target", "paper_id")
         )
-        frontier, found = materialize_counted(reached.join(visited, node, "left_anti"))
+        seen = visited.join(reached, node, "left_semi")
+        frontier, found = materialize_counted(reached.join(seen, node, "left_anti"))
+        release(reached)
         if depth % _LEVELS_PER_TABLE == 0:
             visited = materialize(visited)
             release(*levels)
             levels = [visited]
         visited = visited.union(frontier)
         levels.append(frontier)
-    release(edges)
+    neighbours.unpersist()
     return visited
 
 
+def _cached_neighbours(lists: DataFrame) -> DataFrame:
+    """The ``targets`` of each paper in each direction, partitioned by both. A much-cited paper has several rows."""
+    node = ["direction", "paper_id"]
+    place = F.row_number().over(Window.partitionBy("paper_id", "direction").orderBy("target"))
+    neighbours = (
+        outgoing_links(lists)
+        .select("paper_id", F.explode("cited").alias("cited"))
+        .select(F.inline(F.array(_link("backward", "paper_id", "cited"), _link("forward", "cited", "paper_id"))))
+        .repartition(parallel_tasks(lists.sparkSession), *node)
+        .withColumn("row", F.floor((place - 1) / _TARGETS_PER_ROW))
+        .groupBy("paper_id", "direction", "row")
+        .agg(F.collect_list("target").alias("targets"))
+        .persist()
+    )
+    # Joins can rely on the partitioning of a cached table only once it is filled.
+    neighbours.count()
+    return neighbours
+
+
 def _link(direction: str, source: str, target: str) -> Column:
     return F.struct(F.lit(direction).alias("direction"), F.col(source).alias("paper_id"), F.col(target).alias("target"))
 
