@@ -1,6 +1,7 @@
 """The lookup stage, run by run: every request with its retries, in a call log that outlasts a stop."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from citeloom.functions.json_values import json_record
 from citeloom.operators import calls
 from citeloom.operators.hits import paper_id_batches
 from citeloom.operators.records import current_authors, current_papers, identify_authors, identify_papers
-from citeloom.operators.skew import attach, first_per_group
+from citeloom.operators.skew import attach, first_large_per_group
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem
-from citeloom.sources.metadata import ENDPOINTS, add_records, add_reference_lists, growing_table
+from citeloom.sources.metadata import ANSWER_CODEC, ENDPOINTS, add_records, add_reference_lists, growing_table
 from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import appending_writer
 from citeloom.sources.tables import load_table
@@ -62,7 +63,7 @@ def request_waves(
 
     batches = {
         "paper": lambda: paper_id_batches(hits, params.batch_size),
-        "author": lambda: calls.author_batches(of_runs(log()), params.batch_size),
+        "author": lambda: of_runs(calls.author_batches(log(), params.batch_size)),
         "references": lambda: paper_id_batches(of_runs(hits), 1),
     }
     if not filesystem.exists(spark, _log_path(data_dir)):
@@ -70,8 +71,10 @@ def request_waves(
     for endpoint in ENDPOINTS:
         wanted = batches[endpoint]()
         requests = calls.open_requests(wanted, endpoint, log(), retry_failed)
-        for wave in service.pace.waves(service.prepare(requests, endpoint) if service.prepare else requests):
-            appending_writer(calls.make_calls(wave, service, params)).parquet(_log_path(data_dir))
+        spread = partial(service.spread, endpoint) if service.spread else None
+        for wave in service.pace.waves(service.prepare(requests, endpoint) if service.prepare else requests, spread):
+            made = calls.make_calls(wave, service, params)
+            appending_writer(made).parquet(_log_path(data_dir), compression=ANSWER_CODEC)
             yield endpoint
         _add_answers(log(), endpoint, data_dir)
         failed = calls.failed_runs(wanted, endpoint, log())
@@ -106,7 +109,8 @@ def service_of_tables(spark: SparkSession, data_dir: str) -> calls.Service:
 def _add_answers(log: DataFrame, endpoint: str, data_dir: str) -> None:
     """Add the latest answer for each id to the endpoint's table, unless it is there."""
     table, answer_schema, record_schema = ENDPOINTS[endpoint]
-    latest = first_per_group(calls.logged_answers(log, endpoint), ["requested_id"], [F.desc("fetched_at")])
+    logged = calls.logged_answers(log, endpoint)
+    latest = first_large_per_group(logged, ["requested_id"], [-F.unix_micros("fetched_at")])
     answers = latest.withColumn("record", computed_once(json_record(F.col("answer"), answer_schema, record_schema)))
     if endpoint not in _IDENTIFIED_BY:
         add_reference_lists(answers, data_dir)

@@ -5,6 +5,7 @@ succeeds is logged together with its answers, so the log alone says what is know
 """
 
 import json
+import math
 import time
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,6 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.arrays import computed_once
 from citeloom.functions.json_values import json_record
 from citeloom.operators.authors import byline_entries
 from citeloom.operators.batches import Pace, describe_error, map_rows
@@ -25,6 +27,7 @@ from citeloom.operators.hits import batch_ids
 from citeloom.operators.lookups import HTTP_OK, REQUEST
 from citeloom.operators.skew import attach
 from citeloom.params import SelectionParams
+from citeloom.session import parallel_tasks
 from citeloom.sources import schemas
 from citeloom.workspace import materialize
 
@@ -36,9 +39,11 @@ OK, RETRY, FAILED = "ok", "retry", "failed"
 BUSY_STATUSES = (429, 500)
 UNAVAILABLE_STATUSES = (502, 503, None)
 
+_REPLAYED_IDS_PER_TASK = 50_000
+
 
 class Call(NamedTuple):
-    """One attempt at a request. ``context`` is what the service's ``prepare`` has added to it."""
+    """One attempt at a request. ``context`` is what the service's ``prepare`` and ``spread`` have added to it."""
 
     run_id: int
     endpoint: str
@@ -64,12 +69,15 @@ class Service:
         pace: How many calls run at a time, and how many requests are stored at once.
         pause: Waits for some seconds between attempts; None for a service that needs no rest.
         prepare: May add a ``context`` to the requests for the endpoint that it is given.
+        spread: May deal a wave's requests for an endpoint out among at most so many tasks. What it adds to their
+            ``context`` is neither stored nor shuffled again, so this is the place for anything large.
     """
 
     send: Callable[[Call], Reply]
     pace: Pace = Pace()
     pause: Callable[[float], None] | None = time.sleep
     prepare: Callable[[DataFrame, str], DataFrame] | None = None
+    spread: Callable[[str, DataFrame, int], DataFrame] | None = None
 
 
 def recorded_service(calls: DataFrame, answers: Mapping[str, DataFrame]) -> Service:
@@ -86,16 +94,40 @@ def recorded_service(calls: DataFrame, answers: Mapping[str, DataFrame]) -> Serv
             .groupBy(*REQUEST)
             .agg(F.sort_array(F.collect_list(F.struct("attempt", "http_status"))).alias("statuses"))
         )
-        slots = requests.select("*", F.posexplode("ids").alias("slot", "id")).drop("ids")
-        answered = (
-            attach(slots, answers[endpoint].toDF("id", "answer"), ["id"])
-            .groupBy(*requests.drop("ids").columns)
-            .agg(F.sort_array(F.collect_list(F.struct("slot", "id", "answer"))).alias("slots"))
-        )
-        filled = {"ids": F.col("slots.id"), "context": F.struct("statuses", F.col("slots.answer").alias("answers"))}
-        return answered.join(statuses, REQUEST, "left").withColumns(filled).drop("slots", "statuses")
+        return requests.join(statuses, REQUEST, "left")
+
+    def spread(endpoint: str, requests: DataFrame, tasks: int) -> DataFrame:
+        return _spread_with_answers(requests, answers[endpoint], tasks)
+
+    # Every wave reads all the answers, and as each task stores its own calls, a wide one risks no more at a stop.
+    return Service(_replay, Pace(task_rows=2000, max_waves=1), pause=None, prepare=prepare, spread=spread)
 
-    return Service(_replay, Pace(task_rows=2000), pause=None, prepare=prepare)
+
+def _spread_with_answers(requests: DataFrame, answers: DataFrame, tasks: int) -> DataFrame:
+    """The requests with their ``context``, in at most ``tasks`` partitions.
+
+    Requests for a single id stay where they meet their answer. Longer ones gather theirs in one shuffle, which
+    is also the one that deals them out.
+    """
+    answers, size = answers.toDF("id", "answer"), F.size("ids")
+    id_count, longest = requests.agg(F.sum(size), F.max(size)).first()
+    if not longest or longest == 1:
+        answered = attach(requests.withColumn("id", F.get("ids", 0)), answers, ["id"])
+        context = F.struct("statuses", F.array("answer").alias("answers"))
+        return answered.withColumn("context", context).drop("id", "answer", "statuses").coalesce(tasks)
+
+    tasks = min(tasks, max(parallel_tasks(requests.sparkSession), math.ceil(id_count / _REPLAYED_IDS_PER_TASK)))
+    own = requests.drop("ids", "statuses").columns
+    context = F.struct(F.col("slots")[0]["statuses"].alias("statuses"), F.col("slots.answer").alias("answers"))
+    return (
+        requests.select("*", F.posexplode("ids").alias("slot", "id"))
+        .withColumn("statuses", F.when(F.col("slot") == 0, F.col("statuses")))
+        .join(answers, "id", "left")
+        .repartition(tasks, *REQUEST)
+        .groupBy(*own)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "id", "answer", "statuses"))).alias("slots"))
+        .select(*own, F.col("slots.id").alias("ids"), context.alias("context"))
+    )
 
 
 def _replay(call: Call) -> Reply:
@@ -109,7 +141,7 @@ def _replay(call: Call) -> Reply:
 def author_batches(log: DataFrame, size: int) -> DataFrame:
     """Each run's distinct author ids on the paper answers in ``log``, sorted as text and cut into batches."""
     byline = json_record(F.col("answer"), schemas.SERVICE_BYLINE, schemas.BYLINE)["authors"]
-    papers = logged_answers(log, "paper").select("run_id", byline.alias("authors"))
+    papers = logged_answers(log, "paper").select("run_id", computed_once(byline).alias("authors"))
     ids = materialize(byline_entries(papers, "run_id").select("run_id", "author_id").distinct())
     return batch_ids(ids, "author_id", ["run_id"], ["author_id"], size)
 

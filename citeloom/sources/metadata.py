@@ -12,6 +12,9 @@ from citeloom.sources.schemas import empty_table
 from citeloom.sources.sinks import appending_writer
 from citeloom.sources.tables import TABLES, load_table, table_path
 
+# Answers are mostly prose and hexadecimal ids, which the default codec shrinks poorly.
+ANSWER_CODEC = "zstd"
+
 
 class Endpoint(NamedTuple):
     """The table that an endpoint's answers go to, and their fields as the service and as that table spell them."""
@@ -51,7 +54,7 @@ def add_records(answers: DataFrame, data_dir: str, name: str) -> None:
     numbered = number_rows(answers.where(F.col("record").isNotNull()), [], ["requested_id"], "place")
     record = F.col("record").withField("record_seq", F.col("place") + last_seq)
     records = numbered.select(record.withField("fetched_at", F.col("fetched_at")).alias("record")).select("record.*")
-    appending_writer(records.to(log.schema)).parquet(f"{data_dir}/{name}.parquet")
+    appending_writer(records.to(log.schema)).parquet(f"{data_dir}/{name}.parquet", compression=ANSWER_CODEC)
 
 
 def add_reference_lists(answers: DataFrame, data_dir: str) -> None:
@@ -60,4 +63,5 @@ def add_reference_lists(answers: DataFrame, data_dir: str) -> None:
     lists = answers.where(F.col("record").isNotNull()).select(
         F.col("requested_id").alias("paper_id"), "record.data_items", "record.reference_items"
     )
-    appending_writer(lists.join(known, "paper_id", "left_anti")).parquet(f"{data_dir}/reference_lists.parquet")
+    missing = lists.join(known, "paper_id", "left_anti")
+    appending_writer(missing).parquet(f"{data_dir}/reference_lists.parquet", compression=ANSWER_CODEC)
