@@ -12,7 +12,7 @@ from citeloom.operators.citations import newest_cited_year, reference_years
 from citeloom.operators.hits import RUN_PAPER, batch_ids, first_hits, hit_order, identified
 from citeloom.operators.lookups import Lookup, RemoteLookup
 from citeloom.operators.records import current_papers, identify_authors, identify_papers
-from citeloom.operators.skew import attach, first_per_group, number_rows
+from citeloom.operators.skew import attach, first_large_per_group, number_rows
 from citeloom.params import DEFAULT_PARAMS, SelectionParams
 from citeloom.sources import filesystem, sinks
 from citeloom.sources.growing import GrowingTable
@@ -113,16 +113,19 @@ def fetch_reference_lists(hits: DataFrame, lookup: Lookup, output_dir: str) -> D
     failures = answers.where(~F.col("ok")).select(*RUN_PAPER, F.col("batch_no").alias("request_no"), "error_text")
     sinks.append_json_lines(failures, f"{output_dir}/failures.jsonl")
 
-    lists = answers.select("*", "record.data_items", "record.reference_items")
+    items, is_found = ("record.data_items", "record.reference_items"), F.col("record").isNotNull()
     whole = F.col("answer") if "answer" in answers.columns else F.to_json("record")
     store = reference_store(hits.sparkSession, output_dir)
-    firsts = first_per_group(lists.where(F.col("record").isNotNull()), ["paper_id"], ["run_id", "batch_no"])
-    store.append(firsts.join(store.read(), "paper_id", "left_anti").withColumn("answer", whole))
+    firsts = first_large_per_group(answers.where(is_found), ["paper_id"], ["run_id", "batch_no"])
+    store.append(firsts.join(store.read(), "paper_id", "left_anti").select("*", *items).withColumn("answer", whole))
 
-    papers = lists.groupBy(*RUN_PAPER).agg(
+    # The aggregate sorts its input, so the lists are cut down to their years first.
+    found_years = F.when(is_found, F.coalesce(reference_years(), F.array())).alias("years")
+    outcomes = answers.select("*", *items).select(*RUN_PAPER, "ok", found_years)
+    papers = outcomes.groupBy(*RUN_PAPER).agg(
         F.count("*").alias("requests"),
         F.count_if(~F.col("ok")).alias("failed_requests"),
-        F.max(F.when(F.col("record").isNotNull(), F.coalesce(reference_years(), F.array()))).alias("years"),
+        F.max("years").alias("years"),
     )
     years, all_failed = F.col("years"), F.col("failed_requests") == F.col("requests")
     return attach(papers, first_hits(hits).select(*RUN_PAPER, "year"), RUN_PAPER).select(
