@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import let
 from citeloom.functions.json_values import json_string
-from citeloom.functions.text import NOT_SPACE, empty_to_null, extract, trim
+from citeloom.functions.text import NOT_SPACE, empty_to_null, extract, trim_short
 
 # The start of a link to the DOI resolver, or to its stand-in under the reserved example domain.
 DOI_RESOLVER = r"(?i:https?://(?:dx\.)?doi\.(?:org|example)/)"
@@ -18,12 +18,12 @@ def resolve_paper_id(flat: Column, nested: Column) -> Column:
 
 def resolve_author_id(flat: Column, nested: Column) -> Column:
     """The top-level id, or the nested one if that is null or empty; trimmed, and null if blank."""
-    return empty_to_null(trim(F.coalesce(empty_to_null(flat), nested)))
+    return empty_to_null(trim_short(F.coalesce(empty_to_null(flat), nested)))
 
 
 def normalize_doi(candidate: Column) -> Column:
     """A bare lower-case DOI without resolver or outer slashes; null if it has a space or no slash."""
-    bare = trim(F.regexp_replace(trim(candidate), rf"\A{DOI_RESOLVER}", ""))
+    bare = trim_short(F.regexp_replace(trim_short(candidate), rf"\A{DOI_RESOLVER}", ""))
     return let(
         F.lower(F.btrim(bare, F.lit("/"))),
         lambda doi: F.when(doi.contains("/") & ~doi.contains(" "), doi),

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.arrays import let
 from citeloom.functions.json_values import parse_json
-from citeloom.functions.text import empty_to_null, trim
+from citeloom.functions.text import empty_to_null, trim_short
 
 LIST_SEPARATOR = "; "
 
+_PLAIN_TAG = "[A-Za-z]++(?: [A-Za-z]++)*+"
+
 
 def join_list(items: Column | str) -> Column:
     """Join the non-null items in their order. A null list gives null and an empty one ``''``."""
@@ -17,7 +19,7 @@ def join_list(items: Column | str) -> Column:
 
 def sorted_list(items: Column) -> Column:
     """Join the distinct trimmed items, sorted without regard to case; null if none is left."""
-    filled = F.array_distinct(F.filter(F.transform(items, trim), lambda item: item != ""))
+    filled = F.array_distinct(F.filter(F.transform(items, trim_short), lambda item: item != ""))
     keyed = F.transform(filled, lambda item: F.struct(F.lower(item).alias("key"), item.alias("item")))
     return let(join_list(F.sort_array(keyed)["item"]), empty_to_null)
 
@@ -26,10 +28,20 @@ def normalize_list(cell: Column) -> Column:
     """One spelling for a list cell that holds a JSON array or items split by ``;``, ``,`` or ``|``.
 
     Bracketed text that is not JSON counts as one item. Most cells hold one plain tag, and these
-    pass through without being split.
+    pass through without being split. Joined plain tags need only be sorted.
     """
-    is_plain_tag = cell.rlike(r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z")
-    return F.when(cell.isNull() | is_plain_tag, cell).otherwise(sorted_list(let(trim(cell), _items)))
+    return (
+        F.when(cell.isNull() | cell.rlike(rf"\A{_PLAIN_TAG}\z"), cell)
+        .when(cell.rlike(rf"\A{_PLAIN_TAG}(?:{LIST_SEPARATOR}{_PLAIN_TAG})++\z"), _sorted_plain_tags(cell))
+        .otherwise(sorted_list(let(trim_short(cell), _items)))
+    )
+
+
+def _sorted_plain_tags(cell: Column) -> Column:
+    """Like :func:`sorted_list`, but without lambdas, which Spark interprets item by item."""
+    tags = F.array_distinct(F.split(F.replace(cell, F.lit(LIST_SEPARATOR), F.lit(";")), ";"))
+    keys = F.split(F.lower(F.concat_ws(";", tags)), ";")
+    return F.concat_ws(LIST_SEPARATOR, F.sort_array(F.arrays_zip(keys.alias("key"), tags.alias("item")))["item"])
 
 
 def _items(text: Column) -> Column:

@@ -56,7 +56,8 @@ def newest_cited_year(years: Column, citing_year: Column) -> Column:
 
     If all are later, it is the citing year itself. If that is unknown, it is the newest of all.
     """
-    eligible = F.filter(years, lambda year: citing_year.isNull() | (year <= citing_year))
+    has_later = F.array_max(years) > citing_year
+    eligible = F.when(has_later, F.filter(years, lambda year: year <= citing_year)).otherwise(years)
     return F.when(F.size(years) > 0, F.coalesce(F.array_max(eligible), citing_year))
 
 

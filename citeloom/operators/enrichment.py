@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.authors import with_hindex_stats
 from citeloom.operators.citations import cited_years, newest_cited_year
-from citeloom.operators.hits import ENTERED_CELLS, ROW_NUMBER, first_hits, hit_places
+from citeloom.operators.hits import ENTERED_CELLS, ROW_NUMBER, first_hits, place_hits
 from citeloom.operators.records import current_authors, describe_papers, identify_papers, latest_record_per_key
 from citeloom.operators.skew import attach
-from citeloom.workspace import materialize_lookup
+from citeloom.workspace import materialize_sized
 
 # The columns of an exported dataset, in order. The screening sheet has the first 21.
 DATASET_TYPES = {
@@ -47,10 +47,13 @@ _FETCHED_COLUMNS = (*(name for name in ENTERED_CELLS if name != "_max_cited_year
 def paper_facts(hits: DataFrame, paper_log: DataFrame, author_log: DataFrame, lists: DataFrame) -> DataFrame:
     """Everything known about each paper of ``hits`` that has a record, worked out once however many runs hold it.
 
-    While the hits' ids fit a broadcast, the logs' other papers are dropped in the scan.
+    While the hits' ids fit a broadcast, the logs' other papers are dropped in the scan. Lists of cited
+    works are never shuffled, only their years.
     """
-    wanted = materialize_lookup(hits.select("paper_id").distinct())
-    records, lists = (rows.join(wanted, "paper_id", "left_semi") for rows in (identify_papers(paper_log), lists))
+    wanted, is_broadcast = materialize_sized(hits.select("paper_id").distinct())
+    records = identify_papers(paper_log).join(wanted, "paper_id", "left_semi")
+    if is_broadcast:
+        lists = lists.join(wanted, "paper_id", "left_semi")
     papers = with_hindex_stats(describe_papers(latest_record_per_key(records, "paper_id")), current_authors(author_log))
     return papers.join(cited_years(lists), "paper_id", "left").select(
         "paper_id",
@@ -65,10 +68,9 @@ def enrich_hits(hits: DataFrame, facts: DataFrame) -> DataFrame:
 
     A fetched value wins over the hit's own, which stays where none was fetched; only for the DOI is it
     the other way round. Title, date and year stay the hit's, but the newest cited year is as of the year
-    on the paper's first hit. Numbers and years are worked out on narrow columns, so whole hits are
-    shuffled twice at most.
+    on the paper's first hit. Whole hits are shuffled twice at most.
     """
-    return _add_facts(hits.join(hit_places(hits), "hit_id"), facts)
+    return _add_facts(place_hits(hits), facts)
 
 
 def enrich_first_hits(hits: DataFrame, facts: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def enrich_complete_runs(hits: DataFrame, facts: DataFrame, failed_runs: DataFra
     Papers with and without fetched values cannot be ranked against each other, so a run whose lookups
     partly failed keeps its input values throughout.
     """
-    placed = hits.join(hit_places(hits), "hit_id")
+    placed = place_hits(hits)
     flagged = attach(placed, failed_runs.select("run_id", F.lit(False).alias("enriched")), ["run_id"])
     return _add_facts(flagged.fillna(True, ["enriched"]), facts, F.col("enriched"))
 
