@@ -1,5 +1,6 @@
 """Joins, orderings and quantiles that hold up when one key has a large share of all rows."""
 
+from citeloom.operators.skew.blocks import repartition_in_order
 from citeloom.operators.skew.joins import attach
 from citeloom.operators.skew.ordering import number_rows, running_total, with_neighbours
 from citeloom.operators.skew.quantiles import exact_quantiles
@@ -11,6 +12,7 @@ __all__ = [
     "first_large_per_group",
     "first_per_group",
     "number_rows",
+    "repartition_in_order",
     "running_total",
     "top_per_group",
     "with_neighbours",

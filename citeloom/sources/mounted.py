@@ -5,7 +5,6 @@ its native library is there, and the commit then moves them one at a time. For s
 more than their rows do. Here Spark formats, partitions and sorts the lines, and each task copies them out.
 """
 
-import json
 import os
 import re
 import uuid
@@ -27,14 +26,17 @@ from citeloom.session import parallel_tasks
 GROUP = "_group"
 UNFINISHED_PREFIX = ".unfinished-"
 
-# How Hive-style partition folders spell their values.
+# How Hive-style partition folders spell their values. A group's key has ``%`` and ``/`` escaped already.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#'*:=?\\{\[\]^]""")
 
 
 def group_key(per: Sequence[str]) -> Column:
     """One text, never null, for the values of ``per``."""
-    return F.to_json(F.array(*(F.nullif(F.col(name).cast("string"), F.lit("")) for name in per)))
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in per]
+    for character, escaped in (("%", "%25"), ("/", "%2F")):
+        values = [F.replace(value, F.lit(character), F.lit(escaped)) for value in values]
+    return F.make_valid_utf8(F.concat_ws("/", *values))
 
 
 def part_name(number: int, suffix: str) -> str:
@@ -96,5 +98,5 @@ def _group_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, byte
 
 
 def _folder(root: str, per: Sequence[str], key: str) -> str:
-    values = (_ESCAPED.sub(lambda it: f"%{ord(it[0]):02X}", value or _NO_VALUE) for value in json.loads(key))
+    values = (_ESCAPED.sub(lambda it: f"%{ord(it[0]):02X}", value or _NO_VALUE) for value in key.split("/"))
     return "/".join([root, *(f"{name}={value}" for name, value in zip(per, values))])

@@ -1,10 +1,12 @@
 """Sheets of many runs are written and overwritten from tasks. The rows are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from citeloom.jobs.selection import write_sheets
 from citeloom.operators.enrichment import SHEET_COLUMNS
-from tests.support import read_csv
+from citeloom.operators.skew.blocks import BLOCK_ROWS_SETTING
+from tests.support import read_csv, settings
 
 
 @pytest.mark.usefixtures("without_partitioned_commits")
@@ -14,3 +16,21 @@ def test_sheets_need_no_commit_per_run_even_on_a_rerun(spark, tmp_path):
         write_sheets(dataset, str(tmp_path))
         expected = [list(SHEET_COLUMNS), ["", "", title, *[""] * 18]]
         assert all(read_csv(tmp_path / f"sheet/run_id={run}") == expected for run in range(500))
+
+
+def test_large_sheets_are_computed_once_and_written_in_order_by_small_tasks(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def title(number):
+        computed.add(1)
+        return f"title {number}"
+
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 0, id % 10) AS run_id", "2000 - id AS _prov_csv_row", "id")
+    with settings(spark, {BLOCK_ROWS_SETTING: "64"}):
+        write_sheets(rows.withColumn("title", title("id")), str(tmp_path))
+    assert computed.value == 2000
+    assert len(list(tmp_path.glob("sheet/run_id=0/part-*"))) > 8
+    for run in (0, 1, 3, 5, 7, 9):
+        expected = [f"title {number}" for number in reversed(range(run, 2000, 10 if run else 2))]
+        assert [row[2] for row in read_csv(tmp_path / f"sheet/run_id={run}")[1:]] == expected
