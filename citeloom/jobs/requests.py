@@ -1,6 +1,7 @@
 """The lookup stage, run by run: every request with its retries, in a call log that outlasts a stop."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,34 +54,39 @@ def request_waves(
     A failed request cancels the later endpoints of its run, and nothing else. It stays failed on a later call,
     unless that has ``retry_failed`` or the request's hits have been changed or taken out.
     """
-    spark, runs = hits.sparkSession, materialize(hits.select("run_id").distinct())
+    spark, size, cleanup = hits.sparkSession, params.batch_size, ExitStack()
 
     def log() -> DataFrame:
         return read_call_log(spark, data_dir)
 
-    def of_runs(rows: DataFrame) -> DataFrame:
-        return attach(rows, runs, ["run_id"], "left_semi")
+    def stored(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        cleanup.callback(release, table)
+        return table
 
-    batches = {
-        "paper": lambda: paper_id_batches(hits, params.batch_size),
-        "author": lambda: of_runs(calls.author_batches(log(), params.batch_size)),
-        "references": lambda: paper_id_batches(of_runs(hits), 1),
-    }
-    if not filesystem.exists(spark, _log_path(data_dir)):
-        empty_table(spark, calls.CALL_LOG).write.parquet(_log_path(data_dir))
-    for endpoint in ENDPOINTS:
-        wanted = batches[endpoint]()
-        requests = calls.open_requests(wanted, endpoint, log(), retry_failed)
+    def ask(endpoint: str, batches: DataFrame) -> Iterator[str]:
+        requests = calls.open_requests(batches, endpoint, log(), retry_failed)
         spread = partial(service.spread, endpoint) if service.spread else None
         for wave in service.pace.waves(service.prepare(requests, endpoint) if service.prepare else requests, spread):
             made = calls.make_calls(wave, service, params)
             appending_writer(made).parquet(_log_path(data_dir), compression=ANSWER_CODEC)
             yield endpoint
         _add_answers(log(), endpoint, data_dir)
-        failed = calls.failed_runs(wanted, endpoint, log())
-        superseded, runs = runs, materialize(runs.join(failed, "run_id", "left_anti"))
-        release(superseded)
-    release(runs)
+
+    def without_failed(runs: DataFrame, endpoint: str, batches: DataFrame) -> DataFrame:
+        return stored(runs.join(calls.failed_runs(batches, endpoint, log()), "run_id", "left_anti"))
+
+    if not filesystem.exists(spark, _log_path(data_dir)):
+        empty_table(spark, calls.CALL_LOG).write.parquet(_log_path(data_dir))
+    with cleanup:
+        # Numbering ids takes several scans, so each set of batches is cut once and stored for all its uses.
+        papers = stored(paper_id_batches(hits, size))
+        yield from ask("paper", papers)
+        runs = without_failed(hits.select("run_id").distinct(), "paper", papers)
+        authors = stored(attach(calls.author_batches(log(), size), runs, ["run_id"], "left_semi"))
+        yield from ask("author", authors)
+        runs = without_failed(runs, "author", authors)
+        yield from ask("references", calls.single_id_batches(attach(papers, runs, ["run_id"], "left_semi"), size))
 
 
 def read_call_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,13 @@ def author_batches(log: DataFrame, size: int) -> DataFrame:
     return batch_ids(ids, "author_id", ["run_id"], ["author_id"], size)
 
 
+def single_id_batches(batches: DataFrame, size: int) -> DataFrame:
+    """Each run's batches of ``size`` cut into batches of one id, numbered from 0 in the same order."""
+    slots = batches.select("run_id", "batch_no", F.posexplode("ids").alias("slot", "id"))
+    batch_no = F.col("batch_no") * size + F.col("slot")
+    return slots.select("run_id", batch_no.alias("batch_no"), F.array("id").alias("ids"))
+
+
 def failed_runs(batches: DataFrame, endpoint: str, log: DataFrame) -> DataFrame:
     """The runs with one of ``batches`` whose last call failed. A request that a run no longer makes does not count."""
     failed = _last_calls(log, endpoint).where(F.col("last.outcome") == FAILED)

@@ -131,7 +131,7 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[dict]:
-    """A dict that gets the ``tasks``, the bytes ``shuffled`` and the ``memory`` of the costliest stage of a block."""
+    """A dict that gets a block's ``tasks``, rows ``read``, bytes ``shuffled`` and its costliest stage's ``memory``."""
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, {}
     context.addJobTag(tag)
     try:
@@ -145,6 +145,7 @@ def measured(spark: SparkSession) -> Iterator[dict]:
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     stages = [core.statusStore().lastStageAttempt(stage) for stage in known]
     totals["tasks"] = sum(stage.numCompleteTasks() for stage in stages)
+    totals["read"] = sum(stage.inputRecords() for stage in stages)
     totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
     totals["memory"] = max(stage.peakExecutionMemory() for stage in stages)
 
