rank_weight_sensitivity: shuffle a paper once, not once per weight

Symptom: Ranking 0.07 GB of input without each weight wrote and read 529 MB of shuffle.
Evidence: 364 MB came from the last step: five rows per paper went into a join, the shortlist was joined back to its metrics, and every gap between shortlisted papers carried an id through two more shuffles.
Fix: The shortlist keeps its metrics, a run's five rankings form one row, papers are expanded per weight only after joining it, and only the first gap carries an id; no broadcast is added.
Effect: at 1 GB of input CPU 725 -> 692 s, shuffle 6.22 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.56 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 286 -> 344 MB; at 6 GB of input CPU 2637 -> 2484 s, shuffle 37.98 -> 21.22 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 9.50 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 743 -> 761 s, shuffle 5.99 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.54 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 286 -> 311 MB.

@@ -1,6 +1,6 @@
 """Scoring and shortlisting the papers of each run."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.dates import full_date
 from citeloom.operators.hits import RUN_PAPER
 from citeloom.operators.skew import attach, exact_quantiles, number_rows, top_per_group
+from citeloom.operators.skew.blocks import GroupSizes
 from citeloom.params import DEFAULT_PARAMS, METRICS, SelectionParams
 from citeloom.workspace import materialize
 
@@ -59,35 +60,42 @@ def weighted_score(weights: Mapping[str, float]) -> Column:
     return F.round(reduce(add, map(term, METRICS)), SCORE_DECIMALS)
 
 
-def shortlist(scaled: DataFrame, params: SelectionParams = DEFAULT_PARAMS) -> DataFrame:
-    """Each run's best papers by score, ties going to the lower id."""
+def shortlist(scaled: DataFrame, params: SelectionParams = DEFAULT_PARAMS, keep: Sequence[str] = ()) -> DataFrame:
+    """Each run's best papers by score, ties going to the lower id, with the further columns in ``keep``."""
     metrics_used = reduce(add, (F.col(name).isNotNull().cast("int") for name in METRICS))
     scored = scaled.withColumns({"score": weighted_score(params.weights), "metrics_used": metrics_used})
     best = top_per_group(scored, ["run_id"], [F.desc("score"), "paper_id"], params.shortlist_size, "paper_rank")
-    return best.select(*RUN_PAPER, "paper_rank", "score", "metrics_used")
+    return best.select(*RUN_PAPER, "paper_rank", "score", "metrics_used", *keep)
 
 
 def weight_sensitivity(scaled: DataFrame, params: SelectionParams = DEFAULT_PARAMS) -> DataFrame:
     """How each run's shortlist changes when one weight at a time is set to zero.
 
     Runs are not sorted again. Every paper is placed among its run's few shortlisted ones, and the
-    number of papers in each gap between those gives their new ranks. ``scaled`` is read twice.
+    number of papers in each gap between those gives their new ranks. A paper is shuffled as one row, which
+    becomes a row per weight only after it has met its run's ladders. ``scaled`` is read several times.
     """
     variant = ["run_id", "left_out"]
-    listed = shortlist(scaled, params).join(scaled, RUN_PAPER)
+    standings = {name: _standing_without(name, params.weights) for name in METRICS}
     ladders = (
-        listed.select("run_id", "paper_rank", _standings_without_each_weight(params.weights))
-        .groupBy(*variant)
-        .agg(F.sort_array(F.collect_list(F.struct("standing", "paper_rank"))).alias("ladder"))
+        _shortlisted_rows(scaled, params)
+        .groupBy("run_id")
+        .agg(*(_ladder(standings[name]).alias(f"ladder_{name}") for name in METRICS))
+    )
+    variants = (
+        F.struct(F.lit(name).alias("left_out"), standing.alias("standing"), F.col(f"ladder_{name}").alias("ladder"))
+        for name, standing in standings.items()
     )
-    standings = scaled.select("run_id", _standings_without_each_weight(params.weights))
     listed_ahead = F.size(F.filter("ladder", lambda rung: rung["standing"] < F.col("standing")))
+    # The best paper is in the first gap, so no other gap has to carry an id.
+    best = F.min(F.when(F.col("gap_no") == 0, F.col("standing")))
     gaps = (
-        attach(standings, ladders, variant, "inner")
+        attach(scaled, ladders, ["run_id"], "inner")
+        .select("run_id", F.inline(F.array(*variants)))
         .where(F.col("standing") <= F.element_at("ladder", -1)["standing"])
         .withColumn("gap_no", listed_ahead)
         .groupBy(*variant, "gap_no", F.get("ladder.paper_rank", "gap_no").alias("old_rank"))
-        .agg(F.count("*").alias("papers"), F.min("standing").alias("best"))
+        .agg(F.count("*").alias("papers"), best["paper_id"].alias("best"))
     )
     # Each gap ends with the shortlisted paper whose old rank it carries.
     new_rank = F.sum("papers").over(Window.partitionBy(*variant).orderBy("gap_no"))
@@ -98,19 +106,27 @@ def weight_sensitivity(scaled: DataFrame, params: SelectionParams = DEFAULT_PARA
             F.count("*").cast("int").alias("shortlisted"),
             F.count_if(F.col("new_rank") <= params.shortlist_size).cast("int").alias("still_shortlisted"),
             F.max(F.abs(F.col("new_rank") - F.col("old_rank"))).alias("largest_shift"),
-            F.min("best")["paper_id"].alias("new_best"),
+            F.min("best").alias("new_best"),
         )
     )
 
 
-def _standings_without_each_weight(weights: Mapping[str, float]) -> Column:
-    """A generator of ``left_out`` and the paper's ``standing`` without that weight; lower is better."""
+def _shortlisted_rows(scaled: DataFrame, params: SelectionParams) -> DataFrame:
+    """The shortlisted papers' rows with their ``paper_rank``. That takes a join only if some paper has several."""
+    keys = scaled.select(F.xxhash64(*RUN_PAPER).alias("key"))
+    if GroupSizes.measure(keys, ["key"]).largest > 1:
+        return shortlist(scaled, params).join(scaled, RUN_PAPER)
+    return shortlist(scaled, params, keep=METRICS).dropna(subset=RUN_PAPER)
+
+
+def _standing_without(name: str, weights: Mapping[str, float]) -> Column:
+    """A paper's standing if the metric ``name`` has no weight; lower is better."""
+    return F.struct((-weighted_score({**weights, name: 0})).alias("deficit"), "paper_id")
 
-    def without(name: str) -> Column:
-        standing = F.struct((-weighted_score({**weights, name: 0})).alias("deficit"), "paper_id")
-        return F.struct(F.lit(name).alias("left_out"), standing.alias("standing"))
 
-    return F.inline(F.array(*map(without, METRICS)))
+def _ladder(standing: Column) -> Column:
+    """Aggregate shortlisted papers into an array of their ``standing`` and ``paper_rank``, the best first."""
+    return F.sort_array(F.collect_list(F.struct(standing.alias("standing"), "paper_rank")))
 
 
 def download_manifest(listed: DataFrame, first_hits: DataFrame, papers: DataFrame) -> DataFrame:
