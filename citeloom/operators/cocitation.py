co_cited_papers: shuffle numbers instead of ids and single pairs

Symptom: Finding co-cited papers in 0.02 GB of lists wrote 379 MB of shuffle and read 383 MB.
Evidence: 13.2 million pair rows took 128 MB although only 1.7 million pairs occur twice, and long text ids rode through the grouping of lists, the joins and the ranking.
Fix: Lists and papers move as numbers and get their ids back after ranking; a pair is counted at its less cited paper from one array per list, while pairs of much-cited papers are still summed before the shuffle.
Effect: at 1 GB of input CPU 734 -> 735 s, shuffle 5.09 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.89 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 640 -> 471 MB; at 6 GB of input CPU 4055 -> 2828 s, shuffle 34.35 -> 18.74 GB, spill 10.31 -> 0.02 GB, read 9.58 -> 11.35 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1309 -> 974 MB; with hot keys, at 1 GB of input CPU 745 -> 656 s, shuffle 5.09 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.89 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 640 -> 471 MB.

@@ -8,92 +8,159 @@ keeps most pairs from being formed at all:
   elsewhere, and itself pairs only those papers that another of the longest lists has too.
 - Lists are cut into tiles of bounded size, so that no task pairs a whole long list.
 
-Pairs are counted as two numbers and added up before the shuffle. A much-cited paper's pairs go to all tasks.
+Lists and papers are shuffled as numbers, and ids are looked up only for the result. A pair is counted at its less
+cited paper, which gets the rest of each of its lists as one array, so that the pairs that occur once are never rows
+in a shuffle. Pairs of two much-cited papers would crowd one task, and are added up where their lists are instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.graph import outgoing_links
-from citeloom.operators.skew import attach, top_per_group
+from citeloom.operators.skew import attach, number_rows, top_per_group
 from citeloom.session import parallel_tasks
-from citeloom.workspace import frees_intermediates, materialize, materialize_measured
+from citeloom.workspace import (
+    frees_intermediates,
+    materialize,
+    materialize_counted,
+    materialize_lookup,
+    materialize_measured,
+)
 
 MIN_CO_CITATIONS = 2
 
 _MASK_BITS = 63
 _PAIRS_PER_TASK = 20_000_000
+_COUNTED_PAIRS_PER_TASK = 500_000
 
 
 @frees_intermediates
-def closest_partners(lists: DataFrame, k: int = 10, tile_papers: int = 256) -> DataFrame:
+def closest_partners(lists: DataFrame, k: int = 10, tile_papers: int = 256, hub_citations: int = 1000) -> DataFrame:
     """Each cited paper's ``k`` strongest partners among the papers that at least two lists cite along with it.
 
     ``strength`` is the number of such lists over the geometric mean of the two papers' citations. Partners are
     ranked by it to nine decimals, and then by id. Repeated references and self-citations do not count.
     ``tile_papers``, the side of a tile and the length beyond which a list is long, does not affect the result.
+    Nor does ``hub_citations``, beyond which a paper counts as much cited.
     """
-    edges = _marked_edges(materialize(outgoing_links(lists)), tile_papers)
-    papers = materialize(
-        edges.groupBy("cited")
-        .agg(F.count("*").alias("cited_by"), F.bit_or("bit").alias("mask"))
-        .where(F.col("cited_by") >= MIN_CO_CITATIONS)
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    pairs = _count_pairs(_tiles(attach(edges, papers, ["cited"], "inner"), tile_papers))
-    details = papers.select("number", "cited", "cited_by")
-    pairs = attach(pairs, details.toDF("one", "one_id", "one_cited_by"), ["one"], "inner")
-    pairs = attach(pairs, details.toDF("other", "other_id", "other_cited_by"), ["other"], "inner")
+    links = materialize(outgoing_links(lists).withColumn("list_no", F.monotonically_increasing_id()))
+    edges = _marked_edges(_one_number_per_id(links), tile_papers)
+    papers = _numbered_papers(edges)
+    tiles, pair_count = _tiles(attach(edges, papers, ["cited"], "inner"), tile_papers)
+    pairs = _co_cited_pairs(tiles, pair_count, hub_citations)
+    # The papers grow with the input, and a broadcast would make one task both count pairs and sort them.
+    citations = papers.select("number", "cited_by").toDF("other", "other_cited_by").hint("merge")
+    pairs = attach(pairs, citations, ["other"], "inner")
+
+    both_ways = F.array(_partners("one", "other"), _partners("other", "one"))
+    rated = pairs.withColumn("rounded", F.round(_strength("one_cited_by", "other_cited_by"), 9))
+    directed = rated.select(F.inline(both_ways), "co_citations", "rounded")
+    best = top_per_group(directed, ["paper"], [F.desc("rounded"), "partner"], k, "partner_rank")
 
-    strength = F.col("co_citations") / F.sqrt(F.col("one_cited_by").cast("double") * F.col("other_cited_by"))
-    both_ways = F.array(_partners("one_id", "other_id"), _partners("other_id", "one_id"))
-    rated = pairs.withColumn("strength", strength).withColumn("rounded", F.round("strength", 9))
-    directed = rated.select(F.inline(both_ways), "co_citations", "strength", "rounded")
-    best = top_per_group(directed, ["paper_id"], [F.desc("rounded"), "partner_id"], k, "partner_rank")
-    return materialize(best.select("paper_id", "partner_id", "partner_rank", "co_citations", "strength"))
+    details = papers.select("number", "cited", "cited_by")
+    named = best.join(details.toDF("paper", "paper_id", "paper_cited_by"), "paper")
+    named = attach(named, details.toDF("partner", "partner_id", "partner_cited_by"), ["partner"], "inner")
+    strength = _strength("paper_cited_by", "partner_cited_by").alias("strength")
+    return materialize(named.select("paper_id", "partner_id", "partner_rank", "co_citations", strength))
+
+
+def _one_number_per_id(links: DataFrame) -> DataFrame:
+    """Give the rows of a repeated ``paper_id`` the same ``list_no``, as they form one list."""
+    repeated = materialize_lookup(
+        links.groupBy("paper_id")
+        .agg(F.min("list_no").alias("first_no"), F.count("*").alias("rows"))
+        .where(F.col("rows") > 1)
+    )
+    numbered = links.join(repeated, "paper_id", "left")
+    return numbered.select("paper_id", "cited", F.coalesce("first_no", "list_no").alias("list_no"))
 
 
 def _marked_edges(links: DataFrame, long_from: int) -> DataFrame:
-    """Each ``paper_id`` and ``cited`` paper, with the ``bit`` of the list if it is among the longest, and else 0."""
+    """Each ``list_no`` and ``cited`` paper, with the ``bit`` of the list if it is among the longest, and else 0."""
     long = links.select("paper_id", F.size("cited").alias("size")).where(F.col("size") > long_from)
     longest = [row.paper_id for row in long.orderBy(F.desc("size"), "paper_id").limit(_MASK_BITS).collect()]
     place = F.array_position(F.lit(longest).cast("array<string>"), F.col("paper_id"))
     bit = F.when(F.col("place") > 0, F.expr("shiftleft(1L, int(place) - 1)")).otherwise(0)
-    return links.withColumn("place", place).select("paper_id", bit.alias("bit"), F.explode("cited").alias("cited"))
+    return links.withColumn("place", place).select("list_no", bit.alias("bit"), F.explode("cited").alias("cited"))
+
 
+def _numbered_papers(edges: DataFrame) -> DataFrame:
+    """The papers that are ``cited`` often enough, with ``cited_by``, ``mask`` and a ``number`` in the order of ids."""
+    papers, count = materialize_counted(
+        edges.groupBy("cited")
+        .agg(F.count("*").alias("cited_by"), F.bit_or("bit").alias("mask"))
+        .where(F.col("cited_by") >= MIN_CO_CITATIONS)
+    )
+    number = F.col("number").cast("int" if count < 2**31 else "bigint")
+    return materialize(number_rows(papers, [], ["cited"], "number").withColumn("number", number))
 
-def _tiles(edges: DataFrame, side: int) -> DataFrame:
-    """Two stretches of a sorted list, ``ones`` and ``others``, with the ``weight`` that each of their pairs gets."""
-    is_masked, members = F.col("bit") != 0, F.sort_array(F.collect_list(F.struct("number", "mask")))
+
+def _tiles(edges: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """Two stretches of a list, ``ones`` and ``others``, with the ``weight`` of their pairs; and how many pairs in all.
+
+    A list is sorted with its least cited paper first. In a tile that ``is_diagonal``, both stretches are the same.
+    """
+    is_masked, members = F.col("bit") != 0, F.sort_array(F.collect_list(F.struct("cited_by", "number", "mask")))
     distinct = (
         edges.where(~is_masked | (F.bit_count("mask") >= MIN_CO_CITATIONS))
-        .groupBy("paper_id", "bit")
+        .groupBy("list_no", "bit")
         .agg(members.alias("members"))
         .where(F.size("members") > 1)
         .groupBy("members")
         .agg(F.count_if(~is_masked).alias("weight"))
     )
+    stretches = (F.slice("members", start, side).alias(f"{start}s") for start in ("one", "other"))
+    ones, others = F.size("ones"), F.size("others")
     tiles, found = materialize_measured(
         distinct.withColumn("one", F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(side))))
         .withColumn("other", F.explode(F.sequence("one", F.size("members"), F.lit(side))))
-        .select("weight", *(F.slice("members", start, side).alias(f"{start}s") for start in ("one", "other"))),
-        pairs=F.sum(F.size("ones") * F.size("others")),
+        .select("weight", (F.col("one") == F.col("other")).alias("is_diagonal"), *stretches),
+        pairs=F.sum(F.when(F.col("is_diagonal"), ones * (ones - 1) / 2).otherwise(ones * others)),
     )
-    return tiles.repartition(max(parallel_tasks(edges.sparkSession), (found["pairs"] or 0) // _PAIRS_PER_TASK))
+    return tiles, int(found["pairs"] or 0)
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """The numbers ``one`` and ``other``, the lower first, of the pairs with enough ``co_citations``."""
-    in_longest = F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask")))
+def _co_cited_pairs(tiles: DataFrame, pair_count: int, hub_citations: int) -> DataFrame:
+    """The numbers ``one`` and ``other``, the less cited first, of the pairs with enough ``co_citations``."""
+    tasks, is_hub = parallel_tasks(tiles.sparkSession), F.col("one_cited_by") > hub_citations
+    stripes = _stripes(tiles.repartition(max(tasks, pair_count // _PAIRS_PER_TASK))).where(~is_hub)
+    by_paper = stripes.repartition(max(tasks, pair_count // _COUNTED_PAIRS_PER_TASK), "one")
+    return _count_pairs(by_paper).union(_count_pairs(_stripes(tiles).where(is_hub)))
+
+
+def _stripes(tiles: DataFrame) -> DataFrame:
+    """Each ``one`` of a tile with the ``others`` after it, and how many of the longest lists have each such pair."""
+    start = F.when(F.col("is_diagonal"), F.col("index") + 2).otherwise(1)
+    own_mask = F.col("member.mask")
+    in_longest = F.transform("others.mask", lambda mask: F.bit_count(mask.bitwiseAND(own_mask)).cast("byte"))
     return (
-        tiles.select("weight", "others", F.explode("ones").alias("one"))
-        .select("weight", "one", F.explode("others").alias("other"))
-        .where(F.col("one.number") < F.col("other.number"))
-        .groupBy(F.col("one.number").alias("one"), F.col("other.number").alias("other"))
-        .agg((F.sum("weight") + F.max(in_longest)).alias("co_citations"))
+        tiles.select("weight", "is_diagonal", "others", F.posexplode("ones").alias("index", "member"))
+        .where(start <= F.size("others"))
+        .withColumn("others", F.slice("others", start, F.size("others")))
+        .select(
+            "weight",
+            F.col("member.number").alias("one"),
+            F.col("member.cited_by").alias("one_cited_by"),
+            F.col("others.number").alias("others"),
+            in_longest.alias("in_longest"),
+        )
+    )
+
+
+def _count_pairs(stripes: DataFrame) -> DataFrame:
+    """Add up the pairs of :func:`_stripes`, which takes no shuffle if those are partitioned by ``one``."""
+    return (
+        stripes.select("*", F.posexplode("others").alias("index", "other"))
+        .where(F.col("one") != F.col("other"))
+        .groupBy("one", "one_cited_by", "other")
+        .agg((F.sum("weight") + F.max(F.get("in_longest", "index"))).alias("co_citations"))
         .where(F.col("co_citations") >= MIN_CO_CITATIONS)
     )
 
 
+def _strength(cited_by: str, other_cited_by: str) -> Column:
+    return F.col("co_citations") / F.sqrt(F.col(cited_by).cast("double") * F.col(other_cited_by))
+
+
 def _partners(paper: str, partner: str) -> Column:
-    return F.struct(F.col(paper).alias("paper_id"), F.col(partner).alias("partner_id"))
+    return F.struct(F.col(paper).alias("paper"), F.col(partner).alias("partner"))
